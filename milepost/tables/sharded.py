@@ -1,0 +1,56 @@
+"""A table that takes frequent changes by key without being rewritten as a whole."""
+
+from __future__ import annotations
+
+from collections import defaultdict, deque
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from milepost.functions.literals import is_in
+from milepost.runtime import cached, file_system, parallelism
+from milepost.schemas import INT, record
+from milepost.tables.table import Table
+
+SHARD = "shard"
+# Versions of a shard that stay on disk: the current one, and one for readers still at work.
+KEPT_VERSIONS = 2
+
+
+class ShardedTable(Table):
+    """``table``, partitioned by a hash of ``key``. If it is absent, it is created with ``shards``."""
+
+    def __init__(self, table: Table, schema: StructType, key: str, shards: int | None = None):
+        super().__init__(table.spark, table.name)
+        self.create(record(*schema, shard=INT), SHARD, shards=shards or parallelism(self.spark))
+        self._key = key
+        self._shards = self.setting("shards")
+        self._own_versions: dict[int, deque[str]] = defaultdict(deque)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Exchange the stored rows of each changed key for what ``combine`` makes of old and new.
+
+        Only shards with a changed key are read and written, and only the rows of changed keys
+        reach ``combine``. It must pass the ``shard`` column on and give the same result if it meets
+        the same changes again; then repeating an interrupted merge completes it.
+        """
+        shard = f"int(pmod(xxhash64({self._key}), {self._shards})) AS {SHARD}"
+        with cached(changes.selectExpr("*", shard)) as changes:
+            touched = [value for (value,) in changes.select(SHARD).distinct().collect()]
+            if not touched:
+                return
+            stored, keys = self.read().where(is_in(SHARD, touched)), changes.select(self._key)
+            affected = stored.join(keys, self._key, "left_semi").select(*changes.columns)
+            merged = combine(affected.union(changes))
+            rows = stored.join(keys, self._key, "left_anti").unionByName(merged)
+            self._retire_own_versions(touched, self._replace_partitions(SHARD, touched, rows))
+
+    def _retire_own_versions(self, shards: list[int], folder: str) -> None:
+        """Remove outdated shard folders, but only those that this very object has written."""
+        for shard in shards:
+            versions = self._own_versions[shard]
+            versions.append(f"{folder}/{SHARD}={shard}")
+            if len(versions) > KEPT_VERSIONS:
+                system, path = file_system(self.spark, versions.popleft())
+                system.delete(path, True)
