@@ -8,30 +8,34 @@ a leg that is interrupted leaves no trace and is simply taken again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
 from milepost.functions.json_pages import page_objects
 from milepost.operators.grouping import summarize
 from milepost.runtime import pin
-from milepost.sources.service import STEP_COLUMNS, PagedService, first_cursors
+from milepost.schemas import INT, ROAD_OBJECT, record
+from milepost.sources.service import STEPS, PagedService, first_cursors
 from milepost.tables.table import Table
 
+LANDING = record(*STEPS, objects=ArrayType(ROAD_OBJECT), leg=INT)
+
 
 def land_leg(
     fetches: DataFrame, service: PagedService, landing: Table, max_pages: int | None = None
 ) -> bool:
     """Land up to ``max_pages`` more pages of each unfinished fetch; tell whether there was one."""
-    cursors, visited, leg = first_cursors(fetches), None, 1
-    if landing.exists():
+    leg = 1 + max(landing.create(LANDING, "leg").partitions(), default=0)
+    cursors, visited = first_cursors(fetches), None
+    if leg > 1:
         landed = landing.read()
         cursors, visited = pin(_advance(cursors, landed)), landed.select("fetch_id", "href")
-        leg += max(landing.partitions(), default=0)
     if cursors.isEmpty():
         return False
     walk = service.follow(cursors, visited=visited, max_pages=max_pages)
     rows = walk.steps.join(walk.pages, ["fetch_id", "page_no"], "left").selectExpr(
-        *STEP_COLUMNS, f"{page_objects('body')} AS objects", f"{leg} AS leg"
+        *STEPS.names, f"{page_objects('body')} AS objects", f"{leg} AS leg"
     )
-    landing.create(rows.schema, "leg").replace_where("leg", [leg], rows)
+    landing.replace_where("leg", [leg], rows)
     return True
 
 

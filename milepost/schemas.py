@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -23,6 +24,7 @@ SPEED_LIMIT_OBJECT_TYPE = 105
 INITIAL_YEARS = (2022, 2023, 2024, 2025, 2026)
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()

@@ -19,19 +19,6 @@ ACCEPT = "application/vnd.vegvesen.nvdb-v3-rev1+json"
 # Statuses that may pass if the request is sent again.
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
 
-STEP_SCHEMA = pa.schema(
-    {
-        "fetch_id": pa.int64(),
-        "page_no": pa.int32(),
-        "href": pa.string(),
-        "answered": pa.bool_(),
-        "object_count": pa.int32(),
-        "next_href": pa.string(),
-        "end_reason": pa.string(),
-        "body": pa.string(),
-    }
-)
-
 # Takes a fetch id and an address, and gives status and body; both are None without an answer.
 Transport = Callable[[int, str], tuple[int | None, str | None]]
 
@@ -70,7 +57,7 @@ class HttpTransport:
 
 
 def read_fetches(
-    transport: Transport, max_pages: int | None, batches: Iterator[pa.RecordBatch]
+    transport: Transport, max_pages: int | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Follow each cursor, handing on one page at a time.
 
@@ -83,7 +70,7 @@ def read_fetches(
                 visited.add(row["href"])
                 continue
             for step in islice(_steps(transport, row, visited), max_pages):
-                yield pa.RecordBatch.from_pylist([step], STEP_SCHEMA)
+                yield pa.RecordBatch.from_pylist([step], schema)
             visited = set()
 
 

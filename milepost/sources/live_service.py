@@ -5,11 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from milepost.runtime import parallelism, stage
-from milepost.sources.http_pages import STEP_SCHEMA, HttpTransport, Transport, read_fetches
-from milepost.sources.service import STEP_COLUMNS, Walk
+from milepost.schemas import TEXT, record
+from milepost.sources.http_pages import HttpTransport, Transport, read_fetches
+from milepost.sources.service import STEPS, Walk
+
+_ANSWERED_STEPS = record(*STEPS, body=TEXT)
 
 
 class LiveService:
@@ -32,11 +35,11 @@ class LiveService:
         if visited is not None:
             own = visited.select("fetch_id", "href").join(cursors, "fetch_id", "left_semi")
             work = cursors.unionByName(own, allowMissingColumns=True)
-        read = partial(read_fetches, self._transport, max_pages)
+        read = partial(read_fetches, self._transport, max_pages, to_arrow_schema(_ANSWERED_STEPS))
         steps = stage(
             work.repartition(self._connections or parallelism(work.sparkSession), "fetch_id")
             .sortWithinPartitions("fetch_id", "request_url")
-            .mapInArrow(read, from_arrow_schema(STEP_SCHEMA))
+            .mapInArrow(read, _ANSWERED_STEPS)
         )
         filled = steps.where("object_count > 0").select("fetch_id", "page_no", "body")
-        return Walk(steps.select(*STEP_COLUMNS), filled)
+        return Walk(steps.select(*STEPS.names), filled)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from milepost.operators.chains import follow_chains
 from milepost.runtime import pin
 from milepost.sources import pages
-from milepost.sources.service import STEP_COLUMNS, Walk
+from milepost.sources.service import STEPS, Walk
 
 _END_REASON = """CASE
     WHEN revisited THEN 'loop'
@@ -56,7 +56,7 @@ class RecordedService:
         )
         filled = steps.where("object_count > 0").select("page_id", "fetch_id", "page_no")
         bodies = self._recorded.select("page_id", "body").join(filled, "page_id")
-        return Walk(steps.select(*STEP_COLUMNS), bodies.drop("page_id"))
+        return Walk(steps.select(*STEPS.names), bodies.drop("page_id"))
 
     def _links(self, cursors: DataFrame, visited: DataFrame | None) -> DataFrame:
         """Where each unread page of these fetches leads. An empty link leads to no page."""

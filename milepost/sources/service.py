@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame
 
 from milepost.functions import urls
 from milepost.operators.grouping import summarize
+from milepost.schemas import BIGINT, BOOLEAN, INT, TEXT, record
 from milepost.sources import pages
 
-STEP_COLUMNS = ("fetch_id", "page_no", "href", "answered", "object_count", "next_href", "end_reason")
+STEPS = record(
+    fetch_id=BIGINT,
+    page_no=INT,
+    href=TEXT,
+    answered=BOOLEAN,
+    object_count=INT,
+    next_href=TEXT,
+    end_reason=TEXT,
+)
 
 
 @dataclass(frozen=True)
