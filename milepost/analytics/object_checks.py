@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from milepost.functions.coercion import coerce
 from milepost.functions.json_pages import page_objects
 from milepost.functions.literals import identifier, is_in, literal
-from milepost.functions.road_objects import LEAVES
+from milepost.operators.flatten import leaves
 from milepost.operators.grouping import summarize
 from milepost.runtime import pin
 from milepost.schemas import SPEED_LIMITS, TEXT
@@ -20,7 +20,7 @@ def coercion_losses(objects: DataFrame) -> DataFrame:
     """For each typed flat column, how often its text is missing, invalid and valid."""
     typed = [field for field in SPEED_LIMITS if field.dataType != TEXT]
     counts = summarize(
-        objects.selectExpr(*(f"{LEAVES[field.name]} AS {field.name}" for field in typed)),
+        leaves(objects, columns=[field.name for field in typed]),
         [],
         objects="count(*)",
         **{f"{f.name}_given": f"count({f.name})" for f in typed},

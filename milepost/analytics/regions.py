@@ -6,25 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from milepost.analytics.report import LABEL, count_per_link, link_years
-from milepost.functions.labels import CATEGORY_LABELS
+from milepost.analytics.report import category_columns, count_per_link, link_years, pair_counts
 from milepost.functions.literals import is_in, literal
 from milepost.operators.grouping import summarize, top_per_group
 from milepost.schemas import INITIAL_YEARS, LINK
 
 
 def county_year_matrix(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
-    """The yearly report of every county, with a fixed column per category and one for the rest."""
-    known = speed_limits.where("vegkategori IS NOT NULL AND fylke IS NOT NULL")
-    pairs = link_years(incidents).join(count_per_link(known, "objects", ["fylke", LABEL]), LINK)
-    labels = CATEGORY_LABELS.values()
-    columns = {label.lower().replace(" ", "_"): is_in("vegkategori", [label]) for label in labels}
-    columns["other_category"] = f"NOT {is_in('vegkategori', labels)}"
-    return summarize(
-        pairs,
-        ["fylke", "year"],
-        **{name: f"sum(if({holds}, incidents * objects, 0))" for name, holds in columns.items()},
-    )
+    """The yearly report of every county, with a fixed column per category."""
+    return category_columns(pair_counts(incidents, speed_limits, ["fylke"]), ["fylke", "year"])
 
 
 def region_rollup(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from milepost.functions.geometry import line_length
-from milepost.functions.labels import category_label, maintenance_flag
+from milepost.functions.labels import CATEGORY_LABELS, category_label, maintenance_flag
+from milepost.functions.literals import is_in
 from milepost.operators.constraints import require_columns
 from milepost.operators.grouping import summarize
 from milepost.operators.matrix import CountMatrix
@@ -34,17 +35,17 @@ def link_years(incidents: DataFrame) -> DataFrame:
     return count_per_link(incidents, "incidents", ["year"])
 
 
-def link_labels(speed_limits: DataFrame) -> DataFrame:
-    """The number of speed-limit ``objects`` of each link and category label."""
-    return count_per_link(speed_limits.where("vegkategori IS NOT NULL"), "objects", [LABEL])
+def link_labels(speed_limits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of speed-limit ``objects`` per link, category label and ``by``; none is null."""
+    return count_per_link(speed_limits.dropna(subset=["vegkategori", *by]), "objects", [LABEL, *by])
 
 
-def pair_counts(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
-    """The ``pair_count`` of each year and category label that has any pair."""
+def pair_counts(incidents: DataFrame, speed_limits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``pair_count`` per year, category label and the speed-limit columns ``by``, if not 0."""
     require_columns(incidents, [LINK, "year"])
     require_columns(speed_limits, [LINK, "vegkategori"])
-    pairs = link_years(incidents).join(link_labels(speed_limits), LINK)
-    return summarize(pairs, CELL, pair_count="sum(incidents * objects)")
+    pairs = link_years(incidents).join(link_labels(speed_limits, by), LINK)
+    return summarize(pairs, [*by, *CELL], pair_count="sum(incidents * objects)")
 
 
 def yearly_report(incidents: DataFrame, speed_limits: DataFrame) -> CountMatrix:
@@ -52,6 +53,15 @@ def yearly_report(incidents: DataFrame, speed_limits: DataFrame) -> CountMatrix:
     return CountMatrix(pair_counts(incidents, speed_limits), *CELL, "pair_count")
 
 
+def category_columns(counts: DataFrame, rows: Sequence[str]) -> DataFrame:
+    """Pair counts pivoted to a column for each official category, and one for all other text."""
+    labels = CATEGORY_LABELS.values()
+    columns = {label.lower().replace(" ", "_"): is_in("vegkategori", [label]) for label in labels}
+    columns["other_category"] = f"NOT {is_in('vegkategori', labels)}"
+    cells = {name: f"sum(if({belongs}, pair_count, 0))" for name, belongs in columns.items()}
+    return summarize(counts, rows, **cells)
+
+
 def joined_detail(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
     """Every incident with every speed-limit row on its link. Busy links are spread over tasks."""
     placed = incidents.where(f"{LINK} IS NOT NULL")

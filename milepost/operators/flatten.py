@@ -17,16 +17,20 @@ FLAT_COLUMNS = tuple(SPEED_LIMITS.names)
 VERSION_ORDER = ("sist_modifisert", "record_id")
 
 
-def flatten(
+def leaves(
     objects: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = FLAT_COLUMNS
 ) -> DataFrame:
-    """One row per object: the ``keep`` expressions, then the typed speed-limit ``columns``.
+    """One row per object: the ``keep`` expressions, then the text behind the flat ``columns``."""
+    return objects.selectExpr(*keep, *(f"{LEAVES[name]} AS {name}" for name in columns))
 
-    A missing or invalid value nulls only its own field. Works on streams as well.
-    """
-    leaves = objects.selectExpr(*keep, *(f"{LEAVES[name]} AS {name}" for name in columns))
-    return leaves.selectExpr(
-        *leaves.columns[: len(keep)],
+
+def flatten(
+    objects: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = FLAT_COLUMNS
+) -> DataFrame:
+    """The ``leaves``, typed. An invalid value nulls only its own field. Works on streams too."""
+    texts = leaves(objects, keep, columns)
+    return texts.selectExpr(
+        *texts.columns[: len(keep)],
         *(f"{coerce(name, SPEED_LIMITS[name].dataType)} AS {name}" for name in columns),
     )
 

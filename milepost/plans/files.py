@@ -55,7 +55,7 @@ def load_and_inspect(spark: SparkSession, folder: str) -> DataFrame:
     landed = Landed(spark, folder)
     warehouse = Warehouse.scratch(spark).create()
     warehouse.speed_limits.append(landed.speed_limits)
-    return end_to_end.load_and_inspect(landed.deliveries, warehouse).drop("reason")
+    return end_to_end.load_and_inspect(landed.deliveries, warehouse).drop("file_path", "reason")
 
 
 def resume_incident_load(

@@ -1,4 +1,4 @@
-"""Plans that read the paged road-object service from its recorded pages."""
+"""Plans that read the paged road-object service. All but one use its recorded pages."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.analytics import object_checks
 from milepost.jobs import ingest, landing
 from milepost.jobs.findings import set_aside
-from milepost.operators.flatten import flatten
+from milepost.operators.flatten import FLAT_COLUMNS, flatten
 from milepost.operators.grouping import summarize
 from milepost.plans.rehearsal import stored_speed_limits
 from milepost.sources import pages
+from milepost.sources.http_pages import Transport
 from milepost.sources.landed import Landed
-from milepost.sources.service import first_cursors, first_requests
+from milepost.sources.live_service import LiveService
+from milepost.sources.service import PLACE, first_cursors, first_requests
 from milepost.tables.layout import store_by_region
 from milepost.tables.warehouse import Warehouse
 
@@ -22,6 +24,28 @@ def request_options(spark: SparkSession, folder: str) -> DataFrame:
     return first_requests(Landed(spark, folder).api_fetches)
 
 
+def scan_paginated_api(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat objects that every fetch reads along its links, from the recorded pages."""
+    landed = Landed(spark, folder)
+    return flatten(landed.service.follow(first_cursors(landed.api_fetches)).objects(), PLACE)
+
+
+def scan_live_service(
+    spark: SparkSession, folder: str, transport: Transport | None = None
+) -> DataFrame:
+    """The objects of every fetch, of any type, requested from the service itself in parallel.
+
+    Each has its flat columns and all its ``properties`` as JSON. Failed fetches are set aside.
+    """
+    fetches = Landed(spark, folder).api_fetches
+    walk = LiveService(transport).follow(first_cursors(fetches))
+    set_aside(walk.failures(), Warehouse.scratch(spark).table("objects"), "failed_fetches")
+    objects = flatten(walk.objects(), [*PLACE, "to_json(egenskaper) AS properties"])
+    return objects.join(fetches.select("fetch_id", "object_type"), "fetch_id").select(
+        *PLACE, "object_type", *FLAT_COLUMNS, "properties"
+    )
+
+
 def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:
     """How each fetch ends, what it reads on the way, and how many recorded pages it never reaches."""
     landed = Landed(spark, folder)
@@ -89,4 +113,4 @@ def resume_ingest(spark: SparkSession, folder: str, stop_after_pages: int = 2) -
     table = Warehouse.scratch(spark).table("landed_pages")
     landing.land_leg(landed.api_fetches, landed.service, table, stop_after_pages)
     landing.land_leg(landed.api_fetches, landed.service, table)
-    return flatten(landing.landed_objects(table), ["fetch_id", "page_no", "object_no"], ["nvdb_id"])
+    return flatten(landing.landed_objects(table), PLACE, ["nvdb_id"])

@@ -12,7 +12,7 @@ from milepost.schemas import INCIDENT_REQUIRED, SPEED_LIMIT_KEY, SPEED_LIMITS
 from milepost.sources.csv_files import read_csv, write_csv
 from milepost.sources.landed import Landed
 from milepost.tables.layout import LinkBuckets, store_by_region
-from milepost.tables.warehouse import SPEED_LIMIT_TABLE, Warehouse
+from milepost.tables.warehouse import INCIDENT_TABLE, SPEED_LIMIT_TABLE, Warehouse
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +44,12 @@ def inspect_speed_limits(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.inspect_table(spark, SPEED_LIMIT_TABLE)
 
 
+def inspect_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether incidents are loaded: their number, and five of them."""
+    Landed(spark, folder).incidents.createOrReplaceTempView(INCIDENT_TABLE)
+    return inspection.inspect_table(spark, INCIDENT_TABLE)
+
+
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and distinct values in each column of both tables."""
     landed = Landed(spark, folder)

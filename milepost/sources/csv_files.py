@@ -42,8 +42,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr(*(f"{null_if_token(name)} AS {name}" for name in names))
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> tuple[Deliveries, DataFrame]:
-    """Read incident files that each have their own header; also return their ids and paths.
+def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> Deliveries:
+    """Read incident files, or all files below folders, that each have their own header.
 
     Spark's CSV reader gives a file with quoted line breaks to a single task. Here files are read in
     splits as plain lines, which are then put together into records. A ``file_id`` stands for the
@@ -52,7 +52,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> tuple[Deliveri
     """
     file_id = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
     physical = stage(
-        spark.read.text(list(paths), lineSep="\n").selectExpr(
+        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
             f"{file_id} AS file_id",
             "_metadata.file_path",
             "_metadata.file_block_start AS split",
@@ -61,7 +61,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> tuple[Deliveri
         )
     )
     files = physical.where("split = 0").select("file_id", "file_path").distinct()
-    return Deliveries(stage(_assemble_records(physical.drop("file_path")))), files
+    return Deliveries(stage(_assemble_records(physical.drop("file_path"))), files)
 
 
 def _assemble_records(physical: DataFrame) -> DataFrame:

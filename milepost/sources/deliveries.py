@@ -20,6 +20,7 @@ from milepost.schemas import INCIDENT_FIELDS
 
 FIELDS = tuple(INCIDENT_FIELDS.names)
 EXPECTED_NAMES = f"array({', '.join(map(literal, FIELDS))})"
+GOOD_HEADER = "names IS NOT NULL AND header_fault IS NULL"
 
 _IS_RECORD = "line_no > 1 AND line_text <> ''"
 _UNKNOWN_NAMES = f"array_except(names, {EXPECTED_NAMES})"
@@ -32,18 +33,20 @@ END"""
 
 
 class Deliveries:
-    """The ``files`` listed by ``file_id``, or without a list all that have text in ``lines``."""
+    """The ``files`` listed by ``file_id`` and ``file_path``, with their text in ``lines``.
+
+    Without a list, they are all the files that have text.
+    """
 
     def __init__(self, lines: DataFrame, files: DataFrame | None = None):
         self.lines = lines
-        self._files = files
+        if files is None:
+            files = summarize(lines, ["file_id"], file_path="string(NULL)")
+        self.files = files.select("file_id", "file_path")
 
-    @property
-    def file_ids(self) -> DataFrame:
-        """The ``file_id`` of each delivery."""
-        if self._files is None:
-            return self.lines.select("file_id").distinct()
-        return self._files.select("file_id")
+    def among(self, others: DataFrame, how: str = "left_semi") -> Deliveries:
+        """The deliveries whose ``file_id`` is among ``others``, or with ``left_anti`` is not."""
+        return Deliveries(self.lines, self.files.join(others, "file_id", how))
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -61,7 +64,7 @@ class Deliveries:
         named = found.selectExpr(
             "file_id", "record_count", f"{csv_text.header_names('header')} AS names"
         ).selectExpr("*", f"{_HEADER_FAULT} AS header_fault")
-        return pin(named if self._files is None else self.file_ids.join(named, "file_id", "left"))
+        return pin(self.files.join(named, "file_id", "left"))
 
     def records(self, of_files: str) -> DataFrame:
         """The records of the files whose manifest meets the condition, bound by header name.
@@ -96,7 +99,7 @@ class Deliveries:
             malformed,
             array(('*' AS column_name, 'malformed' AS reason, line_text AS raw_value)),
             array_compact(array({per_field})))"""
-        return self.records("size(names) > 0 AND header_fault IS NULL").selectExpr(
+        return self.records(GOOD_HEADER).selectExpr(
             "file_id", "line_no", "line_text", *FIELDS, f"{violations} AS violations"
         )
 

@@ -12,6 +12,8 @@ from milepost.operators.grouping import summarize
 from milepost.schemas import BIGINT, BOOLEAN, INT, TEXT, record
 from milepost.sources import pages
 
+# Where an object stood in what a fetch read.
+PLACE = ("fetch_id", "page_no", "object_no")
 STEPS = record(
     fetch_id=BIGINT,
     page_no=INT,
@@ -54,7 +56,7 @@ class Walk:
         return failed.select("fetch_id", "page_no", "href", "end_reason")
 
     def objects(self) -> DataFrame:
-        """The nested road objects that were read, with ``fetch_id``, ``page_no``, ``object_no``."""
+        """The nested road objects that were read, each with its ``PLACE``."""
         return pages.road_objects(self.pages, ["fetch_id", "page_no"])
 
 

@@ -33,7 +33,7 @@ def load_arriving_files(
             lines = read_lines().where(f"file_id BETWEEN {lowest} AND {highest}")
             load_once(Deliveries(lines, batch), target)
 
-    return [run.each_batch(files.select("file_id"), "incident_files", load)]
+    return [run.each_batch(files, "incident_files", load)]
 
 
 def count_arriving_incidents(

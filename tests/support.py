@@ -56,7 +56,7 @@ def frame(spark, rows, schema: StructType | str) -> DataFrame:
 def deliveries(spark, files: dict[int, list[str]]) -> Deliveries:
     """Deliveries from the lines of each file id; a file without lines is missing."""
     lines = [(key, no, text) for key, texts in files.items() for no, text in enumerate(texts, 1)]
-    listed = frame(spark, [(key,) for key in files], "file_id bigint")
+    listed = frame(spark, [(key, f"{key}.csv", NOON) for key in files], schemas.INCIDENT_FILES)
     return Deliveries(frame(spark, lines, schemas.INCIDENT_LINES), listed)
 
 
