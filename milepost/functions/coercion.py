@@ -9,50 +9,50 @@ from __future__ import annotations
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
 
 NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_DIGITS = r"[+-]?\d++"
+_PLAIN_INTEGER = r"[+-]?\d++"
+_PLAIN_NUMBER = r"[+-]?\d{1,20}+(?:\.\d*+)?"
+_ZERO = rf"(?=[+-]?[0.]++(?!\d)){NUMERAL}"
+_UP_TO_19_DIGITS = rf"(?=[+-]?[0.]*+(?:\d\.?){{1,19}}+[0.]*+(?![eE]\D?0*+\d{{10}}|\d)){NUMERAL}"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _OFFSET = r"[+-]\d\d:\d\d"
-_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|{_OFFSET})?)?"
 
 
 def _is(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^ *+{pattern} *+\z'"
 
 
-def _significant_digits(numeral: str) -> str:
-    return rf"btrim(regexp_replace({numeral}, r'[eE].*|\D', ''), '0')"
-
-
 def to_number(text: str) -> str:
     """A decimal numeral below 1e20 in size, as a double."""
     value = f"try_cast({text} AS double)"
-    return f"CASE WHEN {_is(text, NUMERAL)} AND abs({value}) < 1e20 THEN {value} END"
+    valid = f"{_is(text, _PLAIN_NUMBER)} OR ({_is(text, NUMERAL)} AND abs({value}) < 1e20)"
+    return f"CASE WHEN {valid} THEN {value} END"
 
 
 def to_integer(text: str, sql_type: str = "bigint") -> str:
     """A whole number that fits ``sql_type``, taken exactly: ``80.0`` and ``8e1`` are 80.
 
-    The value never passes through a double, so ids above 2^53 survive. A numeral is whole if
-    rounding leaves its significant digits as they were. The range test keeps absurd exponents
-    away from decimal arithmetic.
+    The value never passes through a double, so ids above 2^53 survive. No integer has more than 19
+    significant digits, and a decimal holds any such numeral from 1 upwards without rounding.
     """
-    rounded = f"try_cast({text} AS decimal(38, 0))"
-    size = f"abs(try_cast({text} AS double))"
-    digits = _significant_digits(text)
+    exact = f"try_cast({text} AS decimal(38, 18))"
     return f"""CASE
-        WHEN {_is(text, _DIGITS)} THEN try_cast({text} AS {sql_type})
-        WHEN NOT {_is(text, NUMERAL)} THEN NULL
-        WHEN {digits} = '' THEN 0
-        WHEN {size} >= 1 AND {size} < 1e19
-            AND {digits} = {_significant_digits(f"string({rounded})")}
-            THEN try_cast({rounded} AS {sql_type})
+        WHEN {_is(text, _PLAIN_INTEGER)} THEN try_cast({text} AS {sql_type})
+        WHEN {_is(text, _ZERO)} THEN 0
+        WHEN {_is(text, _UP_TO_19_DIGITS)}
+            AND abs(try_cast({text} AS double)) >= 1
+            AND {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
     END"""
 
 
 def to_time(text: str) -> str:
     """An ISO 8601 date or date and time, in UTC. Without an offset, UTC is assumed."""
-    zone = f"if({text} RLIKE r'{_OFFSET}', right(rtrim({text}), 6), 'Z')"
-    in_utc = f"convert_timezone({zone}, 'Z', try_cast({text} AS timestamp_ntz))"
-    return f"CASE WHEN {_is(text, _TIME)} THEN {in_utc} END"
+    as_written = f"try_cast({text} AS timestamp_ntz)"
+    return f"""CASE
+        WHEN {_is(text, f"{_DATE}(?:{_CLOCK}Z?)?")} THEN {as_written}
+        WHEN {_is(text, _DATE + _CLOCK + _OFFSET)}
+            THEN convert_timezone(substr(rtrim({text}), -6), 'Z', {as_written})
+    END"""
 
 
 def coerce(text: str, kind: DataType) -> str:

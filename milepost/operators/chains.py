@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import crowded_keys, split_by_keys
-from milepost.runtime import pin
+from milepost.runtime import concurrently, is_empty, pin
 
 # A chain with at most this many links is followed inside one row.
 SHORT_CHAIN_LINKS = 256
@@ -29,9 +31,9 @@ def follow_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = N
         route = _follow_in_rows(starts, links)
     else:
         long_links, short_links = split_by_keys(links, long_chains, spread_by=["node", "detail"])
-        route = _follow_in_rows(starts.join(long_chains, "chain", "left_anti"), short_links).union(
-            _follow_by_doubling(starts.join(long_chains, "chain", "left_semi"), long_links)
-        )
+        short = _follow_in_rows(starts.join(long_chains, "chain", "left_anti"), short_links)
+        long = _follow_by_doubling(starts.join(long_chains, "chain", "left_semi"), long_links)
+        route = short.union(long)
     if max_steps is not None:
         route = route.where(f"distance < {max_steps:d}")
     return route.selectExpr(
@@ -73,12 +75,16 @@ def _follow_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
         further = reached.join(jumps, _NODE).selectExpr(
             "chain", "target", "step", f"distance + {span}"
         )
-        reached = pin(summarize(reached.union(further), [*_NODE, "step"], distance="min(distance)"))
+        extended = summarize(reached.union(further), [*_NODE, "step"], distance="min(distance)")
+        doubled = jumps.toDF("chain", "origin", "node").join(jumps, _NODE)
+        reached, jumps = concurrently(
+            links.sparkSession,
+            partial(pin, extended),
+            partial(pin, doubled.selectExpr("chain", "origin AS node", "target")),
+        )
         span *= 2
-        if reached.where(f"distance = {span - 1}").isEmpty():
+        if is_empty(reached.where(f"distance = {span - 1}")):
             break
-        halfway = jumps.toDF("chain", "origin", "node")
-        jumps = pin(halfway.join(jumps, _NODE).selectExpr("chain", "origin AS node", "target"))
     ends = summarize(reached, ["chain"], node="max_by(node, distance)", is_last="true")
     return (
         reached.join(links, _NODE, "left")

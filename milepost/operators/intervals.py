@@ -17,7 +17,7 @@ from milepost.operators.skew import crowded_keys, split_by_keys, spread_join
 from milepost.runtime import pin
 
 # A line with at most this many intervals is searched directly.
-FEW_INTERVALS = 64
+FEW_INTERVALS = 256
 
 _RUN = ["line", "level", "run"]
 

@@ -76,6 +76,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def is_empty(rows: DataFrame) -> bool:
+    """Whether there are no ``rows``, where none or few are expected.
+
+    ``isEmpty`` tries a few partitions at a time, which is slow if it has to try them all.
+    """
+    return rows.count() == 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep repeatable ``rows`` on the executors for a block; lost parts are recomputed."""

@@ -34,7 +34,7 @@ class RecordedService:
     ) -> Walk:
         """Follow the cursors through the recording, as ``PagedService.follow`` describes."""
         starts = cursors.selectExpr("fetch_id AS chain", "href AS node", "pages_before + 1 AS step")
-        route = follow_chains(starts, self._links(cursors, visited), max_pages).selectExpr(
+        route = follow_chains(starts, self._links(visited), max_pages).selectExpr(
             "*", "chain AS fetch_id", "node AS href"
         )
         if visited is None:
@@ -58,13 +58,12 @@ class RecordedService:
         bodies = self._recorded.select("page_id", "body").join(filled, "page_id")
         return Walk(steps.select(*STEPS.names), bodies.drop("page_id"))
 
-    def _links(self, cursors: DataFrame, visited: DataFrame | None) -> DataFrame:
-        """Where each unread page of these fetches leads. An empty link leads to no page."""
-        unread = (
-            self._recorded.where("NOT href <=> ''")
-            .selectExpr("page_id", "fetch_id", "coalesce(href, '') AS href", "status", "body")
-            .join(cursors.select("fetch_id"), "fetch_id", "left_semi")
-        )
+    def _links(self, visited: DataFrame | None) -> DataFrame:
+        """Where each unread page leads. No link can lead to a page whose own link is empty.
+
+        Pages of other fetches are examined too, which costs less than shuffling all to sort them out.
+        """
+        unread = self._recorded.where("NOT href <=> ''").fillna({"href": ""})
         if visited is not None:
             unread = unread.join(visited, ["fetch_id", "href"], "left_anti")
         objects = "if(fault IS NULL, object_count, 0)"
