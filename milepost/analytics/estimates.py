@@ -46,7 +46,8 @@ def link_quantiles(incidents: DataFrame, percentiles: Sequence[int] = (50, 90, 9
     )
     entries = ", ".join(f"{p:d}, link_count, quantiles[{i}]" for i, p in enumerate(percentiles))
     return years.selectExpr(
-        "year", f"stack({len(percentiles)}, {entries}) AS (percentile, link_count, incidents_per_link)"
+        "year",
+        f"stack({len(percentiles)}, {entries}) AS (percentile, link_count, incidents_per_link)",
     )
 
 
@@ -86,7 +87,7 @@ def stratified_sample(incidents: DataFrame, speed_limits: DataFrame, size: int =
     order = ["rand_float", "id"]
     drawable = incidents.where(f"{LINK} IS NOT NULL AND rand_float BETWEEN 0 AND 1")
     counties = summarize(speed_limits.where("fylke IS NOT NULL"), [LINK], fylke="min(fylke)")
-    placed = spread_join(drawable, counties, [LINK], spread_by=["id"])
+    placed = spread_join(drawable, counties, [LINK])
     return top_per_group(placed, ["fylke", "year"], order, size, "sample_no").select(
         "fylke", "year", "sample_no", "id", LINK, "relativ_posisjon", "vegvedlikehold", "rand_float"
     )

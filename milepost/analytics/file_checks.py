@@ -56,7 +56,7 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     contents = pin(files.join(file_fingerprints(lines), "file_id"))
     same = ["fingerprint", "line_count"]
     originals = summarize(contents, same, original_file_id="min((arrived_at, file_id)).file_id")
-    return spread_join(contents, originals, same, spread_by=["file_id"]).selectExpr(
+    return spread_join(contents, originals, same).selectExpr(
         "file_id", "original_file_id", "file_id <> original_file_id AS is_resent", "line_count"
     )
 
@@ -71,7 +71,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     gapped = by_number.where("NOT gapless").select("file_id")
     if gapped.isEmpty():
         return by_number.drop("gapless")
-    unranked = spread_join(lines, gapped, ["file_id"], "left_semi", spread_by=["line_no"])
+    unranked = spread_join(lines, gapped, ["file_id"], "left_semi")
     ranked = OrderedGroups(lines, ["file_id"], ["line_no"]).scan(unranked, before=sum_before("1"))
     return by_number.where("gapless").union(_fingerprints(ranked, "before + 1")).drop("gapless")
 

@@ -61,14 +61,18 @@ def incidents_by_valid_limit(incidents: DataFrame, deliveries: DataFrame) -> Dat
         "*", "lead(from_year) OVER (PARTITION BY nvdb_id ORDER BY from_year) AS until_year"
     )
     in_force = count_per_link(
-        spells.where("fartsgrense IS NOT NULL"), "objects", ["fartsgrense", "from_year", "until_year"]
+        spells.where("fartsgrense IS NOT NULL"),
+        "objects",
+        ["fartsgrense", "from_year", "until_year"],
     )
     matched = (
         link_years(incidents)
         .join(in_force, LINK)
         .where("from_year <= year AND (year < until_year OR until_year IS NULL)")
     )
-    per_link = summarize(matched, [LINK, "year", "fartsgrense", "incidents"], objects="sum(objects)")
+    per_link = summarize(
+        matched, [LINK, "year", "fartsgrense", "incidents"], objects="sum(objects)"
+    )
     return summarize(
         per_link,
         ["year", "fartsgrense"],

@@ -51,9 +51,11 @@ def speed_zones(deliveries: DataFrame) -> DataFrame:
     placements = pin(
         current_placements(deliveries, ["nvdb_id", "fartsgrense"]).where("fartsgrense IS NOT NULL")
     )
-    components = connected_components(touching_owners(as_intervals(placements, "fartsgrense AS value")))
+    components = connected_components(
+        touching_owners(as_intervals(placements, "fartsgrense AS value"))
+    )
     zones = summarize(components, ["component"], zone_id="min(node)", zone_size="count(*)")
-    members = spread_join(components, zones, ["component"], spread_by=["node"])
+    members = spread_join(components, zones, ["component"])
     return (
         placements.select("nvdb_id", "fartsgrense")
         .distinct()

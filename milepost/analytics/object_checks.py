@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from milepost.functions.coercion import coerce
-from milepost.functions.json_pages import page_objects
+from milepost.functions.json_pages import JSON_OBJECT, key_paths, page_objects
 from milepost.functions.literals import identifier, is_in, literal
 from milepost.operators.flatten import leaves
 from milepost.operators.grouping import summarize
@@ -30,9 +30,8 @@ def coercion_losses(objects: DataFrame) -> DataFrame:
         f"'{name}', objects - {name}_given, {name}_given - {name}_valid, {name}_valid"
         for name in (field.name for field in typed)
     )
-    return counts.selectExpr(
-        f"stack({len(typed)}, {entries}) AS (column_name, missing_count, invalid_count, valid_count)"
-    )
+    names = "column_name, missing_count, invalid_count, valid_count"
+    return counts.selectExpr(f"stack({len(typed)}, {entries}) AS ({names})")
 
 
 def describe(rows: DataFrame, table_name: str) -> DataFrame:
@@ -49,7 +48,7 @@ def describe(rows: DataFrame, table_name: str) -> DataFrame:
 
 
 def profile(rows: DataFrame, table_name: str, required: Collection[str] = ()) -> DataFrame:
-    """Nulls and exact distinct values per column, from one scan, and whether a required one fails."""
+    """Nulls and exact distinct values per column, and whether a ``required`` one has nulls."""
     columns = list(enumerate(rows.columns))
     counts = summarize(
         rows,
@@ -69,20 +68,14 @@ def profile(rows: DataFrame, table_name: str, required: Collection[str] = ()) ->
 
 def schema_drift(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """The keys, two levels deep, that the service sends for each object type, and how often."""
-    objects = readable(pages).selectExpr(
-        "fetch_id", f"explode({page_objects('body', 'map<string, variant>')}) AS object"
-    )
-    children = "coalesce(map_entries(try_variant_get(own.value, '$', 'map<string, variant>')), array())"
-    # A key with a dot in it can spell the same path as a nested key, and must not count twice.
-    entries = f"""flatten(transform(coalesce(map_entries(object), array()), own -> array_prepend(
-        transform({children}, child -> (
-            own.key || '.' || child.key AS path, {_is_json_null("child.value")} AS is_null)),
-        (own.key AS path, {_is_json_null("own.value")} AS is_null))))"""
-    # The null path, which every object gets once, counts the objects themselves.
-    paths = objects.selectExpr("fetch_id", f"{entries} AS entries").selectExpr(
+    listed = f"explode({page_objects('body', JSON_OBJECT)}) AS object"
+    objects = readable(pages).selectExpr("fetch_id", listed)
+    # A key with a dot in it can spell the same path as a nested key, and must not count twice. The
+    # null path, which every object gets once, counts the objects themselves.
+    paths = objects.selectExpr("fetch_id", f"{key_paths('object')} AS keys").selectExpr(
         "fetch_id",
-        "filter(entries, entry -> entry.is_null).path AS null_paths",
-        "array_append(array_distinct(entries.path), NULL) AS paths",
+        "filter(keys, key -> key.is_null).path AS null_paths",
+        "array_append(array_distinct(keys.path), NULL) AS paths",
     )
     per_fetch = summarize(
         paths.selectExpr("fetch_id", "null_paths", "explode_outer(paths) AS key_path"),
@@ -116,7 +109,9 @@ def snapshot_diff(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         f"sha2({name}, 256) AS {name}" if name == "geometri_wkt" else name
         for name in SPEED_LIMITS.names
     ]
-    both = stored.selectExpr(*content, "true AS is_stored").union(fetched.selectExpr(*content, "false"))
+    both = stored.selectExpr(*content, "true AS is_stored").union(
+        fetched.selectExpr(*content, "false")
+    )
     variants = summarize(
         both.where("nvdb_id IS NOT NULL"),
         SPEED_LIMITS.names,
@@ -130,9 +125,9 @@ def snapshot_diff(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         ELSE 'changed'
     END"""
     return summarize(
-        variants, ["nvdb_id"], change_kind=change, stored_rows="sum(stored)", fetched_rows="sum(fetched)"
+        variants,
+        ["nvdb_id"],
+        change_kind=change,
+        stored_rows="sum(stored)",
+        fetched_rows="sum(fetched)",
     )
-
-
-def _is_json_null(value: str) -> str:
-    return f"({value} IS NULL OR is_variant_null({value}))"

@@ -63,5 +63,7 @@ def top_links(incidents: DataFrame, speed_limits: DataFrame, size: int = 10) ->
         speed_limits.where("fylke IS NOT NULL"), [LINK, "fylke"], highest_limit="max(fartsgrense)"
     )
     counted = count_per_link(incidents, "incident_count", ["year"]).join(links, LINK)
-    ranked = top_per_group(counted, ["fylke", "year"], ["incident_count DESC", LINK], size, "link_rank")
+    ranked = top_per_group(
+        counted, ["fylke", "year"], ["incident_count DESC", LINK], size, "link_rank"
+    )
     return ranked.select("fylke", "year", "link_rank", LINK, "incident_count", "highest_limit")

@@ -66,7 +66,7 @@ def joined_detail(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
     """Every incident with every speed-limit row on its link. Busy links are spread over tasks."""
     placed = incidents.where(f"{LINK} IS NOT NULL")
     limits = speed_limits.select("nvdb_id", LINK, "vegkategori", "fartsgrense")
-    return spread_join(placed, limits, [LINK], spread_by=["id"]).select(
+    return spread_join(placed, limits, [LINK]).select(
         *limits.columns, "relativ_posisjon", "vegvedlikehold", "year"
     )
 
@@ -96,7 +96,10 @@ def unmatched_links(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
     both = incidents.selectExpr(LINK, "year", "true AS is_incident").union(
         speed_limits.selectExpr(LINK, "NULL", "false")
     )
-    only_in = "CASE WHEN every(is_incident) THEN 'incidents' WHEN NOT any(is_incident) THEN 'speed_limits' END"
+    only_in = """CASE
+        WHEN every(is_incident) THEN 'incidents'
+        WHEN NOT any(is_incident) THEN 'speed_limits'
+    END"""
     links = summarize(
         both.where(f"{LINK} IS NOT NULL"),
         [LINK],
@@ -134,7 +137,9 @@ def maintenance_by_limit(incidents: DataFrame, speed_limits: DataFrame) -> DataF
         yeses="count_if(flag = 1)",
         noes="count_if(flag = 0)",
     )
-    limits = count_per_link(speed_limits.where("fartsgrense IS NOT NULL"), "objects", ["fartsgrense"])
+    limits = count_per_link(
+        speed_limits.where("fartsgrense IS NOT NULL"), "objects", ["fartsgrense"]
+    )
     return summarize(
         answers.join(limits, LINK),
         ["year", "fartsgrense"],

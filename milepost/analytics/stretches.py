@@ -9,7 +9,7 @@ from milepost.operators.flatten import current_placements
 from milepost.operators.grouping import summarize
 from milepost.operators.intervals import cover_points, disagreeing_overlaps
 from milepost.operators.ordered import OrderedGroups, max_before, sum_before
-from milepost.runtime import pin
+from milepost.runtime import pin, stage
 from milepost.schemas import LINK
 
 
@@ -22,10 +22,15 @@ def match_by_position(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
         deliveries, ["nvdb_id", "sist_modifisert", "vegkategori", "fartsgrense"]
     )
     merit = "struct(sist_modifisert, ~nvdb_id AS lowness, nvdb_id, vegkategori, fartsgrense)"
-    intervals = pin(as_intervals(placements, f"{merit} AS merit"))
+    intervals = stage(as_intervals(placements, f"{merit} AS merit"))
     points = incidents.selectExpr("id", "year", f"{LINK} AS line", "relativ_posisjon AS position")
     return cover_points(points, intervals).selectExpr(
-        "id", "year", "owners AS candidate_count", "best.nvdb_id", "best.vegkategori", "best.fartsgrense"
+        "id",
+        "year",
+        "owners AS candidate_count",
+        "best.nvdb_id",
+        "best.vegkategori",
+        "best.fartsgrense",
     )
 
 
@@ -62,7 +67,9 @@ def uncovered_stretches(incidents: DataFrame, deliveries: DataFrame) -> DataFram
         " AS (position, stop)",
         "0L AS incidents",
     )
-    inside = incidents.where(f"{LINK} IS NOT NULL AND relativ_posisjon > 0 AND relativ_posisjon < 1")
+    inside = incidents.where(
+        f"{LINK} IS NOT NULL AND relativ_posisjon > 0 AND relativ_posisjon < 1"
+    )
     marks = pin(
         summarize(
             covers.union(inside.selectExpr(LINK, "relativ_posisjon", "NULL", "1L")),
@@ -99,7 +106,10 @@ def hotspots(incidents: DataFrame, width: float = 0.025, min_incidents: int = 20
         last=max_before("start"),
     )
     links = summarize(
-        swept.where("leaves"), [LINK], link_incidents="sum(incidents)", best="min((-held AS lack, start, last))"
+        swept.where("leaves"),
+        [LINK],
+        link_incidents="sum(incidents)",
+        best="min((-held AS lack, start, last))",
     )
     return links.where(f"link_incidents >= {min_incidents:d}").selectExpr(
         LINK,

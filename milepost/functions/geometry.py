@@ -22,6 +22,7 @@ def line_length(wkt: str) -> str:
     length = """aggregate(
         sequence(0, size(l.at) - 2 * l.step, l.step),
         0D,
-        (total, i) -> total + hypot(l.at[i + l.step] - l.at[i], l.at[i + l.step + 1] - l.at[i + 1]))"""
+        (total, i) -> total + hypot(
+            l.at[i + l.step] - l.at[i], l.at[i + l.step + 1] - l.at[i + 1]))"""
     # The one-element array binds the parsed line to a name, so that it is parsed once.
     return f"CASE WHEN {wkt} RLIKE r'{_LINE}' THEN transform(array({line}), l -> {length})[0] END"

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from milepost.schemas import ROAD_OBJECT
 
+JSON_OBJECT = "map<string, variant>"
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _OUTLINE = "struct<objekter: array<string>, metadata: struct<neste: struct<href: string>>>"
 
@@ -17,26 +19,27 @@ def outline(body: str) -> str:
     Spark stops at the end of the first JSON value and keeps what it read before a cut. Placing a
     marker behind the body shows whether all of it, and nothing more, was one value.
     """
-    wrapped = f"""concat('{{"page":', {body}, ',"whole":true}}')"""
-    return f"from_json({wrapped}, 'page {_OUTLINE}, whole boolean', {_STRICT})"
+    wrapped = f"""concat('{{"pages":[', {body}, '],"whole":true}}')"""
+    return f"from_json({wrapped}, 'pages array<{_OUTLINE}>, whole boolean', {_STRICT})"
 
 
 def page_fault(status: str, parsed: str) -> str:
     """Why a page is unreadable, ``request_error`` or ``bad_json``; null if it is readable."""
     return f"""CASE
         WHEN NOT {status} <=> 200 THEN 'request_error'
-        WHEN {parsed}.whole IS NULL OR {parsed}.page IS NULL THEN 'bad_json'
+        WHEN {parsed}.whole IS NULL OR array_size({parsed}.pages) > 1 THEN 'bad_json'
+        WHEN get({parsed}.pages, 0) IS NULL THEN 'bad_json'
     END"""
 
 
 def object_count(parsed: str) -> str:
     """The number of objects on a page; 0 if the list is absent."""
-    return f"coalesce(array_size({parsed}.page.objekter), 0)"
+    return f"coalesce(array_size(get({parsed}.pages, 0).objekter), 0)"
 
 
 def next_link(parsed: str) -> str:
     """The link to the next page; null if it is absent or empty."""
-    return f"nullif({parsed}.page.metadata.neste.href, '')"
+    return f"nullif(get({parsed}.pages, 0).metadata.neste.href, '')"
 
 
 def page_objects(body: str, element: str = ROAD_OBJECT.simpleString()) -> str:
@@ -57,3 +60,18 @@ def page_object_texts(body: str) -> str:
             try_variant_get(try_parse_json({body}), '$.objekter', 'array<variant>'),
             element -> to_json(element)),
         from_json({body}, 'objekter array<string>').objekter)"""
+
+
+def key_paths(json_object: str) -> str:
+    """``path`` and ``is_null`` of each key of a ``JSON_OBJECT``, and of the objects right in it."""
+
+    def entries(of: str) -> str:
+        return f"coalesce(map_entries({of}), array())"
+
+    def key(path: str, value: str) -> str:
+        return f"({path} AS path, {value} IS NULL OR is_variant_null({value}) AS is_null)"
+
+    inner = entries(f"try_variant_get(own.value, '$', '{JSON_OBJECT}')")
+    child = key("own.key || '.' || child.key", "child.value")
+    family = f"array_append(transform({inner}, child -> {child}), {key('own.key', 'own.value')})"
+    return f"flatten(transform({entries(json_object)}, own -> {family}))"

@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 
 def set_aside(findings: DataFrame, target: Table, topic: str) -> None:
-    """Append ``findings``, with the time ``found_at``, to the table ``<target>_<topic>``."""
+    """Append ``findings``, with the time ``found_at``, to the table ``<target>__<topic>``."""
     log = target.sibling(topic)
     log.append(findings.selectExpr("*", f"{literal(datetime.now(UTC))} AS found_at"))
     logger.info("Recorded %s in %s", topic.replace("_", " "), log.name)

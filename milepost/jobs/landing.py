@@ -49,7 +49,9 @@ def land_fetches(
 
 def landed_objects(landing: Table) -> DataFrame:
     """The nested road objects landed so far, with ``fetch_id``, ``page_no`` and ``object_no``."""
-    listed = landing.read().selectExpr("fetch_id", "page_no", "posexplode(objects) AS (place, object)")
+    listed = landing.read().selectExpr(
+        "fetch_id", "page_no", "posexplode(objects) AS (place, object)"
+    )
     return listed.selectExpr("fetch_id", "page_no", "place + 1 AS object_no", "object.*")
 
 

@@ -28,7 +28,7 @@ def first_loads(incidents: DataFrame) -> DataFrame:
 def remove_reloaded(incidents: DataFrame, target: Table) -> DataFrame:
     """Replace ``target`` with the first loads among ``incidents``, and return those.
 
-    ``incidents`` may be the target's own rows. The copies are saved in ``<target>_removed_copies``
+    ``incidents`` may be the target's own rows. The copies are saved in ``<target>__removed_copies``
     before the table changes.
     """
     kept = stage(first_loads(incidents))

@@ -29,13 +29,12 @@ def restore_incidents(
     constraints.require_columns(rows, ["year"])
     typed = constraints.conform(rows, INCIDENTS, incident_defaults(load_time), _parse_stored_value)
     with cached(typed) as batch:
-        faulty = (
-            batch.where("invalid IS NOT NULL")
-            .union(constraints.null_violations(batch, INCIDENT_REQUIRED))
-            .union(constraints.outside(batch, "year", target.open_years()))
-        )
-        refuse_if_any(faulty, "Some rows have an invalid value, a missing one or a closed year")
-        stored = target.read().where(is_in("year", years_of(batch)))
+        # This first pass runs on all partitions at once, and so fills the cache for the checks.
+        years = years_of(batch)
+        refuse_if_any(batch.where("invalid IS NOT NULL"), "Some values do not fit their column")
+        refuse_if_any(constraints.null_violations(batch, INCIDENT_REQUIRED), "Values are missing")
+        refuse_if_any(constraints.outside(batch, "year", target.open_years()), "A year is closed")
+        stored = target.read().where(is_in("year", years))
         clashes = constraints.key_violations(batch, INCIDENT_KEY, stored).where("batch_rows > 0")
         refuse_if_any(clashes, f"The load would break the key of {target.name}")
         target.append(batch.drop("invalid"))

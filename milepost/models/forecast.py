@@ -42,8 +42,11 @@ def forecast_links(incidents: DataFrame, speed_limits: DataFrame, year: int) ->
         chance="least(try_divide(avg(recent), var_pop(recent)), 1)",
     )
     expected = f"(chance * usual + (1 - chance) * recent) * {_trend_factor(counts)}D"
-    return spread_join(links, priors, ["category"], spread_by=[LINK]).selectExpr(
-        LINK, "previous_count", "actual_count", f"double(floor({expected} + 1 / 3)) AS forecast_count"
+    return spread_join(links, priors, ["category"]).selectExpr(
+        LINK,
+        "previous_count",
+        "actual_count",
+        f"double(floor({expected} + 1 / 3)) AS forecast_count",
     )
 
 
@@ -61,7 +64,10 @@ def forecast_error(forecasts: DataFrame) -> Row:
 def _trend_factor(counts: DataFrame) -> float:
     """The incidents to expect in the coming year for each weighted incident of the past."""
     years = summarize(
-        counts.where("weighted IS NOT NULL"), ["year"], total="sum(incidents)", weighted="sum(weighted)"
+        counts.where("weighted IS NOT NULL"),
+        ["year"],
+        total="sum(incidents)",
+        weighted="sum(weighted)",
     )
     slowest, fastest = GROWTH_RANGE
     growth = f"least(greatest(exp(coalesce(regr_slope(ln(total), year), 0)), {slowest}), {fastest})"

@@ -46,30 +46,32 @@ def impute_speed_limits(speed_limits: DataFrame, held_out: str = HELD_OUT) -> Da
     wanted = summarize(roads, ["nvdb_id"], held_out="count(fartsgrense) > 0").where(
         f"NOT held_out OR ({held_out})"
     )
-    asking = pin(memberships.drop("fartsgrense").join(wanted, "nvdb_id").distinct())
+    asking = pin(memberships.drop("fartsgrense").distinct().join(wanted, "nvdb_id"))
     scores = summarize(
-        spread_join(asking, votes, ["peers"], "left", spread_by=["nvdb_id"]),
+        spread_join(asking, votes, ["peers"], "left"),
         ["nvdb_id", "held_out", "candidate"],
         score="round(sum(weight * share), 9)",
     )
-    return pin(
-        summarize(scores, ["nvdb_id", "held_out"], predicted_limit="max((score, candidate)).candidate")
-    )
+    winner = "max((score, candidate)).candidate"
+    return pin(summarize(scores, ["nvdb_id", "held_out"], predicted_limit=winner))
 
 
-def imputation_accuracy(predictions: DataFrame, speed_limits: DataFrame) -> Row:
-    """``objects`` held out, the ``accuracy`` on them, and the ``baseline`` of the commonest limit."""
-    tested = predictions.where("held_out")
+def imputation_accuracy(
+    predictions: DataFrame, speed_limits: DataFrame, held_out: str = HELD_OUT
+) -> Row:
+    """The ``accuracy`` on held-out ``objects``; the ``baseline`` guesses the commonest limit."""
     known = speed_limits.select("nvdb_id", "fartsgrense").dropna()
-    training = known.join(tested, "nvdb_id", "left_anti")
-    commonest = summarize(training, [], commonest="mode(fartsgrense, true)").scalar()
+    tallies = summarize(known.where(f"NOT ({held_out})"), ["fartsgrense"], roads="count(*)")
+    commonest = summarize(tallies, [], commonest="max((roads, fartsgrense)).fartsgrense").scalar()
+    tested = known.where(held_out).distinct().join(predictions, "nvdb_id")
     hits = summarize(
-        known.distinct().join(tested, "nvdb_id").withColumn("commonest", commonest),
+        tested.withColumn("commonest", commonest),
         ["nvdb_id"],
         model="int(any(fartsgrense <=> predicted_limit))",
         guess="int(any(fartsgrense <=> commonest))",
     )
-    return summarize(hits, [], objects="count(*)", accuracy="avg(model)", baseline="avg(guess)").first()
+    shares = summarize(hits, [], objects="count(*)", accuracy="avg(model)", baseline="avg(guess)")
+    return shares.first()
 
 
 def _peer_groups() -> str:

@@ -44,19 +44,23 @@ class MaintenanceModel:
         self._regression = None
         if self._has_both_labels(scored=False):
             learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
-            self._regression = learner.fit(self._encoder.transform(self._examples.where("NOT scored")))
+            self._regression = learner.fit(
+                self._encoder.transform(self._examples.where("NOT scored"))
+            )
 
     def scores(self) -> DataFrame:
         """``label`` and ``probability`` of each incident from ``from_year`` on, labelled or not."""
         scored = self._incidents.where("scored")
-        described = spread_join(scored, self._facts, [LINK], "left", spread_by=["id"])
+        described = spread_join(scored, self._facts, [LINK], "left")
         return self._predict(described).select("id", "year", "label", "probability")
 
     def area_under_curve(self) -> float | None:
         """The area under the ROC curve for the scored years; None unless both labels occur."""
         if not self._has_both_labels(scored=True):
             return None
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight")
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="probability", weightCol="weight"
+        )
         return evaluator.evaluate(self._predict(self._examples.where("scored")))
 
     def _predict(self, roads: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ LEAST_SPREAD = 0.1
 
 
 def unusual_links(incidents: DataFrame, speed_limits: DataFrame, size: int = 100) -> DataFrame:
-    """The ``size`` links whose incidents most exceed what category, limit, length and county predict.
+    """The ``size`` links furthest above what their category, limit, length and county predict.
 
     The model is a ridge regression on the logarithm of the count. On that scale the very outliers
     being sought cannot drag up the expectation for their kind of road. ``surprise`` is a link's
@@ -50,5 +50,7 @@ def unusual_links(incidents: DataFrame, speed_limits: DataFrame, size: int = 100
         "greatest(expm1(prediction), 0) AS expected_count",
         f"(label - prediction) / {spread}D AS surprise",
     )
-    ranked = top_per_group(scored.where("surprise > 0"), [], ["surprise DESC", LINK], size, "link_rank")
+    ranked = top_per_group(
+        scored.where("surprise > 0"), [], ["surprise DESC", LINK], size, "link_rank"
+    )
     return ranked.select("link_rank", *scored.columns)

@@ -35,4 +35,6 @@ def cluster_municipalities(speed_limits: DataFrame, clusters: int = 4, seed: int
     assigned = KMeans(k=clusters, seed=seed).fit(mixes).transform(mixes)
     names = summarize(assigned, ["prediction"], cluster_id="min(kommune)")
     # There is one name per cluster, so the broadcast does not grow with the data.
-    return assigned.join(names.hint("broadcast"), "prediction").select("kommune", *BANDS, "cluster_id")
+    return assigned.join(names.hint("broadcast"), "prediction").select(
+        "kommune", *BANDS, "cluster_id"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import crowded_keys, split_by_keys
-from milepost.runtime import concurrently, is_empty, pin
+from milepost.runtime import concurrently, pin
 
 # A chain with at most this many links is followed inside one row.
 SHORT_CHAIN_LINKS = 256
@@ -30,7 +30,7 @@ def follow_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = N
     if long_chains is None:
         route = _follow_in_rows(starts, links)
     else:
-        long_links, short_links = split_by_keys(links, long_chains, spread_by=["node", "detail"])
+        long_links, short_links = split_by_keys(links, long_chains)
         short = _follow_in_rows(starts.join(long_chains, "chain", "left_anti"), short_links)
         long = _follow_by_doubling(starts.join(long_chains, "chain", "left_semi"), long_links)
         route = short.union(long)
@@ -83,7 +83,7 @@ def _follow_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
             partial(pin, doubled.selectExpr("chain", "origin AS node", "target")),
         )
         span *= 2
-        if is_empty(reached.where(f"distance = {span - 1}")):
+        if reached.where(f"distance = {span - 1}").count() == 0:
             break
     ends = summarize(reached, ["chain"], node="max_by(node, distance)", is_last="true")
     return (

@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = roots.toDF("node", "component")
     for leaders in reversed(merges):
         of_leaders = components.toDF("leader", "component")
-        merged = spread_join(leaders, of_leaders, ["leader"], "left", spread_by=["node"])
+        merged = spread_join(leaders, of_leaders, ["leader"], "left")
         components = pin(merged.selectExpr("node", "coalesce(component, leader) AS component"))
     return components
 
@@ -74,7 +74,7 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
     presence = pin(members.select("node", "block").distinct())
     active = members
     while True:
-        offers = _improve(hubs.join(active, labels, "left", spread_by=["group"]))
+        offers = _improve(hubs.join(active, labels, "left"))
         best = summarize(offers, ["node"], best="min((hops, source, finder))")
         better = pin(best.select("node", "best.*"))
         labels = pin(labels.join(better, "node", "left_anti").union(better.drop("finder")))
@@ -95,7 +95,7 @@ def _blocks_by_component(groups: DataFrame, blocks: int, block_size: int) -> Dat
     """Memberships in blocks that keep components whole, and cut only those that exceed a block."""
     anchored = groups.selectExpr("group", "nodes", "array_min(nodes) AS node")
     spokes = anchored.selectExpr("node AS a", "explode(array_remove(nodes, node)) AS b")
-    placed = pin(spread_join(anchored, connected_components(spokes), ["node"], spread_by=["group"]))
+    placed = pin(spread_join(anchored, connected_components(spokes), ["node"]))
     sizes = summarize(placed, ["component"], size="sum(size(nodes))")
     oversized = sizes.where(f"size > {block_size}")
     return (

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,19 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return newest.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats of non-null ``keys`` that lie in the same Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` has no map side, so all copies of a key would meet in one task.
+    """
+
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(first_in_batch, rows.schema)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, rank: str
 ) -> DataFrame:

@@ -31,8 +31,8 @@ def cover_points(points: DataFrame, intervals: DataFrame) -> DataFrame:
     crowded = crowded_keys(intervals, ["line"], FEW_INTERVALS)
     if crowded is None:
         return _cover_directly(points, intervals)
-    many, few = split_by_keys(intervals, crowded, spread_by=["owner"])
-    among_many, among_few = split_by_keys(points, crowded, spread_by=points.columns)
+    many, few = split_by_keys(intervals, crowded)
+    among_many, among_few = split_by_keys(points, crowded)
     return _cover_directly(among_few, few).unionByName(_cover_by_runs(among_many, many))
 
 
@@ -46,7 +46,7 @@ def disagreeing_overlaps(intervals: DataFrame) -> DataFrame:
     crowded = crowded_keys(intervals, ["line"], FEW_INTERVALS)
     if crowded is None:
         return _disagree_directly(intervals)
-    many, few = split_by_keys(intervals, crowded, spread_by=["owner"])
+    many, few = split_by_keys(intervals, crowded)
     return _disagree_directly(few).unionByName(_disagree_by_runs(many))
 
 
@@ -68,7 +68,7 @@ def _cover_directly(points: DataFrame, intervals: DataFrame) -> DataFrame:
     lines = summarize(intervals, ["line"], _all="collect_list((start, stop, owner, merit))")
     covering = "filter(_all, i -> i.start <= position AND position <= i.stop)"
     return (
-        spread_join(points, lines, ["line"], "left", spread_by=points.columns)
+        spread_join(points, lines, ["line"], "left")
         .selectExpr(*points.columns, f"{covering} AS _covering")
         .selectExpr(
             *points.columns,
@@ -94,12 +94,12 @@ def _cover_by_runs(points: DataFrame, intervals: DataFrame) -> DataFrame:
 
     slots = _containing_runs(pin(marks.select("line", "slot").distinct()))
     per_slot = summarize(
-        spread_join(slots, per_run, _RUN, spread_by=["slot"]),
+        spread_join(slots, per_run, _RUN),
         ["line", "slot"],
         owners="sum(owners)",
         best="max(best)",
     )
-    return spread_join(marks, per_slot, ["line", "slot"], "left", spread_by=["point"]).selectExpr(
+    return spread_join(marks, per_slot, ["line", "slot"], "left").selectExpr(
         "point.*", "int(coalesce(owners, 0)) AS owners", "best"
     )
 
@@ -119,9 +119,9 @@ def _disagree_by_runs(intervals: DataFrame) -> DataFrame:
     starts = _containing_runs(spans.selectExpr("line", "low - 1 AS slot", "span AS other"))
     values = runs.select(*_RUN, "value").distinct()
     disputed = pin(
-        spread_join(starts, values, _RUN, spread_by=["slot"]).where("value <> other.value")
+        spread_join(starts, values, _RUN).where("value <> other.value")
     )
-    return spread_join(disputed, runs, [*_RUN, "value"], spread_by=["slot"]).select(
+    return spread_join(disputed, runs, [*_RUN, "value"]).select(
         "line", "one", "other"
     )
 

@@ -51,7 +51,7 @@ class OrderedGroups:
     """Groups by ``keys``, each ordered by the ``order`` columns.
 
     The cuts are found once, from ``rows``, and serve any frame that has the same key and order
-    columns. Rows that tie in the order stay together, so end it with a column that tells them apart.
+    columns. Rows that tie in the order stay together, so the order should leave few ties.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.grouping import summarize
-from milepost.runtime import group_rows, parallelism, pin
+from milepost.runtime import group_rows, parallelism, stage
 
 PIECES_PER_TASK_SLOT = 4
 
@@ -46,17 +46,16 @@ class HotGroups:
         pieces = spark.createDataFrame(listing.append_column("_size", [counts]), sizes.schema)
         return cls(list(keys), pieces.toDF(*keys, "_pieces"), max(counts), piece_rows)
 
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, spread_by: Sequence[str]
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the hot groups of ``rows`` salted.
 
-        The salt is a hash of ``spread_by``, so a retried task sends each row the same way. Only
-        the ``lookup`` rows of hot keys are copied, once per piece.
+        The salt is the partition that a row comes from. That splits even identical rows, and unlike
+        a random salt it is the same when a lost task runs again. Only the ``lookup`` rows of hot
+        keys are copied, once per piece.
         """
         if self.pieces is None:
             return rows.join(lookup, self.keys, how)
-        salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1))"
+        salt = "spark_partition_id() % coalesce(_pieces, 1)"
         every_salt = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
         salted, copied = (
             attach_bounded(side, self.pieces, self.keys)
@@ -76,15 +75,10 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
 
 
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task."""
-    return HotGroups.find(rows, keys).join(rows, lookup, how, spread_by=spread_by)
+    return HotGroups.find(rows, keys).join(rows, lookup, how)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame | None:
@@ -94,15 +88,10 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame |
     """
     most = min(most, group_rows(rows.sparkSession))
     crowded = summarize(rows, keys, _size="count(*)").where(f"_size > {most}").drop("_size")
-    return None if crowded.isEmpty() else pin(crowded)
+    return None if crowded.isEmpty() else stage(crowded)
 
 
-def split_by_keys(
-    rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key is listed in ``keys``, and the others."""
     hot = HotGroups.find(rows, keys.columns)
-    return (
-        hot.join(rows, keys, "left_semi", spread_by=spread_by),
-        hot.join(rows, keys, "left_anti", spread_by=spread_by),
-    )
+    return hot.join(rows, keys, "left_semi"), hot.join(rows, keys, "left_anti")

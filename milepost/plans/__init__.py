@@ -1,6 +1,6 @@
 """Ready-made runs of each job over a folder of landed tables: ``plan(spark, folder)``.
 
 A plan returns a DataFrame and never writes to the folder that it reads. If its job stores anything,
-it does so in a new namespace under ``spark.checkpoint.dir``. Many plans also rehearse a guarantee of
-their job, such as a refusal or a restart, and fail if it does not hold.
+it does so in a new namespace under ``spark.checkpoint.dir``. Many plans also rehearse a guarantee
+of their job, such as a refusal or a restart, and fail if it does not hold.
 """

@@ -88,7 +88,9 @@ def reload_year(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame
     landed = Landed(spark, folder)
     table = stored_incidents(landed.incidents)
     load.reload_year(landed.deliveries, table, year)
-    return summarize(table.read(), ["year"], row_count="count(*)", link_count=f"count(DISTINCT {LINK})")
+    return summarize(
+        table.read(), ["year"], row_count="count(*)", link_count=f"count(DISTINCT {LINK})"
+    )
 
 
 def _growth(before: DataFrame, table: YearlyTable) -> DataFrame:

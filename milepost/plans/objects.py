@@ -71,7 +71,8 @@ def append_speed_limits(spark: SparkSession, folder: str) -> DataFrame:
     """
     landed = Landed(spark, folder)
     table = stored_speed_limits(landed.speed_limits)
-    unstored = current_objects(landed.road_objects).join(table.read(), "nvdb_id", "left_anti")
+    stored_ids = table.read().select("nvdb_id").distinct()
+    unstored = current_objects(landed.road_objects).join(stored_ids, "nvdb_id", "left_anti")
     batch = stage(unstored.select(*reversed(FLAT_COLUMNS)))
     merge.append_speed_limits(batch, table)
     with expect_refusal(batch):

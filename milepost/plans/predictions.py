@@ -17,7 +17,9 @@ def impute_speed_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted limits for objects without one, and for the fifth that is held out as a test."""
     speed_limits = Landed(spark, folder).speed_limits
     predictions = imputation.impute_speed_limits(speed_limits)
-    logger.info("Held-out speed limits: %s", imputation.imputation_accuracy(predictions, speed_limits))
+    logger.info(
+        "Held-out speed limits: %s", imputation.imputation_accuracy(predictions, speed_limits)
+    )
     return predictions
 
 

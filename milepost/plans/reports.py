@@ -10,6 +10,7 @@ from milepost.analytics import estimates, regions, report
 from milepost.jobs import end_to_end
 from milepost.jobs.inspection import run_sql
 from milepost.jobs.reporting import RunningCounts, publish_report, refresh_counts
+from milepost.runtime import new_folder
 from milepost.schemas import TIME
 from milepost.sources.landed import Landed
 from milepost.tables.warehouse import INCIDENT_TABLE, SPEED_LIMIT_TABLE, Warehouse
@@ -33,7 +34,7 @@ FAST_ROAD_PAIRS = """
 
 def incidents_per_year_category(spark: SparkSession, folder: str) -> DataFrame:
     """The main report: pairs of incident and speed limit per year and road category, zeros too."""
-    return publish_report(*Landed(spark, folder).stored, Warehouse.scratch(spark).report)
+    return publish_report(*Landed(spark, folder).stored, new_folder(spark, "report"))
 
 
 def raw_to_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +45,7 @@ def raw_to_report(spark: SparkSession, folder: str) -> DataFrame:
         landed.service,
         landed.deliveries,
         Warehouse.scratch(spark),
+        new_folder(spark, "report"),
         allow_partial=True,
     )
 
@@ -54,12 +56,22 @@ def refresh_report_incrementally(
     """Counts stored up to ``first_cutoff`` and then refreshed; a second refresh adds nothing."""
     stored = Landed(spark, folder).stored
     counts = RunningCounts(Warehouse.scratch(spark).table("pair_counts"), TIME)
-    for loaded_before in (first_cutoff, None, None):
-        refresh_counts(*stored, counts, loaded_before)
-    return counts.read()
+    refresh_counts(*stored, counts, loaded_before=first_cutoff)
+    before = counts.read().withColumnRenamed("pair_count", "earlier")
+    refresh_counts(*stored, counts)
+    refresh_counts(*stored, counts)
+    compared = counts.read().join(before, list(report.CELL), "left")
+    return compared.selectExpr(
+        *report.CELL,
+        "coalesce(earlier, 0) AS pairs_before",
+        "pair_count - pairs_before AS pairs_added",
+        "pair_count",
+    )
 
 
-def sql_query(spark: SparkSession, folder: str, min_limit: float = 70, from_year: int = 2024) -> DataFrame:
+def sql_query(
+    spark: SparkSession, folder: str, min_limit: float = 70, from_year: int = 2024
+) -> DataFrame:
     """Pairs on fast roads per municipality and year, asked in SQL with parameters."""
     landed = Landed(spark, folder)
     return run_sql(

@@ -47,7 +47,7 @@ def scan_live_service(
 
 
 def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """How each fetch ends, what it reads on the way, and how many recorded pages it never reaches."""
+    """How each fetch ends, what it reads, and how many recorded pages it never reaches."""
     landed = Landed(spark, folder)
     outcomes = landed.service.follow(first_cursors(landed.api_fetches)).outcomes()
     recorded = summarize(landed.api_pages, ["fetch_id"], recorded="count(*)")
@@ -62,7 +62,7 @@ def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unnest_json_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per object of every readable page, linked to or not. The other pages are set aside."""
+    """One row per object of every readable page, linked to or not. Other pages are set aside."""
     landed = Landed(spark, folder).api_pages
     set_aside(pages.unreadable(landed), Warehouse.scratch(spark).table("pages"), "unreadable")
     return pages.object_texts(pages.readable(landed))
@@ -93,7 +93,7 @@ def ingest_changed_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_counties(spark: SparkSession, folder: str) -> DataFrame:
-    """Each county's outcome of a refresh that keeps the old rows where a fetch fails or is empty."""
+    """Each county's outcome of a refresh that keeps old rows where a fetch fails or is empty."""
     landed = Landed(spark, folder)
     table = Warehouse.scratch(spark).speed_limits
     store_by_region(landed.speed_limits, table)

@@ -25,5 +25,8 @@ def plans_with_sql() -> list[str]:
 
 
 def _expand(path: str, argument: str) -> str:
-    text = files(__name__).joinpath(path).read_text(encoding="utf-8").replace("$ARG", argument)
-    return _INCLUDE.sub(lambda found: f"({_expand(f'shared/{found[1]}.sql', found[2] or '')})", text)
+    def included(found: re.Match) -> str:
+        return "(" + _expand(f"shared/{found[1]}.sql", found[2] or "") + ")"
+
+    text = files(__name__).joinpath(path).read_text(encoding="utf-8")
+    return _INCLUDE.sub(included, text.replace("$ARG", argument))

@@ -72,7 +72,7 @@ def coerce_integer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries bound to the speed-limit table's types, naming each value that does not fit."""
+    """The deliveries in the speed-limit table's types, naming each value that does not fit."""
     return constraints.conform(leaves(Landed(spark, folder).road_objects), SPEED_LIMITS)
 
 

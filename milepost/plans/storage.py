@@ -85,7 +85,9 @@ def drop_year_partition(spark: SparkSession, folder: str, year: int = 2022) -> D
 
 def remove_reloaded_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The incidents without the copies that repeated loads have left; those are saved apart."""
-    return repair.remove_reloaded(Landed(spark, folder).incidents, Warehouse.scratch(spark).incidents)
+    return repair.remove_reloaded(
+        Landed(spark, folder).incidents, Warehouse.scratch(spark).incidents
+    )
 
 
 def bucket_by_link(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,11 +19,13 @@ from milepost.tables.warehouse import Warehouse
 
 
 def stream_incident_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all valid files, loaded as they arrive into a table that notes file and line."""
+    """All records of valid files, loaded on arrival into a table that notes file and line."""
     landed = Landed(spark, folder)
     traced = record(*INCIDENTS, file_id=BIGINT, line_no=BIGINT)
     table = Warehouse.scratch(spark).incidents.create(traced, "year", open_years=INITIAL_YEARS)
-    job = partial(incidents.load_arriving_files, read_lines=lambda: landed.incident_lines, target=table)
+    job = partial(
+        incidents.load_arriving_files, read_lines=lambda: landed.incident_lines, target=table
+    )
     backfill([landed.incident_files], job)
     return table.read().select(*LINEAGE, *INCIDENT_FIELDS.names)
 
@@ -64,7 +66,9 @@ def stream_year_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs per year and road category, kept current while incidents stream in."""
     landed = Landed(spark, folder)
     counts = RunningCounts(Warehouse.scratch(spark).table("pair_counts"))
-    job = partial(incidents.count_arriving_incidents, speed_limits=landed.speed_limits, counts=counts)
+    job = partial(
+        incidents.count_arriving_incidents, speed_limits=landed.speed_limits, counts=counts
+    )
     backfill([landed.incidents], job)
     return counts.read().select(*CELL, "pair_count")
 

@@ -70,20 +70,16 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute wide ``rows`` once, as Parquet, so later reads take only the columns they need."""
+    """Compute ``rows`` once, as Parquet in the shared folder.
+
+    This costs a little more than ``pin``, but later reads take only the columns that they need, and
+    Spark knows the true size when it decides whether a join may broadcast them.
+    """
     folder = new_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def is_empty(rows: DataFrame) -> bool:
-    """Whether there are no ``rows``, where none or few are expected.
-
-    ``isEmpty`` tries a few partitions at a time, which is slow if it has to try them all.
-    """
-    return rows.count() == 0
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep repeatable ``rows`` on the executors for a block; lost parts are recomputed."""

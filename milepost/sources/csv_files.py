@@ -21,7 +21,7 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to a new folder as CSV files that keep spaces, line breaks and microseconds."""
+    """Write ``rows`` to a new folder as CSV that keeps spaces, line breaks and microseconds."""
     rows.write.options(
         **_DIALECT,
         quoteAll=True,

@@ -15,7 +15,7 @@ from milepost.functions.coercion import coerce
 from milepost.functions.literals import is_in, literal
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import HotGroups
-from milepost.runtime import pin
+from milepost.runtime import stage
 from milepost.schemas import INCIDENT_FIELDS
 
 FIELDS = tuple(INCIDENT_FIELDS.names)
@@ -64,7 +64,7 @@ class Deliveries:
         named = found.selectExpr(
             "file_id", "record_count", f"{csv_text.header_names('header')} AS names"
         ).selectExpr("*", f"{_HEADER_FAULT} AS header_fault")
-        return pin(self.files.join(named, "file_id", "left"))
+        return stage(self.files.join(named, "file_id", "left"))
 
     def records(self, of_files: str) -> DataFrame:
         """The records of the files whose manifest meets the condition, bound by header name.
@@ -111,7 +111,7 @@ class Deliveries:
 
     def join_files(self, per_line: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows about lines to rows about their files, spreading the lines of large files."""
-        return self._large_files.join(per_line, per_file, how, spread_by=["line_no"])
+        return self._large_files.join(per_line, per_file, how)
 
     @cached_property
     def _large_files(self) -> HotGroups:
@@ -122,8 +122,6 @@ def _field_violation(name: str, open_years: Collection[int]) -> str:
     rules = {"invalid_value": f"raw_{name} IS NOT NULL AND {name} IS NULL"}
     if name == "year":
         rules |= {"missing_year": "year IS NULL", "closed_year": f"NOT {is_in(name, open_years)}"}
-    cases = (
-        f"WHEN {broken} THEN ('{name}' AS column_name, '{reason}' AS reason, raw_{name} AS raw_value)"
-        for reason, broken in rules.items()
-    )
+    found = f"('{name}' AS column_name, '{{}}' AS reason, raw_{name} AS raw_value)"
+    cases = (f"WHEN {broken} THEN {found.format(reason)}" for reason, broken in rules.items())
     return f"CASE {' '.join(cases)} END"

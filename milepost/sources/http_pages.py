@@ -57,7 +57,10 @@ class HttpTransport:
 
 
 def read_fetches(
-    transport: Transport, max_pages: int | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    transport: Transport,
+    max_pages: int | None,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Follow each cursor, handing on one page at a time.
 
@@ -99,7 +102,9 @@ def _examine(status: int | None, body: str | None) -> dict:
         page = None
     match page:
         case {"objekter": [_, *_] as objects, "metadata": {"neste": {"href": str(link)}}} if link:
-            return {"object_count": len(objects), "body": body, "next_href": link, "end_reason": None}
+            return {
+                "object_count": len(objects), "body": body, "next_href": link, "end_reason": None
+            }
         case {"objekter": [_, *_] as objects}:
             return {"object_count": len(objects), "body": body, "end_reason": "last_page"}
         case dict():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from milepost.operators.chains import follow_chains
-from milepost.runtime import pin
+from milepost.runtime import pin, stage
 from milepost.sources import pages
 from milepost.sources.service import STEPS, Walk
 
@@ -42,7 +42,7 @@ class RecordedService:
         else:
             marked = visited.selectExpr("fetch_id", "href", "true AS revisited")
             route = route.join(marked, ["fetch_id", "href"], "left")
-        steps = pin(
+        steps = stage(
             route.selectExpr(
                 "fetch_id",
                 "step AS page_no",
@@ -61,7 +61,7 @@ class RecordedService:
     def _links(self, visited: DataFrame | None) -> DataFrame:
         """Where each unread page leads. No link can lead to a page whose own link is empty.
 
-        Pages of other fetches are examined too, which costs less than shuffling all to sort them out.
+        Pages of other fetches are examined too: sorting them out first would shuffle every body.
         """
         unread = self._recorded.where("NOT href <=> ''").fillna({"href": ""})
         if visited is not None:

@@ -31,7 +31,9 @@ class Inbox:
     def stream(self) -> DataFrame:
         """The rows of all files, as they arrive."""
         batch_bytes = BATCH_BYTES_PER_TASK * parallelism(self._spark)
-        reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = self._spark.readStream.schema(self._schema).option(
+            "maxBytesPerTrigger", batch_bytes
+        )
         return reader.parquet(self._folder)
 
 

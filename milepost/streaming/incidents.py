@@ -27,7 +27,9 @@ def load_arriving_files(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = summarize(batch, [], lowest="min(file_id)", highest="max(file_id)").first()
+        lowest, highest = summarize(
+            batch, [], lowest="min(file_id)", highest="max(file_id)"
+        ).first()
         if lowest is not None:
             # The range reaches the scan, which can then skip the text of earlier deliveries.
             lines = read_lines().where(f"file_id BETWEEN {lowest} AND {highest}")
@@ -64,7 +66,9 @@ def daily_loads(incidents: DataFrame) -> DataFrame:
     )
 
 
-def monitor_daily_loads(incidents: DataFrame, target: Table, run: StreamRun) -> list[StreamingQuery]:
+def monitor_daily_loads(
+    incidents: DataFrame, target: Table, run: StreamRun
+) -> list[StreamingQuery]:
     """Keep ``daily_loads`` current in ``target``. The state is one row per calendar day."""
 
     def publish(days: DataFrame, batch_id: int) -> None:

@@ -35,7 +35,11 @@ _VERSION = ("nvdb_id", *VERSION_ORDER, LINK, "vegkategori")
 
 
 def keep_live_report(
-    incidents: DataFrame, deliveries: DataFrame, counts: RunningCounts, ledger: Table, run: StreamRun
+    incidents: DataFrame,
+    deliveries: DataFrame,
+    counts: RunningCounts,
+    ledger: Table,
+    run: StreamRun,
 ) -> list[StreamingQuery]:
     """Keep ``counts`` equal to the report over all incidents and current objects so far."""
     versions = (
@@ -51,7 +55,9 @@ def keep_live_report(
             return
         with cached(batch):
             postings = _postings(batch, ledger.read().where(f"batch < {batch_id}"))
-            ledger.replace_where("batch", [batch_id], postings.selectExpr("*", f"{batch_id} AS batch"))
+            ledger.replace_where(
+                "batch", [batch_id], postings.selectExpr("*", f"{batch_id} AS batch")
+            )
         counts.add(_change_in_pairs(ledger.read(), batch_id), batch_id)
 
     return [run.each_batch(events, "live_report", book)]
@@ -59,7 +65,8 @@ def keep_live_report(
 
 def _postings(events: DataFrame, earlier: DataFrame) -> DataFrame:
     offered = events.where("nvdb_id IS NOT NULL").select(*_VERSION)
-    known = earlier.where("amount > 0").join(offered, "nvdb_id", "left_semi").select(*_VERSION)
+    ids = offered.select("nvdb_id").distinct()
+    known = earlier.where("amount > 0").join(ids, "nvdb_id", "left_semi").select(*_VERSION)
     version = f"struct({', '.join(_VERSION)})"
     objects = summarize(
         offered.selectExpr("*", "false AS is_known").union(known.selectExpr("*", "true")),
@@ -78,7 +85,7 @@ def _postings(events: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _change_in_pairs(ledger: DataFrame, batch_id: int) -> DataFrame:
-    touched = ledger.where(f"batch = {batch_id}").select(LINK)
+    touched = ledger.where(f"batch = {batch_id}").select(LINK).distinct()
     postings = ledger.where(f"batch <= {batch_id}").join(touched, LINK, "left_semi")
 
     def balances(by: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from milepost.analytics.history import VERSION, dated_limits, with_previous_limit
 from milepost.jobs.ingest import speed_limit_fetches
 from milepost.operators.flatten import FLAT_COLUMNS, VERSION_ORDER, flatten, without_valid_id
-from milepost.operators.grouping import latest
+from milepost.operators.grouping import latest, thin_repeats
 from milepost.sources.pages import readable, road_objects, unreadable
 from milepost.streaming.run import StreamRun
 from milepost.tables.sharded import ShardedTable
@@ -30,12 +30,14 @@ _CHANGES_VIEW = """
 def ingest_arriving_pages(
     pages: DataFrame, fetches: DataFrame, target: Table, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Append the flat objects of each speed-limit page; ``<target>_unreadable`` gets the rest."""
-    wanted = pages.join(speed_limit_fetches(fetches), "fetch_id", "left_semi")
-    objects = flatten(road_objects(readable(wanted), ["page_id"]), ["page_id", "object_no"])
+    """Append the flat objects of each speed-limit page; ``<target>__unreadable`` gets the rest."""
+    wanted = speed_limit_fetches(fetches).select("fetch_id")
+    # Pages are parsed where they are read, evenly. Only the flat rows meet the list of fetches.
+    nested = road_objects(readable(pages), ["fetch_id", "page_id"])
+    objects = flatten(nested, ["fetch_id", "page_id", "object_no"]).join(wanted, "fetch_id")
     return [
-        run.append_to(objects, target),
-        run.append_to(unreadable(wanted), target.sibling("unreadable")),
+        run.append_to(objects.drop("fetch_id"), target),
+        run.append_to(unreadable(pages).join(wanted, "fetch_id"), target.sibling("unreadable")),
     ]
 
 
@@ -44,7 +46,7 @@ def keep_newest_versions(
 ) -> list[StreamingQuery]:
     """Keep one row per object in ``target``: its newest version, with the ``record_id``.
 
-    The table is its own state. Deliveries without a valid id go to ``<target>_without_id``.
+    The table is its own state. Deliveries without a valid id go to ``<target>__without_id``.
     """
     flat = flatten(deliveries, ["record_id"]).select(*FLAT_COLUMNS, "record_id")
     newest = partial(latest, keys=["nvdb_id"], order=VERSION_ORDER)
@@ -59,15 +61,17 @@ def keep_newest_versions(
     ]
 
 
-def pass_versions_once(deliveries: DataFrame, target: Table, run: StreamRun) -> list[StreamingQuery]:
+def pass_versions_once(
+    deliveries: DataFrame, target: Table, run: StreamRun
+) -> list[StreamingQuery]:
     """Append each version to ``target`` when it is first seen.
 
     A repeat can come at any time, so the state keeps the id and time of every version. Run it with
     the RocksDB state store, as the command line does, to keep that state off the heap.
     """
     versions = flatten(deliveries, ["record_id", "received_at"], VERSION).dropna(subset=VERSION)
-    first_seen = versions.dropDuplicates(list(VERSION)).select(*VERSION, "record_id", "received_at")
-    return [run.append_to(first_seen, target)]
+    first_seen = thin_repeats(versions, VERSION).dropDuplicates(list(VERSION))
+    return [run.append_to(first_seen.select(*VERSION, "record_id", "received_at"), target)]
 
 
 def track_limit_changes(
@@ -75,8 +79,8 @@ def track_limit_changes(
 ) -> list[StreamingQuery]:
     """Keep the view ``changes`` listing every raised and lowered speed limit.
 
-    ``<changes>_versions`` stores each version with the limit before it. A batch works that out anew
-    for the objects that it touches, so a late version revises or withdraws a change in one step.
+    ``<changes>__versions`` stores each version with the limit before it. A batch works that out
+    anew for the objects that it touches, so a late version revises or withdraws a change at once.
     """
     limits = dated_limits(deliveries).where("fartsgrense IS NOT NULL")
     stored = limits.selectExpr("*", "fartsgrense AS previous_limit").schema

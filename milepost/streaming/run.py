@@ -23,7 +23,11 @@ class StreamRun:
     interval: str | None = None
 
     def each_batch(
-        self, rows: DataFrame, name: str, action: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        name: str,
+        action: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Hand each batch to ``action``, which must tolerate getting the last one again."""
         return self._writer(rows, name).outputMode(mode).foreachBatch(action).start()

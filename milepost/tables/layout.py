@@ -13,13 +13,15 @@ from milepost.tables.table import Table
 
 
 class LinkBuckets:
-    """Copies of both tables, bucketed and sorted alike by road link, that join without a shuffle."""
+    """Copies of both tables, bucketed and sorted alike by link, that join without a shuffle."""
 
     def __init__(self, incidents: Table, speed_limits: Table):
         self.incidents = incidents
         self.speed_limits = speed_limits
 
-    def store(self, incidents: DataFrame, speed_limits: DataFrame, buckets: int | None = None) -> None:
+    def store(
+        self, incidents: DataFrame, speed_limits: DataFrame, buckets: int | None = None
+    ) -> None:
         """Write both copies as new tables, the incidents by year too, and note their hot links."""
         spark = incidents.sparkSession
         buckets = buckets or parallelism(spark)

@@ -19,7 +19,7 @@ KEPT_VERSIONS = 2
 
 
 class ShardedTable(Table):
-    """``table``, partitioned by a hash of ``key``. If it is absent, it is created with ``shards``."""
+    """``table``, partitioned by a hash of ``key``; if absent, it is created with ``shards``."""
 
     def __init__(self, table: Table, schema: StructType, key: str, shards: int | None = None):
         super().__init__(table.spark, table.name)
@@ -40,7 +40,8 @@ class ShardedTable(Table):
             touched = [value for (value,) in changes.select(SHARD).distinct().collect()]
             if not touched:
                 return
-            stored, keys = self.read().where(is_in(SHARD, touched)), changes.select(self._key)
+            stored = self.read().where(is_in(SHARD, touched))
+            keys = changes.select(self._key).distinct()
             affected = stored.join(keys, self._key, "left_semi").select(*changes.columns)
             merged = combine(affected.union(changes))
             rows = stored.join(keys, self._key, "left_anti").unionByName(merged)

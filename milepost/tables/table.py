@@ -44,7 +44,7 @@ class Table:
 
     def sibling(self, suffix: str) -> Table:
         """A table that belongs with this one, such as its log of refused input."""
-        return Table(self.spark, f"{self.name}_{suffix}")
+        return Table(self.spark, f"{self.name}__{suffix}")
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -68,8 +68,10 @@ class Table:
         return self
 
     def drop(self) -> None:
-        """Drop the table, if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        """Drop the table, if it exists. Its siblings go first, so no journal outlives its rows."""
+        siblings = self.spark.sql(f"SHOW TABLES IN {self.namespace} LIKE '{self.short_name}__*'")
+        for name in [*(row["tableName"] for row in siblings.collect()), self.short_name]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}")
 
     def read(self) -> DataFrame:
         """The rows as stored now. A missing table is an error."""
@@ -190,7 +192,9 @@ class Table:
 
 
 def _properties(settings: dict[str, Any]) -> str:
-    entries = (f"'milepost.{key}' = {literal(json.dumps(value))}" for key, value in settings.items())
+    entries = (
+        f"'milepost.{key}' = {literal(json.dumps(value))}" for key, value in settings.items()
+    )
     return f"TBLPROPERTIES ({', '.join(entries)})"
 
 

@@ -16,7 +16,6 @@ from milepost.tables.table import Table
 DEFAULT_NAMESPACE = "nvdb"
 INCIDENT_TABLE = "hendelser"
 SPEED_LIMIT_TABLE = "vegobjekter_fartsgrense"
-REPORT_TABLE = "yearly_report"
 
 
 class YearlyTable(Table):
@@ -51,7 +50,6 @@ class Warehouse:
         self.location = location
         self.incidents = YearlyTable(spark, f"{namespace}.{INCIDENT_TABLE}")
         self.speed_limits = self.table(SPEED_LIMIT_TABLE)
-        self.report = self.table(REPORT_TABLE)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

@@ -114,7 +114,9 @@ class _Maker(Random):
         return self.choice([61, 61, 62, 63, 64, 65, 66, None])
 
     def moment(self):
-        return datetime(2025, 12, 30) + timedelta(hours=12 * self.randrange(8), microseconds=self.choice([0, 1]))
+        return datetime(2025, 12, 30) + timedelta(
+            hours=12 * self.randrange(8), microseconds=self.choice([0, 1])
+        )
 
     def incident(self, number):
         return {
@@ -122,7 +124,9 @@ class _Maker(Random):
             "created_at": self.moment(),
             "updated_at": self.moment(),
             "veglenkesekvensid": self.link(),
-            "relativ_posisjon": self.mostly(self.choice(POSITIONS), [None, -1.0, 94.3, self.random()], 0.3),
+            "relativ_posisjon": self.mostly(
+                self.choice(POSITIONS), [None, -1.0, 94.3, self.random()], 0.3
+            ),
             "vegvedlikehold": self.mostly(self.choice(["ja", "nei"]), ANSWERS, 0.4),
             "rand_float": self.choice([0.0, 0.05, 0.1, 0.5, 1.0, -0.5, None]),
             "year": self.choice([2022, 2024, 2026] if number % 2 else [2025, 2025, 2019, 2028]),
@@ -163,11 +167,15 @@ class _Maker(Random):
             return {"navn": self.mostly("Fartsgrense", names, 0.3), "verdi": number(self.limit())}
 
         def time():
-            return self.mostly(f"{self.randrange(2020, 2028)}-01-{self.randrange(10, 14)}", TIMES, 0.4)
+            return self.mostly(
+                f"{self.randrange(2020, 2028)}-01-{self.randrange(10, 14)}", TIMES, 0.4
+            )
 
         parts = {
             "lokasjon": {
-                "vegsystemreferanser": some(lambda: {"vegsystem": {"vegkategori": self.choice(CATEGORIES)}}),
+                "vegsystemreferanser": some(
+                    lambda: {"vegsystem": {"vegkategori": self.choice(CATEGORIES)}}
+                ),
                 "fylker": some(lambda: number(self.county())),
                 "kommuner": some(lambda: number(self.choice([6101, 6102, 2**31]))),
                 "stedfestinger": some(placement),
@@ -196,16 +204,22 @@ class _Maker(Random):
         length = 40 if fetch["fetch_id"] == 1 else self.randrange(10)
         trouble = 0 if fetch["fetch_id"] == 1 else 0.04
         for place in range(length):
-            extras = [{}, {"kvalitet": {"målt": None}}, {"a.b": 1, "a": {"b": None}}, {"s": '{"t": 1}'}]
+            extras = [
+                {}, {"kvalitet": {"målt": None}}, {"a.b": 1, "a": {"b": None}}, {"s": '{"t": 1}'}
+            ]
             objects = [
-                self.mostly(self.road_object(lambda value: value) | self.choice(extras), [None], 0.02)
+                self.mostly(
+                    self.road_object(lambda value: value) | self.choice(extras), [None], 0.02
+                )
                 for _ in range(self.randrange(1, 4))
             ]
             last_links = [None, None, "", "", "p1", "p2", "gone"]
             link = f"p{place + 1}" if place + 1 < length else self.choice(last_links)
             content = {
                 "objekter": self.mostly(objects, [[], None], trouble),
-                "metadata": self.mostly({"neste": {"href": link}}, [None, {"neste": None}], trouble),
+                "metadata": self.mostly(
+                    {"neste": {"href": link}}, [None, {"neste": None}], trouble
+                ),
             }
             yield {
                 "fetch_id": fetch["fetch_id"],
@@ -225,7 +239,9 @@ class _Maker(Random):
             values = {
                 "veglenkesekvensid": str(self.link()),
                 "relativ_posisjon": self.choice(["0.5", " .25 ", "1e-3", '"NaN"']),
-                "vegvedlikehold": self.choice(['"' + answer.replace('"', '""') + '"', '5" rør', " ja"]),
+                "vegvedlikehold": self.choice(
+                    ['"' + answer.replace('"', '""') + '"', '5" rør', " ja"]
+                ),
                 "year": self.choice(["2022", "2024.0", '"2026"', " 2026"]),
             }
             fields = [self.mostly(values.get(name, "0.5"), BAD_FIELDS, trouble) for name in names]

@@ -81,7 +81,9 @@ def road_object(id, limit=None, *, places=(), category=None, county=None, modifi
 
 def delivered(spark, objects, first_record=1) -> DataFrame:
     """Nested road objects as deliveries, numbered in their order."""
-    rows = [{"record_id": no, "received_at": NOON, **o} for no, o in enumerate(objects, first_record)]
+    rows = [
+        {"record_id": no, "received_at": NOON, **o} for no, o in enumerate(objects, first_record)
+    ]
     return frame(spark, rows, schemas.ROAD_OBJECTS)
 
 
