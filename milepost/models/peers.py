@@ -30,9 +30,12 @@ def cluster_municipalities(speed_limits: DataFrame, clusters: int = 4, seed: int
         .withColumn("features", array_to_vector(F.array(*BANDS)))
         .sortWithinPartitions("kommune")
     )
-    if mixes.isEmpty():
-        return mixes.selectExpr("kommune", *BANDS, "kommune AS cluster_id")
-    assigned = KMeans(k=clusters, seed=seed).fit(mixes).transform(mixes)
+    # KMeans fails if it is asked for more clusters than there are different points.
+    clusters = len(mixes.select(*BANDS).distinct().take(clusters))
+    if clusters > 1:
+        assigned = KMeans(k=clusters, seed=seed).fit(mixes).transform(mixes)
+    else:
+        assigned = mixes.selectExpr("*", "0 AS prediction")
     names = summarize(assigned, ["prediction"], cluster_id="min(kommune)")
     # There is one name per cluster, so the broadcast does not grow with the data.
     return assigned.join(names.hint("broadcast"), "prediction").select(

@@ -86,11 +86,17 @@ def _cover_by_runs(points: DataFrame, intervals: DataFrame) -> DataFrame:
     ranked = _with_slots(ends.unionByName(marks, allowMissingColumns=True))
     marks = ranked.where("point IS NOT NULL").select("line", "slot", "point")
 
-    # An owner counts once: each of its intervals gives up the slots that an earlier one has.
+    # An owner counts once: where an earlier interval of its own reaches, an interval only offers
+    # its merit.
     spans = _slot_spans(ranked).selectExpr("line", "low", "high", "span.owner", "span.merit")
     own = OrderedGroups(spans, ["line", "owner"], ["low"]).scan(spans, taken=max_before("high"))
-    runs = _tiling_runs(own.selectExpr("line", "greatest(low, taken) AS low", "high", "merit"))
-    per_run = summarize(runs, _RUN, owners="count(*)", best="max(merit)")
+    parts = own.selectExpr(
+        "line",
+        "merit",
+        """stack(2, low, least(high, coalesce(taken, low)), 0, greatest(low, taken), high, 1)
+            AS (low, high, counts)""",
+    )
+    per_run = summarize(_tiling_runs(parts), _RUN, owners="sum(counts)", best="max(merit)")
 
     slots = _containing_runs(pin(marks.select("line", "slot").distinct()))
     per_slot = summarize(

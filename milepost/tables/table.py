@@ -137,7 +137,9 @@ class Table:
 
     def add_partitions(self, values: Iterable[int]) -> None:
         """Add an empty partition for each value that has none."""
-        self._add_partitions(self.partition_column(), values, self._new_folder())
+        # IF NOT EXISTS will not do: the built-in catalog would still move an existing partition.
+        absent = set(values) - set(self.partitions())
+        self._add_partitions(self.partition_column(), absent, self._new_folder())
 
     def drop_partition(self, value: int) -> None:
         """Drop a partition with its rows, if it exists."""
@@ -167,7 +169,7 @@ class Table:
             for value in values
         )
         if places:
-            self._alter(f"ADD IF NOT EXISTS {places}")
+            self._alter(f"ADD {places}")
 
     def _replace_partitions(self, column: str, values: Iterable[int], rows: DataFrame) -> str:
         folder = self._new_folder()

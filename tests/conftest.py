@@ -7,10 +7,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from milepost.runtime import GROUP_ROWS_SETTING
 from milepost.tables.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import settings
+from tests.support import SPLIT_GROUPS, settings
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +39,8 @@ def warehouse(spark):
 
 @pytest.fixture
 def split_groups(spark):
-    """Makes small groups count as hot and forbids broadcasts, as large tables would."""
-    with settings(spark, {GROUP_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Sends small data the way that large, skewed data takes."""
+    with settings(spark, SPLIT_GROUPS):
         yield
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost import schemas
+from milepost.runtime import GROUP_ROWS_SETTING
 from milepost.sources.deliveries import Deliveries
 
 TABLES = {
@@ -27,6 +31,8 @@ TABLES = {
 }
 HEADER = ",".join(schemas.INCIDENT_FIELDS.names)
 NOON = datetime(2026, 6, 1, 12)
+# Makes small groups count as hot and forbids broadcasts, as large tables would.
+SPLIT_GROUPS = {GROUP_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
@@ -53,6 +59,32 @@ def frame(spark, rows, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(spark, function, texts) -> list:
+    """The values of a SQL function for each of ``texts``, in order."""
+    rows = frame(spark, [(text,) for text in texts], "given string")
+    return rows.selectExpr(f"{function('given')} AS value").toArrow()["value"].to_pylist()
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def crash_in(owner, method: str, when=lambda *arguments, **options: True):
+    """Makes a method fail, and expects that failure to end the block."""
+    original = getattr(owner, method)
+
+    def failing(*arguments, **options):
+        if when(*arguments, **options):
+            raise RuntimeError("staged crash")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match="staged crash"):
+        yield
+
+
 def deliveries(spark, files: dict[int, list[str]]) -> Deliveries:
     """Deliveries from the lines of each file id; a file without lines is missing."""
     lines = [(key, no, text) for key, texts in files.items() for no, text in enumerate(texts, 1)]
@@ -106,9 +138,9 @@ def duck(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree; doubles may differ by rounding."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_alike, got, wanted)), f"got {got}, expected {wanted}"
