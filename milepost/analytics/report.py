@@ -44,7 +44,12 @@ def pair_counts(incidents: DataFrame, speed_limits: DataFrame, by: Sequence[str]
     """The ``pair_count`` per year, category label and the speed-limit columns ``by``, if not 0."""
     require_columns(incidents, [LINK, "year"])
     require_columns(speed_limits, [LINK, "vegkategori"])
-    pairs = link_years(incidents).join(link_labels(speed_limits, by), LINK)
+    return pairs_with_labels(incidents, link_labels(speed_limits, by), by)
+
+
+def pairs_with_labels(incidents: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pair_counts`` for a caller that has the ``link_labels`` already."""
+    pairs = link_years(incidents).join(labels, LINK)
     return summarize(pairs, [*by, *CELL], pair_count="sum(incidents * objects)")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from milepost.analytics.report import count_per_link
 from milepost.operators.flatten import current_placements
 from milepost.operators.grouping import summarize
-from milepost.operators.intervals import cover_points, disagreeing_overlaps
+from milepost.operators.intervals import cover_points, disagreeing_overlaps, gaps_between
 from milepost.operators.ordered import OrderedGroups, max_before, sum_before
 from milepost.runtime import pin, stage
 from milepost.schemas import LINK
@@ -23,8 +23,7 @@ def match_by_position(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     merit = "struct(sist_modifisert, ~nvdb_id AS lowness, nvdb_id, vegkategori, fartsgrense)"
     intervals = stage(as_intervals(placements, f"{merit} AS merit"))
-    points = incidents.selectExpr("id", "year", f"{LINK} AS line", "relativ_posisjon AS position")
-    return cover_points(points, intervals).selectExpr(
+    return cover_points(as_points(incidents, "id", "year"), intervals).selectExpr(
         "id",
         "year",
         "owners AS candidate_count",
@@ -54,38 +53,27 @@ def conflicting_placements(deliveries: DataFrame) -> DataFrame:
 
 
 def uncovered_stretches(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stretches of known links that no speed limit covers, with the incidents inside each.
-
-    Covers and incidents go through one sweep along each link. Whatever lies beyond the furthest
-    end so far is in the gap that starts there, and the next cover closes that gap.
-    """
-    placements = current_placements(deliveries, ["fartsgrense"]).where(f"{LINK} IS NOT NULL")
-    # Every known link also gets a cover without length at 1, which closes its last gap.
-    covers = placements.selectExpr(
-        LINK,
-        "stack(2, if(start < stop AND fartsgrense IS NOT NULL, start, 1D), stop, 1D, 1D)"
-        " AS (position, stop)",
-        "0L AS incidents",
-    )
-    inside = incidents.where(
-        f"{LINK} IS NOT NULL AND relativ_posisjon > 0 AND relativ_posisjon < 1"
+    """The stretches of known links without a speed limit, and the incidents strictly inside."""
+    placements = as_intervals(
+        current_placements(deliveries, ["nvdb_id", "fartsgrense"]), "fartsgrense"
     )
-    marks = pin(
-        summarize(
-            covers.union(inside.selectExpr(LINK, "relativ_posisjon", "NULL", "1L")),
-            [LINK, "position"],
-            stop="max(stop)",
-            incidents="sum(incidents)",
-        )
+    # Every known link also gets a cover without length at each end, so that all gaps lie between.
+    covers = placements.selectExpr(
+        "line",
+        """stack(3,
+            start, stop, start < stop AND fartsgrense IS NOT NULL,
+            0D, 0D, true,
+            1D, 1D, true) AS (start, stop, covers)""",
     )
-    swept = OrderedGroups(marks, [LINK], ["position"]).scan(marks, reach=max_before("stop"))
-    gaps = summarize(
-        swept.selectExpr("*", "coalesce(reach, 0D) AS gap_from").where("position > gap_from"),
-        [LINK, "gap_from"],
-        gap_to="max(position) FILTER (WHERE stop IS NOT NULL)",
-        incident_count="sum(if(stop IS NULL, incidents, 0))",
+    gaps = stage(gaps_between(pin(covers.where("covers"))))
+    named = gaps.selectExpr("*", "start AS owner", "struct(start, stop) AS merit")
+    located = cover_points(as_points(incidents).dropna(), named)
+    inside = located.where("best.start < position AND position < best.stop")
+    return summarize(
+        gaps.selectExpr("*", "0 AS found").union(inside.selectExpr("line", "best.*", "1")),
+        [f"line AS {LINK}", "start AS gap_from", "stop AS gap_to"],
+        incident_count="sum(found)",
     )
-    return gaps.where("gap_to IS NOT NULL")
 
 
 def hotspots(incidents: DataFrame, width: float = 0.025, min_incidents: int = 20) -> DataFrame:
@@ -124,3 +112,8 @@ def as_intervals(placements: DataFrame, extra: str) -> DataFrame:
     """The valid placements under the column names that the interval operators take."""
     valid = placements.where(f"{LINK} IS NOT NULL")
     return valid.selectExpr(f"{LINK} AS line", "start", "stop", "nvdb_id AS owner", extra)
+
+
+def as_points(incidents: DataFrame, *keep: str) -> DataFrame:
+    """The incidents under the column names that the interval operators take."""
+    return incidents.selectExpr(*keep, f"{LINK} AS line", "relativ_posisjon AS position")

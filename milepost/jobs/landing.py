@@ -32,9 +32,9 @@ def land_leg(
     if cursors.isEmpty():
         return False
     walk = service.follow(cursors, visited=visited, max_pages=max_pages)
-    rows = walk.steps.join(walk.pages, ["fetch_id", "page_no"], "left").selectExpr(
-        *STEPS.names, f"{page_objects('body')} AS objects", f"{leg} AS leg"
-    )
+    filled = walk.pages.selectExpr(*STEPS.names, f"{page_objects('body')} AS objects")
+    others = walk.steps.where("object_count = 0")
+    rows = filled.unionByName(others, allowMissingColumns=True).selectExpr("*", f"{leg} AS leg")
     landing.replace_where("leg", [leg], rows)
     return True
 

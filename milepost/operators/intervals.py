@@ -50,6 +50,13 @@ def disagreeing_overlaps(intervals: DataFrame) -> DataFrame:
     return _disagree_directly(few).unionByName(_disagree_by_runs(many))
 
 
+def gaps_between(intervals: DataFrame) -> DataFrame:
+    """``line``, ``start`` and ``stop`` of each stretch between intervals that none covers."""
+    starts = summarize(intervals, ["line", "start"], stop="max(stop)")
+    swept = OrderedGroups(intervals, ["line"], ["start"]).scan(starts, reach=max_before("stop"))
+    return swept.where("reach < start").selectExpr("line", "reach AS start", "start AS stop")
+
+
 def touching_owners(intervals: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect the owners of touching intervals with the same ``value``.
 

@@ -14,6 +14,7 @@ from milepost.operators.grouping import summarize
 from milepost.runtime import group_rows, parallelism, stage
 
 PIECES_PER_TASK_SLOT = 4
+SAMPLES_PER_HOT_GROUP = 1_000
 
 
 @dataclass(frozen=True)
@@ -26,25 +27,32 @@ class HotGroups:
     piece_rows: float = math.inf
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> HotGroups:
-        """Measure the ``size`` of each group of ``rows`` and keep those that must be split.
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+        """The hot groups of ``rows``. A sample finds them; it decides no result, only the split."""
+        fraction = min(1.0, SAMPLES_PER_HOT_GROUP / group_rows(rows.sparkSession))
+        sample = rows.select(*keys).sample(fraction, seed=1)
+        return cls.of(summarize(sample, keys, _size=f"bigint(count(*) / {fraction})"))
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> HotGroups:
+        """The hot groups among ``sizes``, which has the key columns and last the number of rows.
 
         Only the n largest groups are looked at, where n follows from the size of the cluster, so
         the list is safe to collect and broadcast. A piece is one n-th of their total, which no
         group outside the list can exceed.
         """
-        spark = rows.sparkSession
+        spark, keys = sizes.sparkSession, sizes.columns[:-1]
         least = group_rows(spark)
         slots = PIECES_PER_TASK_SLOT * parallelism(spark)
-        sizes = summarize(rows, keys, _size=size).where(f"_size > {least}")
+        sizes = sizes.toDF(*keys, "_size").where(f"_size > {least}")
         largest = sizes.orderBy(F.desc("_size")).limit(slots).collect()
         if not largest:
-            return cls(list(keys))
+            return cls(keys)
         piece_rows = max(least, sum(group["_size"] for group in largest) / slots)
         counts = [math.ceil(group["_size"] / piece_rows) for group in largest]
         listing = pa.table({key: [group[key] for group in largest] for key in keys})
         pieces = spark.createDataFrame(listing.append_column("_size", [counts]), sizes.schema)
-        return cls(list(keys), pieces.toDF(*keys, "_pieces"), max(counts), piece_rows)
+        return cls(keys, pieces.toDF(*keys, "_pieces"), max(counts), piece_rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the hot groups of ``rows`` salted.

@@ -13,7 +13,7 @@ from milepost.schemas import BIGINT, INCIDENT_FIELDS, INCIDENTS, INITIAL_YEARS,
 from milepost.sources.landed import Landed
 from milepost.streaming import incidents, objects
 from milepost.streaming.inbox import backfill
-from milepost.streaming.live_report import keep_live_report
+from milepost.streaming.live_report import Ledger, keep_live_report
 from milepost.tables.sharded import SHARD
 from milepost.tables.warehouse import Warehouse
 
@@ -77,7 +77,7 @@ def stream_live_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs per year and road category, kept right while incidents and objects both stream in."""
     landed, warehouse = Landed(spark, folder), Warehouse.scratch(spark)
     counts = RunningCounts(warehouse.table("pair_counts"))
-    job = partial(keep_live_report, counts=counts, ledger=warehouse.table("ledger"))
+    job = partial(keep_live_report, counts=counts, ledger=Ledger(warehouse.table("ledger")))
     backfill([landed.incidents, landed.road_objects], job)
     return counts.read().select(*CELL, "pair_count")
 

@@ -29,6 +29,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is local, so that tasks see this machine's files and memory."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not runs_in_one_process(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="milepost-")
     if not context.getCheckpointDir():

@@ -46,9 +46,9 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> Deliveries:
     """Read incident files, or all files below folders, that each have their own header.
 
     Spark's CSV reader gives a file with quoted line breaks to a single task. Here files are read in
-    splits as plain lines, which are then put together into records. A ``file_id`` stands for the
-    path, size and modification time, so a file that is sent again gets a new one. A missing path
-    is an error.
+    splits as plain lines, which are then put together into records; a record's ``line_no`` is the
+    line that it starts on. A ``file_id`` stands for the path, size and modification time, so a file
+    that is sent again gets a new one. A missing path is an error.
     """
     file_id = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
     physical = stage(

@@ -115,7 +115,7 @@ class Deliveries:
 
     @cached_property
     def _large_files(self) -> HotGroups:
-        return HotGroups.find(self.manifest, ["file_id"], "sum(record_count)")
+        return HotGroups.of(self.manifest.select("file_id", "record_count"))
 
 
 def _field_violation(name: str, open_years: Collection[int]) -> str:

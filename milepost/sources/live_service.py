@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from milepost.runtime import parallelism, stage
+from milepost.runtime import stage
 from milepost.schemas import TEXT, record
 from milepost.sources.http_pages import HttpTransport, Transport, read_fetches
 from milepost.sources.service import STEPS, Walk
@@ -23,7 +23,7 @@ class LiveService:
     never ask again, and a lost task repeats only its own fetches.
     """
 
-    def __init__(self, transport: Transport | None = None, connections: int | None = None):
+    def __init__(self, transport: Transport | None = None, connections: int = 16):
         self._transport = transport or HttpTransport()
         self._connections = connections
 
@@ -37,9 +37,8 @@ class LiveService:
             work = cursors.unionByName(own, allowMissingColumns=True)
         read = partial(read_fetches, self._transport, max_pages, to_arrow_schema(_ANSWERED_STEPS))
         steps = stage(
-            work.repartition(self._connections or parallelism(work.sparkSession), "fetch_id")
+            work.repartition(self._connections, "fetch_id")
             .sortWithinPartitions("fetch_id", "request_url")
             .mapInArrow(read, _ANSWERED_STEPS)
         )
-        filled = steps.where("object_count > 0").select("fetch_id", "page_no", "body")
-        return Walk(steps.select(*STEPS.names), filled)
+        return Walk(steps.drop("body"), steps.where("object_count > 0"))

@@ -54,9 +54,9 @@ class RecordedService:
                 "detail.page_id",
             )
         )
-        filled = steps.where("object_count > 0").select("page_id", "fetch_id", "page_no")
-        bodies = self._recorded.select("page_id", "body").join(filled, "page_id")
-        return Walk(steps.select(*STEPS.names), bodies.drop("page_id"))
+        bodies = self._recorded.select("page_id", "body")
+        filled = bodies.join(steps.where("object_count > 0"), "page_id")
+        return Walk(steps.select(*STEPS.names), filled.select(*STEPS.names, "body"))
 
     def _links(self, visited: DataFrame | None) -> DataFrame:
         """Where each unread page leads. No link can lead to a page whose own link is empty.

@@ -32,7 +32,7 @@ class Walk:
     ``steps`` has a row for each link that was followed; the ``href`` of a first request is empty.
     A fetch's last step has an ``end_reason``: ``last_page`` or ``empty_page`` if it is complete,
     ``absent_page``, ``loop``, ``request_error`` or ``bad_json`` if it failed.
-    ``pages`` has ``fetch_id``, ``page_no`` and ``body`` of each page that gave objects.
+    ``pages`` has the steps that gave objects, each with its ``body``.
     """
 
     steps: DataFrame

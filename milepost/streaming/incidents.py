@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.analytics.report import pair_counts
+from milepost.analytics.report import link_labels, pairs_with_labels
 from milepost.jobs.load import load_once
 from milepost.jobs.reporting import RunningCounts
 from milepost.operators.grouping import summarize
+from milepost.runtime import stage
 from milepost.schemas import LINK
 from milepost.sources.deliveries import Deliveries
 from milepost.streaming.run import StreamRun
@@ -46,10 +47,11 @@ def count_arriving_incidents(
     A batch is counted per link before it meets the speed limits. A join on the stream itself would
     send every incident of a busy link to one task.
     """
+    labels = stage(link_labels(speed_limits))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not counts.includes(batch_id):
-            counts.add(pair_counts(batch, speed_limits), batch_id)
+            counts.add(pairs_with_labels(batch, labels), batch_id)
 
     return [run.each_batch(incidents.select(LINK, "year"), "pair_counts", add)]
 

@@ -4,7 +4,7 @@ A stream-to-stream join cannot take a pair back when an object moves to another
 Instead each batch is posted to a ledger, as in bookkeeping: its incidents per link and year, +1 for
 each object version that becomes current, and -1 for the version that this displaces. The report
 then changes by (incidents after x objects after) - (incidents before x objects before), summed over
-just the links that the batch has touched. Nothing stored is ever rewritten.
+just the links that the batch has touched. So a batch writes only what it changes.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from milepost.schemas import BIGINT, INT, LINK, TEXT, TIME, record
 from milepost.streaming.run import StreamRun
 from milepost.tables.table import Table
 
-LEDGER = record(
+POSTINGS = record(
     nvdb_id=BIGINT,
     sist_modifisert=TIME,
     record_id=BIGINT,
@@ -34,30 +34,60 @@ LEDGER = record(
 _VERSION = ("nvdb_id", *VERSION_ORDER, LINK, "vegkategori")
 
 
+class Ledger:
+    """Postings in a partition per batch.
+
+    After each ``period`` of batches they are netted into ``<table>__balances``, so that reading the
+    ledger does not get slower with the age of the stream.
+    """
+
+    def __init__(self, table: Table, period: int = 50):
+        self._postings = table.create(POSTINGS, "batch")
+        self._balances = table.sibling("balances")
+        self._period = period
+
+    def read(self) -> DataFrame:
+        """The balances, and the postings since."""
+        postings = self._postings.read()
+        last = self._balances.read().select("batch").first() if self._balances.exists() else None
+        if last is None:
+            return postings
+        return postings.where(f"batch > {last['batch']}").union(self._balances.read())
+
+    def post(self, postings: DataFrame, batch_id: int) -> None:
+        """Enter a batch, in place of an earlier attempt at it."""
+        numbered = postings.selectExpr("*", f"{batch_id} AS batch")
+        self._postings.replace_where("batch", [batch_id], numbered)
+
+    def settle_before(self, batch_id: int) -> None:
+        """If this batch starts a new period, net all earlier ones, which are final."""
+        if batch_id > 0 and batch_id % self._period == 0:
+            earlier = self.read().where(f"batch < {batch_id}")
+            net = summarize(earlier, [*_VERSION, "year"], amount="sum(amount)").where("amount <> 0")
+            self._balances.replace(net.selectExpr("*", f"{batch_id - 1} AS batch"))
+
+
 def keep_live_report(
     incidents: DataFrame,
     deliveries: DataFrame,
     counts: RunningCounts,
-    ledger: Table,
+    ledger: Ledger,
     run: StreamRun,
 ) -> list[StreamingQuery]:
     """Keep ``counts`` equal to the report over all incidents and current objects so far."""
     versions = (
         flatten(deliveries, ["record_id"], ["nvdb_id", "sist_modifisert", LINK, "vegkategori"])
         .where("nvdb_id IS NOT NULL")
-        .selectExpr(*_VERSION[:-1], LABEL)
+        .selectExpr("nvdb_id", *VERSION_ORDER, LINK, LABEL)
     )
     events = versions.unionByName(incidents.select(LINK, "year"), allowMissingColumns=True)
-    ledger.create(LEDGER, "batch")
 
     def book(batch: DataFrame, batch_id: int) -> None:
         if counts.includes(batch_id):
             return
+        ledger.settle_before(batch_id)
         with cached(batch):
-            postings = _postings(batch, ledger.read().where(f"batch < {batch_id}"))
-            ledger.replace_where(
-                "batch", [batch_id], postings.selectExpr("*", f"{batch_id} AS batch")
-            )
+            ledger.post(_postings(batch, ledger.read().where(f"batch < {batch_id}")), batch_id)
         counts.add(_change_in_pairs(ledger.read(), batch_id), batch_id)
 
     return [run.each_batch(events, "live_report", book)]
@@ -86,11 +116,13 @@ def _postings(events: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _change_in_pairs(ledger: DataFrame, batch_id: int) -> DataFrame:
     touched = ledger.where(f"batch = {batch_id}").select(LINK).distinct()
-    postings = ledger.where(f"batch <= {batch_id}").join(touched, LINK, "left_semi")
 
     def balances(by: str, name: str) -> DataFrame:
         sums = {name: "sum(amount)", f"{name}_before": f"sum(if(batch < {batch_id}, amount, 0))"}
-        return summarize(postings.where(f"{by} IS NOT NULL"), [LINK, by], **sums)
+        totals = summarize(ledger.where(f"{by} IS NOT NULL"), [LINK, by], **sums)
+        # Spark moves this join below the sums if it can broadcast the links. If it cannot, summing
+        # first keeps a link with very many objects from filling one task.
+        return totals.join(touched, LINK, "left_semi")
 
     return summarize(
         balances("year", "incidents").join(balances("vegkategori", "objects"), LINK),

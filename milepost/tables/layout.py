@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from milepost.functions.literals import is_in
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import HotGroups
-from milepost.runtime import concurrently, parallelism
+from milepost.runtime import concurrently
 from milepost.schemas import LINK, SPEED_LIMITS
 from milepost.tables.table import Table
 
+INCIDENTS_PER_BUCKET = 50_000_000
+
 
 class LinkBuckets:
     """Copies of both tables, bucketed and sorted alike by link, that join without a shuffle."""
@@ -24,7 +26,8 @@ class LinkBuckets:
     ) -> None:
         """Write both copies as new tables, the incidents by year too, and note their hot links."""
         spark = incidents.sparkSession
-        buckets = buckets or parallelism(spark)
+        cores = spark.sparkContext.defaultParallelism
+        buckets = buckets or max(cores, incidents.count() // INCIDENTS_PER_BUCKET)
         links = incidents.select(LINK).union(speed_limits.select(LINK)).dropna()
         hot, *_ = concurrently(
             spark,

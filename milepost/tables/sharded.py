@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from milepost.functions.literals import is_in
-from milepost.runtime import cached, file_system, parallelism
+from milepost.runtime import cached, file_system
 from milepost.schemas import INT, record
 from milepost.tables.table import Table
 
@@ -23,7 +23,8 @@ class ShardedTable(Table):
 
     def __init__(self, table: Table, schema: StructType, key: str, shards: int | None = None):
         super().__init__(table.spark, table.name)
-        self.create(record(*schema, shard=INT), SHARD, shards=shards or parallelism(self.spark))
+        shards = shards or self.spark.sparkContext.defaultParallelism
+        self.create(record(*schema, shard=INT), SHARD, shards=shards)
         self._key = key
         self._shards = self.setting("shards")
         self._own_versions: dict[int, deque[str]] = defaultdict(deque)

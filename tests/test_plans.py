@@ -8,7 +8,8 @@ from milepost.plans.listing import all_plans
 from milepost.plans.sql import expected_sql, plans_with_sql
 from tests.support import SPLIT_GROUPS, assert_same, duck, settings
 
-PLANS = all_plans()
+# The live scan needs a service to call; its connector is tested with one in test_ingest.
+PLANS = {name: plan for name, plan in all_plans().items() if name != "scan_live_service"}
 CASES = {
     "sample": ("sample_folder", {}),
     "odd rows in split groups": ("odd_folder", SPLIT_GROUPS),

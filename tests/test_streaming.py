@@ -8,7 +8,7 @@ from milepost.plans import streams
 from milepost.plans.sql import expected_sql
 from milepost.streaming import incidents, objects
 from milepost.streaming.inbox import Inbox
-from milepost.streaming.live_report import keep_live_report
+from milepost.streaming.live_report import Ledger, keep_live_report
 from milepost.streaming.run import StreamRun, await_all
 from milepost.tables.sharded import ShardedTable
 from tests.support import NOON, crash_in, delivered, duck, frame, page, road_object, rows_of
@@ -69,7 +69,8 @@ def test_a_late_version_revises_and_withdraws_changes(spark, warehouse, object_i
 def test_counts_wait_for_their_object_and_move_with_it(
     spark, warehouse, object_inbox, incident_inbox, run
 ):
-    counts, ledger = RunningCounts(warehouse.table("counts")), warehouse.table("ledger")
+    counts = RunningCounts(warehouse.table("counts"))
+    ledger = Ledger(warehouse.table("ledger"), period=2)
 
     def drain():
         await_all(
@@ -91,6 +92,9 @@ def test_counts_wait_for_their_object_and_move_with_it(
     deliver("F", 1, 2021)
     incident_inbox.land(on_links(spark, 2, 2))
     assert drain() == [("Kommunal veg", 3)]
+    deliver("R", 1, 2023)
+    assert drain() == [("Riksveg", 2)]
+    assert rows_of(ledger.read().where("batch < 4"), "amount") == [(1,), (2,), (3,)]
 
 
 def test_a_batch_that_was_published_but_not_committed_counts_once(
