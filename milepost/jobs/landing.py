@@ -32,8 +32,8 @@ def land_leg(
     if cursors.isEmpty():
         return False
     walk = service.follow(cursors, visited=visited, max_pages=max_pages)
-    filled = walk.pages.selectExpr(*STEPS.names, f"{page_objects('body')} AS objects")
-    others = walk.steps.where("object_count = 0")
+    filled = walk.pages().selectExpr(*STEPS.names, f"{page_objects('body')} AS objects")
+    others = walk.steps.where("object_count = 0").select(*STEPS.names)
     rows = filled.unionByName(others, allowMissingColumns=True).selectExpr("*", f"{leg} AS leg")
     landing.replace_where("leg", [leg], rows)
     return True

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from milepost.operators.grouping import summarize
 from milepost.operators.ordered import OrderedGroups, max_before, sum_before
 from milepost.operators.skew import crowded_keys, split_by_keys, spread_join
-from milepost.runtime import pin
+from milepost.runtime import pin, stage
 
 # A line with at most this many intervals is searched directly.
 FEW_INTERVALS = 256
@@ -151,8 +151,9 @@ def _ends(intervals: DataFrame, extra: str, *, start_turn: int, stop_turn: int)
 
 def _with_slots(events: DataFrame) -> DataFrame:
     """Give each event its ``slot``: the number of interval ends before it on its line."""
+    events = stage(events)
     along = OrderedGroups(events, ["line"], ["position", "turn", "tie"])
-    return pin(along.scan(events, slot=sum_before("int(span IS NOT NULL)")))
+    return stage(along.scan(events, slot=sum_before("int(span IS NOT NULL)")))
 
 
 def _slot_spans(ranked: DataFrame) -> DataFrame:

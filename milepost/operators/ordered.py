@@ -69,18 +69,19 @@ class OrderedGroups:
                 "*", *(_column(name, run, window, "NULL") for name, run in running.items())
             )
         block = [*self._keys, "_block"]
-        blocks = self._with_blocks(rows)
+        carried = self._carried(self._with_blocks(self._hot_rows(rows)), running, backwards)
         window = _earlier_rows(block, self._order, backwards)
-        return attach_bounded(blocks, self._carried(blocks, running, backwards), block).selectExpr(
+        return attach_bounded(self._with_blocks(rows), carried, block).selectExpr(
             *rows.columns,
             *(_column(name, run, window, f"_carried_{name}") for name, run in running.items()),
         )
 
+    def _hot_rows(self, rows: DataFrame) -> DataFrame:
+        return attach_bounded(rows, self._hot.pieces, self._keys, "left_semi")
+
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
         """One sorted array of cut points per hot group, about as long as it has pieces."""
-        sample = attach_bounded(rows, self._hot.pieces, self._keys).where(
-            f"_pieces IS NOT NULL AND rand() < {SAMPLES_PER_BLOCK / self._hot.piece_rows}"
-        )
+        sample = self._hot_rows(rows).sample(min(1.0, SAMPLES_PER_BLOCK / self._hot.piece_rows))
         places = f"sort_array(collect_list({self._place}))"
         cuts = f"filter({places}, (place, i) -> i % {SAMPLES_PER_BLOCK} = 1)"
         return pin(summarize(sample, self._keys, _cuts=cuts))
@@ -105,8 +106,7 @@ class OrderedGroups:
             else run.fold.format(run.value)
             for name, run in running.items()
         }
-        hot = attach_bounded(blocks, self._hot.pieces, self._keys).where("_pieces IS NOT NULL")
-        totals = summarize(hot, [*self._keys, "_block"], **measures)
+        totals = summarize(blocks, [*self._keys, "_block"], **measures)
         window = _earlier_rows(self._keys, ["_block"], backwards)
         carried = (
             f"{run.fold.format(name)} {window} AS _carried_{name}" for name, run in running.items()

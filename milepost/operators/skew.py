@@ -74,12 +74,14 @@ class HotGroups:
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
-def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a frame whose size does not grow with the data. Null keys match each other."""
+def attach_bounded(
+    rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a frame whose size does not grow with the data. Null keys match each other."""
     renamed = {key: f"_bounded_{key}" for key in keys}
     same_keys = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     side = bounded.withColumnsRenamed(renamed).hint("broadcast")
-    return rows.join(side, F.expr(same_keys), "left").drop(*renamed.values())
+    return rows.join(side, F.expr(same_keys), how).drop(*renamed.values())
 
 
 def spread_join(

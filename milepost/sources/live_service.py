@@ -40,5 +40,6 @@ class LiveService:
             work.repartition(self._connections, "fetch_id")
             .sortWithinPartitions("fetch_id", "request_url")
             .mapInArrow(read, _ANSWERED_STEPS)
+            .selectExpr("*", "concat_ws('/', fetch_id, page_no) AS page_id")
         )
-        return Walk(steps.drop("body"), steps.where("object_count > 0"))
+        return Walk(steps.drop("body"), steps.select("page_id", "body"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from milepost.operators.chains import follow_chains
 from milepost.runtime import pin, stage
 from milepost.sources import pages
-from milepost.sources.service import STEPS, Walk
+from milepost.sources.service import Walk
 
 _END_REASON = """CASE
     WHEN revisited THEN 'loop'
@@ -54,9 +54,7 @@ class RecordedService:
                 "detail.page_id",
             )
         )
-        bodies = self._recorded.select("page_id", "body")
-        filled = bodies.join(steps.where("object_count > 0"), "page_id")
-        return Walk(steps.select(*STEPS.names), filled.select(*STEPS.names, "body"))
+        return Walk(steps, self._recorded.select("page_id", "body"))
 
     def _links(self, visited: DataFrame | None) -> DataFrame:
         """Where each unread page leads. No link can lead to a page whose own link is empty.

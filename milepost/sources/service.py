@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 
 from milepost.functions import urls
 from milepost.operators.grouping import summarize
+from milepost.operators.skew import spread_join
+from milepost.runtime import stage
 from milepost.schemas import BIGINT, BOOLEAN, INT, TEXT, record
-from milepost.sources import pages
+from milepost.sources.pages import road_objects
 
 # Where an object stood in what a fetch read.
 PLACE = ("fetch_id", "page_no", "object_no")
+FAILED = "end_reason NOT IN ('last_page', 'empty_page')"
 STEPS = record(
     fetch_id=BIGINT,
     page_no=INT,
@@ -32,11 +35,15 @@ class Walk:
     ``steps`` has a row for each link that was followed; the ``href`` of a first request is empty.
     A fetch's last step has an ``end_reason``: ``last_page`` or ``empty_page`` if it is complete,
     ``absent_page``, ``loop``, ``request_error`` or ``bad_json`` if it failed.
-    ``pages`` has the steps that gave objects, each with its ``body``.
+    ``bodies`` has the ``body`` behind a step's ``page_id``. It is joined last, as it is large.
     """
 
     steps: DataFrame
-    pages: DataFrame
+    bodies: DataFrame
+
+    def of_fetches(self, fetches: DataFrame) -> Walk:
+        """Only these fetches, with their columns added to their steps."""
+        return Walk(stage(spread_join(self.steps, fetches, ["fetch_id"])), self.bodies)
 
     def outcomes(self) -> DataFrame:
         """How each fetch ended, and how much it read."""
@@ -44,7 +51,7 @@ class Walk:
             self.steps,
             ["fetch_id"],
             end_reason="max(end_reason)",
-            is_complete="count_if(end_reason IN ('last_page', 'empty_page')) > 0",
+            is_complete=f"count_if(NOT {FAILED}) > 0",
             page_count="count_if(object_count > 0)",
             object_count="sum(object_count)",
             answered_requests="count_if(answered)",
@@ -52,12 +59,15 @@ class Walk:
 
     def failures(self) -> DataFrame:
         """The step at which each failed fetch stopped."""
-        failed = self.steps.where("end_reason NOT IN ('last_page', 'empty_page')")
-        return failed.select("fetch_id", "page_no", "href", "end_reason")
+        return self.steps.where(FAILED).select("fetch_id", "page_no", "href", "end_reason")
+
+    def pages(self) -> DataFrame:
+        """The steps that gave objects, each with its ``body``."""
+        return self.bodies.join(self.steps.where("object_count > 0"), "page_id")
 
-    def objects(self) -> DataFrame:
-        """The nested road objects that were read, each with its ``PLACE``."""
-        return pages.road_objects(self.pages, ["fetch_id", "page_no"])
+    def objects(self, *keep: str) -> DataFrame:
+        """The nested road objects that were read, with their ``PLACE`` and more step columns."""
+        return road_objects(self.pages(), [*keep, "fetch_id", "page_no"])
 
 
 class PagedService(Protocol):
