@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +11,8 @@ from milepost.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_UNREACHED = np.iinfo(np.int64).max
+
 
 def block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map each node of a block of edges to the lowest-ranked node it is connected to there."""
@@ -36,31 +36,54 @@ def block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def block_improvements(block: pa.Table) -> pa.Table:
-    """Spread the known labels through a block of groups; return the labels that got better."""
-    members, groups_of, known = defaultdict(list), defaultdict(list), {}
-    columns = (block[name].to_pylist() for name in ("group", "node", "hops", "source"))
-    for group, node, hops, source in zip(*columns, strict=True):
-        members[group].append(node)
-        groups_of[node].append(group)
-        if hops is not None:
-            known[node] = (hops, source)
-
-    improved = {}
-    queue = sorted((label, node) for node, label in known.items())
-    while queue:
-        (hops, source), node = heapq.heappop(queue)
-        offer = (hops + 1, source)
-        # Labels leave the queue in rising order, so a group's first offer is its best.
-        for group in groups_of.pop(node, ()):
-            for neighbour in members.pop(group, ()):
-                if neighbour not in known or offer < known[neighbour]:
-                    known[neighbour] = improved[neighbour] = offer
-                    heapq.heappush(queue, (offer, neighbour))
+    """Spread the known labels through a block of memberships; return the labels that got better."""
+    nodes, node_of = np.unique(block["node"].to_numpy(), return_inverse=True)
+    groups, group_of = np.unique(block["group"].to_numpy(), return_inverse=True)
+    is_known = block["hops"].is_valid()
+    known, frontier = block.filter(is_known), node_of[is_known.to_numpy()]
+    sources, source_of = np.unique(known["source"].to_numpy(), return_inverse=True)
+
+    # A label is one number that orders by hops, and then by source.
+    hop = max(len(sources), 1)
+    given = np.full(len(nodes), _UNREACHED)
+    given[frontier] = known["hops"].to_numpy().astype(np.int64) * hop + source_of
+    node_labels, group_labels = given.copy(), np.full(len(groups), _UNREACHED)
+    offer_to_groups = _offering(node_of, node_labels, group_of, group_labels, cost=hop)
+    offer_to_nodes = _offering(group_of, group_labels, node_of, node_labels, cost=0)
+    frontier = np.unique(frontier)
+    while frontier.size:
+        frontier = offer_to_nodes(offer_to_groups(frontier))
+
+    better = node_labels < given
+    hops, source = np.divmod(node_labels[better], hop)
     return pa.table(
         {
-            "node": pa.array(list(improved), pa.int64()),
-            "hops": pa.array((hops for hops, _ in improved.values()), pa.int32()),
-            "source": pa.array((source for _, source in improved.values()), pa.int64()),
-            "finder": pa.repeat(block["block"][0], len(improved)),
+            "node": nodes[better],
+            "hops": hops.astype(np.int32),
+            "source": sources[source],
+            "finder": pa.repeat(block["block"][0], len(hops)),
         }
     )
+
+
+def _offering(
+    tails: np.ndarray,
+    tail_labels: np.ndarray,
+    heads: np.ndarray,
+    head_labels: np.ndarray,
+    cost: int,
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A step in which some tails offer their labels along their edges; it gives who accepted."""
+    heads = heads[np.argsort(tails)]
+    degrees = np.bincount(tails)
+    ends = np.cumsum(degrees)
+
+    def offer(senders: np.ndarray) -> np.ndarray:
+        counts = degrees[senders]
+        edges = np.repeat(ends[senders] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        receivers, offers = heads[edges], np.repeat(tail_labels[senders] + cost, counts)
+        accepting = np.unique(receivers[offers < head_labels[receivers]])
+        np.minimum.at(head_labels, receivers, offers)
+        return accepting
+
+    return offer

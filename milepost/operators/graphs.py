@@ -19,6 +19,8 @@ from milepost.runtime import group_rows, parallelism, pin
 
 # The most edges or memberships that a task holds in memory.
 LARGEST_BLOCK = 2_000_000
+# More blocks mean more passes, so a block is worth several times the rows of a split group.
+SMALLEST_BLOCK_IN_GROUPS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _block_count(spark: SparkSession, size: int) -> int:
     """Enough blocks to use the cluster, unless they would be tiny, and none too large."""
-    busy = min(parallelism(spark), math.ceil(size / group_rows(spark)))
+    busy = min(parallelism(spark), math.ceil(size / (SMALLEST_BLOCK_IN_GROUPS * group_rows(spark))))
     return max(busy, math.ceil(size / LARGEST_BLOCK), 1)
 
 

@@ -15,7 +15,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS_SETTING = "spark.milepost.groupRows"
-DEFAULT_GROUP_ROWS = 100_000
+DEFAULT_GROUP_ROWS = 25_000
 
 
 def group_rows(spark: SparkSession) -> int:
