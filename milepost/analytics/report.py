@@ -18,7 +18,7 @@ from milepost.functions.literals import is_in
 from milepost.operators.constraints import require_columns
 from milepost.operators.grouping import summarize
 from milepost.operators.matrix import CountMatrix
-from milepost.operators.skew import spread_join
+from milepost.operators.skew import many_to_many_join
 from milepost.schemas import LINK, SPEED_LIMITS
 
 CELL = ("year", "vegkategori")
@@ -71,7 +71,7 @@ def joined_detail(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
     """Every incident with every speed-limit row on its link. Busy links are spread over tasks."""
     placed = incidents.where(f"{LINK} IS NOT NULL")
     limits = speed_limits.select("nvdb_id", LINK, "vegkategori", "fartsgrense")
-    return spread_join(placed, limits, [LINK]).select(
+    return many_to_many_join(placed, limits.dropna(subset=[LINK]), [LINK]).select(
         *limits.columns, "relativ_posisjon", "vegvedlikehold", "year"
     )
 

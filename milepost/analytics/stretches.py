@@ -86,7 +86,7 @@ def hotspots(incidents: DataFrame, width: float = 0.025, min_incidents: int = 20
     placed = incidents.where("relativ_posisjon BETWEEN 0 AND 1")
     points = count_per_link(placed, "incidents", ["relativ_posisjon AS start"])
     turns = f"stack(2, start, false, start + {float(width)}D, true) AS (position, leaves)"
-    # The cuts may come from any like distribution, which spares a second aggregation.
+    # Hot links are found and cut on the raw rows, which is cheaper than counting them twice.
     outline = placed.selectExpr(LINK, "relativ_posisjon AS start").selectExpr("*", turns)
     swept = OrderedGroups(outline, [LINK], ["position", "leaves", "start"]).scan(
         points.selectExpr("*", turns),

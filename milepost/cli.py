@@ -79,7 +79,7 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     deliveries = read_deliveries(warehouse.create().spark, options.paths)
     if not options.once:
         return end_to_end.load_and_inspect(deliveries, warehouse)
-    load_once(deliveries, warehouse.incidents)
+    load_once(deliveries, warehouse.incidents, retry_refused=options.retry_refused)
     return settled_files(warehouse.incidents).join(deliveries.files, "file_id", "left_semi")
 
 
@@ -156,6 +156,7 @@ def parser() -> argparse.ArgumentParser:
     argument = command(load)
     argument("paths", nargs="+")
     argument("--once", action="store_true", help="keep a journal, and skip the files that it has")
+    argument("--retry-refused", action="store_true", help="with --once, skip only loaded files")
 
     for action in (backup, restore, report):
         command(action)("folder")

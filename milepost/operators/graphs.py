@@ -99,6 +99,7 @@ def _blocks_by_component(groups: DataFrame, blocks: int, block_size: int) -> Dat
     spokes = anchored.selectExpr("node AS a", "explode(array_remove(nodes, node)) AS b")
     placed = pin(spread_join(anchored, connected_components(spokes), ["node"]))
     sizes = summarize(placed, ["component"], size="sum(size(nodes))")
+    # No more components than there are blocks can exceed a block.
     oversized = sizes.where(f"size > {block_size}")
     return (
         attach_bounded(placed, oversized, ["component"])

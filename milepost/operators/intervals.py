@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from milepost.operators.grouping import summarize
 from milepost.operators.ordered import OrderedGroups, max_before, sum_before
-from milepost.operators.skew import crowded_keys, split_by_keys, spread_join
+from milepost.operators.skew import crowded_keys, many_to_many_join, split_by_keys, spread_join
 from milepost.runtime import pin, stage
 
 # A line with at most this many intervals is searched directly.
@@ -134,9 +134,7 @@ def _disagree_by_runs(intervals: DataFrame) -> DataFrame:
     disputed = pin(
         spread_join(starts, values, _RUN).where("value <> other.value")
     )
-    return spread_join(disputed, runs, [*_RUN, "value"]).select(
-        "line", "one", "other"
-    )
+    return many_to_many_join(disputed, runs, [*_RUN, "value"]).select("line", "one", "other")
 
 
 def _ends(intervals: DataFrame, extra: str, *, start_turn: int, stop_turn: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.grouping import summarize
-from milepost.runtime import group_rows, parallelism, stage
+from milepost.runtime import concurrently, group_rows, parallelism, stage
 
 PIECES_PER_TASK_SLOT = 4
 SAMPLES_PER_HOT_GROUP = 1_000
@@ -55,23 +55,31 @@ class HotGroups:
         return cls(keys, pieces.toDF(*keys, "_pieces"), max(counts), piece_rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join on the keys, with the hot groups of ``rows`` salted.
+        """An inner, left, semi or anti join on the keys that splits the hot groups of ``rows``."""
+        rows, lookup, salt = self.salted(rows, lookup, "_salt")
+        return rows.join(lookup, [*self.keys, *salt], how).drop(*salt)
+
+    def salted(
+        self, rows: DataFrame, partners: DataFrame, column: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join with a salt ``column``, and the join columns that this adds.
 
         The salt is the partition that a row comes from. That splits even identical rows, and unlike
-        a random salt it is the same when a lost task runs again. Only the ``lookup`` rows of hot
-        keys are copied, once per piece.
+        a random salt it is the same when a lost task runs again. Only the ``partners`` of hot keys
+        are copied, once per piece.
         """
         if self.pieces is None:
-            return rows.join(lookup, self.keys, how)
-        salt = "spark_partition_id() % coalesce(_pieces, 1)"
-        every_salt = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
-        salted, copied = (
-            attach_bounded(side, self.pieces, self.keys)
-            .withColumn("_salt", F.expr(value))
-            .drop("_pieces")
-            for side, value in ((rows, salt), (lookup, every_salt))
+            return rows, partners, []
+
+        def with_salt(side: DataFrame, salt: str) -> DataFrame:
+            sized = attach_bounded(side, self.pieces, self.keys)
+            return sized.withColumn(column, F.expr(salt)).drop("_pieces")
+
+        return (
+            with_salt(rows, "spark_partition_id() % coalesce(_pieces, 1)"),
+            with_salt(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
+            [column],
         )
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def attach_bounded(
@@ -91,6 +99,16 @@ def spread_join(
     return HotGroups.find(rows, keys).join(rows, lookup, how)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    hot_left, hot_right = concurrently(
+        left.sparkSession, lambda: HotGroups.find(left, keys), lambda: HotGroups.find(right, keys)
+    )
+    left, right, left_salt = hot_left.salted(left, right, "_left_salt")
+    right, left, right_salt = hot_right.salted(right, left, "_right_salt")
+    return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame | None:
     """The keys that have more than ``most`` rows, or None if there are none.
 

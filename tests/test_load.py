@@ -106,6 +106,17 @@ def test_loads_follow_the_open_years(spark, warehouse):
     ) == [(1, 0), (2, 1)]
 
 
+def test_a_journaled_refusal_stands_until_a_retry_is_asked_for(spark, warehouse):
+    table = warehouse.incidents
+    offered = deliveries(spark, {1: ["year", "2022"], 2: ["year", "2027"]})
+    load.load_once(offered, table)
+    table.open(2027)
+    load.load_once(offered, table)
+    assert rows_of(table.read(), "year") == [(2022,)]
+    load.load_once(offered, table, retry_refused=True)
+    assert rows_of(table.read(), "year") == [(2022,), (2027,)]
+
+
 def test_a_reload_touches_one_year_and_only_if_it_has_records(spark, warehouse):
     table = warehouse.incidents
     table.append(frame(spark, [("a", 2023), ("b", 2024), ("c", 2025)], "id string, year int"))

@@ -5,14 +5,15 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.operators.chains import follow_chains
 from milepost.operators.graphs import connected_components, nearest_sources
 from milepost.operators.intervals import cover_points, disagreeing_overlaps
 from milepost.operators.ordered import OrderedGroups, last_before, max_before, sum_before
-from milepost.operators.skew import PIECES_PER_TASK_SLOT, HotGroups, spread_join
-from milepost.runtime import parallelism
-from tests.support import frame, rows_of
+from milepost.operators.skew import PIECES_PER_TASK_SLOT, HotGroups, many_to_many_join, spread_join
+from milepost.runtime import GROUP_ROWS_SETTING, parallelism
+from tests.support import frame, rows_of, settings
 
 INTERVALS = "line bigint, start double, stop double, owner bigint"
 
@@ -33,6 +34,36 @@ def test_a_spread_join_equals_a_plain_one(spark, split_groups, how):
     assert rows_of(spread_join(rows, lookup, ["k"], how)) == rows_of(rows.join(lookup, "k", how))
 
 
+def largest_task_share(spark, make_rows):
+    """The share of the rows in the fullest task, without any help from adaptive execution."""
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(
+        spark, plain | {"spark.sql.shuffle.partitions": "32", GROUP_ROWS_SETTING: "1000"}
+    ):
+        sizes = [n for _, n in rows_of(make_rows().groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def test_no_task_gets_a_hot_group_whole(spark):
+    skewed = spark.range(0, 90_000, 1, 16).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    even = spark.range(90_000).toDF("k")
+
+    def running_count():
+        scanned = OrderedGroups(skewed, ["k"], ["id"]).scan(skewed, before=sum_before("1"))
+        return scanned.where("before >= 0")
+
+    assert largest_task_share(spark, lambda: skewed.join(even, "k")) > 0.33
+    assert largest_task_share(spark, lambda: spread_join(skewed, even, ["k"])) < 0.15
+    assert largest_task_share(spark, lambda: many_to_many_join(even, skewed, ["k"])) < 0.15
+    assert largest_task_share(spark, running_count) < 0.15
+
+
+def test_a_key_may_be_hot_on_both_sides(spark, split_groups):
+    left = frame(spark, list(enumerate([1] * 20 + [2] * 20 + [3, None])), "l int, k int")
+    right = frame(spark, list(enumerate([1] * 30 + [3] * 20 + [2, None])), "r int, k int")
+    assert rows_of(many_to_many_join(left, right, ["k"])) == rows_of(left.join(right, "k"))
+
+
 def test_the_list_of_hot_groups_does_not_grow_with_the_data(spark, split_groups):
     rows = spark.range(30_000).selectExpr("if(id < 10000, -1, id div 10) AS k")
     pieces = dict(rows_of(HotGroups.find(rows, ["k"]).pieces))
