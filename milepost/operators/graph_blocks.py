@@ -15,7 +15,10 @@ _UNREACHED = np.iinfo(np.int64).max
 
 
 def block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map each node of a block of edges to the lowest-ranked node it is connected to there."""
+    """Map each node of a block of edges to the lowest-ranked ``root`` that it reaches there.
+
+    Clusters merge step by step. A node's ``place`` is in an order that keeps each cluster together.
+    """
     held = list(batches)
     if not held:
         return
@@ -25,14 +28,15 @@ def block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_rank = np.argsort(np.r_[a_rank, b_rank][first_seen], kind="stable")
     nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
 
-    root = np.arange(len(nodes))
+    root, order = np.arange(len(nodes)), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(shortcut := root[root], root):
             root = shortcut
+        order = order[np.argsort(root[order], kind="stable")]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    yield pa.record_batch({"node": nodes, "root": nodes[root], "place": np.argsort(order)})
 
 
 def block_improvements(block: pa.Table) -> pa.Table:

@@ -24,36 +24,8 @@ SMALLEST_BLOCK_IN_GROUPS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges ``a``, ``b`` its ``component``, named after any one member.
-
-    In each pass, tasks merge what is connected within their block. A node that several blocks
-    share then ties their roots together, and these ties are the next, smaller graph. Roots are
-    picked by a fresh random rank, so a constant share of the nodes is expected to drop out in every
-    pass, however the ids are laid out.
-    """
-    merges = []
-    edges = pin(edges)
-    while True:
-        seed = len(merges)
-        blocks = _block_count(edges.sparkSession, edges.count())
-        roots = pin(
-            edges.repartitionByRange(blocks, "a", "b")
-            .selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS {end}_rank" for end in "ab"))
-            .mapInArrow(block_roots, "node bigint, root bigint")
-        )
-        if blocks == 1:
-            break
-        leaders = pin(summarize(roots, ["node"], leader=f"min_by(root, xxhash64(root, {seed}))"))
-        merges.append(leaders)
-        ties = roots.join(leaders, "node").where("root <> leader")
-        edges = pin(ties.selectExpr("leader AS a", "root AS b").distinct())
-
-    components = roots.toDF("node", "component")
-    for leaders in reversed(merges):
-        of_leaders = components.toDF("leader", "component")
-        merged = spread_join(leaders, of_leaders, ["leader"], "left")
-        components = pin(merged.selectExpr("node", "coalesce(component, leader) AS component"))
-    return components
+    """Give each ``node`` of the edges ``a``, ``b`` its ``component``, named after a member."""
+    return _merge_trails(edges).selectExpr("node", "trail[0] AS component")
 
 
 def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
@@ -87,6 +59,40 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
         active = members.where(is_in("block", outdated))
 
 
+def _merge_trails(edges: DataFrame) -> DataFrame:
+    """Each ``node``'s ``trail``: its component, then its place in each merge from the last back.
+
+    In each pass, tasks merge what is connected within their block. A node that several blocks
+    share then ties their roots together, and these ties are the next, smaller graph. Roots are
+    picked by a fresh random rank, so a constant share of the nodes is expected to drop out in every
+    pass, however the ids are laid out.
+    """
+    merges = []
+    edges = pin(edges)
+    while True:
+        seed = len(merges)
+        blocks = _block_count(edges.sparkSession, edges.count())
+        roots = pin(
+            edges.repartitionByRange(blocks, "a", "b")
+            .selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS {end}_rank" for end in "ab"))
+            .mapInArrow(block_roots, "node bigint, root bigint, place bigint")
+        )
+        if blocks == 1:
+            break
+        chosen = summarize(roots, ["node"], best=f"min((xxhash64(root, {seed}), root, place))")
+        leaders = pin(chosen.selectExpr("node", "best.root AS leader", "best.place"))
+        merges.append(leaders)
+        ties = roots.join(leaders, "node").where("root <> leader")
+        edges = pin(ties.selectExpr("leader AS a", "root AS b").distinct())
+
+    trails = roots.selectExpr("node", "array(root, place) AS trail")
+    for leaders in reversed(merges):
+        merged = spread_join(leaders, trails.toDF("leader", "trail"), ["leader"], "left")
+        longer = "array_append(coalesce(trail, array(leader)), place) AS trail"
+        trails = pin(merged.selectExpr("node", longer))
+    return trails
+
+
 def _block_count(spark: SparkSession, size: int) -> int:
     """Enough blocks to use the cluster, unless they would be tiny, and none too large."""
     busy = min(parallelism(spark), math.ceil(size / (SMALLEST_BLOCK_IN_GROUPS * group_rows(spark))))
@@ -94,16 +100,20 @@ def _block_count(spark: SparkSession, size: int) -> int:
 
 
 def _blocks_by_component(groups: DataFrame, blocks: int, block_size: int) -> DataFrame:
-    """Memberships in blocks that keep components whole, and cut only those that exceed a block."""
+    """Memberships in blocks that keep components whole, and cut only those that exceed a block.
+
+    Those are cut in the order of their trails, which keeps neighbours together whatever their ids.
+    """
     anchored = groups.selectExpr("group", "nodes", "array_min(nodes) AS node")
     spokes = anchored.selectExpr("node AS a", "explode(array_remove(nodes, node)) AS b")
-    placed = pin(spread_join(anchored, connected_components(spokes), ["node"]))
+    trails = _merge_trails(spokes).selectExpr("*", "trail[0] AS component")
+    placed = pin(spread_join(anchored, trails, ["node"]))
     sizes = summarize(placed, ["component"], size="sum(size(nodes))")
     # No more components than there are blocks can exceed a block.
     oversized = sizes.where(f"size > {block_size}")
     return (
         attach_bounded(placed, oversized, ["component"])
-        .selectExpr("*", "if(size IS NULL, NULL, (node, group)) AS cut")
+        .selectExpr("*", "if(size IS NULL, NULL, (trail, node, group)) AS cut")
         .repartitionByRange(blocks, "component", "cut")
         .selectExpr("spark_partition_id() AS block", "group", "explode(nodes) AS node")
     )

@@ -206,3 +206,12 @@ def test_nearest_sources_agree_with_a_search_from_each_source(spark, any_group_s
         frame(spark, [(source,) for source in sources], "node bigint"),
     )
     assert rows_of(nearest) == sorted((node, *label) for node, label in expected.items())
+
+
+def test_a_long_road_with_scattered_ids_does_not_take_a_pass_per_hop(spark):
+    road = spark.range(4000).selectExpr(
+        "id AS group", "array(xxhash64(id), xxhash64(id + 1)) AS nodes"
+    )
+    with settings(spark, {GROUP_ROWS_SETTING: "1000"}):
+        nearest = nearest_sources(road, spark.range(1).selectExpr("xxhash64(id) AS node"))
+    assert nearest.where("node = xxhash64(bigint(hops))").count() == 4001
