@@ -49,21 +49,25 @@ def describe(rows: DataFrame, table_name: str) -> DataFrame:
 
 def profile(rows: DataFrame, table_name: str, required: Collection[str] = ()) -> DataFrame:
     """Nulls and exact distinct values per column, and whether a ``required`` one has nulls."""
-    columns = list(enumerate(rows.columns))
-    counts = summarize(
-        rows,
-        [],
-        all_rows="count(*)",
-        **{f"filled_{i}": f"count({identifier(name)})" for i, name in columns},
-        **{f"values_{i}": f"count(DISTINCT {identifier(name)})" for i, name in columns},
+    per_column = summarize(
+        _value_counts(rows),
+        ["place"],
+        rows="sum(rows)",
+        nulls="sum(if(is_null, rows, 0))",
+        kinds="count_if(NOT is_null)",
     )
-    entries = ", ".join(
-        f"{literal(name)}, all_rows, all_rows - filled_{i}, values_{i}" for i, name in columns
-    )
-    return counts.selectExpr(
+    # One row holds the counts of all columns, and exists for an empty table as well.
+    by_place = "map_from_entries(collect_list((place, (rows, nulls, kinds))))"
+    table = summarize(per_column, [], counts=by_place)
+    names = f"posexplode(array({', '.join(map(literal, rows.columns))})) AS (place, column_name)"
+    return table.selectExpr("counts", names).selectExpr(
         f"{literal(table_name)} AS table_name",
-        f"stack({len(columns)}, {entries}) AS (column_name, row_count, null_count, distinct_count)",
-    ).selectExpr("*", f"{is_in('column_name', required)} AND null_count > 0 AS breaks_not_null")
+        "column_name",
+        "coalesce(counts[place].rows, 0) AS row_count",
+        "coalesce(counts[place].nulls, 0) AS null_count",
+        "coalesce(counts[place].kinds, 0) AS distinct_count",
+        f"{is_in('column_name', required)} AND null_count > 0 AS breaks_not_null",
+    )
 
 
 def schema_drift(pages: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -131,3 +135,18 @@ def snapshot_diff(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         stored_rows="sum(stored)",
         fetched_rows="sum(fetched)",
     )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The ``rows`` of each distinct value of each column, which is given by its ``place``.
+
+    Columns of one type share a slot, so all are counted in one scan and one narrow shuffle.
+    """
+    slots = {kind: f"slot_{place}" for place, (_, kind) in enumerate(rows.dtypes)}
+    entries = []
+    for place, (name, own) in enumerate(rows.dtypes):
+        entries += [str(place), f"{identifier(name)} IS NULL"]
+        entries += [identifier(name) if kind == own else "NULL" for kind in slots]
+    columns = ["place", "is_null", *slots.values()]
+    values = rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(entries)})").toDF(*columns)
+    return summarize(values, columns, rows="count(*)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.analytics import object_checks
 from milepost.jobs import ingest, landing
 from milepost.jobs.findings import set_aside
-from milepost.operators.flatten import FLAT_COLUMNS, flatten
+from milepost.operators.flatten import flatten
 from milepost.operators.grouping import summarize
 from milepost.plans.rehearsal import stored_speed_limits
 from milepost.sources import pages
@@ -40,10 +40,8 @@ def scan_live_service(
     fetches = Landed(spark, folder).api_fetches
     walk = LiveService(transport).follow(first_cursors(fetches))
     set_aside(walk.failures(), Warehouse.scratch(spark).table("objects"), "failed_fetches")
-    objects = flatten(walk.objects(), [*PLACE, "to_json(egenskaper) AS properties"])
-    return objects.join(fetches.select("fetch_id", "object_type"), "fetch_id").select(
-        *PLACE, "object_type", *FLAT_COLUMNS, "properties"
-    )
+    typed = walk.of_fetches(fetches.select("fetch_id", "object_type")).objects("object_type")
+    return flatten(typed, [*PLACE, "object_type", "to_json(egenskaper) AS properties"])
 
 
 def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:

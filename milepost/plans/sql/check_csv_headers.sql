@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT unnest(['veglenkesekvensid', 'relativ_posisjon', 'vegvedlikehold', 'rand_float', 'year']) AS name
+    SELECT unnest(['veglenkesekvensid', 'relativ_posisjon', 'vegvedlikehold', 'rand_float', 'year'])
+           AS name
 ), mentions AS (
     SELECT file_id, unnest(names) AS column_name, generate_subscripts(names, 1) AS place
     FROM incident_files JOIN {{headers}} USING (file_id)

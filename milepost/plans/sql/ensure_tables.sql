@@ -7,6 +7,7 @@ WITH described AS (
            (SELECT count(*) FROM speed_limits)
     FROM (DESCRIBE speed_limits))
 SELECT table_name, column_name, place::INTEGER AS column_no,
-       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+           ELSE lower(column_type) END AS data_type,
        row_count
 FROM described

@@ -5,7 +5,9 @@ WITH stretches AS (
     FROM incidents
     WHERE veglenkesekvensid IS NOT NULL AND relativ_posisjon BETWEEN 0 AND 1
     WINDOW ahead AS (
-        PARTITION BY veglenkesekvensid ORDER BY relativ_posisjon RANGE BETWEEN CURRENT ROW AND 0.025::DOUBLE FOLLOWING))
+        PARTITION BY veglenkesekvensid
+            ORDER BY relativ_posisjon RANGE BETWEEN CURRENT ROW AND 0.025::DOUBLE FOLLOWING))
 SELECT * FROM stretches
 WHERE link_incidents >= 20
-QUALIFY row_number() OVER (PARTITION BY veglenkesekvensid ORDER BY hotspot_incidents DESC, hotspot_from) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY veglenkesekvensid ORDER BY hotspot_incidents DESC, hotspot_from) = 1

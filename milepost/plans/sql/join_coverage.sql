@@ -1,5 +1,6 @@
 WITH matches AS (
-    SELECT id, year, i.veglenkesekvensid AS link, count(s.veglenkesekvensid) AS found, count(vegkategori) AS counted
+    SELECT id, year, i.veglenkesekvensid AS link, count(s.veglenkesekvensid) AS found,
+           count(vegkategori) AS counted
     FROM incidents AS i LEFT JOIN speed_limits AS s ON i.veglenkesekvensid = s.veglenkesekvensid
     GROUP BY ALL)
 SELECT year, count(*) AS incident_count,

@@ -1 +1,2 @@
-SELECT nvdb_id, veglenkesekvensid, vegkategori, fartsgrense, relativ_posisjon, vegvedlikehold, year FROM {{pairs}}
+SELECT nvdb_id, veglenkesekvensid, vegkategori, fartsgrense, relativ_posisjon, vegvedlikehold, year
+FROM {{pairs}}

@@ -1,5 +1,6 @@
 WITH in_force AS (
-    SELECT * FROM {{flat_objects}} JOIN (SELECT DISTINCT year FROM incidents) ON year(startdato) <= year
+    SELECT * FROM {{flat_objects}}
+    JOIN (SELECT DISTINCT year FROM incidents) ON year(startdato) <= year
     WHERE nvdb_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY nvdb_id, year

@@ -1,2 +1,3 @@
-SELECT record_id, id AS nvdb_id, metadata.startdato, metadata.sist_modifisert, geometri.wkt AS geometri_wkt
+SELECT record_id, id AS nvdb_id, metadata.startdato, metadata.sist_modifisert,
+       geometri.wkt AS geometri_wkt
 FROM road_objects

@@ -10,6 +10,7 @@ WITH objects AS (SELECT * FROM {{page_objects}} JOIN api_fetches USING (fetch_id
 SELECT object_type, key_path,
        count(DISTINCT (page_id, object_no)) AS object_count,
        count(DISTINCT (page_id, object_no)) FILTER (type = 'NULL') AS null_count,
-       (SELECT count(*) FROM objects WHERE objects.object_type = paths.object_type) - object_count AS absent_count
+       (SELECT count(*) FROM objects
+           WHERE objects.object_type = paths.object_type) - object_count AS absent_count
 FROM paths
 GROUP BY object_type, key_path

@@ -1,2 +1,3 @@
-SELECT nvdb_id, veglenkesekvensid, label AS vegkategori, fartsgrense, relativ_posisjon, vegvedlikehold, year
+SELECT nvdb_id, veglenkesekvensid, label AS vegkategori, fartsgrense, relativ_posisjon,
+       vegvedlikehold, year
 FROM {{pairs}}

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT record_id, unnest(egenskaper) AS p, generate_subscripts(egenskaper, 1) AS place FROM road_objects)
+    SELECT record_id, unnest(egenskaper) AS p, generate_subscripts(egenskaper, 1) AS place
+    FROM road_objects)
 SELECT record_id, lower(p.navn) AS property_name, first(p.verdi ORDER BY place) AS property_value,
        count(*)::INTEGER AS occurrences
 FROM entries

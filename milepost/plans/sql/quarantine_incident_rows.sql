@@ -1,9 +1,17 @@
-WITH checks AS (
-    SELECT file_id, line_no, unnest(CASE WHEN malformed THEN [['*', 'malformed', line_text]] ELSE [
-        ['veglenkesekvensid', CASE WHEN raw_link IS NOT NULL AND veglenkesekvensid IS NULL THEN 'invalid_value' END, raw_link],
-        ['relativ_posisjon', CASE WHEN raw_position IS NOT NULL AND relativ_posisjon IS NULL THEN 'invalid_value' END, raw_position],
-        ['rand_float', CASE WHEN raw_random IS NOT NULL AND rand_float IS NULL THEN 'invalid_value' END, raw_random],
-        ['year', CASE WHEN raw_year IS NULL THEN 'missing_year' WHEN year IS NULL THEN 'invalid_value'
-                      WHEN year NOT BETWEEN 2022 AND 2026 THEN 'closed_year' END, raw_year]] END) AS c
-    FROM {{records}} WHERE good_header)
-SELECT file_id, line_no, c[1] AS column_name, c[2] AS reason, c[3] AS raw_value FROM checks WHERE c[2] IS NOT NULL
+WITH examined AS MATERIALIZED (SELECT * FROM {{records}} WHERE good_header),
+     fields AS (
+         SELECT file_id, line_no, year,
+                unnest(['veglenkesekvensid', 'relativ_posisjon', 'rand_float', 'year']) AS name,
+                unnest([raw_link, raw_position, raw_random, raw_year]) AS raw_value,
+                unnest([veglenkesekvensid, relativ_posisjon, rand_float, year]) AS typed
+         FROM examined
+         WHERE NOT malformed)
+SELECT file_id, line_no, name AS column_name,
+       CASE WHEN raw_value IS NOT NULL AND typed IS NULL THEN 'invalid_value'
+            WHEN name = 'year' AND year IS NULL THEN 'missing_year'
+            WHEN name = 'year' AND year NOT BETWEEN 2022 AND 2026 THEN 'closed_year' END AS reason,
+       raw_value
+FROM fields
+WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_id, line_no, '*', 'malformed', line_text FROM examined WHERE malformed

@@ -1,2 +1,3 @@
-WITH pairs AS (SELECT year, {{label}} AS label FROM {{snapshot}} JOIN {{loaded: 2026}} USING (veglenkesekvensid))
+WITH pairs AS (SELECT year, {{label}} AS label
+         FROM {{snapshot}} JOIN {{loaded: 2026}} USING (veglenkesekvensid))
 SELECT * FROM {{cells: pairs}}

@@ -2,9 +2,11 @@ WITH asked AS (
     SELECT fetch_id, try_cast({{to_integer: f.fylke}} AS INTEGER) AS fylke
     FROM api_fetches AS f WHERE object_type = 105 AND coalesce(endret_etter, '') = ''
 ), runs AS (
-    SELECT fylke, bool_and(is_complete) AS succeeded FROM asked JOIN {{steps}} USING (fetch_id) GROUP BY fylke
+    SELECT fylke, bool_and(is_complete) AS succeeded FROM asked JOIN {{steps}} USING (fetch_id)
+    GROUP BY fylke
 ), fresh AS (
-    SELECT fylke, count(*) AS fresh FROM asked JOIN {{fetched}} USING (fetch_id, fylke) GROUP BY fylke
+    SELECT fylke, count(*) AS fresh FROM asked JOIN {{fetched}} USING (fetch_id, fylke)
+    GROUP BY fylke
 ), stored AS (SELECT fylke, count(*) AS stored FROM speed_limits GROUP BY fylke)
 SELECT fylke,
        CASE WHEN succeeded IS NULL THEN 'not_fetched' WHEN NOT succeeded THEN 'failed'

@@ -1,2 +1,3 @@
 WITH written AS (SELECT *, [vegvedlikehold] AS fields, ['vegvedlikehold'] AS names FROM incidents)
-SELECT * EXCLUDE (fields, names) REPLACE ({{csv_value: vegvedlikehold}} AS vegvedlikehold) FROM written
+SELECT * EXCLUDE (fields, names) REPLACE ({{csv_value: vegvedlikehold}} AS vegvedlikehold)
+FROM written

@@ -10,6 +10,7 @@ WITH leaves AS (
            o ->> '$.metadata.sist_modifisert' AS sist_modifisert,
            o ->> '$.geometri.wkt' AS geometri_wkt,
            list_filter(json_extract(o, '$.egenskaper[*]'),
-                       lambda p: lower(p ->> '$.navn') = 'fartsgrense')[1] ->> '$.verdi' AS fartsgrense
+                       lambda p: lower(p ->> '$.navn') = 'fartsgrense')[1] ->> '$.verdi'
+                           AS fartsgrense
     FROM {{page_objects}})
 SELECT * FROM {{typed: leaves}}

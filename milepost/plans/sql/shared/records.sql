@@ -6,7 +6,8 @@ WITH split AS (
 ), bound AS (
     SELECT file_id, line_no, line_text, names, good_header,
            len(fields) > len(names)
-           OR NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*")?([^",][^,]*)?)+') AS malformed,
+           OR NOT regexp_full_match(',' || line_text,
+               '(,("([^"]|"")*")?([^",][^,]*)?)+') AS malformed,
            {{csv_value: veglenkesekvensid}} AS raw_link,
            {{csv_value: relativ_posisjon}} AS raw_position,
            {{csv_value: vegvedlikehold}} AS vegvedlikehold,

@@ -26,5 +26,6 @@ WITH RECURSIVE answers AS (
     LEFT JOIN answers AS a ON a.fetch_id = w.fetch_id AND a.href IS NOT DISTINCT FROM w.next_href
     WHERE w.end_reason IS NULL)
 SELECT fetch_id, page_no, page_id, objects, end_reason,
-       bool_or(end_reason IN ('empty_page', 'last_page')) OVER (PARTITION BY fetch_id) AS is_complete
+       bool_or(end_reason IN ('empty_page', 'last_page'))
+           OVER (PARTITION BY fetch_id) AS is_complete
 FROM walk WHERE page_no > 0

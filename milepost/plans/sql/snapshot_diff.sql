@@ -1,6 +1,7 @@
 WITH full_rows AS (SELECT * FROM {{fetched}} WHERE is_full),
      fresh AS MATERIALIZED {{flat_columns: full_rows}},
-     differing AS ((FROM fresh EXCEPT FROM speed_limits) UNION (FROM speed_limits EXCEPT FROM fresh)),
+     differing AS ((FROM fresh EXCEPT FROM speed_limits)
+         UNION (FROM speed_limits EXCEPT FROM fresh)),
      stored AS (SELECT nvdb_id, count(*) AS s FROM speed_limits GROUP BY ALL),
      fetched AS (SELECT nvdb_id, count(*) AS f FROM fresh GROUP BY ALL)
 SELECT nvdb_id,

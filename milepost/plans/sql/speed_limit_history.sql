@@ -4,7 +4,8 @@ WITH versions AS (
     GROUP BY nvdb_id, sist_modifisert
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY nvdb_id ORDER BY sist_modifisert)
-              - row_number() OVER (PARTITION BY nvdb_id, fartsgrense ORDER BY sist_modifisert) AS run
+              - row_number() OVER (PARTITION BY nvdb_id, fartsgrense
+                  ORDER BY sist_modifisert) AS run
     FROM versions)
 SELECT nvdb_id, min(sist_modifisert) AS valid_from,
        lead(valid_from) OVER (PARTITION BY nvdb_id ORDER BY valid_from) AS valid_to,

@@ -3,7 +3,8 @@ WITH versions AS (
     FROM {{flat_objects}}
     WHERE nvdb_id IS NOT NULL AND sist_modifisert IS NOT NULL AND fartsgrense IS NOT NULL
     GROUP BY ALL)
-SELECT nvdb_id, changed_at, lag(new_limit) OVER (PARTITION BY nvdb_id ORDER BY changed_at) AS old_limit, new_limit,
+SELECT nvdb_id, changed_at,
+       lag(new_limit) OVER (PARTITION BY nvdb_id ORDER BY changed_at) AS old_limit, new_limit,
        CASE WHEN new_limit > old_limit THEN 'raised' ELSE 'lowered' END AS direction
 FROM versions
 QUALIFY new_limit <> old_limit

@@ -40,9 +40,13 @@ class Deliveries:
 
     def __init__(self, lines: DataFrame, files: DataFrame | None = None):
         self.lines = lines
-        if files is None:
-            files = summarize(lines, ["file_id"], file_path="string(NULL)")
-        self.files = files.select("file_id", "file_path")
+        self._listed = files
+
+    @property
+    def files(self) -> DataFrame:
+        """``file_id`` and ``file_path`` of each delivery."""
+        listing = self.manifest if self._listed is None else self._listed
+        return listing.select("file_id", "file_path")
 
     def among(self, others: DataFrame, how: str = "left_semi") -> Deliveries:
         """The deliveries whose ``file_id`` is among ``others``, or with ``left_anti`` is not."""
@@ -64,6 +68,8 @@ class Deliveries:
         named = found.selectExpr(
             "file_id", "record_count", f"{csv_text.header_names('header')} AS names"
         ).selectExpr("*", f"{_HEADER_FAULT} AS header_fault")
+        if self._listed is None:
+            return stage(named.selectExpr("*", "string(NULL) AS file_path"))
         return stage(self.files.join(named, "file_id", "left"))
 
     def records(self, of_files: str) -> DataFrame:

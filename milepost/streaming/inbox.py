@@ -1,4 +1,4 @@
-"""Folders that feeds land their Parquet files in, and backfilling a job through them."""
+"""Streams of arriving Parquet files, and backfilling a streaming job from stored tables."""
 
 from __future__ import annotations
 
@@ -9,32 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from milepost.runtime import concurrently, make_folder, new_folder, parallelism
+from milepost.runtime import concurrently, new_folder, parallelism
 from milepost.streaming.run import StreamRun, await_all
 
 # A backlog is taken in batches of this much for each task slot.
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
-class Inbox:
-    """A folder whose Parquet files have the declared ``schema``."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._folder = make_folder(spark, folder)
-        self._schema = schema
-
-    def land(self, rows: DataFrame) -> None:
-        """Deliver ``rows`` as new files."""
-        rows.write.parquet(self._folder, mode="append")
-
-    def stream(self) -> DataFrame:
-        """The rows of all files, as they arrive."""
-        batch_bytes = BATCH_BYTES_PER_TASK * parallelism(self._spark)
-        reader = self._spark.readStream.schema(self._schema).option(
-            "maxBytesPerTrigger", batch_bytes
-        )
-        return reader.parquet(self._folder)
+def arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files in ``folder``, with a declared ``schema``, as they land."""
+    batch_bytes = BATCH_BYTES_PER_TASK * parallelism(spark)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def backfill(
@@ -43,12 +28,20 @@ def backfill(
     """Pass all rows of stored ``tables`` through ``job(*streams, run=...)`` in several waves.
 
     A row's wave follows from a hash of its first column, so rows come in no particular order. The
-    job stops after each wave and starts again from its saved progress.
+    job stops after each wave, and starts again from its saved progress with one more wave in sight.
     """
     spark = tables[0].sparkSession
     folder = new_folder(spark, "backfill")
-    inboxes = [Inbox(spark, f"{folder}/inbox-{i}", rows.schema) for i, rows in enumerate(tables)]
+    inboxes = {f"{folder}/inbox-{number}": rows for number, rows in enumerate(tables)}
+
+    def lay_out(inbox: str, rows: DataFrame) -> None:
+        dealt = rows.selectExpr("*", f"pmod(hash({rows.columns[0]}), {waves:d}) AS wave")
+        dealt.write.parquet(inbox, partitionBy="wave")
+
+    concurrently(spark, *(partial(lay_out, *inbox) for inbox in inboxes.items()))
     for wave in range(waves):
-        parts = (rows.where(f"pmod(hash({rows.columns[0]}), {waves}) = {wave}") for rows in tables)
-        concurrently(spark, *map(partial, (inbox.land for inbox in inboxes), parts))
-        await_all(job(*(inbox.stream() for inbox in inboxes), run=StreamRun(f"{folder}/progress")))
+        in_sight = "wave={" + ",".join(map(str, range(wave + 1))) + "}"
+        streams = (
+            arrivals(spark, f"{inbox}/{in_sight}", rows.schema) for inbox, rows in inboxes.items()
+        )
+        await_all(job(*streams, run=StreamRun(f"{folder}/progress")))

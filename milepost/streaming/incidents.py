@@ -72,8 +72,10 @@ def monitor_daily_loads(
     incidents: DataFrame, target: Table, run: StreamRun
 ) -> list[StreamingQuery]:
     """Keep ``daily_loads`` current in ``target``. The state is one row per calendar day."""
+    days = daily_loads(incidents)
+    target.create(days.schema)
 
-    def publish(days: DataFrame, batch_id: int) -> None:
-        target.replace(days.repartition(1))
+    def publish(all_days: DataFrame, batch_id: int) -> None:
+        target.replace(all_days)
 
-    return [run.each_batch(daily_loads(incidents), "daily_loads", publish, "complete")]
+    return [run.each_batch(days, "daily_loads", publish, "complete")]

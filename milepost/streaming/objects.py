@@ -16,6 +16,9 @@ from milepost.streaming.run import StreamRun
 from milepost.tables.sharded import ShardedTable
 from milepost.tables.table import Table
 
+# A stream cannot look for hot keys beforehand, so every fetch is spread over this many tasks.
+FETCH_SALTS = 16
+
 _CHANGES_VIEW = """
     CREATE OR REPLACE VIEW {view} AS
     SELECT nvdb_id,
@@ -31,13 +34,20 @@ def ingest_arriving_pages(
     pages: DataFrame, fetches: DataFrame, target: Table, run: StreamRun
 ) -> list[StreamingQuery]:
     """Append the flat objects of each speed-limit page; ``<target>__unreadable`` gets the rest."""
-    wanted = speed_limit_fetches(fetches).select("fetch_id")
-    # Pages are parsed where they are read, evenly. Only the flat rows meet the list of fetches.
+    wanted = speed_limit_fetches(fetches).selectExpr(
+        "fetch_id", f"explode(sequence(0, {FETCH_SALTS - 1})) AS salt"
+    )
+
+    def of_wanted_fetches(rows: DataFrame) -> DataFrame:
+        salted = rows.selectExpr("*", f"pmod(hash(page_id), {FETCH_SALTS}) AS salt")
+        return salted.join(wanted, ["fetch_id", "salt"]).drop("salt")
+
+    # Pages are parsed where they are read. Only the flat rows meet the list of fetches.
     nested = road_objects(readable(pages), ["fetch_id", "page_id"])
-    objects = flatten(nested, ["fetch_id", "page_id", "object_no"]).join(wanted, "fetch_id")
+    objects = of_wanted_fetches(flatten(nested, ["fetch_id", "page_id", "object_no"]))
     return [
         run.append_to(objects.drop("fetch_id"), target),
-        run.append_to(unreadable(pages).join(wanted, "fetch_id"), target.sibling("unreadable")),
+        run.append_to(of_wanted_fetches(unreadable(pages)), target.sibling("unreadable")),
     ]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from milepost.errors import TableExists
 from milepost.functions.literals import identifier, is_in, literal
 from milepost.operators.constraints import require_known_columns
-from milepost.runtime import make_folder
+from milepost.runtime import file_system, make_folder
 
 WriteMode = Literal["append", "replace", "fail"]
 
@@ -145,6 +145,22 @@ class Table:
         """Drop a partition with its rows, if it exists."""
         self._alter(f"DROP IF EXISTS {_partition(self.partition_column(), value)}")
 
+    def outdated_folders(self) -> list[str]:
+        """The folders of earlier versions and failed writes, which hold none of the current rows.
+
+        They are only listed. Remove them when no job is writing and no old reader is left.
+        """
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        if column := self.partition_column():
+            for value in self.partitions():
+                statement = f"DESCRIBE EXTENDED {self.name} {_partition(column, value)}"
+                described += self.spark.sql(statement).collect()
+        in_use = [row["data_type"] for row in described if row["col_name"] == "Location"]
+        system, versions = file_system(self.spark, self._versions_folder)
+        names = sorted(entry.getPath().getName() for entry in system.listStatus(versions))
+        unused = (name for name in names if not any(name in location for location in in_use))
+        return [f"{self._versions_folder}/{name}" for name in unused]
+
     def setting(self, name: str, default: Any = None) -> Any:
         """A value that is kept with the table in the catalog."""
         stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

@@ -6,14 +6,26 @@ from milepost import schemas
 from milepost.jobs.reporting import RunningCounts
 from milepost.plans import streams
 from milepost.plans.sql import expected_sql
+from milepost.runtime import make_folder
 from milepost.streaming import incidents, objects
-from milepost.streaming.inbox import Inbox
+from milepost.streaming.inbox import arrivals
 from milepost.streaming.live_report import Ledger, keep_live_report
 from milepost.streaming.run import StreamRun, await_all
 from milepost.tables.sharded import ShardedTable
 from tests.support import NOON, crash_in, delivered, duck, frame, page, road_object, rows_of
 
 
+class Inbox:
+    def __init__(self, spark, folder, schema):
+        self._source = spark, make_folder(spark, folder), schema
+
+    def land(self, rows):
+        rows.write.parquet(self._source[1], mode="append")
+
+    def stream(self):
+        return arrivals(*self._source)
+
+
 @pytest.fixture
 def run(tmp_path):
     return StreamRun(str(tmp_path / "progress"))

@@ -69,6 +69,18 @@ def test_replace_where_keeps_the_other_rows(spark, warehouse, partition_by):
         assert {file for file in before if "part=2" not in file} < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_outdated_folders_are_those_without_current_rows(spark, warehouse, partition_by):
+    table = warehouse.table("numbers").create(numbers(spark).schema, partition_by)
+    table.replace(numbers(spark, 1))
+    (old,) = table.read().inputFiles()
+    table.replace(numbers(spark, 1))
+    (new,) = table.read().inputFiles()
+    outdated = {on_disk(folder) for folder in table.outdated_folders()}
+    assert outdated & set(on_disk(old).parents) and not outdated & set(on_disk(new).parents)
+    assert on_disk(old).exists()
+
+
 def test_a_retired_year_is_gone_even_when_it_is_opened_again(spark, warehouse):
     table = warehouse.incidents
     table.append(frame(spark, [("a", 2022), ("a", 2023)], "id string, year int"))
