@@ -12,6 +12,7 @@ NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _PLAIN_INTEGER = r"[+-]?\d++"
 _PLAIN_NUMBER = r"[+-]?\d{1,20}+(?:\.\d*+)?"
 _ZERO = rf"(?=[+-]?[0.]++(?!\d)){NUMERAL}"
+# At most 19 significant digits, and no exponent so long that reading it would overflow.
 _UP_TO_19_DIGITS = rf"(?=[+-]?[0.]*+(?:\d\.?){{1,19}}+[0.]*+(?![eE]\D?0*+\d{{10}}|\d)){NUMERAL}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"

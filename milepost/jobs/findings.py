@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from milepost.functions.literals import literal
+from milepost.runtime import alongside
 from milepost.tables.table import Table
 
 logger = logging.getLogger(__name__)
@@ -18,3 +20,8 @@ def set_aside(findings: DataFrame, target: Table, topic: str) -> None:
     log = target.sibling(topic)
     log.append(findings.selectExpr("*", f"{literal(datetime.now(UTC))} AS found_at"))
     logger.info("Recorded %s in %s", topic.replace("_", " "), log.name)
+
+
+def setting_aside(findings: DataFrame, target: Table, topic: str) -> AbstractContextManager[None]:
+    """``set_aside``, while a block gets on with the job. It completes even if the block fails."""
+    return alongside(target.spark, lambda: set_aside(findings, target, topic))

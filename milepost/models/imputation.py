@@ -31,20 +31,16 @@ def impute_speed_limits(speed_limits: DataFrame, held_out: str = HELD_OUT) -> Da
     held-out objects never vote.
     """
     roads = speed_limits.where("nvdb_id IS NOT NULL")
-    memberships = roads.selectExpr("*", f"{category_label()} AS category").selectExpr(
-        "nvdb_id", "fartsgrense", _peer_groups()
+    memberships = (
+        roads.selectExpr("*", f"{category_label()} AS category")
+        .selectExpr("nvdb_id", "fartsgrense", _peer_groups())
+        .where("peers IS NOT NULL")
     )
-    memberships = memberships.where("peers IS NOT NULL")
-    tallies = summarize(
-        memberships.where(f"fartsgrense IS NOT NULL AND NOT ({held_out})"),
-        ["peers", "fartsgrense"],
-        roads="count(*)",
-    )
-    votes = tallies.join(summarize(tallies, ["peers"], voters="sum(roads)"), "peers").selectExpr(
-        "peers", "fartsgrense AS candidate", f"roads / (voters + {ABSTENTIONS}D) AS share"
-    )
-    wanted = summarize(roads, ["nvdb_id"], held_out="count(fartsgrense) > 0").where(
-        f"NOT held_out OR ({held_out})"
+    votes = _votes(memberships.where(f"fartsgrense IS NOT NULL AND NOT ({held_out})"))
+    wanted = (
+        summarize(roads, ["nvdb_id"], has_limit="count(fartsgrense) > 0")
+        .where(f"NOT has_limit OR ({held_out})")
+        .withColumnRenamed("has_limit", "held_out")
     )
     asking = pin(memberships.drop("fartsgrense").distinct().join(wanted, "nvdb_id"))
     scores = summarize(
@@ -74,6 +70,14 @@ def imputation_accuracy(
     return shares.first()
 
 
+def _votes(training: DataFrame) -> DataFrame:
+    """The ``share`` of each peer group's vote that goes to each ``candidate`` limit."""
+    tallies = summarize(training, ["peers", "fartsgrense AS candidate"], roads="count(*)")
+    sizes = summarize(tallies, ["peers"], voters="sum(roads)")
+    share = f"roads / (voters + {ABSTENTIONS}D) AS share"
+    return tallies.join(sizes, "peers").selectExpr("peers", "candidate", share)
+
+
 def _peer_groups() -> str:
     """A row per peer group with its name, which is null if the object lacks one of the facts."""
     entries = []

@@ -11,6 +11,7 @@ from milepost.functions.literals import literal
 from milepost.jobs import end_to_end, load
 from milepost.operators.grouping import summarize
 from milepost.plans.rehearsal import stored_incidents
+from milepost.runtime import alongside
 from milepost.schemas import INITIAL_YEARS, LINK
 from milepost.sources.deliveries import Deliveries
 from milepost.sources.landed import Landed
@@ -44,9 +45,8 @@ def load_incidents(
     spark: SparkSession, folder: str, load_time: datetime = datetime(2027, 1, 1)
 ) -> DataFrame:
     """The incident table after every wholly valid file has been appended at ``load_time``."""
-    landed = Landed(spark, folder)
-    table = stored_incidents(landed.incidents)
-    load.load_incidents(landed.deliveries, table, load_time)
+    deliveries, table = _deliveries_and_table(Landed(spark, folder))
+    load.load_incidents(deliveries, table, load_time)
     return table.read()
 
 
@@ -73,8 +73,8 @@ def resume_incident_load(
 def add_year_partition(spark: SparkSession, folder: str, year: int = 2027) -> DataFrame:
     """Rows per year after ``year`` has been opened for the files that were refused without it."""
     landed = Landed(spark, folder)
-    table = stored_incidents(landed.incidents)
-    waiting = load.waiting_for(landed.deliveries, year)
+    deliveries, table = _deliveries_and_table(landed)
+    waiting = load.waiting_for(deliveries, year)
     if year not in table.open_years():
         load.load_incidents(waiting, table)
     table.open(year)
@@ -85,14 +85,20 @@ def add_year_partition(spark: SparkSession, folder: str, year: int = 2027) -> Da
 
 def reload_year(spark: SparkSession, folder: str, year: int = 2026) -> DataFrame:
     """Rows and links per year after ``year`` has been replaced from the delivered files."""
-    landed = Landed(spark, folder)
-    table = stored_incidents(landed.incidents)
-    load.reload_year(landed.deliveries, table, year)
+    deliveries, table = _deliveries_and_table(Landed(spark, folder))
+    load.reload_year(deliveries, table, year)
     return summarize(
         table.read(), ["year"], row_count="count(*)", link_count=f"count(DISTINCT {LINK})"
     )
 
 
+def _deliveries_and_table(landed: Landed) -> tuple[Deliveries, YearlyTable]:
+    """The headers are read while the scratch table is filled with the stored incidents."""
+    deliveries = landed.deliveries
+    with alongside(landed.incidents.sparkSession, lambda: deliveries.manifest):
+        return deliveries, stored_incidents(landed.incidents)
+
+
 def _growth(before: DataFrame, table: YearlyTable) -> DataFrame:
     """``row_count`` and ``rows_added`` since ``before``, for each year that is open or has rows."""
     open_years = f"explode(array({', '.join(map(literal, table.open_years()))}))"

@@ -68,6 +68,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``."""
+    system, path = file_system(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute narrow ``rows`` once, as a reliable checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -102,6 +108,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run a Spark action that the block does not depend on at the same time, and wait for it."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with its tasks, so executors need no copy of the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

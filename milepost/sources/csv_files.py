@@ -17,13 +17,14 @@ from milepost.sources.deliveries import Deliveries
 # no row grows without bound; its first part ends inside the quote, which refuses the file.
 MAX_LINES_PER_RECORD = 100_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder as CSV that keeps spaces, line breaks and microseconds."""
     rows.write.options(
         **_DIALECT,
+        lineSep="\n",
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

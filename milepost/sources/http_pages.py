@@ -40,7 +40,7 @@ class HttpTransport:
 
     @cached_property
     def session(self):
-        """The connections of one task, opened on first use."""
+        """The connections of one task, opened on first use. Only live fetches need ``requests``."""
         import requests
         from requests.adapters import HTTPAdapter, Retry
 
@@ -97,16 +97,17 @@ def _examine(status: int | None, body: str | None) -> dict:
     if status != 200:
         return {"end_reason": "request_error"}
     try:
+        # NaN and Infinity are not JSON, and ``int`` refuses them.
         page = json.loads(body or "", parse_constant=int)
     except ValueError:
         page = None
+    if not isinstance(page, dict):
+        return {"end_reason": "bad_json"}
+    objects = page.get("objekter")
+    if not objects or not isinstance(objects, list):
+        return {"end_reason": "empty_page"}
+    found = {"object_count": len(objects), "body": body}
     match page:
-        case {"objekter": [_, *_] as objects, "metadata": {"neste": {"href": str(link)}}} if link:
-            return {
-                "object_count": len(objects), "body": body, "next_href": link, "end_reason": None
-            }
-        case {"objekter": [_, *_] as objects}:
-            return {"object_count": len(objects), "body": body, "end_reason": "last_page"}
-        case dict():
-            return {"end_reason": "empty_page"}
-    return {"end_reason": "bad_json"}
+        case {"metadata": {"neste": {"href": str(link)}}} if link:
+            return found | {"next_href": link, "end_reason": None}
+    return found | {"end_reason": "last_page"}

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from milepost.errors import TableExists
 from milepost.functions.literals import identifier, is_in, literal
 from milepost.operators.constraints import require_known_columns
-from milepost.runtime import file_system, make_folder
+from milepost.runtime import entry_names, make_folder
 
 WriteMode = Literal["append", "replace", "fail"]
 
@@ -100,14 +100,14 @@ class Table:
         rows, folder = self._bound(rows), self._new_folder()
         column = self.partition_column()
         rows.write.parquet(folder, partitionBy=column)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        if written.isEmpty():
-            return False
         if column:
-            filled = [value for (value,) in written.select(column).distinct().collect()]
-            self._switch_partitions(column, [*self.partitions(), *filled], folder)
-        else:
-            self._alter(f"SET LOCATION {literal(folder)}")
+            filled = [_value_of(name) for name in entry_names(self.spark, folder) if "=" in name]
+            if filled:
+                self._switch_partitions(column, [*self.partitions(), *filled], folder)
+            return bool(filled)
+        if self.spark.read.schema(rows.schema).parquet(folder).isEmpty():
+            return False
+        self._alter(f"SET LOCATION {literal(folder)}")
         return True
 
     def replace_where(self, column: str, values: Collection[int], rows: DataFrame) -> None:
@@ -132,8 +132,7 @@ class Table:
     def partitions(self) -> list[int | None]:
         """The values that have a partition, empty or not."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        matches = (re.search(r"=(-?\d+)$", row["partition"]) for row in listed)
-        return [int(match[1]) if match else None for match in matches]
+        return [_value_of(row["partition"]) for row in listed]
 
     def add_partitions(self, values: Iterable[int]) -> None:
         """Add an empty partition for each value that has none."""
@@ -156,8 +155,7 @@ class Table:
                 statement = f"DESCRIBE EXTENDED {self.name} {_partition(column, value)}"
                 described += self.spark.sql(statement).collect()
         in_use = [row["data_type"] for row in described if row["col_name"] == "Location"]
-        system, versions = file_system(self.spark, self._versions_folder)
-        names = sorted(entry.getPath().getName() for entry in system.listStatus(versions))
+        names = entry_names(self.spark, self._versions_folder)
         unused = (name for name in names if not any(name in location for location in in_use))
         return [f"{self._versions_folder}/{name}" for name in unused]
 
@@ -216,6 +214,11 @@ def _properties(settings: dict[str, Any]) -> str:
     return f"TBLPROPERTIES ({', '.join(entries)})"
 
 
+def _value_of(partition_name: str) -> int | None:
+    number = re.search(r"=(-?\d+)$", partition_name)
+    return int(number[1]) if number else None
+
+
 def _partition(column: str, value: int | None) -> str:
     return f"PARTITION ({column} = {'NULL' if value is None else literal(value)})"
 

@@ -42,7 +42,7 @@ SHAPES = [
 ]
 HEADERS = [
     "year",
-    '﻿"year",vegvedlikehold,veglenkesekvensid',
+    '\ufeff"year",vegvedlikehold,veglenkesekvensid',
     "rand_float,year,relativ_posisjon,vegvedlikehold",
     "year,year",
     "year,kilde",
@@ -231,7 +231,7 @@ class _Maker(Random):
 
     def file_lines(self, records):
         header = HEADER if records > 100 else self.mostly(HEADER, HEADERS, 0.5)
-        names = header.lstrip("﻿").replace('"', "").split(",")
+        names = header.lstrip("\ufeff").replace('"', "").split(",")
         trouble = 0 if records > 100 else 0.05
         lines = [header]
         for _ in range(records):

@@ -31,7 +31,9 @@ def test_ingest_load_report_export_and_restore(milepost, tmp_path, monkeypatch):
     service = LiveService(lambda _, url: (200, pages.get(int(url.rpartition("fylke=")[2]))))
     monkeypatch.setattr(cli, "LiveService", lambda transport: service)
     file = tmp_path / "hendelser.csv"
-    file.write_text("﻿year,veglenkesekvensid\r\n2027,1\r\n2023,1\r\n2023,2\r\n", encoding="utf-8")
+    file.write_text(
+        "\ufeffyear,veglenkesekvensid\r\n2027,1\r\n2023,1\r\n2023,2\r\n", encoding="utf-8"
+    )
 
     assert milepost("ingest", "https://roads.example", "--fylke", 61, 63) == 1
     assert milepost("ingest", "https://roads.example", "--fylke", 61, 62).count() == 2

@@ -167,7 +167,7 @@ def test_an_unclosed_quote_refuses_its_file_without_gathering_it(
 
 def test_a_backup_comes_back_unchanged(spark, warehouse, tmp_path):
     texts = [
-        " a ", '"', '""', "a\r\nb\r", "\n", "\\", '\\"', "#", "﻿å🚧", "\0", "x," * 100_000, None
+        " a ", '"', '""', "a\r\nb\r", "\n", "\\", '\\"', "#", "\ufeffå🚧", "\0", "x," * 100_000, None
     ]
     doubles = [math.inf, 1e300, 5e-324, None] * 3
     moment = datetime(2023, 3, 12, 2, 30, 0, 1)
@@ -180,6 +180,13 @@ def test_a_backup_comes_back_unchanged(spark, warehouse, tmp_path):
     assert rows_of(warehouse.incidents.read()) == rows
 
 
+def test_a_file_from_elsewhere_may_bring_its_own_ids(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_bytes("\ufeffyear,vegvedlikehold,id\r\n2024.0,NA,a\r\n".encode())
+    restore_incidents(csv_files.read_csv(spark, str(tmp_path / "a.csv")), warehouse.incidents)
+    stored = rows_of(warehouse.incidents.read(), "id", "year", "vegvedlikehold")
+    assert stored == [("a", 2024, None)]
+
+
 @pytest.mark.parametrize(
     "second",
     [("a", "2022"), ("b", "2023"), (None, "2022"), ("c", None), ("c", "2021"), ("c", "2022.5")],

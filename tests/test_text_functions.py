@@ -39,7 +39,7 @@ def test_a_long_quoted_field_stays_whole(spark):
 
 
 def test_headers_lose_their_byte_order_mark(spark):
-    headers = ['﻿"year",a', "﻿", "", " year,"]
+    headers = ['\ufeff"year",a', "\ufeff", "", " year,"]
     assert evaluate(spark, csv_text.header_names, headers) == [["year", "a"], [], [], [" year", ""]]
 
 
