@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.grouping import summarize
-from milepost.runtime import concurrently, group_rows, parallelism, stage
+from milepost.runtime import concurrently, group_rows, parallelism, stage, within_broadcast_limit
 
 PIECES_PER_TASK_SLOT = 4
 SAMPLES_PER_HOT_GROUP = 1_000
@@ -95,12 +95,19 @@ def attach_bounded(
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task."""
+    """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
+
+    A lookup that Spark will broadcast needs no salt, because ``rows`` are then not shuffled at all.
+    """
+    if within_broadcast_limit(lookup):
+        return rows.join(lookup, list(keys), how)
     return HotGroups.find(rows, keys).join(rows, lookup, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
+    if within_broadcast_limit(right):
+        return left.join(right, list(keys))
     hot_left, hot_right = concurrently(
         left.sparkSession, lambda: HotGroups.find(left, keys), lambda: HotGroups.find(right, keys)
     )
@@ -121,5 +128,6 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame |
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key is listed in ``keys``, and the others."""
-    hot = HotGroups.find(rows, keys.columns)
+    small = within_broadcast_limit(keys)
+    hot = HotGroups(keys.columns) if small else HotGroups.find(rows, keys.columns)
     return hot.join(rows, keys, "left_semi"), hot.join(rows, keys, "left_anti")

@@ -29,6 +29,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def within_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is local, so that tasks see this machine's files and memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

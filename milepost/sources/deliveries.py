@@ -15,7 +15,7 @@ from milepost.functions.coercion import coerce
 from milepost.functions.literals import is_in, literal
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import HotGroups
-from milepost.runtime import stage
+from milepost.runtime import stage, within_broadcast_limit
 from milepost.schemas import INCIDENT_FIELDS
 
 FIELDS = tuple(INCIDENT_FIELDS.names)
@@ -117,6 +117,8 @@ class Deliveries:
 
     def join_files(self, per_line: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows about lines to rows about their files, spreading the lines of large files."""
+        if within_broadcast_limit(per_file):
+            return per_line.join(per_file, "file_id", how)
         return self._large_files.join(per_line, per_file, how)
 
     @cached_property

@@ -1,12 +1,16 @@
 """Every plan that has a DuckDB statement must return exactly its rows."""
 
+import json
+import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
 from milepost.plans.listing import all_plans
 from milepost.plans.sql import expected_sql, plans_with_sql
-from tests.support import SPLIT_GROUPS, assert_same, duck, settings
+from tests.support import SPLIT_GROUPS, assert_same, duck, rows_of, settings
 
 # The live scan needs a service to call; its connector is tested with one in test_ingest.
 PLANS = {name: plan for name, plan in all_plans().items() if name != "scan_live_service"}
@@ -46,3 +50,33 @@ def test_plan_with_open_results_gives_rows_only_for_rows(runs, name):
     folder, results = runs
     has_input = duck(folder, "FROM incidents LIMIT 1").num_rows > 0
     assert (results[name].result().num_rows > 0) == (has_input or name.startswith("inspect"))
+
+
+def test_unnested_objects_are_those_that_the_json_module_reads(spark, odd_folder):
+    expected = []
+    for page_id, body in rows_of(
+        duck(odd_folder, "FROM api_pages WHERE status = 200"), "page_id", "body"
+    ):
+        with suppress(ValueError, AttributeError):
+            objects = json.loads(body or "").get("objekter") or []
+            expected += [(page_id, place, value) for place, value in enumerate(objects, 1)]
+
+    found = PLANS["unnest_json_pages"](spark, odd_folder).toArrow()
+    texts = rows_of(found, "page_id", "object_no", "object_json")
+    assert [(*place, json.loads(text)) for *place, text in texts] == expected
+    flat = duck(odd_folder, expected_sql("union_pages"))
+    assert rows_of(found, "fetch_id", "nvdb_id") == rows_of(flat, "fetch_id", "nvdb_id")
+
+
+def test_each_record_draws_its_own_uuid(spark, odd_folder):
+    drawn = PLANS["default_uuid"](spark, odd_folder).toArrow()
+    records = duck(odd_folder, expected_sql("default_audit_times"))
+    assert rows_of(drawn, "file_id", "line_no") == rows_of(records, "file_id", "line_no")
+    assert len({uuid.UUID(id) for (id,) in rows_of(drawn, "id")}) == drawn.num_rows
+
+
+@pytest.mark.parametrize("table", ["incidents", "speed_limits"])
+def test_an_inspection_shows_five_stored_rows_and_the_count(spark, odd_folder, table):
+    stored = rows_of(duck(odd_folder, f"SELECT count(*) OVER () AS row_count, * FROM {table}"))
+    shown = rows_of(PLANS[f"inspect_{table}"](spark, odd_folder))
+    assert len(shown) == 5 and Counter(shown) <= Counter(stored)
