@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,10 @@ from milepost.schemas import API_FETCHES, SPEED_LIMIT_OBJECT_TYPE
 from milepost.sources.csv_files import read_csv, read_deliveries, write_csv
 from milepost.sources.database import Database
 from milepost.sources.http_pages import HttpTransport
+from milepost.sources.landed import Landed
 from milepost.sources.live_service import LiveService
+from milepost.streaming import standard_jobs
+from milepost.streaming.run import StreamRun, await_all
 from milepost.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 SHOWN_ROWS = 100
@@ -119,6 +121,15 @@ def export_tables(warehouse: Warehouse, options: argparse.Namespace) -> None:
     export.export_incidents(incidents.read().where(options.incidents), database, incidents.name)
 
 
+def stream(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the Parquet files that arrive in a folder of landed tables."""
+    warehouse.create_namespace()
+    landed = Landed(warehouse.spark, options.folder)
+    job = standard_jobs.BY_NAME[options.job](landed, warehouse)
+    await_all(job.watch(landed, StreamRun(options.progress, options.interval)))
+    return job.result()
+
+
 def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made plan over a folder of landed tables."""
     return all_plans()[options.plan](warehouse.spark, options.folder)
@@ -132,9 +143,14 @@ def parser() -> argparse.ArgumentParser:
     top.add_argument("--output", help="write the result to this new folder as Parquet")
     commands = top.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, **settings: object) -> Callable:
-        name = action.__name__.replace("_", "-")
-        own = commands.add_parser(name, help=action.__doc__, description=action.__doc__, **settings)
+    def command(action: Callable, listing: Mapping[str, Callable] | None = None) -> Callable:
+        own = commands.add_parser(
+            action.__name__.replace("_", "-"),
+            help=action.__doc__,
+            description=action.__doc__,
+            epilog=_summaries(listing or {}),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         own.set_defaults(action=action)
         return own.add_argument
 
@@ -172,13 +188,14 @@ def parser() -> argparse.ArgumentParser:
     argument("url", help="the JDBC address")
     argument("--incidents", default="true", help="a SQL condition on the incidents to append")
 
-    plans = all_plans()
-    summaries = (
-        f"  {name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans.items()
-    )
-    listing = "\n".join(["plans:", *summaries])
-    argument = command(run, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
-    argument("plan", choices=plans, metavar="plan")
+    argument = command(stream, listing=standard_jobs.BY_NAME)
+    argument("job", choices=standard_jobs.BY_NAME, metavar="job")
+    argument("folder")
+    argument("progress", help="the folder for saved progress; give it again to continue")
+    argument("--interval", help="keep running, with a batch every so often, such as '5 minutes'")
+
+    argument = command(run, listing=all_plans())
+    argument("plan", choices=all_plans(), metavar="plan")
     argument("folder")
     return top
 
@@ -200,6 +217,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _summaries(listing: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}: {entry.__doc__.splitlines()[0]}" for name, entry in listing.items())
+
+
 def _session() -> SparkSession:
     """A metastore keeps the tables between commands, and RocksDB keeps state off the heap."""
     builder = SparkSession.builder.appName("milepost").enableHiveSupport()

@@ -2,89 +2,58 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.analytics.report import CELL
 from milepost.jobs.load import LINEAGE
-from milepost.jobs.reporting import RunningCounts
-from milepost.schemas import BIGINT, INCIDENT_FIELDS, INCIDENTS, INITIAL_YEARS, record
+from milepost.sources.deliveries import FIELDS
 from milepost.sources.landed import Landed
-from milepost.streaming import incidents, objects
+from milepost.streaming import standard_jobs
 from milepost.streaming.inbox import backfill
-from milepost.streaming.live_report import Ledger, keep_live_report
-from milepost.tables.sharded import SHARD
 from milepost.tables.warehouse import Warehouse
 
 
 def stream_incident_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of valid files, loaded on arrival into a table that notes file and line."""
-    landed = Landed(spark, folder)
-    traced = record(*INCIDENTS, file_id=BIGINT, line_no=BIGINT)
-    table = Warehouse.scratch(spark).incidents.create(traced, "year", open_years=INITIAL_YEARS)
-    job = partial(
-        incidents.load_arriving_files, read_lines=lambda: landed.incident_lines, target=table
-    )
-    backfill([landed.incident_files], job)
-    return table.read().select(*LINEAGE, *INCIDENT_FIELDS.names)
+    """All records of valid files, each loaded exactly once on arrival."""
+    return _backfilled(standard_jobs.incident_files, spark, folder).select(*LINEAGE, *FIELDS)
 
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The speed-limit objects of all readable pages, flattened as the pages land."""
-    landed, table = Landed(spark, folder), Warehouse.scratch(spark).table("page_objects")
-    job = partial(objects.ingest_arriving_pages, fetches=landed.api_fetches, target=table)
-    backfill([landed.api_pages], job)
-    return table.read()
+    return _backfilled(standard_jobs.page_objects, spark, folder)
 
 
 def stream_upsert_objects(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each object, in whatever order the versions come."""
-    table = Warehouse.scratch(spark).table("current_objects")
-    job = partial(objects.keep_newest_versions, target=table)
-    backfill([Landed(spark, folder).road_objects], job)
-    return table.read().drop(SHARD)
+    return _backfilled(standard_jobs.current_objects, spark, folder)
 
 
 def stream_dedupe_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of each object once, however often it is delivered."""
-    table = Warehouse.scratch(spark).table("versions")
-    job = partial(objects.pass_versions_once, target=table)
-    backfill([Landed(spark, folder).road_objects], job)
-    return table.read()
+    return _backfilled(standard_jobs.object_versions, spark, folder)
 
 
 def stream_limit_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Raised and lowered speed limits, corrected whenever an older version comes late."""
-    view = Warehouse.scratch(spark).table("limit_changes")
-    job = partial(objects.track_limit_changes, changes=view)
-    backfill([Landed(spark, folder).road_objects], job)
-    return view.read()
+    return _backfilled(standard_jobs.limit_changes, spark, folder)
 
 
 def stream_year_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs per year and road category, kept current while incidents stream in."""
-    landed = Landed(spark, folder)
-    counts = RunningCounts(Warehouse.scratch(spark).table("pair_counts"))
-    job = partial(
-        incidents.count_arriving_incidents, speed_limits=landed.speed_limits, counts=counts
-    )
-    backfill([landed.incidents], job)
-    return counts.read().select(*CELL, "pair_count")
+    return _backfilled(standard_jobs.pair_counts, spark, folder)
 
 
 def stream_live_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs per year and road category, kept right while incidents and objects both stream in."""
-    landed, warehouse = Landed(spark, folder), Warehouse.scratch(spark)
-    counts = RunningCounts(warehouse.table("pair_counts"))
-    job = partial(keep_live_report, counts=counts, ledger=Ledger(warehouse.table("ledger")))
-    backfill([landed.incidents, landed.road_objects], job)
-    return counts.read().select(*CELL, "pair_count")
+    return _backfilled(standard_jobs.live_report, spark, folder)
 
 
 def stream_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The incident feed per day: its volume, its late rows and its rows without a link."""
-    table = Warehouse.scratch(spark).table("daily_loads")
-    job = partial(incidents.monitor_daily_loads, target=table)
-    backfill([Landed(spark, folder).incidents], job)
-    return table.read()
+    return _backfilled(standard_jobs.daily_loads, spark, folder)
+
+
+def _backfilled(make_job: standard_jobs.JobFactory, spark: SparkSession, folder: str) -> DataFrame:
+    landed = Landed(spark, folder)
+    job = make_job(landed, Warehouse.scratch(spark))
+    backfill([landed.read(name) for name in job.feeds], job.start)
+    return job.result()

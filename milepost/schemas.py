@@ -95,3 +95,13 @@ API_PAGES = record(
 
 INCIDENT_FILES = record(file_id=BIGINT, file_path=TEXT, arrived_at=TIME)
 INCIDENT_LINES = record(file_id=BIGINT, line_no=BIGINT, line_text=TEXT)
+
+LANDED_TABLES = {
+    "incidents": INCIDENTS,
+    "speed_limits": SPEED_LIMITS,
+    "road_objects": ROAD_OBJECTS,
+    "api_fetches": API_FETCHES,
+    "api_pages": API_PAGES,
+    "incident_files": INCIDENT_FILES,
+    "incident_lines": INCIDENT_LINES,
+}

@@ -5,9 +5,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from milepost import schemas
+from milepost.schemas import LANDED_TABLES
 from milepost.sources.deliveries import Deliveries
 from milepost.sources.recorded_service import RecordedService
 
@@ -16,43 +15,51 @@ class Landed:
     """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
 
+    def path(self, name: str) -> str:
+        """Where the table of this name is, as one file or a folder of them."""
+        return f"{self._folder}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        """The table of this name, as it is now."""
+        return self.spark.read.schema(LANDED_TABLES[name]).parquet(self.path(name))
+
     @cached_property
     def incidents(self) -> DataFrame:
         """The stored incidents."""
-        return self._read("incidents", schemas.INCIDENTS)
+        return self.read("incidents")
 
     @cached_property
     def speed_limits(self) -> DataFrame:
         """The stored speed limits."""
-        return self._read("speed_limits", schemas.SPEED_LIMITS)
+        return self.read("speed_limits")
 
     @cached_property
     def road_objects(self) -> DataFrame:
         """Nested road objects, one row per delivery of a version."""
-        return self._read("road_objects", schemas.ROAD_OBJECTS)
+        return self.read("road_objects")
 
     @cached_property
     def api_fetches(self) -> DataFrame:
         """The settings of each fetch from the paged service."""
-        return self._read("api_fetches", schemas.API_FETCHES)
+        return self.read("api_fetches")
 
     @cached_property
     def api_pages(self) -> DataFrame:
         """The recorded answers to those fetches."""
-        return self._read("api_pages", schemas.API_PAGES)
+        return self.read("api_pages")
 
     @cached_property
     def incident_files(self) -> DataFrame:
         """The deliveries of incident files."""
-        return self._read("incident_files", schemas.INCIDENT_FILES)
+        return self.read("incident_files")
 
     @cached_property
     def incident_lines(self) -> DataFrame:
         """The text of those files, one row per CSV record."""
-        return self._read("incident_lines", schemas.INCIDENT_LINES)
+        return self.read("incident_lines")
 
     @property
     def stored(self) -> tuple[DataFrame, DataFrame]:
@@ -68,6 +75,3 @@ class Landed:
     def deliveries(self) -> Deliveries:
         """The incident files together with their text."""
         return Deliveries(self.incident_lines, self.incident_files)
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")

@@ -12,7 +12,8 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from tests.support import HEADER, TABLES, arrow_table
+from milepost.schemas import LANDED_TABLES
+from tests.support import HEADER, arrow_table
 
 HOT_LINK, HOT_OBJECT, HUGE_ID = 7, 5, 2**53 + 1
 CATEGORIES = [*"EFFFKKKKPPRSS", "Europaveg", "e", "x", "X", "F ", "", "year", "a.b`c'", None]
@@ -87,7 +88,7 @@ def invent(seed: int) -> dict[str, list]:
 
 def write(folder: Path, tables: dict[str, list]) -> str:
     """Write every table to ``folder``, empty if it is not among ``tables``."""
-    for name, schema in TABLES.items():
+    for name, schema in LANDED_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 

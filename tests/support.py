@@ -20,15 +20,6 @@ from milepost import schemas
 from milepost.runtime import GROUP_ROWS_SETTING
 from milepost.sources.deliveries import Deliveries
 
-TABLES = {
-    "incidents": schemas.INCIDENTS,
-    "speed_limits": schemas.SPEED_LIMITS,
-    "road_objects": schemas.ROAD_OBJECTS,
-    "api_fetches": schemas.API_FETCHES,
-    "api_pages": schemas.API_PAGES,
-    "incident_files": schemas.INCIDENT_FILES,
-    "incident_lines": schemas.INCIDENT_LINES,
-}
 HEADER = ",".join(schemas.INCIDENT_FIELDS.names)
 NOON = datetime(2026, 6, 1, 12)
 # Makes small groups count as hot and forbids broadcasts, as large tables would.
@@ -133,7 +124,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def duck(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in schemas.LANDED_TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 

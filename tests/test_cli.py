@@ -6,7 +6,7 @@ import pytest
 
 from milepost import cli
 from milepost.sources.live_service import LiveService
-from tests.support import page, road_object, rows_of
+from tests.support import delivered, page, road_object, rows_of
 
 
 @pytest.fixture
@@ -63,3 +63,12 @@ def test_ingest_load_report_export_and_restore(milepost, tmp_path, monkeypatch):
 
 def test_a_plan_runs_by_name(milepost, odd_folder):
     assert rows_of(milepost("run", "count_rows", odd_folder))[0] == ("incidents", 600)
+
+
+def test_a_stream_continues_from_its_progress(spark, milepost, tmp_path):
+    feed = str(tmp_path / "landed" / "road_objects.parquet")
+    for year, limit in ((2023, 50), (2024, 60)):
+        version = road_object(1, limit, modified=f"{year}-01-01")
+        delivered(spark, [version], year).write.parquet(feed, mode="append")
+        current = milepost("stream", "current-objects", tmp_path / "landed", tmp_path / "progress")
+        assert rows_of(current, "nvdb_id", "fartsgrense") == [(1, limit)]
