@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import crowded_keys, split_by_keys
-from milepost.runtime import concurrently, pin
+from milepost.runtime import concurrently, stage
 
 # A chain with at most this many links is followed inside one row.
 SHORT_CHAIN_LINKS = 256
@@ -68,7 +68,7 @@ def _follow_in_rows(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _follow_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Pointer doubling: each pass doubles the part reached, so n links take log2(n) passes."""
-    links = pin(summarize(links, _NODE, link="min((detail, node, next))"))
+    links = stage(summarize(links, _NODE, link="min((detail, node, next))"))
     jumps = links.selectExpr(*_NODE, "link.next AS target").where("target IS NOT NULL")
     reached, span = starts.selectExpr(*_NODE, "step", "0 AS distance"), 1
     while True:
@@ -79,8 +79,8 @@ def _follow_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
         doubled = jumps.toDF("chain", "origin", "node").join(jumps, _NODE)
         reached, jumps = concurrently(
             links.sparkSession,
-            partial(pin, extended),
-            partial(pin, doubled.selectExpr("chain", "origin AS node", "target")),
+            partial(stage, extended),
+            partial(stage, doubled.selectExpr("chain", "origin AS node", "target")),
         )
         span *= 2
         if reached.where(f"distance = {span - 1}").count() == 0:

@@ -2,7 +2,7 @@
 
 One shuffle per hop would take as many passes as the longest road has links. Instead the graph is
 cut into blocks of a checked size, tasks work through their blocks, and only what crosses the
-border of a block is left for the next pass. Every pass ends in a reliable checkpoint.
+border of a block is left for the next pass. Every pass ends in the shared folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from milepost.functions.literals import is_in
 from milepost.operators.graph_blocks import block_improvements, block_roots
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import HotGroups, attach_bounded, spread_join
-from milepost.runtime import group_rows, parallelism, pin
+from milepost.runtime import group_rows, parallelism, stage
 
 # The most edges or memberships that a task holds in memory.
 LARGEST_BLOCK = 2_000_000
@@ -33,7 +33,7 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``groups`` has a ``group`` id and its distinct ``nodes``, which are all one hop apart; the pairs
     are never listed. ``sources`` lists distinct values of ``node``. ``groups`` is read more than
-    once, so pin it if it is costly.
+    once, so stage it if it is costly.
     """
     groups = groups.where("size(nodes) > 1")
     size = summarize(groups, [], size="coalesce(sum(size(nodes)), 0)").first()["size"]
@@ -43,15 +43,15 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
         members = groups.selectExpr("0 AS block", "group", "explode(nodes) AS node")
         return labels.union(_improve(members.join(labels, "node", "left")).drop("finder"))
 
-    members = pin(_blocks_by_component(groups, blocks, size // blocks))
+    members = stage(_blocks_by_component(groups, blocks, size // blocks))
     hubs = HotGroups.find(members, ["node"])
-    presence = pin(members.select("node", "block").distinct())
+    presence = stage(members.select("node", "block").distinct())
     active = members
     while True:
         offers = _improve(hubs.join(active, labels, "left"))
         best = summarize(offers, ["node"], best="min((hops, source, finder))")
-        better = pin(best.select("node", "best.*"))
-        labels = pin(labels.join(better, "node", "left_anti").union(better.drop("finder")))
+        better = stage(best.select("node", "best.*"))
+        labels = stage(labels.join(better, "node", "left_anti").union(better.drop("finder")))
         news = presence.join(better, "node").where("block <> finder")
         outdated = [row["block"] for row in news.select("block").distinct().collect()]
         if not outdated:
@@ -68,11 +68,11 @@ def _merge_trails(edges: DataFrame) -> DataFrame:
     pass, however the ids are laid out.
     """
     merges = []
-    edges = pin(edges)
+    edges = stage(edges)
     while True:
         seed = len(merges)
         blocks = _block_count(edges.sparkSession, edges.count())
-        roots = pin(
+        roots = stage(
             edges.repartitionByRange(blocks, "a", "b")
             .selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS {end}_rank" for end in "ab"))
             .mapInArrow(block_roots, "node bigint, root bigint, place bigint")
@@ -80,16 +80,16 @@ def _merge_trails(edges: DataFrame) -> DataFrame:
         if blocks == 1:
             break
         chosen = summarize(roots, ["node"], best=f"min((xxhash64(root, {seed}), root, place))")
-        leaders = pin(chosen.selectExpr("node", "best.root AS leader", "best.place"))
+        leaders = stage(chosen.selectExpr("node", "best.root AS leader", "best.place"))
         merges.append(leaders)
         ties = roots.join(leaders, "node").where("root <> leader")
-        edges = pin(ties.selectExpr("leader AS a", "root AS b").distinct())
+        edges = stage(ties.selectExpr("leader AS a", "root AS b").distinct())
 
     trails = roots.selectExpr("node", "array(root, place) AS trail")
     for leaders in reversed(merges):
         merged = spread_join(leaders, trails.toDF("leader", "trail"), ["leader"], "left")
         longer = "array_append(coalesce(trail, array(leader)), place) AS trail"
-        trails = pin(merged.selectExpr("node", longer))
+        trails = stage(merged.selectExpr("node", longer))
     return trails
 
 
@@ -107,7 +107,7 @@ def _blocks_by_component(groups: DataFrame, blocks: int, block_size: int) -> Dat
     anchored = groups.selectExpr("group", "nodes", "array_min(nodes) AS node")
     spokes = anchored.selectExpr("node AS a", "explode(array_remove(nodes, node)) AS b")
     trails = _merge_trails(spokes).selectExpr("*", "trail[0] AS component")
-    placed = pin(spread_join(anchored, trails, ["node"]))
+    placed = stage(spread_join(anchored, trails, ["node"]))
     sizes = summarize(placed, ["component"], size="sum(size(nodes))")
     # No more components than there are blocks can exceed a block.
     oversized = sizes.where(f"size > {block_size}")

@@ -131,9 +131,7 @@ def _disagree_by_runs(intervals: DataFrame) -> DataFrame:
     runs = _tiling_runs(spans).selectExpr(*_RUN, "span.value", "span AS one")
     starts = _containing_runs(spans.selectExpr("line", "low - 1 AS slot", "span AS other"))
     values = runs.select(*_RUN, "value").distinct()
-    disputed = pin(
-        spread_join(starts, values, _RUN).where("value <> other.value")
-    )
+    disputed = pin(spread_join(starts, values, _RUN).where("value <> other.value"))
     return many_to_many_join(disputed, runs, [*_RUN, "value"]).select("line", "one", "other")
 
 
@@ -177,6 +175,5 @@ def _tiling_runs(spans: DataFrame) -> DataFrame:
 
 def _containing_runs(slots: DataFrame) -> DataFrame:
     """The run of each level that holds the slot. Runs that hold slot 0 are never part of a span."""
-    return slots.selectExpr("*", "explode(sequence(0, length(bin(slot)) - 1)) AS level").selectExpr(
-        "*", "shiftright(slot, level) AS run"
-    )
+    levels = slots.selectExpr("*", "explode(sequence(0, length(bin(slot)) - 1)) AS level")
+    return levels.selectExpr("*", "shiftright(slot, level) AS run")

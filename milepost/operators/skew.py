@@ -27,32 +27,33 @@ class HotGroups:
     piece_rows: float = math.inf
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    def find(cls, rows: DataFrame, keys: Sequence[str], least: int = 0) -> HotGroups:
         """The hot groups of ``rows``. A sample finds them; it decides no result, only the split."""
         fraction = min(1.0, SAMPLES_PER_HOT_GROUP / group_rows(rows.sparkSession))
         sample = rows.select(*keys).sample(fraction, seed=1)
-        return cls.of(summarize(sample, keys, _size=f"bigint(count(*) / {fraction})"))
+        return cls.of(summarize(sample, keys, _size=f"bigint(count(*) / {fraction})"), least)
 
     @classmethod
-    def of(cls, sizes: DataFrame) -> HotGroups:
+    def of(cls, sizes: DataFrame, least: int = 0) -> HotGroups:
         """The hot groups among ``sizes``, which has the key columns and last the number of rows.
 
         Only the n largest groups are looked at, where n follows from the size of the cluster, so
         the list is safe to collect and broadcast. A piece is one n-th of their total, which no
-        group outside the list can exceed.
+        group outside the list can exceed, and has at ``least`` so many rows.
         """
         spark, keys = sizes.sparkSession, sizes.columns[:-1]
-        least = group_rows(spark)
+        least = max(least, group_rows(spark))
         slots = PIECES_PER_TASK_SLOT * parallelism(spark)
         sizes = sizes.toDF(*keys, "_size").where(f"_size > {least}")
         largest = sizes.orderBy(F.desc("_size")).limit(slots).collect()
-        if not largest:
-            return cls(keys)
         piece_rows = max(least, sum(group["_size"] for group in largest) / slots)
-        counts = [math.ceil(group["_size"] / piece_rows) for group in largest]
-        listing = pa.table({key: [group[key] for group in largest] for key in keys})
-        pieces = spark.createDataFrame(listing.append_column("_size", [counts]), sizes.schema)
-        return cls(keys, pieces.toDF(*keys, "_pieces"), max(counts), piece_rows)
+        hot = [group for group in largest if group["_size"] > piece_rows]
+        if not hot:
+            return cls(keys)
+        counts = [math.ceil(group["_size"] / piece_rows) for group in hot]
+        listing = pa.table({key: [group[key] for group in hot] for key in keys} | {"_size": counts})
+        pieces = spark.createDataFrame(listing, sizes.schema).toDF(*keys, "_pieces")
+        return cls(keys, pieces, max(counts), piece_rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys that splits the hot groups of ``rows``."""

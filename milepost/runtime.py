@@ -90,7 +90,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet in the shared folder.
 
     This costs a little more than ``pin``, but later reads take only the columns that they need, and
-    Spark knows the true size when it decides whether a join may broadcast them.
+    Spark knows the true size when it decides whether a join may broadcast them. Loops must use
+    it: a checkpoint keeps its estimated size, which each pass squares until planning stalls.
     """
     folder = new_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)

@@ -58,12 +58,12 @@ class Deliveries:
 
         All three are null for a file that is listed but has no text.
         """
+        # All text but the header is dropped first, as the aggregation sorts its input.
+        slim = self.lines.selectExpr(
+            "file_id", f"{_IS_RECORD} AS is_record", "if(line_no = 1, line_text, '') AS header"
+        )
         found = summarize(
-            self.lines,
-            ["file_id"],
-            record_count=f"count_if({_IS_RECORD})",
-            # A list of at most one line, since a string maximum would sort all the lines first.
-            header="coalesce(get(collect_list(line_text) FILTER (WHERE line_no = 1), 0), '')",
+            slim, ["file_id"], record_count="count_if(is_record)", header="max(header)"
         )
         named = found.selectExpr(
             "file_id", "record_count", f"{csv_text.header_names('header')} AS names"

@@ -26,12 +26,12 @@ class LinkBuckets:
     ) -> None:
         """Write both copies as new tables, the incidents by year too, and note their hot links."""
         spark = incidents.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        buckets = buckets or max(cores, incidents.count() // INCIDENTS_PER_BUCKET)
+        cores, total = spark.sparkContext.defaultParallelism, incidents.count()
+        buckets = buckets or max(cores, total // INCIDENTS_PER_BUCKET)
         links = incidents.select(LINK).union(speed_limits.select(LINK)).dropna()
         hot, *_ = concurrently(
             spark,
-            lambda: HotGroups.find(links, [LINK]).pieces,
+            lambda: HotGroups.find(links, [LINK], least=total // buckets).pieces,
             lambda: _write_buckets(incidents, self.incidents, buckets, ["year"]),
             lambda: _write_buckets(speed_limits, self.speed_limits, buckets, []),
         )

@@ -14,6 +14,8 @@ from milepost.schemas import INT, record
 from milepost.tables.table import Table
 
 SHARD = "shard"
+# Every touched shard costs a change in the catalog.
+MOST_DEFAULT_SHARDS = 256
 # Versions of a shard that stay on disk: the current one, and one for readers still at work.
 KEPT_VERSIONS = 2
 
@@ -23,7 +25,7 @@ class ShardedTable(Table):
 
     def __init__(self, table: Table, schema: StructType, key: str, shards: int | None = None):
         super().__init__(table.spark, table.name)
-        shards = shards or self.spark.sparkContext.defaultParallelism
+        shards = shards or min(self.spark.sparkContext.defaultParallelism, MOST_DEFAULT_SHARDS)
         self.create(record(*schema, shard=INT), SHARD, shards=shards)
         self._key = key
         self._shards = self.setting("shards")
@@ -44,7 +46,7 @@ class ShardedTable(Table):
             stored = self.read().where(is_in(SHARD, touched))
             keys = changes.select(self._key).distinct()
             affected = stored.join(keys, self._key, "left_semi").select(*changes.columns)
-            merged = combine(affected.union(changes))
+            merged = combine(affected.union(changes)).hint("rebalance", SHARD)
             rows = stored.join(keys, self._key, "left_anti").unionByName(merged)
             self._retire_own_versions(touched, self._replace_partitions(SHARD, touched, rows))
 

@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from milepost.runtime import shared_folder, stage
+from milepost.runtime import shared_folder, stage, within_broadcast_limit
 
 
 def session(master, folder):
@@ -34,3 +34,11 @@ def test_a_single_machine_does():
 def test_staged_rows_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_staging_ends_the_growth_of_size_estimates(spark):
+    rows = spark.range(1000)
+    for _ in range(3):
+        joined = rows.join(rows, "id")
+        rows = stage(joined)
+        assert within_broadcast_limit(rows) and not within_broadcast_limit(joined)
