@@ -45,18 +45,13 @@ class LinkBuckets:
         scan therefore skips the hot links, whose sorted rows fill row groups of their own, and a
         scan by file splits counts them.
         """
-        is_hot = is_in(LINK, self.incidents.setting("hot_links", []))
-        limits, incidents = self.speed_limits.read(), self.incidents.read()
-
-        def sizes(condition: str, link: str) -> DataFrame:
-            key = [f"{link} AS {LINK}"]
-            return summarize(limits.where(condition), key, limit_rows="count(*)").join(
-                summarize(incidents.where(condition), key, incident_rows="count(*)"), LINK
-            )
-
-        # Grouping by an expression rather than by the bucket column frees the scan from buckets.
-        both = sizes(f"NOT {is_hot}", LINK).union(sizes(is_hot, f"{LINK} + 0"))
-        return both.selectExpr("*", "limit_rows * incident_rows AS pair_count")
+        tables = self.speed_limits, self.incidents
+        hot_links = self.incidents.setting("hot_links", [])
+        is_hot = is_in(LINK, hot_links)
+        sizes = _join_sizes(*(table.read().where(f"NOT {is_hot}") for table in tables))
+        if not hot_links:
+            return sizes
+        return sizes.union(_join_sizes(*(_as_plain_files(table).where(is_hot) for table in tables)))
 
 
 def store_by_region(speed_limits: DataFrame, target: Table) -> None:
@@ -79,3 +74,13 @@ def _write_buckets(rows: DataFrame, target: Table, buckets: int, partition_by: l
         .sortBy(LINK)
         .saveAsTable(target.name, format="parquet", partitionBy=partition_by or None)
     )
+
+
+def _as_plain_files(table: Table) -> DataFrame:
+    return table.spark.read.schema(table.read().schema).parquet(table.location())
+
+
+def _join_sizes(speed_limits: DataFrame, incidents: DataFrame) -> DataFrame:
+    limits = summarize(speed_limits, [LINK], limit_rows="count(*)")
+    both = limits.join(summarize(incidents, [LINK], incident_rows="count(*)"), LINK)
+    return both.selectExpr("*", "limit_rows * incident_rows AS pair_count")

@@ -144,17 +144,19 @@ class Table:
         """Drop a partition with its rows, if it exists."""
         self._alter(f"DROP IF EXISTS {_partition(self.partition_column(), value)}")
 
+    def location(self, partition: str = "") -> str:
+        """The folder that the catalog has for the table, or for a ``PARTITION (...)`` of it."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
+        return next(row["data_type"] for row in described if row["col_name"] == "Location")
+
     def outdated_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes, which hold none of the current rows.
 
         They are only listed. Remove them when no job is writing and no old reader is left.
         """
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        in_use = [self.location()]
         if column := self.partition_column():
-            for value in self.partitions():
-                statement = f"DESCRIBE EXTENDED {self.name} {_partition(column, value)}"
-                described += self.spark.sql(statement).collect()
-        in_use = [row["data_type"] for row in described if row["col_name"] == "Location"]
+            in_use += [self.location(_partition(column, value)) for value in self.partitions()]
         names = entry_names(self.spark, self._versions_folder)
         unused = (name for name in names if not any(name in location for location in in_use))
         return [f"{self._versions_folder}/{name}" for name in unused]

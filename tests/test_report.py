@@ -93,6 +93,12 @@ def test_bucketed_copies_join_without_a_shuffle(spark, sample_folder):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_a_hot_link_is_counted_outside_its_bucket(spark, odd_folder, split_groups):
+    plan = physical_plan(storage.bucket_by_link(spark, odd_folder))
+    assert (plan.count("Bucketed: true"), plan.count("ReadSchema")) == (2, 4)
+    assert f"Not(EqualTo(veglenkesekvensid,{odd_tables.HOT_LINK}))" in plan
+
+
 def test_a_county_lookup_reads_one_partition_sorted_by_municipality(spark, sample_folder):
     county = storage.cluster_by_region(spark, sample_folder)
     assert "PartitionFilters: [isnotnull(fylke" in physical_plan(county)
