@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from milepost.functions.coercion import coerce
-from milepost.functions.json_pages import JSON_OBJECT, key_paths, page_objects
+from milepost.functions.json_pages import key_paths
 from milepost.functions.literals import identifier, is_in, literal
 from milepost.operators.flatten import leaves
 from milepost.operators.grouping import summarize
@@ -72,8 +72,7 @@ def profile(rows: DataFrame, table_name: str, required: Collection[str] = ()) ->
 
 def schema_drift(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """The keys, two levels deep, that the service sends for each object type, and how often."""
-    listed = f"explode({page_objects('body', JSON_OBJECT)}) AS object"
-    objects = readable(pages).selectExpr("fetch_id", listed)
+    objects = readable(pages).selectExpr("fetch_id", "explode(objects) AS object")
     # A key with a dot in it can spell the same path as a nested key, and must not count twice. The
     # null path, which every object gets once, counts the objects themselves.
     paths = objects.selectExpr("fetch_id", f"{key_paths('object')} AS keys").selectExpr(

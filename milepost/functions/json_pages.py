@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from milepost.schemas import ROAD_OBJECT
 
-JSON_OBJECT = "map<string, variant>"
-
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _OUTLINE = "struct<objekter: array<string>, metadata: struct<neste: struct<href: string>>>"
+# Spark 4.1 decodes variant text with the JVM's default charset, which need not be UTF-8. Taking no
+# characters from the body makes each executor try this itself, where a constant would be folded.
+_VARIANTS_KEEP_TEXT = """string(parse_json(left({}, 0) || '"å"')) = 'å'"""
 
 
 def outline(body: str) -> str:
-    """A shallow parse of a page, to be read by the three functions below.
+    """A shallow parse of a page, to be read by the four functions below.
 
     Spark stops at the end of the first JSON value and keeps what it read before a cut. Placing a
     marker behind the body shows whether all of it, and nothing more, was one value.
@@ -32,9 +33,14 @@ def page_fault(status: str, parsed: str) -> str:
     END"""
 
 
+def outlined_objects(parsed: str) -> str:
+    """The objects on a page as JSON texts, in which numbers may be rounded to doubles."""
+    return f"get({parsed}.pages, 0).objekter"
+
+
 def object_count(parsed: str) -> str:
     """The number of objects on a page; 0 if the list is absent."""
-    return f"coalesce(array_size(get({parsed}.pages, 0).objekter), 0)"
+    return f"coalesce(array_size({outlined_objects(parsed)}), 0)"
 
 
 def next_link(parsed: str) -> str:
@@ -42,36 +48,43 @@ def next_link(parsed: str) -> str:
     return f"nullif(get({parsed}.pages, 0).metadata.neste.href, '')"
 
 
-def page_objects(body: str, element: str = ROAD_OBJECT.simpleString()) -> str:
-    """The objects of a readable page, as an array of the declared ``element`` type.
-
-    The variant parser keeps numbers exact and nulls only the part that has the wrong shape. It
-    refuses repeated keys, so those rare pages go through ``from_json``.
-    """
+def page_objects(body: str) -> str:
+    """The objects of a readable page, as an array of the declared ``ROAD_OBJECT`` type."""
+    declared = ROAD_OBJECT.simpleString()
     return f"""coalesce(
-        try_variant_get(try_parse_json({body}), '$.objekter', 'array<{element}>'),
-        from_json({body}, 'objekter array<{element}>').objekter)"""
+        {_through_variant(body, declared)},
+        transform({_through_text(body)}, element -> from_json(element, '{declared}')))"""
 
 
 def page_object_texts(body: str) -> str:
     """The objects of a readable page, each as JSON text."""
     return f"""coalesce(
-        transform(
-            try_variant_get(try_parse_json({body}), '$.objekter', 'array<variant>'),
-            element -> to_json(element)),
-        from_json({body}, 'objekter array<string>').objekter)"""
+        transform({_through_variant(body, "variant")}, element -> to_json(element)),
+        {_through_text(body)})"""
+
+
+def key_paths(object_text: str) -> str:
+    """``path`` and ``is_null`` of each key of a JSON object, and of the objects right in it."""
+
+    def entries(text: str, value_type: str = "string") -> str:
+        return f"coalesce(map_entries(from_json({text}, 'map<string, {value_type}>')), array())"
 
+    # As text, an object looks like a string that holds one. As a variant it does not.
+    inner = "if(try_variant_get(typed.value, '$', 'struct<>') IS NULL, NULL, own.value)"
+    family = f"""array_append(
+        transform({entries(inner)}, child -> (
+            own.key || '.' || child.key AS path, child.value IS NULL AS is_null)),
+        (own.key AS path, own.value IS NULL AS is_null))"""
+    both = f"{entries(object_text)}, {entries(object_text, 'variant')}"
+    return f"flatten(zip_with({both}, (own, typed) -> {family}))"
 
-def key_paths(json_object: str) -> str:
-    """``path`` and ``is_null`` of each key of a ``JSON_OBJECT``, and of the objects right in it."""
 
-    def entries(of: str) -> str:
-        return f"coalesce(map_entries({of}), array())"
+def _through_variant(body: str, element: str) -> str:
+    """Keeps every digit of a number, but is null for repeated keys or if it would garble text."""
+    objects = f"try_variant_get(try_parse_json({body}), '$.objekter', 'array<{element}>')"
+    return f"CASE WHEN {_VARIANTS_KEEP_TEXT.format(body)} THEN {objects} END"
 
-    def key(path: str, value: str) -> str:
-        return f"({path} AS path, {value} IS NULL OR is_variant_null({value}) AS is_null)"
 
-    inner = entries(f"try_variant_get(own.value, '$', '{JSON_OBJECT}')")
-    child = key("own.key || '.' || child.key", "child.value")
-    family = f"array_append(transform({inner}, child -> {child}), {key('own.key', 'own.value')})"
-    return f"flatten(transform({entries(json_object)}, own -> {family}))"
+def _through_text(body: str) -> str:
+    """Works on any page, but rounds a number with a fraction or an exponent to a double."""
+    return f"from_json({body}, 'objekter array<string>').objekter"

@@ -11,12 +11,13 @@ from milepost.functions.coercion import to_integer
 
 
 def examine(pages: DataFrame) -> DataFrame:
-    """Add each page's ``fault`` (null if it is readable), ``object_count`` and ``next_href``."""
+    """Add each page's ``fault``, if any, its ``objects``, ``object_count`` and ``next_href``."""
     # Parsing in a generator keeps later filters from being pushed down and parsing again.
     parsed = pages.selectExpr("*", f"explode(array({json_pages.outline('body')})) AS _outline")
     return parsed.selectExpr(
         *pages.columns,
         f"{json_pages.page_fault('status', '_outline')} AS fault",
+        f"{json_pages.outlined_objects('_outline')} AS objects",
         f"{json_pages.object_count('_outline')} AS object_count",
         f"{json_pages.next_link('_outline')} AS next_href",
     )

@@ -71,6 +71,20 @@ def test_object_texts_keep_their_value(spark):
     assert [[json.loads(text) for text in page] for page in texts] == [objects, [{"id": 2}]]
 
 
+def test_pages_are_read_alike_where_variants_would_garble_text(spark, monkeypatch):
+    objects = [{"id": 1, "geometri": {"wkt": "å…"}, "lokasjon": 5}, 7, None, {"id": "Ø"}]
+    bodies = [json.dumps({"objekter": objects}, ensure_ascii=escaped) for escaped in (True, False)]
+
+    def read():
+        found = evaluate(spark, json_pages.page_objects, bodies)
+        return [[o and o["id"] and (o["id"], o["geometri"]) for o in page] for page in found]
+
+    expected = [[("1", {"wkt": "å…"}), None, None, ("Ø", None)]] * 2
+    assert read() == expected
+    monkeypatch.setattr(json_pages, "_VARIANTS_KEEP_TEXT", "false")
+    assert read() == expected
+
+
 def test_only_a_complete_line_has_a_length(spark):
     long_line = "LINESTRING (" + ", ".join(f"{x} 0" for x in range(20_001)) + ")"
     lines = ["LINESTRING(0 0,3 4)", "LINESTRING Z ( 0 0 9 , -3e0 4 0,-3 5 1 )", long_line]
