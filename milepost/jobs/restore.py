@@ -46,5 +46,5 @@ def years_of(incidents: DataFrame) -> list[int]:
 
 
 def _parse_stored_value(text: str, kind: DataType) -> str:
-    """Any double that a table can hold must come back, infinite and huge ones too."""
+    """Unlike a delivery, a table may hold infinite and huge doubles, and they must come back."""
     return f"try_cast({text} AS double)" if isinstance(kind, DoubleType) else coerce(text, kind)
