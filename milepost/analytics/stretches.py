@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from milepost.analytics.report import count_per_link
 from milepost.operators.flatten import current_placements
 from milepost.operators.grouping import summarize
 from milepost.operators.intervals import cover_points, disagreeing_overlaps, gaps_between
@@ -83,20 +82,21 @@ def hotspots(incidents: DataFrame, width: float = 0.025, min_incidents: int = 20
     before they leave is that of the stretch which they start, so the work is one sort however
     densely they lie. Ties go to the lowest start.
     """
-    placed = incidents.where("relativ_posisjon BETWEEN 0 AND 1")
-    points = count_per_link(placed, "incidents", ["relativ_posisjon AS start"])
-    turns = f"stack(2, start, false, start + {float(width)}D, true) AS (position, leaves)"
-    # Hot links are found and cut on the raw rows, which is cheaper than counting them twice.
-    outline = placed.selectExpr(LINK, "relativ_posisjon AS start").selectExpr("*", turns)
-    swept = OrderedGroups(outline, [LINK], ["position", "leaves", "start"]).scan(
-        points.selectExpr("*", turns),
-        held=sum_before("if(leaves, -incidents, incidents)"),
-        last=max_before("start"),
+    # Positions are nearly all different, so counting them first would only add a shuffle. Where
+    # very many are equal, the tie-breaker lets them be cut into blocks like any others.
+    turns = incidents.where(f"{LINK} IS NOT NULL AND relativ_posisjon BETWEEN 0 AND 1").selectExpr(
+        LINK,
+        "relativ_posisjon AS start",
+        "hash(id) AS tie",
+        f"stack(2, relativ_posisjon, false, relativ_posisjon + {float(width)}D, true)"
+        " AS (position, leaves)",
     )
+    along = OrderedGroups(turns, [LINK], ["position", "leaves", "start", "tie"])
+    swept = along.scan(turns, held=sum_before("if(leaves, -1, 1)"), last=max_before("start"))
     links = summarize(
         swept.where("leaves"),
         [LINK],
-        link_incidents="sum(incidents)",
+        link_incidents="count(*)",
         best="min((-held AS lack, start, last))",
     )
     return links.where(f"link_incidents >= {min_incidents:d}").selectExpr(

@@ -79,13 +79,17 @@ class Table:
         return self.spark.table(self.name)
 
     def write(self, rows: DataFrame, mode: WriteMode = "append") -> None:
-        """Append or replace, or ``fail`` if the table exists. An absent table is created."""
+        """Append or replace, or ``fail`` if the table exists.
+
+        An absent table is created. Empty input touches no file of the table, whatever the mode.
+        """
         check_write_mode(mode)
         if mode == "fail" and self.exists():
             raise TableExists(f"The table {self.name} exists already.")
+        self.create(rows.schema)
         if mode == "replace":
             self.replace(rows)
-        else:
+        elif not rows.isEmpty():
             self.append(rows)
 
     def append(self, rows: DataFrame) -> None:

@@ -44,6 +44,15 @@ def test_write_modes(spark):
     assert rows_of(table.read()) == [(2, 2)]
 
 
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_empty_input_touches_no_file(spark, warehouse, mode):
+    table = warehouse.table("numbers")
+    table.write(numbers(spark, 1))
+    before = sorted(table.read().inputFiles())
+    table.write(numbers(spark), mode)
+    assert sorted(table.read().inputFiles()) == before
+
+
 @pytest.mark.parametrize("partition_by", [None, "part"])
 def test_a_replace_that_is_empty_or_fails_changes_nothing(spark, warehouse, partition_by):
     table = warehouse.table("numbers").create(numbers(spark).schema, partition_by)
