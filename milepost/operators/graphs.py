@@ -72,11 +72,9 @@ def _merge_trails(edges: DataFrame) -> DataFrame:
     while True:
         seed = len(merges)
         blocks = _block_count(edges.sparkSession, edges.count())
-        roots = stage(
-            edges.repartitionByRange(blocks, "a", "b")
-            .selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS {end}_rank" for end in "ab"))
-            .mapInArrow(block_roots, "node bigint, root bigint, place bigint")
-        )
+        dealt = edges.repartitionByRange(blocks, "a", "b") if blocks > 1 else edges.coalesce(1)
+        ranked = dealt.selectExpr("a", "b", *(f"xxhash64({e}, {seed}) AS {e}_rank" for e in "ab"))
+        roots = stage(ranked.mapInArrow(block_roots, "node bigint, root bigint, place bigint"))
         if blocks == 1:
             break
         chosen = summarize(roots, ["node"], best=f"min((xxhash64(root, {seed}), root, place))")
