@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.literals import identifier
 from milepost.operators.graphs import connected_components
 from milepost.operators.skew import spread_join
 from milepost.runtime import new_folder, parallelism
@@ -19,6 +20,11 @@ SOURCE_KEY = "coalesce(concat('0', source), '1') AS source_key"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def source_key(source: str | None) -> str:
+    """The value of ``SOURCE_KEY`` for one source."""
+    return "1" if source is None else f"0{source}"
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and let Spark drop the shuffles that led to them.
 
@@ -66,7 +72,7 @@ def attach_struct(docs: DataFrame, facts: DataFrame, how: str) -> tuple[DataFram
 
 def columns_of(docs: DataFrame) -> list[Column]:
     """References to the columns of ``docs``, whatever characters their names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+    return [F.col(identifier(name)) for name in docs.columns]
 
 
 def with_text(docs: DataFrame, text: str) -> DataFrame:

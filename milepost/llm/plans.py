@@ -6,12 +6,31 @@ so that two runs are cheap to compare.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milepost.functions.literals import is_in
 from milepost.llm.corpus import SPACE
+from milepost.llm.embedding_dedup import embedding_groups
 from milepost.llm.jaccard_join import jaccard_groups
+from milepost.llm.mixing import cycled_schedules, plan_mix
+from milepost.llm.packing import pack
+from milepost.llm.quality_rules import judge_quality
+from milepost.llm.sanitisation import find_disclosures
+from milepost.llm.secret_scan import find_secrets
 from milepost.llm.substring_dedup import remove_repeated_passages
 from milepost.llm.suffix_dedup import remove_repeated_bytes
+from milepost.llm.toxicity import ToxicityModel
+from milepost.operators.grouping import summarize
+
+# Weights at the start, middle and end of training. They average 5, 2 and 1: the bulk sources
+# lead at first, and give way to the scarcer ones.
+CURRICULUM = ((6, 5, 4), (1.5, 2, 2.5), (0.5, 1, 1.5))
+HELD_OUT = "crc32(binary(string(doc_id))) % 3 = 1"
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -19,6 +38,23 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def standard_tokenizer(folder: str | None = None) -> str:
+    """The byte-level tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the curriculum takes from each document, and at which positions."""
+    docs = read_table(spark, folder)
+    mix = plan_mix(docs, cycled_schedules(docs, CURRICULUM), share=1.0, max_epochs=3)
+    uses = summarize(
+        mix.draws, ["doc_id"], taken="sum(words)", positions="sort_array(collect_list(position))"
+    )
+    return mix.documents.join(uses, "doc_id", "left").withColumns(
+        {"taken": F.expr("coalesce(taken, 0)"), "positions": F.expr("coalesce(positions, array())")}
+    )
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share 90% of their three-word shingles."""
     return jaccard_groups(read_table(spark, folder), shingle_words=3, percent=90)
@@ -35,6 +71,15 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels is held out, to measure the accuracy on."""
+    docs = read_table(spark, folder)
+    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+    return model.score(docs).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of 20 words may occur only once."""
     return remove_repeated_passages(read_table(spark, folder), window=20).selectExpr(
@@ -43,3 +88,58 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
         "n_removed",
         f"sha2(trim(regexp_replace(text, r'{SPACE}', ' ')), 256) AS kept_sha256",
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets by place, with counts and a digest of the three generic kinds."""
+    docs = read_table(spark, folder)
+    return _span_report(docs, find_secrets(docs), ["assign", "access", "hex"], "start, rule")
+
+
+def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1,024 tokens, each mixed like the corpus."""
+    return pack(read_table(spark, folder), standard_tokenizer(), length=1024).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of 0.9 or more."""
+    return embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures of quality, and whether it stays once boilerplate is removed."""
+    return judge_quality(read_table(spark, folder)).selectExpr(
+        "* EXCEPT (removed_lines)", "bigint(size(removed_lines)) AS n_removed_lines"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data and the terms that reveal it, by kind and place."""
+    docs, kinds = read_table(spark, folder), ["email", "ip", "card", "phone"]
+    rank = F.array_position(F.lit([*kinds, "generalised", "removed"]), F.col("kind"))
+    return _span_report(docs, find_disclosures(docs).withColumn("rank", rank), kinds, "rank, start")
+
+
+def _span_report(docs: DataFrame, spans: DataFrame, base: Sequence[str], order: str) -> DataFrame:
+    """Per document, all ``spans`` as text in ``order``, and counts and a digest of ``base`` kinds."""
+    entry = f"struct({order}, kind, concat_ws(':', kind, start, end) AS label)"
+    listed = summarize(spans, ["doc_id"], found=f"sort_array(collect_list({entry}))")
+
+    def of(kinds: Sequence[str]) -> str:
+        return f"filter(found, span -> {is_in('span.kind', kinds)})"
+
+    return (
+        docs.selectExpr("bigint(doc_id) AS doc_id")
+        .dropna()
+        .distinct()
+        .join(listed, "doc_id", "left")
+        .withColumn("found", F.expr("coalesce(found, array())"))
+        .selectExpr(
+            "doc_id",
+            *(f"bigint(size({of([kind])})) AS n_{kind}" for kind in base),
+            f"sha2(array_join({of(base)}.label, ','), 256) AS base_sha256",
+            "array_join(found.label, ',') AS spans",
+        )
+    )
