@@ -69,7 +69,7 @@ def category_columns(counts: DataFrame, rows: Sequence[str]) -> DataFrame:
 
 def joined_detail(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
     """Every incident with every speed-limit row on its link. Busy links are spread over tasks."""
-    placed = incidents.where(f"{LINK} IS NOT NULL")
+    placed = incidents.where(f"{LINK} IS NOT NULL").drop("created_at", "updated_at", "rand_float")
     limits = speed_limits.select("nvdb_id", LINK, "vegkategori", "fartsgrense")
     return many_to_many_join(placed, limits.where(f"{LINK} IS NOT NULL"), [LINK]).select(
         *limits.columns, "relativ_posisjon", "vegvedlikehold", "year"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import crowded_keys, split_by_keys
-from milepost.runtime import concurrently, stage
+from milepost.runtime import concurrently, release, stage
 
 # A chain with at most this many links is followed inside one row.
 SHORT_CHAIN_LINKS = 256
@@ -32,8 +32,8 @@ def follow_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = N
     else:
         long_links, short_links = split_by_keys(links, long_chains)
         short = _follow_in_rows(starts.join(long_chains, "chain", "left_anti"), short_links)
-        long = _follow_by_doubling(starts.join(long_chains, "chain", "left_semi"), long_links)
-        route = short.union(long)
+        long_starts = starts.join(long_chains, "chain", "left_semi")
+        route = short.union(_follow_by_doubling(long_starts, long_links, max_steps))
     if max_steps is not None:
         route = route.where(f"distance < {max_steps:d}")
     return route.selectExpr(
@@ -66,7 +66,7 @@ def _follow_in_rows(starts: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _follow_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
+def _follow_by_doubling(starts: DataFrame, links: DataFrame, max_steps: int | None) -> DataFrame:
     """Pointer doubling: each pass doubles the part reached, so n links take log2(n) passes."""
     links = stage(summarize(links, _NODE, link="min((detail, node, next))"))
     jumps = links.selectExpr(*_NODE, "link.next AS target").where("target IS NOT NULL")
@@ -77,13 +77,16 @@ def _follow_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
         )
         extended = summarize(reached.union(further), [*_NODE, "step"], distance="min(distance)")
         doubled = jumps.toDF("chain", "origin", "node").join(jumps, _NODE)
+        outdated = reached, jumps
         reached, jumps = concurrently(
             links.sparkSession,
             partial(stage, extended),
             partial(stage, doubled.selectExpr("chain", "origin AS node", "target")),
         )
+        release(*outdated)
         span *= 2
-        if reached.where(f"distance = {span - 1}").count() == 0:
+        far_enough = max_steps is not None and span > max_steps
+        if far_enough or reached.where(f"distance = {span - 1}").count() == 0:
             break
     ends = summarize(reached, ["chain"], node="max_by(node, distance)", is_last="true")
     return (

@@ -15,7 +15,7 @@ from milepost.functions.literals import is_in
 from milepost.operators.graph_blocks import block_improvements, block_roots
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import HotGroups, attach_bounded, spread_join
-from milepost.runtime import group_rows, parallelism, stage
+from milepost.runtime import group_rows, parallelism, release, stage
 
 # The most edges or memberships that a task holds in memory.
 LARGEST_BLOCK = 2_000_000
@@ -39,10 +39,6 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
     size = summarize(groups, [], size="coalesce(sum(size(nodes)), 0)").first()["size"]
     blocks = _block_count(groups.sparkSession, size)
     labels = sources.selectExpr("node", "0 AS hops", "node AS source")
-    if blocks == 1:
-        members = groups.selectExpr("0 AS block", "group", "explode(nodes) AS node")
-        return labels.union(_improve(members.join(labels, "node", "left")).drop("finder"))
-
     members = stage(_blocks_by_component(groups, blocks, size // blocks))
     hubs = HotGroups.find(members, ["node"])
     presence = stage(members.select("node", "block").distinct())
@@ -51,9 +47,11 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
         offers = _improve(hubs.join(active, labels, "left"))
         best = summarize(offers, ["node"], best="min((hops, source, finder))")
         better = stage(best.select("node", "best.*"))
-        labels = stage(labels.join(better, "node", "left_anti").union(better.drop("finder")))
+        earlier = labels
+        labels = stage(earlier.join(better, "node", "left_anti").union(better.drop("finder")))
         news = presence.join(better, "node").where("block <> finder")
         outdated = [row["block"] for row in news.select("block").distinct().collect()]
+        release(earlier, better)
         if not outdated:
             return labels
         active = members.where(is_in("block", outdated))
@@ -75,6 +73,7 @@ def _merge_trails(edges: DataFrame) -> DataFrame:
         dealt = edges.repartitionByRange(blocks, "a", "b") if blocks > 1 else edges.coalesce(1)
         ranked = dealt.selectExpr("a", "b", *(f"xxhash64({e}, {seed}) AS {e}_rank" for e in "ab"))
         roots = stage(ranked.mapInArrow(block_roots, "node bigint, root bigint, place bigint"))
+        release(edges)
         if blocks == 1:
             break
         chosen = summarize(roots, ["node"], best=f"min((xxhash64(root, {seed}), root, place))")
@@ -82,12 +81,14 @@ def _merge_trails(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         ties = roots.join(leaders, "node").where("root <> leader")
         edges = stage(ties.selectExpr("leader AS a", "root AS b").distinct())
+        release(roots)
 
     trails = roots.selectExpr("node", "array(root, place) AS trail")
     for leaders in reversed(merges):
         merged = spread_join(leaders, trails.toDF("leader", "trail"), ["leader"], "left")
         longer = "array_append(coalesce(trail, array(leader)), place) AS trail"
-        trails = stage(merged.selectExpr("node", longer))
+        shorter, trails = trails, stage(merged.selectExpr("node", longer))
+        release(shorter, leaders)
     return trails
 
 

@@ -9,12 +9,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from milepost.functions.literals import identifier
 from milepost.operators.grouping import summarize
 from milepost.runtime import concurrently, group_rows, parallelism, stage, within_broadcast_limit
 
 PIECES_PER_TASK_SLOT = 4
 SAMPLES_PER_HOT_GROUP = 1_000
+FILTER_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -65,9 +68,9 @@ class HotGroups:
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides of a join with a salt ``column``, and the join columns that this adds.
 
-        The salt is the partition that a row comes from. That splits even identical rows, and unlike
-        a random salt it is the same when a lost task runs again. Only the ``partners`` of hot keys
-        are copied, once per piece.
+        The salt is a hash of a row's plain values and of the partition that it comes from. That
+        splits a hot key wherever its rows lie, and unlike a random salt it is the same when a lost
+        task runs again. Only the ``partners`` of hot keys are copied, once per piece.
         """
         if self.pieces is None:
             return rows, partners, []
@@ -76,8 +79,10 @@ class HotGroups:
             sized = attach_bounded(side, self.pieces, self.keys)
             return sized.withColumn(column, F.expr(salt)).drop("_pieces")
 
+        values = (identifier(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType))
+        piece = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(values)}), _pieces))"
         return (
-            with_salt(rows, "spark_partition_id() % coalesce(_pieces, 1)"),
+            with_salt(rows, f"if(_pieces IS NULL, 0, {piece})"),
             with_salt(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
             [column],
         )
@@ -93,6 +98,16 @@ def attach_bounded(
     return rows.join(side, F.expr(same_keys), how).drop(*renamed.values())
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``others``, and few more, without shuffling ``rows``.
+
+    Keys are hashed into a fixed number of slots, so the slots in use can always be broadcast.
+    """
+    slot = f"pmod(xxhash64({key}), {FILTER_SLOTS}) AS _slot"
+    in_use = others.selectExpr(slot).distinct().hint("broadcast")
+    return rows.selectExpr("*", slot).join(in_use, "_slot", "left_semi").drop("_slot")
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

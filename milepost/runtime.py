@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 GROUP_ROWS_SETTING = "spark.milepost.groupRows"
 DEFAULT_GROUP_ROWS = 25_000
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def group_rows(spark: SparkSession) -> int:
     """The size above which the rows of one key are split over several tasks."""
@@ -74,6 +77,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is anything at the path."""
+    system, path = file_system(spark, folder)
+    return system.exists(path)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in ``folder``."""
     system, path = file_system(spark, folder)
@@ -86,7 +95,7 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as Parquet in the shared folder.
 
     This costs a little more than ``pin``, but later reads take only the columns that they need, and
@@ -94,8 +103,18 @@ def stage(rows: DataFrame) -> DataFrame:
     it: a checkpoint keeps its estimated size, which each pass squares until planning stalls.
     """
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression=compression)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the copies that ``stage`` has made for ``frames``, once nothing will read them again."""
+    for frame in frames:
+        if folder := _staged_folders.pop(frame, None):
+            system, path = file_system(frame.sparkSession, folder)
+            system.delete(path, True)
 
 
 @contextmanager

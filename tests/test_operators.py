@@ -44,8 +44,11 @@ def largest_task_share(spark, make_rows):
     return max(sizes) / sum(sizes)
 
 
-def test_no_task_gets_a_hot_group_whole(spark):
-    skewed = spark.range(0, 90_000, 1, 16).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+@pytest.mark.parametrize(
+    ("is_hot", "partitions"), [("id % 3 = 0", 16), ("id < 30000", 3)], ids=["strewn", "together"]
+)
+def test_no_task_gets_a_hot_group_whole(spark, is_hot, partitions):
+    skewed = spark.range(0, 90_000, 1, partitions).selectExpr("id", f"if({is_hot}, 0, id) AS k")
     even = spark.range(90_000).toDF("k")
 
     def running_count():
