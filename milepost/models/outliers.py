@@ -7,26 +7,27 @@ from pyspark.sql import DataFrame
 
 from milepost.analytics.report import count_per_link, measured_roads
 from milepost.models.link_facts import hashed, link_facts
-from milepost.operators.grouping import top_per_group
+from milepost.operators.ordered import OrderedGroups, sum_before
 from milepost.runtime import pin
 from milepost.schemas import LINK
 
-FEATURES = ("category", "limit_band", "county", "log_length", "unmeasured")
+FEATURES = ("category", "limit_band", "county", "log_length", "unmeasured", "unlisted")
 # Keeps the score finite if the model happens to fit every link.
 LEAST_SPREAD = 0.1
 
 
-def unusual_links(incidents: DataFrame, speed_limits: DataFrame, size: int = 100) -> DataFrame:
-    """The ``size`` links furthest above what their category, limit, length and county predict.
+def unusual_links(incidents: DataFrame, speed_limits: DataFrame, threshold: float = 2) -> DataFrame:
+    """Rank all links that lie far above what their category, limit, length and county predict.
 
     The model is a ridge regression on the logarithm of the count. On that scale the very outliers
     being sought cannot drag up the expectation for their kind of road. ``surprise`` is a link's
-    excess in standard deviations of the model's residuals.
+    excess in standard deviations of the model's residuals, and must be above the ``threshold``.
+    Links that have incidents but no speed-limit row are compared with each other.
     """
     links = pin(
-        link_facts(measured_roads(speed_limits), road_km="sum(metres) / 1000")
-        .join(count_per_link(incidents, "incident_count"), LINK, "left")
-        .fillna({"incident_count": 0})
+        link_facts(measured_roads(speed_limits), road_km="sum(metres) / 1000", unlisted="false")
+        .join(count_per_link(incidents, "incident_count"), LINK, "full")
+        .fillna({"incident_count": 0, "unlisted": True})
         .selectExpr(
             "*",
             "NOT coalesce(road_km > 0 AND road_km < double('inf'), false) AS unmeasured",
@@ -50,7 +51,9 @@ def unusual_links(incidents: DataFrame, speed_limits: DataFrame, size: int = 100
         "greatest(expm1(prediction), 0) AS expected_count",
         f"(label - prediction) / {spread}D AS surprise",
     )
-    ranked = top_per_group(
-        scored.where("surprise > 0"), [], ["surprise DESC", LINK], size, "link_rank"
+    unusual = scored.where(f"surprise > {float(threshold)}D")
+    unusual = pin(unusual.selectExpr("*", "0 AS ranking", "-surprise AS usualness"))
+    ranked = OrderedGroups(unusual, ["ranking"], ["usualness", LINK]).scan(
+        unusual, ahead=sum_before("1")
     )
-    return ranked.select("link_rank", *scored.columns)
+    return ranked.selectExpr("ahead + 1 AS link_rank", *scored.columns)

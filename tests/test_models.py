@@ -111,12 +111,22 @@ def test_a_link_is_unusual_for_its_kind_of_road_not_for_its_size(spark):
     incidents = frame(
         spark, [(link,) for link, n in counts.items() for _ in range(n)], f"{LINK} bigint"
     )
-    ranked = outliers.unusual_links(incidents, frame(spark, [*roads, {}], SPEED_LIMITS), size=2)
-    first, second = ranked.orderBy("link_rank").collect()
+    ranked = outliers.unusual_links(incidents, frame(spark, [*roads, {}], SPEED_LIMITS), 0)
+    first, second = ranked.orderBy("link_rank").take(2)
     assert (first[LINK], first["incident_count"]) == (50, 40)
     assert first["expected_count"] < 3 and first["surprise"] > 3 > second["surprise"]
 
 
+def test_all_unusual_links_are_ranked_even_without_a_speed_limit(spark, any_group_size):
+    roads = spark.range(2700).toDF(LINK).to(SPEED_LIMITS)
+    times = "if(id % 20 = 0, 200 + id % 7, 1)"
+    incidents = spark.range(3000).selectExpr(f"explode(array_repeat(id, int({times}))) AS {LINK}")
+    ranked = rows_of(outliers.unusual_links(incidents, roads), "link_rank", "surprise", LINK)
+    assert sorted(link for *_, link in ranked) == list(range(0, 3000, 20))
+    assert [rank for rank, *_ in ranked] == list(range(1, 151))
+    assert ranked == sorted(ranked, key=lambda row: (-row[1], row[2]))
+
+
 def test_distinct_link_estimates_are_close(spark, folder):
     exact = f"""SELECT fylke, coalesce(year::VARCHAR, 'all'), count(DISTINCT {LINK})
         FROM incidents JOIN speed_limits USING ({LINK})

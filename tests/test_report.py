@@ -30,9 +30,9 @@ def test_the_written_matrix_is_sorted_and_filled_with_zeros(spark, tmp_path):
         ),
         str(tmp_path / "report"),
     )
-    (file,) = (tmp_path / "report").glob("*.csv")
+    (file,) = (tmp_path / "report").glob("part-*")
     assert list(csv.reader(file.read_text().splitlines())) == [
-        ["year", "Europaveg", "Fylkesveg", "X", "x_"],
+        ["year", "Europaveg", "Fylkesveg", "X", "x"],
         ["2022", "4", "1", "1", "1"],
         ["2023", "2", "0", "0", "0"],
     ]
@@ -41,6 +41,17 @@ def test_the_written_matrix_is_sorted_and_filled_with_zeros(spark, tmp_path):
     ]
 
 
+def test_any_number_of_labels_become_exact_headings(spark, tmp_path):
+    labels = sorted(["year", "", 'a,"b"\n', *(f"road {n}" for n in range(10_001))])
+    roads = limits(spark, *((1, label) for label in labels), (2, "year"))
+    cells = publish_report(incidents(spark, (1, 2022), (2, 2023)), roads, str(tmp_path / "report"))
+    assert cells.count() == 2 * len(labels)
+    with next((tmp_path / "report").glob("part-*")).open(newline="") as file:
+        header, first, second = csv.reader(file)
+    assert header == ["year", *labels] and first == ["2022", *"1" * len(labels)]
+    assert second == ["2023", *"0" * (len(labels) - 1), "1"]
+
+
 def test_input_without_year_or_category_is_refused(spark):
     with pytest.raises(ColumnError, match="year"):
         report.pair_counts(incidents(spark).withColumnRenamed("year", "Year"), limits(spark))
