@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Row
 
 
@@ -20,10 +18,12 @@ class TableExists(MilepostError):
 
 
 class Refused(MilepostError):
-    """The input breaks a rule, so nothing was written. ``findings`` lists every offence."""
+    """The input breaks a rule, so nothing was written.
 
-    EXAMPLES = 5
+    ``findings`` lists every offence, and so does the table named ``log``. The message shows one.
+    """
 
-    def __init__(self, problem: str, findings: DataFrame, examples: Sequence[Row]):
-        super().__init__(f"{problem}, for example {[row.asDict() for row in examples]}")
+    def __init__(self, problem: str, findings: DataFrame, example: Row, log: str):
+        super().__init__(f"{problem}, for example {example.asDict()}. All cases are in {log}.")
         self.findings = findings
+        self.log = log

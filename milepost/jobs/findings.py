@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from milepost.errors import Refused
 from milepost.functions.literals import literal
 from milepost.runtime import alongside
 from milepost.tables.table import Table
@@ -22,6 +23,13 @@ def set_aside(findings: DataFrame, target: Table, topic: str) -> None:
     logger.info("Recorded %s in %s", topic.replace("_", " "), log.name)
 
 
+def refuse_if_any(findings: DataFrame, problem: str, target: Table, topic: str) -> None:
+    """If a check has found anything, set all of it aside and raise ``Refused``."""
+    if (example := findings.first()) is not None:
+        set_aside(findings, target, topic)
+        raise Refused(problem, findings, example, target.sibling(topic).name)
+
+
 def setting_aside(findings: DataFrame, target: Table, topic: str) -> AbstractContextManager[None]:
     """``set_aside``, while a block gets on with the job. It completes even if the block fails."""
     return alongside(target.spark, lambda: set_aside(findings, target, topic))

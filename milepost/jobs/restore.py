@@ -7,15 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType
 
-from milepost.functions.coercion import coerce
+from milepost.functions.coercion import coerce, to_number
 from milepost.functions.defaults import incident_defaults
 from milepost.functions.literals import is_in
+from milepost.jobs.findings import refuse_if_any
 from milepost.operators import constraints
-from milepost.operators.constraints import refuse_if_any
 from milepost.runtime import cached
 from milepost.schemas import INCIDENT_KEY, INCIDENT_REQUIRED, INCIDENTS
 from milepost.tables.warehouse import YearlyTable
 
+# How a backup spells the doubles that no delivery may have.
+_EXTREME_DOUBLE = r"^-?(?:Infinity|\d\.\d+E\d+)\z"
+
 
 def restore_incidents(
     rows: DataFrame, target: YearlyTable, load_time: datetime | None = None
@@ -24,19 +27,25 @@ def restore_incidents(
 
     Supplied ids and times are kept, and defaults fill only absent columns. The load is refused for
     an invalid value, a null in a required column, a closed year, or an ``(id, year)`` that repeats
-    or is stored already. Only the stored years that the load touches are read.
+    or is stored already. All offenders then go to ``<target>__refused_rows`` or
+    ``<target>__refused_keys``. Only the stored years that the load touches are read.
     """
     constraints.require_columns(rows, ["year"])
     typed = constraints.conform(rows, INCIDENTS, incident_defaults(load_time), _parse_stored_value)
+    is_open = is_in("year", target.open_years())
+    reason = f"""CASE
+        WHEN invalid IS NOT NULL THEN 'invalid_value'
+        WHEN {" OR ".join(f"{name} IS NULL" for name in INCIDENT_REQUIRED)} THEN 'missing_value'
+        WHEN NOT {is_open} THEN 'closed_year'
+    END"""
     with cached(typed) as batch:
         # This first pass runs on all partitions at once, and so fills the cache for the checks.
-        years = years_of(batch)
-        refuse_if_any(batch.where("invalid IS NOT NULL"), "Some values do not fit their column")
-        refuse_if_any(constraints.null_violations(batch, INCIDENT_REQUIRED), "Values are missing")
-        refuse_if_any(constraints.outside(batch, "year", target.open_years()), "A year is closed")
+        years = years_of(batch.where(is_open))
+        faulty = batch.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+        refuse_if_any(faulty, "Some rows cannot be stored", target, "refused_rows")
         stored = target.read().where(is_in("year", years))
         clashes = constraints.key_violations(batch, INCIDENT_KEY, stored).where("batch_rows > 0")
-        refuse_if_any(clashes, f"The load would break the key of {target.name}")
+        refuse_if_any(clashes, "The load would break the key", target, "refused_keys")
         target.append(batch.drop("invalid"))
 
 
@@ -47,4 +56,6 @@ def years_of(incidents: DataFrame) -> list[int]:
 
 def _parse_stored_value(text: str, kind: DataType) -> str:
     """Unlike a delivery, a table may hold infinite and huge doubles, and they must come back."""
-    return f"try_cast({text} AS double)" if isinstance(kind, DoubleType) else coerce(text, kind)
+    if not isinstance(kind, DoubleType):
+        return coerce(text, kind)
+    return f"if({text} RLIKE r'{_EXTREME_DOUBLE}', try_cast({text} AS double), {to_number(text)})"
