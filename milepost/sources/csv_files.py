@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.functions.csv_text import has_unclosed_quote, null_if_token
+from milepost.functions.csv_text import null_if_token
 from milepost.functions.literals import identifier
-from milepost.operators.grouping import summarize
-from milepost.operators.ordered import OrderedGroups, last_before, sum_before
-from milepost.runtime import stage
+from milepost.runtime import file_system, parallelism, stage
+from milepost.schemas import INCIDENT_LINES
+from milepost.sources import csv_splits
 from milepost.sources.deliveries import Deliveries
 
-# An unclosed quote would swallow the rest of its file. After this many lines the record is cut, so
-# no row grows without bound; its first part ends inside the quote, which refuses the file.
-MAX_LINES_PER_RECORD = 100_000
+SPLIT_BYTES = 8 * 2**20
 
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_ALONG_FILE = "PARTITION BY file_id ORDER BY split"
+_EARLIER = f"OVER ({_ALONG_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -43,53 +46,72 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr(*(f"{null_if_token(name)} AS {name}" for name in names))
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> Deliveries:
+def read_deliveries(
+    spark: SparkSession, paths: Sequence[str] | DataFrame, split_bytes: int = SPLIT_BYTES
+) -> Deliveries:
     """Read incident files, or all files below folders, that each have their own header.
 
-    Spark's CSV reader gives a file with quoted line breaks to a single task. Here files are read in
-    splits as plain lines, which are then put together into records; a record's ``line_no`` is the
-    line that it starts on. A ``file_id`` stands for the path, size and modification time, so a file
-    that is sent again gets a new one. A missing path is an error.
+    Every path is a delivery, even if its file is absent or empty, and whatever its name. ``paths``
+    may be a frame of ``file_id`` and ``file_path``. Otherwise an id stands for the path, size and
+    modification time, so a file that is sent again gets a new one. Executors must be able to open
+    the paths through Arrow's file systems.
+
+    A file is read in splits, although quoted fields may span lines, and its text is never shuffled.
+    ``line_no`` counts records, from 1 for the header. Empty lines are none.
     """
-    file_id = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-    physical = stage(
-        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-            f"{file_id} AS file_id",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS text",
+    tasks = parallelism(spark)
+    files = _list(paths if isinstance(paths, DataFrame) else _as_frame(spark, paths))
+    surveys = (
+        files.where("size > 0")
+        .selectExpr("*", f"explode(sequence(0L, (size - 1) DIV {split_bytes:d})) AS split")
+        .repartition(tasks, "file_id", "split")
+        .mapInArrow(
+            partial(csv_splits.survey_splits, split_bytes), from_arrow_schema(csv_splits.SURVEYS)
         )
     )
-    files = physical.where("split = 0").select("file_id", "file_path").distinct()
-    return Deliveries(stage(_assemble_records(physical.drop("file_path"))), files)
+    ranges = _record_ranges(surveys).repartition(tasks, "file_id", "start")
+    return Deliveries(stage(ranges.mapInArrow(csv_splits.read_records, INCIDENT_LINES)), files)
+
+
+def _as_frame(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A relative path means what it means on this machine, not on an executor."""
+    located = (file_system(spark, path) for path in paths)
+    rows = [(None, system.makeQualified(path).toString()) for system, path in located]
+    return spark.createDataFrame(rows, "file_id bigint, file_path string")
+
+
+def _list(paths: DataFrame) -> DataFrame:
+    dealt = paths.select("file_id", "file_path").repartition(parallelism(paths.sparkSession))
+    files = dealt.mapInArrow(csv_splits.list_files, from_arrow_schema(csv_splits.LISTING))
+    file_id = F.coalesce("file_id", F.xxhash64("file_path", "size", "modified"))
+    return stage(files.withColumn("file_id", file_id).dropDuplicates(["file_id"]))
 
 
-def _assemble_records(physical: DataFrame) -> DataFrame:
-    """Number the records of each file, joining the lines that a quoted field spans.
+def _record_ranges(surveys: DataFrame) -> DataFrame:
+    """For each split in which records start, the bytes of just those records.
 
-    Whether a line ends inside quotes depends on whether it began there. So a line either keeps that
-    state, flips it, or forces it. The state at any line is the last forced one, flipped as often as
-    lines have flipped it since, which running values can tell without reading a file in sequence.
+    A split either keeps the state of being inside quotes, flips it, or forces it. The state at any
+    split is the last forced one, flipped as often as splits have flipped it since. A quote that is
+    never closed makes its record malformed whatever follows, so that is not read beyond its split.
     """
-    along = OrderedGroups(physical, ["file_id"], ["split", "place"])
-    effects = physical.selectExpr(
-        "*",
-        f"int({has_unclosed_quote('text')}) AS from_outside",
-        f"""int({has_unclosed_quote("concat(chr(34), text)")}) AS from_inside""",
-    )
-    counted = along.scan(
-        effects, lines=sum_before("1"), flips=sum_before("int(from_outside > from_inside)")
-    )
-    forced = "if(from_outside = from_inside, from_outside + flips, NULL)"
-    placed = along.scan(counted, forced=last_before(forced)).selectExpr(
-        "*", "(coalesce(forced, 0) + flips) % 2 = 0 AS starts_record"
-    )
-    begun = along.scan(placed, begun=last_before("if(starts_record, lines, NULL)"))
-    first_line = f"if(starts_record, lines, lines - (lines - begun) % {MAX_LINES_PER_RECORD})"
-    text = "array_join(sort_array(collect_list((lines, text))).text, chr(10))"
-    return summarize(
-        begun,
-        ["file_id", f"{first_line} + 1 AS line_no"],
-        line_text=rf"regexp_replace({text}, r'\r\z', '')",
+    ends = "readings[0].ends_inside AS from_outside", "get(readings, 1).ends_inside AS from_inside"
+    flips = f"coalesce(count_if(from_outside > from_inside) {_EARLIER}, 0) AS flips"
+    forced = "if(from_outside <> from_inside, NULL, from_outside + flips)"
+    inside = f"int((coalesce(last({forced}, true) {_EARLIER}, 0) + flips) % 2)"
+    unclosed = "max_by(ends_inside, split) OVER (PARTITION BY file_id) = 1 AS unclosed"
+    following = f"lead(first_record) OVER ({_ALONG_FILE})"
+    return (
+        surveys.selectExpr("*", *ends)
+        .selectExpr("*", flips)
+        .selectExpr("*", f"readings[{inside}] AS reading")
+        .select("*", "reading.*")
+        .selectExpr("*", unclosed)
+        .where("records > 0")
+        .selectExpr(
+            "file_id",
+            "file_path",
+            "first_record AS start",
+            f"coalesce({following}, if(unclosed, end, size)) AS end",
+            f"coalesce(sum(records) {_EARLIER}, 0) AS records_before",
+        )
     )

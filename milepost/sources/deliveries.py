@@ -21,6 +21,7 @@ from milepost.schemas import INCIDENT_FIELDS
 FIELDS = tuple(INCIDENT_FIELDS.names)
 EXPECTED_NAMES = f"array({', '.join(map(literal, FIELDS))})"
 GOOD_HEADER = "names IS NOT NULL AND header_fault IS NULL"
+ABSENCE = "if(size IS NULL, 'missing', 'empty')"
 
 _IS_RECORD = "line_no > 1 AND line_text <> ''"
 _UNKNOWN_NAMES = f"array_except(names, {EXPECTED_NAMES})"
@@ -35,7 +36,8 @@ END"""
 class Deliveries:
     """The ``files`` listed by ``file_id`` and ``file_path``, with their text in ``lines``.
 
-    Without a list, they are all the files that have text.
+    Without a list, they are all the files that have text. A listed file without text is missing,
+    unless the list gives it a ``size``: then it is there, but empty.
     """
 
     def __init__(self, lines: DataFrame, files: DataFrame | None = None):
@@ -44,9 +46,10 @@ class Deliveries:
 
     @property
     def files(self) -> DataFrame:
-        """``file_id`` and ``file_path`` of each delivery."""
+        """``file_id``, ``file_path`` and, where it is known, the ``size`` of each delivery."""
         listing = self.manifest if self._listed is None else self._listed
-        return listing.select("file_id", "file_path")
+        size = "size" if "size" in listing.columns else "bigint(NULL) AS size"
+        return listing.selectExpr("file_id", "file_path", size)
 
     def among(self, others: DataFrame, how: str = "left_semi") -> Deliveries:
         """The deliveries whose ``file_id`` is among ``others``, or with ``left_anti`` is not."""
@@ -58,18 +61,14 @@ class Deliveries:
 
         All three are null for a file that is listed but has no text.
         """
-        # All text but the header is dropped first, as the aggregation sorts its input.
-        slim = self.lines.selectExpr(
-            "file_id", f"{_IS_RECORD} AS is_record", "if(line_no = 1, line_text, '') AS header"
-        )
-        found = summarize(
-            slim, ["file_id"], record_count="count_if(is_record)", header="max(header)"
-        )
+        counts = summarize(self.lines, ["file_id"], record_count=f"count_if({_IS_RECORD})")
+        headers = self.lines.where("line_no = 1").selectExpr("file_id", "line_text AS header")
+        found = counts.join(headers, "file_id", "left").fillna({"header": ""})
         named = found.selectExpr(
             "file_id", "record_count", f"{csv_text.header_names('header')} AS names"
         ).selectExpr("*", f"{_HEADER_FAULT} AS header_fault")
         if self._listed is None:
-            return stage(named.selectExpr("*", "string(NULL) AS file_path"))
+            return stage(named.selectExpr("*", "string(NULL) AS file_path", "bigint(NULL) AS size"))
         return stage(self.files.join(named, "file_id", "left"))
 
     def records(self, of_files: str) -> DataFrame:
@@ -94,6 +93,19 @@ class Deliveries:
             .selectExpr("*", *typed)
         )
 
+    def scan(self) -> DataFrame:
+        """Each record with its file and typed fields, and one row for each file that gives none.
+
+        Such a row has no ``line_no``, and says why in ``file_fault``.
+        """
+        fault = f"""CASE
+            WHEN names IS NULL THEN {ABSENCE}
+            ELSE coalesce(header_fault, if(record_count = 0, 'no records', NULL))
+        END"""
+        files = self.manifest.selectExpr("file_id", f"{fault} AS file_fault").dropna()
+        records = self.records(GOOD_HEADER).select("file_id", "line_no", "malformed", *FIELDS)
+        return records.unionByName(files, allowMissingColumns=True)
+
     def checked_records(self, open_years: Collection[int]) -> DataFrame:
         """The typed records of the files with a good header, each with its ``violations``.
 

@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from random import Random
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from milepost.errors import ColumnError, Refused
 from milepost.jobs import load
@@ -20,7 +19,7 @@ from milepost.schemas import INCIDENTS
 from milepost.sources import csv_files
 from milepost.sources.deliveries import FIELDS
 from milepost.tables.table import Table
-from tests.support import HEADER, NOON, crash_in, deliveries, duck, frame, rows_of, settings
+from tests.support import HEADER, NOON, crash_in, deliveries, duck, frame, rows_of
 
 GOOD = [HEADER, "1,0.1,ja,0.5,2023", "", '2,NA," a ""b"", c",,2024.0']
 GOOD_ROWS = [(1, 0.1, "ja", 0.5, 2023), (2, None, ' a "b", c', None, 2024)]
@@ -138,38 +137,60 @@ def test_quarantine_sorts_records_three_ways(spark, warehouse):
     assert rows_of(good.sibling("skipped_files").read(), "file_id") == [(2,)]
 
 
-def test_real_files_are_cut_into_the_records_that_the_csv_module_finds(
-    spark, tmp_path, any_group_size
-):
+@pytest.mark.parametrize("split_bytes", [7, 300, 10_000])
+def test_real_files_are_cut_into_the_records_that_the_csv_module_finds(spark, tmp_path, split_bytes):
     random = Random(1)
-    pieces = ["a", "å", ",", ",", '"', '"', "\n", "\r\n"]
-    texts = ["h\n" + "".join(random.choices(pieces, k=size)) + 'z"z' for size in (3000, 40, 40, 0)]
+    pieces = ["a", "å", ",", ",", '"', '"', "\n", "\r\n", "\r"]
+    texts = ["".join(random.choices(pieces, k=size)) + 'z"z' for size in (3000, *[40] * 8, 0)]
     for number, text in enumerate(texts):
-        (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = csv_files.read_deliveries(spark, [str(tmp_path)])
+        (tmp_path / f"{number}.csv").write_bytes(("\ufeff" * (number % 2) + text).encode())
+    found = csv_files.read_deliveries(spark, [str(tmp_path)], split_bytes)
     lines = rows_of(found.lines.join(found.files, "file_id"), "file_path", "line_no", "line_text")
-    expected = [fields for text in texts for fields in csv.reader(io.StringIO(text, newline=""))]
-    assert [next(csv.reader([text]), []) for *_, text in lines] == expected
+    records = (filter(None, csv.reader(io.StringIO(text, newline=""))) for text in texts)
+    expected = [numbered for own in records for numbered in enumerate(own, 1)]
+    assert [(number, next(csv.reader([text]))) for _, number, text in lines] == expected
 
 
-def test_an_unclosed_quote_refuses_its_file_without_gathering_it(
-    spark, warehouse, tmp_path, monkeypatch
+def test_a_record_may_be_of_any_length_but_an_unclosed_one_is_not_gathered(
+    spark, warehouse, tmp_path
 ):
-    monkeypatch.setattr(csv_files, "MAX_LINES_PER_RECORD", 3)
-    (tmp_path / "a.csv").write_text('year,vegvedlikehold\n2022,"open\n' + "2022,ja\n" * 20)
-    found = csv_files.read_deliveries(spark, [str(tmp_path / "a.csv")])
-    assert max(text.count("\n") for (text,) in rows_of(found.lines, "line_text")) == 2
-    assert rows_of(load.load_incidents(found, warehouse.incidents), "outcome") == [("bad_rows",)]
-    with pytest.raises(AnalysisException):
-        csv_files.read_deliveries(spark, [str(tmp_path / "absent.csv")])
+    note = "2022,ja\r\n" * 100_002
+    (tmp_path / "closed.csv").write_bytes(f'year,vegvedlikehold\n2022,"{note}"\n2023'.encode())
+    (tmp_path / "open.csv").write_bytes(f'year,vegvedlikehold\n2022,"{note}'.encode())
+    found = csv_files.read_deliveries(spark, [str(tmp_path)], split_bytes=50_000)
+    assert sorted(len(text) for (text,) in rows_of(found.lines, "line_text"))[-2] < 50_100
+    outcomes = load.load_incidents(found, warehouse.incidents)
+    assert rows_of(outcomes, "outcome", "records_read") == [("bad_rows", 1), ("loaded", 2)]
+    assert rows_of(warehouse.incidents.read(), "vegvedlikehold") == [(None,), (note,)]
+
+
+def test_every_path_gets_an_outcome_whatever_its_name(spark, warehouse, tmp_path):
+    files = {
+        "_first.csv": ("year\n2022", "loaded"),
+        ".second": ("\ufeff\r\n\nyear\r2023\r", "loaded"),
+        "a [1], {b}%20*.txt": ('"year"\n', "loaded"),
+        "zero.csv": ("", "empty"),
+        "blank.csv": ("\ufeff\n\r\n", "empty"),
+        "wrong.csv": ('"ye\nar"\n2022', "bad_header"),
+        "absent.csv": (None, "missing"),
+    }
+    for name, (text, _) in files.items():
+        if text is not None:
+            (tmp_path / name).write_bytes(text.encode())
+    found = csv_files.read_deliveries(spark, [str(tmp_path / name) for name in [*files, "."]])
+    outcomes = rows_of(load.load_incidents(found, warehouse.incidents), "file_path", "outcome")
+    assert [(path.rpartition("/")[2], outcome) for path, outcome in outcomes] == [
+        (name, outcome) for name, (_, outcome) in sorted(files.items())
+    ]
+    assert rows_of(warehouse.incidents.read(), "year") == [(2022,), (2023,)]
+    assert rows_of(found.scan(), "file_id") == rows_of(found.files, "file_id")
 
 
 def test_a_backup_comes_back_unchanged(spark, warehouse, tmp_path):
     texts = [
-        " a ", '"', '""', "a\r\nb\r", "\n", "\\", '\\"', "#", "\ufeffå🚧", "\0", "x," * 100_000, None
+        " a ", '"', '""', "a\r\nb\r", "\n", "\\", '\\"', "#", "\ufeffå🚧", "\0", '\0"', "x," * 100_000, None
     ]
-    doubles = [math.inf, 1e300, 5e-324, None] * 3
+    doubles = [math.inf, 1e300, 5e-324, None] * 4
     moment = datetime(2023, 3, 12, 2, 30, 0, 1)
     rows = [
         (f"{n:02}", moment, NOON, 2**63 - 1, doubles[n], text, 0.1, 2022)
@@ -199,6 +220,15 @@ def test_one_bad_row_refuses_a_restore(spark, warehouse, second):
     assert table.read().count() == 1
 
 
+def test_a_restore_refuses_invalid_numbers_and_stores_every_offender(spark, warehouse):
+    texts = ["70d", "1f", "inf", "0x1p3", "1e20", "+Infinity", "40,5"]
+    with pytest.raises(Refused, match="refused_rows"):
+        rows = frame(spark, [(2022, text) for text in [*texts, "0.5"]], "year int, rand_float string")
+        restore_incidents(rows, warehouse.incidents)
+    logged = rows_of(warehouse.incidents.sibling("refused_rows").read(), "invalid")
+    assert logged == sorted((f"rand_float={text}",) for text in texts)
+
+
 def test_defaults_fill_only_absent_columns(spark, warehouse):
     table = warehouse.incidents
     rows = [("a", year, NOON.replace(tzinfo=UTC)) for year in (2022.0, 2023.0)]
