@@ -39,13 +39,6 @@ def speed_limit_history(deliveries: DataFrame) -> DataFrame:
     ).select("nvdb_id", "valid_from", "valid_to", "fartsgrense", "version_count")
 
 
-def with_previous_limit(limits: DataFrame) -> DataFrame:
-    """One row per version among ``dated_limits``, with the ``previous_limit`` of its object."""
-    versions = latest(limits, VERSION, ["record_id"])
-    in_time = OrderedGroups(limits, ["nvdb_id"], ["sist_modifisert"])
-    return in_time.scan(versions, previous_limit=last_before("fartsgrense"))
-
-
 def incidents_by_valid_limit(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Incidents per year and the speed limit that was in force in that year.
 

@@ -13,7 +13,7 @@ from milepost.operators.flatten import leaves
 from milepost.operators.grouping import summarize
 from milepost.runtime import pin
 from milepost.schemas import SPEED_LIMITS, TEXT
-from milepost.sources.pages import readable
+from milepost.sources.pages import examine
 
 
 def coercion_losses(objects: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def profile(rows: DataFrame, table_name: str, required: Collection[str] = ()) ->
 
 def schema_drift(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """The keys, two levels deep, that the service sends for each object type, and how often."""
-    objects = readable(pages).selectExpr("fetch_id", "explode(objects) AS object")
+    objects = examine(pages).selectExpr("fetch_id", "explode(elements) AS object")
     # A key with a dot in it can spell the same path as a nested key, and must not count twice. The
     # null path, which every object gets once, counts the objects themselves.
     paths = objects.selectExpr("fetch_id", f"{key_paths('object')} AS keys").selectExpr(

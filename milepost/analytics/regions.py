@@ -67,3 +67,15 @@ def top_links(incidents: DataFrame, speed_limits: DataFrame, size: int = 10) ->
         counted, ["fylke", "year"], ["incident_count DESC", LINK], size, "link_rank"
     )
     return ranked.select("fylke", "year", "link_rank", LINK, "incident_count", "highest_limit")
+
+
+def region_coverage(incidents: DataFrame, speed_limits: DataFrame) -> DataFrame:
+    """Speed-limit rows, their links and their pairs per county and municipality, null or not."""
+    links = summarize(speed_limits, [LINK, "fylke", "kommune"], objects="count(*)")
+    return summarize(
+        links.join(count_per_link(incidents, "incidents"), LINK, "left"),
+        ["fylke", "kommune"],
+        limit_rows="sum(objects)",
+        link_count=f"count({LINK})",
+        pair_count="sum(objects * coalesce(incidents, 0))",
+    )

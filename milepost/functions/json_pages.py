@@ -1,66 +1,84 @@
 """Reading the JSON pages of the road-object service.
 
 A page is ``{"objekter": [...], "metadata": {"neste": {"href": "<next page>"}}}``.
+
+Spark's parser reads a numeral with a fraction or an exponent as a double. Such numerals are put in
+quotes beforehand, so that each reaches its field with its own digits.
 """
 
 from __future__ import annotations
 
-from milepost.schemas import ROAD_OBJECT
+import uuid
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_OUTLINE = "struct<objekter: array<string>, metadata: struct<neste: struct<href: string>>>"
-# Spark 4.1 decodes variant text with the JVM's default charset, which need not be UTF-8. Taking no
-# characters from the body makes each executor try this itself, where a constant would be folded.
-_VARIANTS_KEEP_TEXT = """string(parse_json(left({}, 0) || '"å"')) = 'å'"""
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from milepost.schemas import ROAD_OBJECT, TEXT, record
 
-def outline(body: str) -> str:
-    """A shallow parse of a page, to be read by the four functions below.
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_misfit')"""
+# A word that no page can contain.
+_MARK = f"m{uuid.uuid4().hex}"
+_PAGE = f"struct<objekter: array<string>, metadata: struct<neste: struct<href: string>>, {_MARK}: int>"
 
-    Spark stops at the end of the first JSON value and keeps what it read before a cut. Placing a
-    marker behind the body shows whether all of it, and nothing more, was one value.
-    """
-    wrapped = f"""concat('{{"pages":[', {body}, '],"whole":true}}')"""
-    return f"from_json({wrapped}, 'pages array<{_OUTLINE}>, whole boolean', {_STRICT})"
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_SHORT_INTEGER = r"-?\d{1,18}+(?![.eE\d])"
+_NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+# Each match begins where the last one ended, and so always knows whether it is inside a string.
+_NEXT_NUMERAL = rf'\G((?:"{_IN_STRING}"|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMERAL})'
+_NEXT_NUMERAL_OR_LISTED_STRING = (
+    rf'\G((?:"{_IN_STRING}"\s*+:(?:\s*+"{_IN_STRING}")?+|[^"\d-]++|{_SHORT_INTEGER})*+)'
+    rf'(?:({_NUMERAL})|"({_IN_STRING})")'
+)
 
 
-def page_fault(status: str, parsed: str) -> str:
-    """Why a page is unreadable, ``request_error`` or ``bad_json``; null if it is readable."""
-    return f"""CASE
-        WHEN NOT {status} <=> 200 THEN 'request_error'
-        WHEN {parsed}.whole IS NULL OR array_size({parsed}.pages) > 1 THEN 'bad_json'
-        WHEN get({parsed}.pages, 0) IS NULL THEN 'bad_json'
-    END"""
+def outline(body: str, *, restorable: bool = False) -> str:
+    """A page's ``metadata`` and, each as text, its ``objekter``; null unless it is one JSON object.
 
+    With ``restorable``, the elements note what was a numeral and what a string, for ``restored``.
 
-def outlined_objects(parsed: str) -> str:
-    """The objects on a page as JSON texts, in which numbers may be rounded to doubles."""
-    return f"get({parsed}.pages, 0).objekter"
+    Spark stops at the end of the first value, so a marked second one shows that the body ended where
+    it should. Spark also carries on after an error. That is wanted for a part of the wrong shape, so
+    a page with any error has its syntax checked.
+    """
+    if restorable:
+        exact = f"""regexp_replace({body}, r'{_NEXT_NUMERAL_OR_LISTED_STRING}', '$1"{_MARK}$2:$3"')"""
+    else:
+        exact = f"""regexp_replace({body}, r'{_NEXT_NUMERAL}', '$1"$2"')"""
+    wrapped = f"""concat('{{"{_MARK}":[', {exact}, ',{{"{_MARK}":1}}]}}')"""
+    parsed = f"from_json({wrapped}, '{_MARK} array<{_PAGE}>, _misfit string', {_OPTIONS})"
+    is_whole = f"""get(read.{_MARK}, 1).{_MARK} = 1
+        AND (read._misfit IS NULL OR json_array_length('[' || {exact} || ']') = 1)"""
+    return f"transform(array({parsed}), read -> if({is_whole}, read.{_MARK}[0], NULL))[0]"
 
 
-def object_count(parsed: str) -> str:
-    """The number of objects on a page; 0 if the list is absent."""
-    return f"coalesce(array_size({outlined_objects(parsed)}), 0)"
+def page_fault(status: str, page: str) -> str:
+    """Why a page with this ``outline`` is unreadable; null if it is readable."""
+    return f"CASE WHEN NOT {status} <=> 200 THEN 'request_error' WHEN {page} IS NULL THEN 'bad_json' END"
 
 
-def next_link(parsed: str) -> str:
-    """The link to the next page; null if it is absent or empty."""
-    return f"nullif(get({parsed}.pages, 0).metadata.neste.href, '')"
+def road_object(element: str) -> str:
+    """An element as the declared ``ROAD_OBJECT``. A part of the wrong shape is null by itself.
 
+    Spark loses its place after a misfit in a list, so such an object is read again list by list.
+    """
+    direct = _parse(element, record(*ROAD_OBJECT, _misfit=TEXT))
+    fitting = f"struct({', '.join(f'whole.{name}' for name in ROAD_OBJECT.names)})"
+    shallow = _parse(element, _with_text_lists(ROAD_OBJECT))
+    careful = f"transform(array({shallow}), part -> {_parse_lists('part', ROAD_OBJECT)})[0]"
+    return f"transform(array({direct}), whole -> if(whole._misfit IS NULL, {fitting}, {careful}))[0]"
 
-def page_objects(body: str) -> str:
-    """The objects of a readable page, as an array of the declared ``ROAD_OBJECT`` type."""
-    declared = ROAD_OBJECT.simpleString()
-    return f"""coalesce(
-        {_through_variant(body, declared)},
-        transform({_through_text(body)}, element -> from_json(element, '{declared}')))"""
 
+def restored(element: str) -> str:
+    """A restorable element as JSON text with the value that it had on the page."""
+    quoted = f"substr(to_json(array({element})), 2, length(to_json(array({element}))) - 2)"
+    text = f"if(startswith({element}, '{_MARK}'), {quoted}, coalesce({element}, 'null'))"
+    return f"""regexp_replace(replace({text}, '{_MARK}:'), '"{_MARK}([^:]++):"', '$1')"""
 
-def page_object_texts(body: str) -> str:
-    """The objects of a readable page, each as JSON text."""
-    return f"""coalesce(
-        transform({_through_variant(body, "variant")}, element -> to_json(element)),
-        {_through_text(body)})"""
+
+def id_text(element: str) -> str:
+    """The ``id`` of a restorable element, as it was written."""
+    return f"regexp_replace({_parse(element, record(id=TEXT))}.id, '^{_MARK}(.+):$', '$1')"
 
 
 def key_paths(object_text: str) -> str:
@@ -79,12 +97,20 @@ def key_paths(object_text: str) -> str:
     return f"flatten(zip_with({both}, (own, typed) -> {family}))"
 
 
-def _through_variant(body: str, element: str) -> str:
-    """Keeps every digit of a number, but is null for repeated keys or if it would garble text."""
-    objects = f"try_variant_get(try_parse_json({body}), '$.objekter', 'array<{element}>')"
-    return f"CASE WHEN {_VARIANTS_KEEP_TEXT.format(body)} THEN {objects} END"
+def _parse(text: str, kind: DataType) -> str:
+    return f"from_json({text}, '{kind.simpleString()}', {_OPTIONS})"
+
+
+def _with_text_lists(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return record(**{field.name: _with_text_lists(field.dataType) for field in kind})
+    return ArrayType(TEXT) if isinstance(kind, ArrayType) else kind
 
 
-def _through_text(body: str) -> str:
-    """Works on any page, but rounds a number with a fraction or an exponent to a double."""
-    return f"from_json({body}, 'objekter array<string>').objekter"
+def _parse_lists(value: str, kind: DataType) -> str:
+    if kind == _with_text_lists(kind):
+        return value
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, entry -> {_parse('entry', kind.elementType)})"
+    fields = (f"{_parse_lists(f'{value}.{f.name}', f.dataType)} AS {f.name}" for f in kind)
+    return f"struct({', '.join(fields)})"

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from milepost.functions.json_pages import page_objects
 from milepost.operators.grouping import summarize
 from milepost.runtime import pin
 from milepost.schemas import INT, ROAD_OBJECT, record
@@ -32,7 +31,7 @@ def land_leg(
     if cursors.isEmpty():
         return False
     walk = service.follow(cursors, visited=visited, max_pages=max_pages)
-    filled = walk.pages().selectExpr(*STEPS.names, f"{page_objects('body')} AS objects")
+    filled = walk.pages().select(*STEPS.names, "objects")
     others = walk.steps.where("object_count = 0").select(*STEPS.names)
     rows = filled.unionByName(others, allowMissingColumns=True).selectExpr("*", f"{leg} AS leg")
     landing.replace_where("leg", [leg], rows)
@@ -43,6 +42,7 @@ def land_fetches(
     fetches: DataFrame, service: PagedService, landing: Table, pages_per_leg: int = 1_000
 ) -> None:
     """Land all fetches to their ends. After a stop, call it again with the same arguments."""
+    service = service.limited_to(fetches)
     while land_leg(fetches, service, landing, pages_per_leg):
         pass
 

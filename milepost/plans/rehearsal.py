@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from milepost.errors import MilepostError, Refused
+from milepost.runtime import concurrently
 from milepost.tables.table import Table
 from milepost.tables.warehouse import Warehouse, YearlyTable
 
@@ -29,6 +30,17 @@ def stored_speed_limits(speed_limits: DataFrame) -> Table:
     return table
 
 
+def stored_tables(incidents: DataFrame, speed_limits: DataFrame) -> Warehouse:
+    """A scratch warehouse whose two tables start with these rows."""
+    warehouse = Warehouse.scratch(incidents.sparkSession).create()
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.incidents.append(incidents),
+        lambda: warehouse.speed_limits.append(speed_limits),
+    )
+    return warehouse
+
+
 @contextmanager
 def expect_refusal(offered: DataFrame) -> Iterator[None]:
     """Log the refusal that the block must meet. Only an empty offer may pass."""

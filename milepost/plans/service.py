@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.analytics import object_checks
 from milepost.jobs import ingest, landing
 from milepost.jobs.findings import set_aside
+from milepost.jobs.organize import store_by_region
 from milepost.operators.flatten import flatten
 from milepost.operators.grouping import summarize
 from milepost.plans.rehearsal import stored_speed_limits
+from milepost.runtime import stage
 from milepost.sources import pages
-from milepost.sources.http_pages import Transport
 from milepost.sources.landed import Landed
 from milepost.sources.live_service import LiveService
+from milepost.sources.recorded_service import RecordedService
 from milepost.sources.service import PLACE, first_cursors, first_requests
-from milepost.tables.layout import store_by_region
 from milepost.tables.warehouse import Warehouse
 
 
@@ -31,14 +32,14 @@ def scan_paginated_api(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_live_service(
-    spark: SparkSession, folder: str, transport: Transport | None = None
+    spark: SparkSession, folder: str, service: LiveService | None = None
 ) -> DataFrame:
     """The objects of every fetch, of any type, requested from the service itself in parallel.
 
     Each has its flat columns and all its ``properties`` as JSON. Failed fetches are set aside.
     """
     fetches = Landed(spark, folder).api_fetches
-    walk = LiveService(transport).follow(first_cursors(fetches))
+    walk = (service or LiveService()).follow(first_cursors(fetches))
     set_aside(walk.failures(), Warehouse.scratch(spark).table("objects"), "failed_fetches")
     typed = walk.of_fetches(fetches.select("fetch_id", "object_type")).objects("object_type")
     return flatten(typed, [*PLACE, "object_type", "to_json(egenskaper) AS properties"])
@@ -47,7 +48,8 @@ def scan_live_service(
 def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:
     """How each fetch ends, what it reads, and how many recorded pages it never reaches."""
     landed = Landed(spark, folder)
-    outcomes = landed.service.follow(first_cursors(landed.api_fetches)).outcomes()
+    service = RecordedService(landed.api_pages, links_only=True)
+    outcomes = service.follow(first_cursors(landed.api_fetches)).outcomes()
     recorded = summarize(landed.api_pages, ["fetch_id"], recorded="count(*)")
     return outcomes.join(recorded, "fetch_id", "left").selectExpr(
         "fetch_id",
@@ -61,9 +63,9 @@ def walk_page_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 def unnest_json_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per object of every readable page, linked to or not. Other pages are set aside."""
-    landed = Landed(spark, folder).api_pages
-    set_aside(pages.unreadable(landed), Warehouse.scratch(spark).table("pages"), "unreadable")
-    return pages.object_texts(pages.readable(landed))
+    examined = stage(pages.examine(Landed(spark, folder).api_pages, restorable=True))
+    set_aside(pages.unreadable(examined), Warehouse.scratch(spark).table("pages"), "unreadable")
+    return pages.object_texts(examined)
 
 
 def page_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +111,7 @@ def resume_ingest(spark: SparkSession, folder: str, stop_after_pages: int = 2) -
     """The objects of all fetches, landed by a run that stops early and one that takes over."""
     landed = Landed(spark, folder)
     table = Warehouse.scratch(spark).table("landed_pages")
-    landing.land_leg(landed.api_fetches, landed.service, table, stop_after_pages)
-    landing.land_leg(landed.api_fetches, landed.service, table)
+    service = landed.service.limited_to(landed.api_fetches)
+    landing.land_leg(landed.api_fetches, service, table, stop_after_pages)
+    landing.land_leg(landed.api_fetches, service, table)
     return flatten(landing.landed_objects(table), PLACE, ["nvdb_id"])

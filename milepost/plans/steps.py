@@ -35,8 +35,8 @@ def scan_request_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The objects of all readable pages as one flat table, with their repeats."""
-    objects = pages.road_objects(pages.readable(Landed(spark, folder).api_pages), ["fetch_id"])
-    return flatten(objects, ["fetch_id"])
+    parsed = pages.with_objects(pages.examine(Landed(spark, folder).api_pages))
+    return flatten(pages.road_objects(parsed, ["fetch_id"]), ["fetch_id"])
 
 
 def nested_field(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics.object_checks import describe, profile
-from milepost.jobs import inspection, repair, restore
-from milepost.plans.rehearsal import expect_refusal, stored_incidents
-from milepost.runtime import concurrently, new_folder, pin
+from milepost.analytics.regions import region_coverage
+from milepost.jobs import ingest, inspection, load, organize, repair, restore
+from milepost.jobs.compact import TARGET_FILE_BYTES, compact
+from milepost.plans.rehearsal import expect_refusal, stored_incidents, stored_tables
+from milepost.runtime import new_folder, pin
 from milepost.schemas import INCIDENT_REQUIRED, SPEED_LIMIT_KEY, SPEED_LIMITS
 from milepost.sources.csv_files import read_csv, write_csv
 from milepost.sources.landed import Landed
-from milepost.tables.layout import LinkBuckets, store_by_region
 from milepost.tables.warehouse import INCIDENT_TABLE, SPEED_LIMIT_TABLE, Warehouse
 
 
@@ -20,14 +21,7 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     The namespace is dropped afterwards, twice, as both steps are safe to repeat.
     """
-    landed = Landed(spark, folder)
-    warehouse = Warehouse.scratch(spark).create()
-    concurrently(
-        spark,
-        lambda: warehouse.incidents.append(landed.incidents),
-        lambda: warehouse.speed_limits.append(landed.speed_limits),
-    )
-    warehouse.create()
+    warehouse = stored_tables(*Landed(spark, folder).stored).create()
     incidents, limits = (
         describe(table.read(), table.short_name)
         for table in (warehouse.incidents, warehouse.speed_limits)
@@ -90,16 +84,39 @@ def remove_reloaded_incidents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compact_incidents(
+    spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The incident table after four loads, one per quarter, whose files have then been merged."""
+    incidents = Landed(spark, folder).incidents
+    table = Warehouse.scratch(spark).create(restore.years_of(incidents)).incidents
+    for quarter in range(1, 5):
+        table.append(incidents.where(f"quarter(created_at) = {quarter}"))
+    compact(table, target_bytes)
+    return table.read()
+
+
 def bucket_by_link(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the join on each link, from copies of both tables that are bucketed by link."""
-    landed, warehouse = Landed(spark, folder), Warehouse.scratch(spark)
-    copies = LinkBuckets(warehouse.incidents, warehouse.speed_limits)
-    copies.store(landed.incidents, landed.speed_limits)
-    return copies.join_sizes()
+    warehouse = stored_tables(*Landed(spark, folder).stored)
+    organize.organize_by_link(warehouse)
+    return organize.join_sizes(warehouse)
+
+
+def keep_table_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits, links and pairs per municipality, after an ingest and a load into organized tables."""
+    landed = Landed(spark, folder)
+    warehouse = stored_tables(*landed.stored)
+    organize.organize_by_link(warehouse)
+    limits, incidents = warehouse.speed_limits, warehouse.incidents
+    fetches = ingest.full_fetches(landed.api_fetches)
+    ingest.ingest_speed_limits(fetches, landed.service, limits, mode="replace", allow_partial=True)
+    load.load_incidents(landed.deliveries, incidents)
+    return region_coverage(incidents.read(), limits.read())
 
 
 def cluster_by_region(spark: SparkSession, folder: str, county: int = 61) -> DataFrame:
     """The speed limits of ``county``, from a copy that is arranged by region."""
     table = Warehouse.scratch(spark).speed_limits
-    store_by_region(Landed(spark, folder).speed_limits, table)
+    organize.store_by_region(Landed(spark, folder).speed_limits, table)
     return table.read().where(f"fylke = {county:d}").select(*SPEED_LIMITS.names)

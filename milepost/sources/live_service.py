@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from milepost.functions.json_pages import outline
 from milepost.runtime import stage
 from milepost.schemas import TEXT, record
 from milepost.sources.http_pages import HttpTransport, Transport, read_fetches
+from milepost.sources.pages import with_objects
 from milepost.sources.service import STEPS, Walk
 
-_ANSWERED_STEPS = record(*STEPS, body=TEXT)
+ANSWERED_STEPS = record(*STEPS, body=TEXT)
 
 
 class LiveService:
@@ -27,6 +30,10 @@ class LiveService:
         self._transport = transport or HttpTransport()
         self._connections = connections
 
+    def limited_to(self, fetches: DataFrame) -> Self:
+        """Walks share no work, since each requests other pages."""
+        return self
+
     def follow(
         self, cursors: DataFrame, *, visited: DataFrame | None = None, max_pages: int | None = None
     ) -> Walk:
@@ -35,11 +42,11 @@ class LiveService:
         if visited is not None:
             own = visited.select("fetch_id", "href").join(cursors, "fetch_id", "left_semi")
             work = cursors.unionByName(own, allowMissingColumns=True)
-        read = partial(read_fetches, self._transport, max_pages, to_arrow_schema(_ANSWERED_STEPS))
-        steps = stage(
-            work.repartition(self._connections, "fetch_id")
-            .sortWithinPartitions("fetch_id", "request_url")
-            .mapInArrow(read, _ANSWERED_STEPS)
-            .selectExpr("*", "concat_ws('/', fetch_id, page_no) AS page_id")
-        )
-        return Walk(steps.drop("body"), steps.select("page_id", "body"))
+        answered = self._request(work, max_pages)
+        outlined = answered.selectExpr(*STEPS.names, f"{outline('body')}.objekter AS elements")
+        return Walk(stage(with_objects(outlined)))
+
+    def _request(self, work: DataFrame, max_pages: int | None) -> DataFrame:
+        read = partial(read_fetches, self._transport, max_pages, to_arrow_schema(ANSWERED_STEPS))
+        dealt = work.repartition(self._connections, "fetch_id")
+        return dealt.sortWithinPartitions("fetch_id", "request_url").mapInArrow(read, ANSWERED_STEPS)

@@ -10,48 +10,55 @@ from milepost.functions import json_pages
 from milepost.functions.coercion import to_integer
 
 
-def examine(pages: DataFrame) -> DataFrame:
-    """Add each page's ``fault``, if any, its ``objects``, ``object_count`` and ``next_href``."""
+def examine(pages: DataFrame, *, restorable: bool = False) -> DataFrame:
+    """Parse each page once, and add its ``fault``, ``elements``, ``object_count`` and ``next_href``.
+
+    A page has a fault unless its status is 200 and its whole body is a JSON object, and then has no
+    elements. Only such a page keeps its ``body``, so the result is small enough to store and to use
+    several times. ``object_texts`` needs the elements to be ``restorable``.
+    """
+    outline = json_pages.outline("body", restorable=restorable)
     # Parsing in a generator keeps later filters from being pushed down and parsing again.
-    parsed = pages.selectExpr("*", f"explode(array({json_pages.outline('body')})) AS _outline")
-    return parsed.selectExpr(
-        *pages.columns,
-        f"{json_pages.page_fault('status', '_outline')} AS fault",
-        f"{json_pages.outlined_objects('_outline')} AS objects",
-        f"{json_pages.object_count('_outline')} AS object_count",
-        f"{json_pages.next_link('_outline')} AS next_href",
+    parsed = pages.selectExpr("*", f"explode(array({outline})) AS _page")
+    faulty = parsed.selectExpr("*", f"{json_pages.page_fault('status', '_page')} AS fault")
+    return faulty.selectExpr(
+        "* EXCEPT (body, _page)",
+        "if(fault IS NULL, NULL, body) AS body",
+        "if(fault IS NULL, _page.objekter, NULL) AS elements",
+        "coalesce(array_size(elements), 0) AS object_count",
+        "if(object_count > 0, nullif(_page.metadata.neste.href, ''), NULL) AS next_href",
     )
 
 
-def readable(pages: DataFrame) -> DataFrame:
-    """The pages whose status is 200 and whose whole body is a JSON object."""
-    return examine(pages).where("fault IS NULL")
+def with_objects(examined: DataFrame) -> DataFrame:
+    """Exchange the pages' ``elements`` for ``objects``, which have just the declared fields."""
+    objects = f"transform(elements, element -> {json_pages.road_object('element')}) AS objects"
+    return examined.selectExpr("* EXCEPT (elements)", objects)
 
 
-def unreadable(pages: DataFrame) -> DataFrame:
-    """The other pages, as they landed, with the ``reason``."""
-    return examine(pages).where("fault IS NOT NULL").selectExpr(*pages.columns, "fault AS reason")
+def unreadable(examined: DataFrame) -> DataFrame:
+    """The pages with a fault, as they landed, with the ``reason``."""
+    faulty = examined.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+    return faulty.drop("elements", "objects", "object_count", "next_href")
 
 
-def road_objects(readable_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One nested road object per row, with the page's ``keep`` columns and its ``object_no``."""
-    listed = f"posexplode({json_pages.page_objects('body')}) AS (_place, _object)"
-    return readable_pages.selectExpr(*keep, listed).selectExpr(
-        *keep, "_place + 1 AS object_no", "_object.*"
-    )
+def road_objects(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row for each of the pages' ``objects``, with the ``keep`` columns and its ``object_no``."""
+    listed = pages.selectExpr(*keep, "posexplode_outer(objects) AS (_place, _object)")
+    # A plain explode would add a filter on the size of the list, and compute the list for it again.
+    return listed.where("_place >= 0").selectExpr(*keep, "_place + 1 AS object_no", "_object.*")
 
 
-def object_texts(readable_pages: DataFrame) -> DataFrame:
+def object_texts(examined: DataFrame) -> DataFrame:
     """One row per object, with its id and its JSON text, which keeps undeclared keys as well."""
-    listed = f"posexplode({json_pages.page_object_texts('body')}) AS (_place, _text)"
     return (
-        readable_pages.selectExpr("page_id", "fetch_id", listed)
-        .selectExpr("*", "get_json_object(_text, '$.id') AS _id")
+        examined.selectExpr("page_id", "fetch_id", "posexplode(elements) AS (_place, _element)")
+        .selectExpr("*", f"{json_pages.id_text('_element')} AS _id")
         .selectExpr(
             "page_id",
             "_place + 1 AS object_no",
             "fetch_id",
             f"{to_integer('_id')} AS nvdb_id",
-            "coalesce(_text, 'null') AS object_json",
+            f"{json_pages.restored('_element')} AS object_json",
         )
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from milepost.operators.chains import follow_chains
-from milepost.runtime import pin, stage
+from milepost.operators.skew import possibly_among
+from milepost.runtime import stage
 from milepost.sources import pages
 from milepost.sources.service import Walk
 
@@ -22,17 +25,43 @@ END"""
 class RecordedService:
     """Replays fetches against recorded pages. Of two answers to one link, the first landed counts.
 
-    All pages are examined in parallel, however they are spread over fetches. Only their links take
-    part in the walk; the bodies are joined back by page id afterwards.
+    The pages of the wanted fetches are parsed once, where they are read, however they are spread
+    over fetches. No body is ever shuffled. A walk that is only to tell how fetches end can do
+    without the objects, with ``links_only``.
     """
 
-    def __init__(self, recorded: DataFrame):
+    def __init__(self, recorded: DataFrame, *, links_only: bool = False):
         self._recorded = recorded
+        self._links_only = links_only
+
+    def limited_to(self, fetches: DataFrame) -> ParsedRecording:
+        """Parse the pages of these fetches. No link can lead to a page whose own link is empty."""
+        reachable = self._recorded.where("NOT href <=> ''").fillna({"href": ""})
+        parsed = pages.with_objects(pages.examine(possibly_among(reachable, fetches, "fetch_id")))
+        links = ["page_id", "fetch_id", "href", "fault", "object_count", "next_href"]
+        return ParsedRecording(stage(parsed.select(*links, *["objects"] * (not self._links_only))))
 
     def follow(
         self, cursors: DataFrame, *, visited: DataFrame | None = None, max_pages: int | None = None
     ) -> Walk:
         """Follow the cursors through the recording, as ``PagedService.follow`` describes."""
+        return self.limited_to(cursors).follow(cursors, visited=visited, max_pages=max_pages)
+
+
+class ParsedRecording:
+    """Stored links and objects of recorded pages. Only the links take part in a walk."""
+
+    def __init__(self, parsed: DataFrame):
+        self._parsed = parsed
+
+    def limited_to(self, fetches: DataFrame) -> Self:
+        """Nothing is left to prepare."""
+        return self
+
+    def follow(
+        self, cursors: DataFrame, *, visited: DataFrame | None = None, max_pages: int | None = None
+    ) -> Walk:
+        """Follow the cursors along the links, as ``PagedService.follow`` describes."""
         starts = cursors.selectExpr("fetch_id AS chain", "href AS node", "pages_before + 1 AS step")
         route = follow_chains(starts, self._links(visited), max_pages).selectExpr(
             "*", "chain AS fetch_id", "node AS href"
@@ -54,22 +83,15 @@ class RecordedService:
                 "detail.page_id",
             )
         )
-        return Walk(steps, self._recorded.select("page_id", "body"))
+        return Walk(steps, self._parsed)
 
     def _links(self, visited: DataFrame | None) -> DataFrame:
-        """Where each unread page leads. No link can lead to a page whose own link is empty.
-
-        Pages of other fetches are examined too: sorting them out first would shuffle every body.
-        """
-        unread = self._recorded.where("NOT href <=> ''").fillna({"href": ""})
+        unread = self._parsed
         if visited is not None:
             unread = unread.join(visited, ["fetch_id", "href"], "left_anti")
-        objects = "if(fault IS NULL, object_count, 0)"
-        return pin(
-            pages.examine(unread).selectExpr(
-                "fetch_id AS chain",
-                "href AS node",
-                f"if({objects} > 0, next_href, NULL) AS next",
-                f"struct(page_id, fault, {objects} AS object_count) AS detail",
-            )
+        return unread.selectExpr(
+            "fetch_id AS chain",
+            "href AS node",
+            "next_href AS next",
+            "struct(page_id, fault, object_count) AS detail",
         )

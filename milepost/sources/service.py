@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from milepost.functions import urls
 from milepost.operators.grouping import summarize
-from milepost.operators.skew import spread_join
-from milepost.runtime import stage
+from milepost.operators.skew import possibly_among, spread_join
+from milepost.runtime import stage, within_broadcast_limit
 from milepost.schemas import BIGINT, BOOLEAN, INT, TEXT, record
 from milepost.sources.pages import road_objects
 
@@ -35,15 +35,16 @@ class Walk:
     ``steps`` has a row for each link that was followed; the ``href`` of a first request is empty.
     A fetch's last step has an ``end_reason``: ``last_page`` or ``empty_page`` if it is complete,
     ``absent_page``, ``loop``, ``request_error`` or ``bad_json`` if it failed.
-    ``bodies`` has the ``body`` behind a step's ``page_id``. It is joined last, as it is large.
+    A step's ``objects`` are a column of its own, or else are in ``contents`` under its ``page_id``.
     """
 
     steps: DataFrame
-    bodies: DataFrame
+    contents: DataFrame | None = None
 
     def of_fetches(self, fetches: DataFrame) -> Walk:
         """Only these fetches, with their columns added to their steps."""
-        return Walk(stage(spread_join(self.steps, fetches, ["fetch_id"])), self.bodies)
+        steps = spread_join(self.steps, fetches, ["fetch_id"])
+        return Walk(steps) if self.contents is None else Walk(stage(steps), self.contents)
 
     def outcomes(self) -> DataFrame:
         """How each fetch ended, and how much it read."""
@@ -62,8 +63,14 @@ class Walk:
         return self.steps.where(FAILED).select("fetch_id", "page_no", "href", "end_reason")
 
     def pages(self) -> DataFrame:
-        """The steps that gave objects, each with its ``body``."""
-        return self.bodies.join(self.steps.where("object_count > 0"), "page_id")
+        """The steps that gave any, each with its ``objects``."""
+        filled = self.steps.where("object_count > 0")
+        if self.contents is None:
+            return filled
+        contents = self.contents.select("page_id", "objects")
+        if not within_broadcast_limit(filled):
+            contents = possibly_among(contents, filled, "page_id")
+        return contents.join(filled, "page_id")
 
     def objects(self, *keep: str) -> DataFrame:
         """The nested road objects that were read, with their ``PLACE`` and more step columns."""
@@ -73,6 +80,9 @@ class Walk:
 class PagedService(Protocol):
     """Something that answers fetches page by page."""
 
+    def limited_to(self, fetches: DataFrame) -> PagedService:
+        """The service for just these fetches, having done the work that several walks can share."""
+
     def follow(
         self, cursors: DataFrame, *, visited: DataFrame | None = None, max_pages: int | None = None
     ) -> Walk:

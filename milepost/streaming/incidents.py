@@ -11,7 +11,8 @@ from milepost.analytics.report import link_labels, pairs_with_labels
 from milepost.jobs.load import load_once
 from milepost.jobs.reporting import RunningCounts
 from milepost.operators.grouping import summarize
-from milepost.runtime import stage
+from milepost.operators.skew import possibly_among
+from milepost.runtime import release, stage
 from milepost.schemas import LINK
 from milepost.sources.deliveries import Deliveries
 from milepost.streaming.run import StreamRun
@@ -32,9 +33,11 @@ def load_arriving_files(
             batch, [], lowest="min(file_id)", highest="max(file_id)"
         ).first()
         if lowest is not None:
-            # The range reaches the scan, which can then skip the text of earlier deliveries.
+            # The range reaches the scan, which can then skip the text of many other deliveries.
             lines = read_lines().where(f"file_id BETWEEN {lowest} AND {highest}")
+            lines = stage(possibly_among(lines, batch, "file_id"))
             load_once(Deliveries(lines, batch), target)
+            release(lines)
 
     return [run.each_batch(files, "incident_files", load)]
 

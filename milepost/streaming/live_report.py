@@ -1,10 +1,10 @@
 """The yearly report, kept right while both incidents and road objects change.
 
 A stream-to-stream join cannot take a pair back when an object moves to another link or category.
-Instead each batch is posted to a ledger, as in bookkeeping: its incidents per link and year, +1 for
-each object version that becomes current, and -1 for the version that this displaces. The report
-then changes by (incidents after x objects after) - (incidents before x objects before), summed over
-just the links that the batch has touched. So a batch writes only what it changes.
+Instead the job keeps two kinds of state by key: each object's current version, and each link's
+totals of incidents per year and of objects per category. A batch changes the report by
+(incidents after x objects after) - (incidents before x objects before), summed over just the links
+that it touches. It shuffles and writes only the state of its own objects and links.
 """
 
 from __future__ import annotations
@@ -16,62 +16,37 @@ from milepost.analytics.report import CELL, LABEL, count_per_link
 from milepost.jobs.reporting import RunningCounts
 from milepost.operators.flatten import VERSION_ORDER, flatten
 from milepost.operators.grouping import summarize
-from milepost.runtime import cached
+from milepost.runtime import cached, concurrently, release, stage
 from milepost.schemas import BIGINT, INT, LINK, TEXT, TIME, record
 from milepost.streaming.run import StreamRun
+from milepost.tables.change_log import ChangeLog
 from milepost.tables.table import Table
 
-POSTINGS = record(
+_VERSIONS = record(
     nvdb_id=BIGINT,
     sist_modifisert=TIME,
     record_id=BIGINT,
     veglenkesekvensid=BIGINT,
     vegkategori=TEXT,
-    year=INT,
-    amount=BIGINT,
-    batch=INT,
 )
-_VERSION = ("nvdb_id", *VERSION_ORDER, LINK, "vegkategori")
+# A total of incidents has no category, and a total of objects has no year.
+_TOTALS = record(veglenkesekvensid=BIGINT, year=INT, vegkategori=TEXT, total=BIGINT, as_of=INT)
 
 
-class Ledger:
-    """Postings in a partition per batch.
+class ReportState:
+    """The state behind the report in ``table``, in two tables beside it."""
 
-    After each ``period`` of batches they are netted into ``<table>__balances``, so that reading the
-    ledger does not get slower with the age of the stream.
-    """
-
-    def __init__(self, table: Table, period: int = 50):
-        self._postings = table.create(POSTINGS, "batch")
-        self._balances = table.sibling("balances")
-        self._period = period
-
-    def read(self) -> DataFrame:
-        """The balances, and the postings since."""
-        postings = self._postings.read()
-        last = self._balances.read().select("batch").first() if self._balances.exists() else None
-        if last is None:
-            return postings
-        return postings.where(f"batch > {last['batch']}").union(self._balances.read())
-
-    def post(self, postings: DataFrame, batch_id: int) -> None:
-        """Enter a batch, in place of an earlier attempt at it."""
-        numbered = postings.selectExpr("*", f"{batch_id} AS batch")
-        self._postings.replace_where("batch", [batch_id], numbered)
-
-    def settle_before(self, batch_id: int) -> None:
-        """If this batch starts a new period, net all earlier ones, which are final."""
-        if batch_id > 0 and batch_id % self._period == 0:
-            earlier = self.read().where(f"batch < {batch_id}")
-            net = summarize(earlier, [*_VERSION, "year"], amount="sum(amount)").where("amount <> 0")
-            self._balances.replace(net.selectExpr("*", f"{batch_id - 1} AS batch"))
+    def __init__(self, table: Table, fan_in: int = 16):
+        objects, totals = table.sibling("objects"), table.sibling("link_totals")
+        self.objects = ChangeLog(objects, _VERSIONS, ["nvdb_id"], VERSION_ORDER, fan_in)
+        self.totals = ChangeLog(totals, _TOTALS, [LINK, *CELL], ["as_of"], fan_in)
 
 
 def keep_live_report(
     incidents: DataFrame,
     deliveries: DataFrame,
     counts: RunningCounts,
-    ledger: Ledger,
+    state: ReportState,
     run: StreamRun,
 ) -> list[StreamingQuery]:
     """Keep ``counts`` equal to the report over all incidents and current objects so far."""
@@ -85,47 +60,52 @@ def keep_live_report(
     def book(batch: DataFrame, batch_id: int) -> None:
         if counts.includes(batch_id):
             return
-        ledger.settle_before(batch_id)
         with cached(batch):
-            ledger.post(_postings(batch, ledger.read().where(f"batch < {batch_id}")), batch_id)
-        counts.add(_change_in_pairs(ledger.read(), batch_id), batch_id)
+            offered = batch.where("nvdb_id IS NOT NULL").select(*_VERSIONS.names)
+            moves = _moves(offered, state.objects.lookup(offered, "nvdb_id", batch_id))
+            arrivals = count_per_link(batch.where("year IS NOT NULL"), "change", ["year"])
+            changes = stage(moves.unionByName(arrivals, allowMissingColumns=True))
+            totals = stage(_new_totals(changes, state.totals.lookup(changes, LINK, batch_id)))
+            changed = totals.where("total <> before").selectExpr("*", f"{batch_id} AS as_of")
+            concurrently(
+                batch.sparkSession,
+                lambda: state.objects.add(offered, batch_id),
+                lambda: state.totals.add(changed, batch_id),
+            )
+        counts.add(_change_in_pairs(totals), batch_id)
+        release(changes, totals)
 
     return [run.each_batch(events, "live_report", book)]
 
 
-def _postings(events: DataFrame, earlier: DataFrame) -> DataFrame:
-    offered = events.where("nvdb_id IS NOT NULL").select(*_VERSION)
-    ids = offered.select("nvdb_id").distinct()
-    known = earlier.where("amount > 0").join(ids, "nvdb_id", "left_semi").select(*_VERSION)
-    version = f"struct({', '.join(_VERSION)})"
+def _moves(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """Per link and category, the versions that become current, less those that they displace."""
+    version = f"struct({', '.join(_VERSIONS.names)})"
+    both = offered.selectExpr("*", "false AS is_known").union(known.selectExpr("*", "true"))
     objects = summarize(
-        offered.selectExpr("*", "false AS is_known").union(known.selectExpr("*", "true")),
-        ["nvdb_id"],
-        old=f"max({version}) FILTER (WHERE is_known)",
-        new=f"max({version})",
+        both, ["nvdb_id"], old=f"max({version}) FILTER (WHERE is_known)", new=f"max({version})"
     )
-    moves = (
-        objects.where("NOT old <=> new")
-        .selectExpr("stack(2, new, 1L, old, -1L) AS (version, amount)")
-        .where("version IS NOT NULL")
-        .select("version.*", "amount")
-    )
-    arrivals = count_per_link(events.where("year IS NOT NULL"), "amount", ["year"])
-    return moves.unionByName(arrivals, allowMissingColumns=True)
+    signed = objects.selectExpr("stack(2, new, 1L, old, -1L) AS (version, sign)")
+    placed = signed.select(f"version.{LINK}", "version.vegkategori", "sign").dropna()
+    return summarize(placed, [LINK, "vegkategori"], change="sum(sign)").where("change <> 0")
+
 
+def _new_totals(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    return summarize(
+        stored.unionByName(changes, allowMissingColumns=True).fillna(0, ["total", "change"]),
+        [LINK, *CELL],
+        before="sum(total)",
+        total="sum(total + change)",
+    )
 
-def _change_in_pairs(ledger: DataFrame, batch_id: int) -> DataFrame:
-    touched = ledger.where(f"batch = {batch_id}").select(LINK).distinct()
 
-    def balances(by: str, name: str) -> DataFrame:
-        sums = {name: "sum(amount)", f"{name}_before": f"sum(if(batch < {batch_id}, amount, 0))"}
-        totals = summarize(ledger.where(f"{by} IS NOT NULL"), [LINK, by], **sums)
-        # Spark moves this join below the sums if it can broadcast the links. If it cannot, summing
-        # first keeps a link with very many objects from filling one task.
-        return totals.join(touched, LINK, "left_semi")
+def _change_in_pairs(totals: DataFrame) -> DataFrame:
+    def side(by: str, name: str) -> DataFrame:
+        own = totals.where(f"{by} IS NOT NULL")
+        return own.selectExpr(LINK, by, f"total AS {name}", f"before AS {name}_before")
 
     return summarize(
-        balances("year", "incidents").join(balances("vegkategori", "objects"), LINK),
+        side("year", "incidents").join(side("vegkategori", "objects"), LINK),
         CELL,
         pair_count="sum(incidents * objects - incidents_before * objects_before)",
     )

@@ -2,71 +2,83 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.analytics.history import VERSION, dated_limits, with_previous_limit
+from milepost.analytics.history import VERSION, dated_limits
 from milepost.jobs.ingest import speed_limit_fetches
 from milepost.operators.flatten import FLAT_COLUMNS, VERSION_ORDER, flatten, without_valid_id
-from milepost.operators.grouping import latest, thin_repeats
-from milepost.sources.pages import readable, road_objects, unreadable
+from milepost.operators.grouping import thin_repeats
+from milepost.operators.skew import possibly_among, spread_join
+from milepost.runtime import cached
+from milepost.schemas import BIGINT, INT, SPEED_LIMITS, record
+from milepost.sources.pages import examine, road_objects, unreadable, with_objects
 from milepost.streaming.run import StreamRun
-from milepost.tables.sharded import ShardedTable
+from milepost.tables.change_log import ChangeLog
 from milepost.tables.table import Table
 
-# A stream cannot look for hot keys beforehand, so every fetch is spread over this many tasks.
-FETCH_SALTS = 16
-
-_CHANGES_VIEW = """
-    CREATE OR REPLACE VIEW {view} AS
-    SELECT nvdb_id,
-           sist_modifisert AS changed_at,
-           previous_limit AS old_limit,
-           fartsgrense AS new_limit,
-           if(fartsgrense > previous_limit, 'raised', 'lowered') AS direction
-    FROM {versions}
-    WHERE fartsgrense <> previous_limit"""
+PAGE_OBJECTS = record(
+    *record(fetch_id=BIGINT, page_id=BIGINT, object_no=INT), *SPEED_LIMITS, batch=INT
+)
+
+# Versions are compared within each day, and days with each other, so no window holds a whole object.
+_CHANGES = """
+    WITH versions AS (SELECT *, date(sist_modifisert) AS day FROM ({versions})),
+    days AS (
+        SELECT nvdb_id, day,
+               lag(max_by(fartsgrense, sist_modifisert))
+                   OVER (PARTITION BY nvdb_id ORDER BY day) AS opening_limit
+        FROM versions GROUP BY nvdb_id, day),
+    steps AS (
+        SELECT nvdb_id,
+               sist_modifisert AS changed_at,
+               coalesce(
+                   lag(fartsgrense) OVER (PARTITION BY nvdb_id, day ORDER BY sist_modifisert),
+                   opening_limit) AS old_limit,
+               fartsgrense AS new_limit
+        FROM versions JOIN days USING (nvdb_id, day))
+    SELECT *, if(new_limit > old_limit, 'raised', 'lowered') AS direction
+    FROM steps WHERE new_limit <> old_limit"""
 
 
 def ingest_arriving_pages(
     pages: DataFrame, fetches: DataFrame, target: Table, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Append the flat objects of each speed-limit page; ``<target>__unreadable`` gets the rest."""
-    wanted = speed_limit_fetches(fetches).selectExpr(
-        "fetch_id", f"explode(sequence(0, {FETCH_SALTS - 1})) AS salt"
-    )
-
-    def of_wanted_fetches(rows: DataFrame) -> DataFrame:
-        salted = rows.selectExpr("*", f"pmod(hash(page_id), {FETCH_SALTS}) AS salt")
-        return salted.join(wanted, ["fetch_id", "salt"]).drop("salt")
-
-    # Pages are parsed where they are read. Only the flat rows meet the list of fetches.
-    nested = road_objects(readable(pages), ["fetch_id", "page_id"])
-    objects = of_wanted_fetches(flatten(nested, ["fetch_id", "page_id", "object_no"]))
-    return [
-        run.append_to(objects.drop("fetch_id"), target),
-        run.append_to(of_wanted_fetches(unreadable(pages)), target.sibling("unreadable")),
-    ]
+    """Append the flat objects of each speed-limit page; ``<target>__unreadable`` gets the rest.
+
+    Pages are parsed once, where they are read. Each ``batch`` is a partition of both tables, so
+    repeating one doubles nothing.
+    """
+    wanted = speed_limit_fetches(fetches).select("fetch_id")
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        def store(rows: DataFrame, table: Table) -> None:
+            own = spread_join(rows, wanted, ["fetch_id"], "left_semi")
+            own = own.selectExpr("*", f"{batch_id} AS batch")
+            table.create(own.schema, "batch").replace_where("batch", [batch_id], own)
+
+        with cached(with_objects(examine(possibly_among(batch, wanted, "fetch_id")))) as parsed:
+            nested = road_objects(parsed, ["fetch_id", "page_id"])
+            store(flatten(nested, ["fetch_id", "page_id", "object_no"]), target)
+            store(unreadable(parsed), target.sibling("unreadable"))
+
+    target.create(PAGE_OBJECTS, "batch")
+    return [run.each_batch(pages, "page_objects", ingest)]
 
 
 def keep_newest_versions(
-    deliveries: DataFrame, target: Table, run: StreamRun, shards: int | None = None
+    deliveries: DataFrame, target: Table, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Keep one row per object in ``target``: its newest version, with the ``record_id``.
+    """Keep the view ``target`` at one row per object: its newest version, with the ``record_id``.
 
-    The table is its own state. Deliveries without a valid id go to ``<target>__without_id``.
+    A batch only adds its own newest versions to ``<target>__versions``, which the view resolves.
+    Deliveries without a valid id go to ``<target>__without_id``.
     """
     flat = flatten(deliveries, ["record_id"]).select(*FLAT_COLUMNS, "record_id")
-    newest = partial(latest, keys=["nvdb_id"], order=VERSION_ORDER)
-    table = ShardedTable(target, flat.schema, "nvdb_id", shards)
+    versions = ChangeLog(target.sibling("versions"), flat.schema, ["nvdb_id"], VERSION_ORDER)
+    target.define_as(versions.query())
     return [
-        run.each_batch(
-            flat.where("nvdb_id IS NOT NULL"),
-            "newest_versions",
-            lambda batch, _: table.merge(batch, newest),
-        ),
+        run.each_batch(flat.where("nvdb_id IS NOT NULL"), "newest_versions", versions.add),
         run.append_to(without_valid_id(deliveries), target.sibling("without_id")),
     ]
 
@@ -85,19 +97,14 @@ def pass_versions_once(
 
 
 def track_limit_changes(
-    deliveries: DataFrame, changes: Table, run: StreamRun, shards: int | None = None
+    deliveries: DataFrame, changes: Table, run: StreamRun
 ) -> list[StreamingQuery]:
     """Keep the view ``changes`` listing every raised and lowered speed limit.
 
-    ``<changes>__versions`` stores each version with the limit before it. A batch works that out
-    anew for the objects that it touches, so a late version revises or withdraws a change at once.
+    A batch only adds its own versions to ``<changes>__versions``. The view compares each version
+    with the one before it, so a late version revises or withdraws a change at once.
     """
     limits = dated_limits(deliveries).where("fartsgrense IS NOT NULL")
-    stored = limits.selectExpr("*", "fartsgrense AS previous_limit").schema
-    versions = ShardedTable(changes.sibling("versions"), stored, "nvdb_id", shards)
-    changes.spark.sql(_CHANGES_VIEW.format(view=changes.name, versions=versions.name))
-    return [
-        run.each_batch(
-            limits, "limit_changes", lambda batch, _: versions.merge(batch, with_previous_limit)
-        )
-    ]
+    versions = ChangeLog(changes.sibling("versions"), limits.schema, VERSION, ["record_id"])
+    changes.define_as(_CHANGES.format(versions=versions.query()))
+    return [run.each_batch(limits, "limit_changes", versions.add)]

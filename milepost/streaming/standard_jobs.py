@@ -14,9 +14,8 @@ from milepost.schemas import BIGINT, INCIDENTS, INITIAL_YEARS, LANDED_TABLES, re
 from milepost.sources.landed import Landed
 from milepost.streaming import incidents, objects
 from milepost.streaming.inbox import arrivals
-from milepost.streaming.live_report import Ledger, keep_live_report
+from milepost.streaming.live_report import ReportState, keep_live_report
 from milepost.streaming.run import StreamRun
-from milepost.tables.sharded import SHARD
 from milepost.tables.warehouse import Warehouse
 
 
@@ -49,14 +48,14 @@ def page_objects(landed: Landed, warehouse: Warehouse) -> StreamJob:
     """Flatten the objects of landing pages. The fetches are those known at the start."""
     table = warehouse.table("page_objects")
     start = partial(objects.ingest_arriving_pages, fetches=landed.api_fetches, target=table)
-    return StreamJob(["api_pages"], start, table.read)
+    return StreamJob(["api_pages"], start, lambda: table.read().drop("fetch_id", "batch"))
 
 
 def current_objects(landed: Landed, warehouse: Warehouse) -> StreamJob:
     """Keep the newest version of each object."""
     table = warehouse.table("current_objects")
     start = partial(objects.keep_newest_versions, target=table)
-    return StreamJob(["road_objects"], start, lambda: table.read().drop(SHARD))
+    return StreamJob(["road_objects"], start, table.read)
 
 
 def object_versions(landed: Landed, warehouse: Warehouse) -> StreamJob:
@@ -85,7 +84,7 @@ def live_report(landed: Landed, warehouse: Warehouse) -> StreamJob:
     """Count arriving incidents against changing objects."""
     table = warehouse.table("live_report")
     counts = RunningCounts(table)
-    start = partial(keep_live_report, counts=counts, ledger=Ledger(table.sibling("ledger")))
+    start = partial(keep_live_report, counts=counts, state=ReportState(table))
     return StreamJob(["incidents", "road_objects"], start, counts.read)
 
 

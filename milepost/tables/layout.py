@@ -2,85 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from milepost.functions.literals import is_in
-from milepost.operators.grouping import summarize
-from milepost.operators.skew import HotGroups
-from milepost.runtime import concurrently
-from milepost.schemas import LINK, SPEED_LIMITS
-from milepost.tables.table import Table
-
-INCIDENTS_PER_BUCKET = 50_000_000
-
-
-class LinkBuckets:
-    """Copies of both tables, bucketed and sorted alike by link, that join without a shuffle."""
-
-    def __init__(self, incidents: Table, speed_limits: Table):
-        self.incidents = incidents
-        self.speed_limits = speed_limits
-
-    def store(
-        self, incidents: DataFrame, speed_limits: DataFrame, buckets: int | None = None
-    ) -> None:
-        """Write both copies as new tables, the incidents by year too, and note their hot links."""
-        spark = incidents.sparkSession
-        cores, total = spark.sparkContext.defaultParallelism, incidents.count()
-        buckets = buckets or max(cores, total // INCIDENTS_PER_BUCKET)
-        links = incidents.select(LINK).union(speed_limits.select(LINK)).dropna()
-        hot, *_ = concurrently(
-            spark,
-            lambda: HotGroups.find(links, [LINK], least=total // buckets).pieces,
-            lambda: _write_buckets(incidents, self.incidents, buckets, ["year"]),
-            lambda: _write_buckets(speed_limits, self.speed_limits, buckets, []),
-        )
-        hot_links = [] if hot is None else [row[LINK] for row in hot.collect()]
-        self.incidents.keep_settings(hot_links=hot_links)
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-    def join_sizes(self) -> DataFrame:
-        """For each link in both tables: its rows in each, and the pairs that they form.
-
-        One task reads a whole bucket, which would make a hot link's task a straggler. The bucket
-        scan therefore skips the hot links, whose sorted rows fill row groups of their own, and a
-        scan by file splits counts them.
-        """
-        tables = self.speed_limits, self.incidents
-        hot_links = self.incidents.setting("hot_links", [])
-        is_hot = is_in(LINK, hot_links)
-        sizes = _join_sizes(*(table.read().where(f"NOT {is_hot}") for table in tables))
-        if not hot_links:
-            return sizes
-        return sizes.union(_join_sizes(*(_as_plain_files(table).where(is_hot) for table in tables)))
+from pyspark.sql import DataFrame
 
 
-def store_by_region(speed_limits: DataFrame, target: Table) -> None:
-    """Store speed limits by county, and sorted by municipality within each file.
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie within each partition. It is kept with the table, for every write.
 
-    A lookup by county reads one partition, and one by municipality skips the other row groups.
-    Rebalancing merges small counties into one task and splits a large one over many.
+    Tables with equally many ``buckets`` by the same column join on it without a shuffle. Files are
+    sorted by ``sort_by``, so that a lookup by its first column skips most row groups.
     """
-    arranged = speed_limits.hint("rebalance", "fylke").sortWithinPartitions("fylke", "kommune")
-    target.create(SPEED_LIMITS, "fylke").replace(arranged)
-
-
-def _write_buckets(rows: DataFrame, target: Table, buckets: int, partition_by: list[str]) -> None:
-    """Gather each bucket first, so it gets few files; rebalancing splits a bucket that is large."""
-    (
-        rows.selectExpr("*", f"pmod(hash({LINK}), {buckets}) AS _bucket")
-        .hint("rebalance", *partition_by, "_bucket")
-        .drop("_bucket")
-        .write.bucketBy(buckets, LINK)
-        .sortBy(LINK)
-        .saveAsTable(target.name, format="parquet", partitionBy=partition_by or None)
-    )
-
-
-def _as_plain_files(table: Table) -> DataFrame:
-    return table.spark.read.schema(table.read().schema).parquet(table.location())
-
 
-def _join_sizes(speed_limits: DataFrame, incidents: DataFrame) -> DataFrame:
-    limits = summarize(speed_limits, [LINK], limit_rows="count(*)")
-    both = limits.join(summarize(incidents, [LINK], incident_rows="count(*)"), LINK)
-    return both.selectExpr("*", "limit_rows * incident_rows AS pair_count")
+    sort_by: Sequence[str]
+    bucket_by: str | None = None
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "sort_by", tuple(self.sort_by))
+
+    @property
+    def bucket(self) -> str:
+        """SQL for the bucket that Spark puts a row in."""
+        return f"pmod(hash({self.bucket_by}), {self.buckets})" if self.bucket_by else "0"
+
+    @property
+    def clause(self) -> str:
+        """What ``CREATE TABLE`` must say for Spark to use the buckets."""
+        if not self.bucket_by:
+            return ""
+        order = ", ".join(self.sort_by)
+        return f"CLUSTERED BY ({self.bucket_by}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
+
+    def deal(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Gather each partition's buckets, so they get few files. A large one is split over tasks."""
+        marked = rows.selectExpr("*", f"{self.bucket} AS _bucket")
+        return marked.hint("rebalance", *partition_by, "_bucket").drop("_bucket")

@@ -2,7 +2,7 @@
 
 Overwriting in place removes the old rows before the new ones exist. A replace therefore writes to
 a new folder and then points the catalog at it. Earlier folders are left for running readers and
-for rolling back. A table takes one writer at a time.
+for rolling back. A table takes one writer at a time, and every write follows its layout.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Iterable
+from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any, Literal, Self, get_args
@@ -21,10 +22,14 @@ from pyspark.sql.types import StructType
 from milepost.errors import TableExists
 from milepost.functions.literals import identifier, is_in, literal
 from milepost.operators.constraints import require_known_columns
-from milepost.runtime import entry_names, make_folder
+from milepost.runtime import entry_names, file_system, folder_exists, make_folder
+from milepost.tables.layout import Layout
 
 WriteMode = Literal["append", "replace", "fail"]
 
+# The version folders that this process has made, by name. No others are ever removed.
+_own_folders: dict[str, str] = {}
+
 
 def check_write_mode(mode: str) -> None:
     """Raise unless ``mode`` is one of the write modes."""
@@ -50,7 +55,13 @@ class Table:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self, schema: StructType, partition_by: str | None = None, **settings: Any) -> Self:
+    def create(
+        self,
+        schema: StructType,
+        partition_by: str | None = None,
+        layout: Layout | None = None,
+        **settings: Any,
+    ) -> Self:
         """Create the namespace and the table, unless they exist.
 
         ``partition_by`` names an integer column. ``settings`` are kept with the table.
@@ -60,13 +71,49 @@ class Table:
         if not self.spark.catalog.databaseExists(self.namespace):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
         columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        properties = _properties(settings) if settings else ""
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} {properties}")
+        clauses = [f"PARTITIONED BY ({partition_by})"] if partition_by else []
+        if layout:
+            clauses.append(layout.clause)
+            settings["layout"] = asdict(layout)
+        if settings:
+            clauses.append(_properties(settings))
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {' '.join(clauses)}")
         # Starting in a new folder keeps files of an earlier table of this name out of sight.
-        self._alter(f"SET LOCATION {literal(make_folder(self.spark, self._new_folder()))}")
+        self._move_to(make_folder(self.spark, self._new_folder()))
         return self
 
+    def define_as(self, query: str) -> None:
+        """Let the name stand for a view."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+    def organize(self, partition_by: str, layout: Layout) -> None:
+        """Give the table another layout, unless it has it. Its rows and settings stay.
+
+        The catalog cannot change the buckets of a table. So a complete copy is made first, and the
+        table is then declared anew over the copy's files. Readers must pause for that last moment;
+        if it is interrupted, ``finish_organizing`` completes it.
+        """
+        self.finish_organizing()
+        if (self.partition_column(), self.layout()) == (partition_by, layout):
+            return
+        copy, rows = self.sibling("organized"), self.read()
+        copy._forget()
+        copy.create(rows.schema, partition_by, layout).append(rows)
+        copy.keep_settings(original={k: v for k, v in self._settings().items() if k != "layout"})
+        self.finish_organizing()
+
+    def finish_organizing(self) -> None:
+        """Put a complete organized copy in the table's place, if there is one."""
+        copy = self.sibling("organized")
+        settings = copy.setting("original") if copy.exists() else None
+        if settings is not None:
+            column = copy.partition_column()
+            self._forget()
+            self.create(copy.read().schema, column, copy.layout(), **settings)
+            self._add_partitions(column, copy.partitions(), copy.location())
+            copy.keep_settings(original=None)
+            copy._forget()
+
     def drop(self) -> None:
         """Drop the table, if it exists. Its siblings go first, so no journal outlives its rows."""
         siblings = self.spark.sql(f"SHOW TABLES IN {self.namespace} LIKE '{self.short_name}__*'")
@@ -94,16 +141,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Columns bind by name, and absent ones are null."""
-        self._bound(rows).write.insertInto(self.name)
+        self._arranged(rows).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> bool:
         """Exchange all stored rows for ``rows``, unless there are none; tell whether it did.
 
         A partitioned table switches one partition at a time, once all are written.
         """
-        rows, folder = self._bound(rows), self._new_folder()
-        column = self.partition_column()
-        rows.write.parquet(folder, partitionBy=column)
+        rows, column = self._arranged(rows), self.partition_column()
+        folder = self._write_version(rows, column)
         if column:
             filled = [_value_of(name) for name in entry_names(self.spark, folder) if "=" in name]
             if filled:
@@ -111,19 +157,23 @@ class Table:
             return bool(filled)
         if self.spark.read.schema(rows.schema).parquet(folder).isEmpty():
             return False
-        self._alter(f"SET LOCATION {literal(folder)}")
+        self._move_to(folder)
         return True
 
-    def replace_where(self, column: str, values: Collection[int], rows: DataFrame) -> None:
+    def replace_where(
+        self, column: str, values: Collection[int], rows: DataFrame, *, dealt: bool = False
+    ) -> None:
         """Exchange the stored rows that have one of ``values`` in ``column`` for such ``rows``.
 
         If the table is stored by that column, its other partitions are neither read nor written.
+        Rows that the caller has ``dealt`` out to tasks are then written from those tasks.
         """
         if not values:
             return
         chosen = f"coalesce({is_in(column, values)}, false)"
         if column == self.partition_column():
-            self._replace_partitions(column, values, rows.where(chosen))
+            folder = self._write_version(self._arranged(rows.where(chosen), dealt), column)
+            self._switch_partitions(column, values, folder)
         else:
             others = self.read().where(f"NOT {chosen}")
             self.replace(others.union(self._bound(rows.where(chosen))))
@@ -133,6 +183,11 @@ class Table:
         listed = [row["col_name"] for row in self.spark.sql(f"DESCRIBE {self.name}").collect()]
         return listed[-1] if "# Partition Information" in listed else None
 
+    def layout(self) -> Layout | None:
+        """How rows lie within the partitions, if that is declared."""
+        declared = self.setting("layout")
+        return declared and Layout(**declared)
+
     def partitions(self) -> list[int | None]:
         """The values that have a partition, empty or not."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -145,36 +200,87 @@ class Table:
         self._add_partitions(self.partition_column(), absent, self._new_folder())
 
     def drop_partition(self, value: int) -> None:
-        """Drop a partition with its rows, if it exists."""
-        self._alter(f"DROP IF EXISTS {_partition(self.partition_column(), value)}")
+        """Drop a partition with its rows, if it exists, and its earlier versions from this run."""
+        column = self.partition_column()
+        self._alter(f"DROP IF EXISTS {_partition(column, value)}")
+        versions = entry_names(self.spark, self._versions_folder)
+        self.remove_own(f"{version}/{column}={value:d}" for version in versions)
+
+    def detach_partitions(self, values: Iterable[int | None]) -> None:
+        """Take partitions out of the table, and leave their files for running readers."""
+        column, nowhere = self.partition_column(), self._new_folder()
+        for value in values:
+            partition = _partition(column, value)
+            self._alter(f"{partition} SET LOCATION {_partition_folder(nowhere, column, value)}")
+            self._alter(f"DROP {partition}")
 
     def location(self, partition: str = "") -> str:
         """The folder that the catalog has for the table, or for a ``PARTITION (...)`` of it."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
         return next(row["data_type"] for row in described if row["col_name"] == "Location")
 
+    def partition_location(self, value: int | None) -> str:
+        """The folder that the catalog has for the partition of this value."""
+        return self.location(_partition(self.partition_column(), value))
+
+    def filled_folders(self) -> list[str]:
+        """The folders of those partitions that have been written to."""
+        folders = map(self.partition_location, self.partitions())
+        return [folder for folder in folders if folder_exists(self.spark, folder)]
+
     def outdated_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes, which hold none of the current rows.
 
         They are only listed. Remove them when no job is writing and no old reader is left.
         """
         in_use = [self.location()]
-        if column := self.partition_column():
-            in_use += [self.location(_partition(column, value)) for value in self.partitions()]
-        names = entry_names(self.spark, self._versions_folder)
-        unused = (name for name in names if not any(name in location for location in in_use))
+        if self.partition_column():
+            in_use += map(self.partition_location, self.partitions())
+
+        def is_unused(name: str) -> bool:
+            return not any(f"/{name}/" in f"{location}/" for location in in_use)
+
+        unused = []
+        for version in entry_names(self.spark, self._versions_folder):
+            if is_unused(version):
+                unused.append(version)
+            else:
+                parts = entry_names(self.spark, f"{self._versions_folder}/{version}")
+                unused += filter(is_unused, (f"{version}/{part}" for part in parts if "=" in part))
         return [f"{self._versions_folder}/{name}" for name in unused]
 
+    def remove_own(self, partition_folders: Iterable[str]) -> None:
+        """Remove those of some outdated partition folders that this very process has made."""
+        for folder in partition_folders:
+            version, partition = folder.split("/")[-2:]
+            if version in _own_folders:
+                system, path = file_system(self.spark, f"{_own_folders[version]}/{partition}")
+                system.delete(path, True)
+
     def setting(self, name: str, default: Any = None) -> Any:
         """A value that is kept with the table in the catalog."""
-        stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        text = stored.get(f"milepost.{name}")
-        return default if text is None else json.loads(text)
+        return self._settings().get(name, default)
 
     def keep_settings(self, **settings: Any) -> None:
         """Keep JSON values with the table, all in one change of the catalog."""
         self._alter(f"SET {_properties(settings)}")
 
+    def _settings(self) -> dict[str, Any]:
+        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        own = ((key, text) for key, text in stored if key.startswith("milepost."))
+        return {key.removeprefix("milepost."): json.loads(text) for key, text in own}
+
+    def _move_to(self, folder: str) -> None:
+        self._alter(f"SET LOCATION {literal(folder)}")
+
+    def _forget(self) -> None:
+        """Take the table out of the catalog, which would otherwise remove its files with it."""
+        if self.exists():
+            if self.partition_column():
+                self.detach_partitions(self.partitions())
+            self._move_to(self._new_folder())
+            self.spark.sql(f"DROP TABLE {self.name}")
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
@@ -183,6 +289,27 @@ class Table:
         require_known_columns(rows, schema)
         return rows.to(schema)
 
+    def _arranged(self, rows: DataFrame, dealt: bool = False) -> DataFrame:
+        """``rows`` bound to the columns, and laid out. Spark itself sorts within buckets."""
+        rows, layout = self._bound(rows), self.layout()
+        if not layout:
+            return rows
+        partition_by = [column] if (column := self.partition_column()) else []
+        rows = rows if dealt else layout.deal(rows, partition_by)
+        return rows if layout.bucket_by else rows.sortWithinPartitions(*partition_by, *layout.sort_by)
+
+    def _write_version(self, rows: DataFrame, partition_by: str | None) -> str:
+        """Write to a new folder. Spark writes buckets only for a table, so one is declared briefly."""
+        folder, layout = self._new_folder(), self.layout()
+        if not (layout and layout.bucket_by):
+            rows.write.parquet(folder, partitionBy=partition_by)
+            return folder
+        passing = self.sibling(uuid.uuid4().hex).name
+        writer = rows.write.bucketBy(layout.buckets, layout.bucket_by).sortBy(*layout.sort_by)
+        writer.saveAsTable(passing, format="parquet", partitionBy=partition_by, path=folder)
+        self.spark.sql(f"DROP TABLE {passing}")
+        return folder
+
     def _add_partitions(self, column: str, values: Iterable[int | None], folder: str) -> None:
         places = " ".join(
             f"{_partition(column, value)} LOCATION {_partition_folder(folder, column, value)}"
@@ -191,12 +318,6 @@ class Table:
         if places:
             self._alter(f"ADD {places}")
 
-    def _replace_partitions(self, column: str, values: Iterable[int], rows: DataFrame) -> str:
-        folder = self._new_folder()
-        self._bound(rows).write.parquet(folder, partitionBy=column)
-        self._switch_partitions(column, values, folder)
-        return folder
-
     def _switch_partitions(self, column: str, values: Iterable[int | None], folder: str) -> None:
         stored, values = set(self.partitions()), set(values)
         self._add_partitions(column, values - stored, folder)
@@ -210,7 +331,8 @@ class Table:
         return f"{home}/{self.short_name}.versions"
 
     def _new_folder(self) -> str:
-        return f"{self._versions_folder}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        return _own_folders.setdefault(name, f"{self._versions_folder}/{name}")
 
 
 def _properties(settings: dict[str, Any]) -> str:

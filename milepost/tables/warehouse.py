@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from milepost.functions.literals import literal
 from milepost.runtime import shared_folder
 from milepost.schemas import INCIDENTS, INITIAL_YEARS, SPEED_LIMITS
+from milepost.tables.layout import Layout
 from milepost.tables.table import Table
 
 DEFAULT_NAMESPACE = "nvdb"
@@ -33,6 +34,11 @@ class YearlyTable(Table):
         self.add_partitions(years)
         self.keep_settings(open_years=sorted({*self.open_years(), *years}))
 
+    def organize(self, partition_by: str, layout: Layout) -> None:
+        """Give the table another layout. Open years keep their partitions, even empty ones."""
+        super().organize(partition_by, layout)
+        self.add_partitions(self.open_years())
+
     def retire(self, year: int) -> None:
         """Close ``year`` and drop its rows. Other years stay, and an absent year is no error."""
         self.keep_settings(open_years=[other for other in self.open_years() if other != year])
@@ -70,6 +76,8 @@ class Warehouse:
     def create(self, years: Iterable[int] = INITIAL_YEARS) -> Self:
         """Create the namespace and both tables, with ``years`` open. What exists is left alone."""
         self.create_namespace()
+        self.speed_limits.finish_organizing()
+        self.incidents.finish_organizing()
         self.speed_limits.create(SPEED_LIMITS)
         if not self.incidents.exists():
             years = sorted(years)

@@ -11,13 +11,15 @@ from milepost.errors import Refused, TableExists
 from milepost.jobs import landing
 from milepost.jobs.ingest import ingest_speed_limits, refresh_counties
 from milepost.jobs.merge import append_speed_limits, upsert_speed_limits
+from milepost.runtime import stage
 from milepost.schemas import API_FETCHES, API_PAGES
+from milepost.sources import recorded_service
 from milepost.sources.http_pages import ACCEPT, HttpTransport
 from milepost.sources.live_service import LiveService
 from milepost.sources.recorded_service import RecordedService
 from milepost.sources.service import first_cursors
 from milepost.tables.table import Table
-from tests.support import NOON, crash_in, delivered, frame, page, road_object, rows_of
+from tests.support import NOON, crash_in, delivered, frame, page, physical_plan, road_object, rows_of
 
 FIRST_URL = "https://roads.example/vegobjekter/105?inkluder=alle"
 
@@ -172,6 +174,26 @@ def test_landing_survives_a_crash_and_sees_loops_across_legs(spark, warehouse, s
     assert (3, "loop") in rows_of(job[2].read(), "fetch_id", "end_reason")
 
 
+def test_a_landing_parses_only_its_own_pages_once_and_shuffles_no_body(
+    spark, warehouse, split_groups, monkeypatch
+):
+    parses = []
+
+    def noting(rows):
+        staged = stage(rows)
+        if "body" in (plan := physical_plan(rows)):
+            parses.append((plan, staged))
+        return staged
+
+    monkeypatch.setattr(recorded_service, "stage", noting)
+    table = warehouse.table("landing")
+    landing.land_fetches(fetches(spark, [1]), recorded(spark, ENDINGS), table, pages_per_leg=1)
+    assert table.partitions() == [1, 2, 3]
+    ((plan, parsed),) = parses
+    assert rows_of(parsed, "fetch_id") == [(1,)] * 3 and "body" not in parsed.columns
+    assert not any("Exchange" in step and "body" in step for step in plan.split("\n\n"))
+
+
 def test_no_landed_page_is_requested_again(spark, warehouse, tmp_path):
     log = tmp_path / "requests.txt"
     service = live(spark, ENDINGS, log)
@@ -200,6 +222,13 @@ def test_an_append_that_breaks_the_key_is_refused_whole(spark, table, ids, offen
     assert limits(table) == before
 
 
+def test_every_offending_id_is_stored(spark, table):
+    with pytest.raises(Refused, match="refused_keys"):
+        append_speed_limits(spark.range(200, 400).selectExpr("id DIV 2 AS nvdb_id"), table)
+    logged = rows_of(table.sibling("refused_keys").read(), "nvdb_id")
+    assert logged == [(id,) for id in range(100, 200)]
+
+
 def test_the_fail_mode_accepts_only_a_new_table(spark, warehouse):
     batch, target = spark.range(3).toDF("nvdb_id"), warehouse.table("new_limits")
     append_speed_limits(batch, target, "fail")

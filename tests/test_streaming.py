@@ -9,9 +9,9 @@ from milepost.plans.sql import expected_sql
 from milepost.runtime import make_folder
 from milepost.streaming import incidents, objects
 from milepost.streaming.inbox import arrivals
-from milepost.streaming.live_report import Ledger, keep_live_report
+from milepost.streaming.live_report import ReportState, keep_live_report
 from milepost.streaming.run import StreamRun, await_all
-from milepost.tables.sharded import ShardedTable
+from milepost.tables.table import Table
 from tests.support import NOON, crash_in, delivered, duck, frame, page, road_object, rows_of
 
 
@@ -55,7 +55,7 @@ def test_a_late_version_never_overwrites_a_newer_one(spark, warehouse, object_in
     object_inbox.land(
         delivered(spark, [road_object(1, 60, modified="2024-01-01"), road_object("x")])
     )
-    with crash_in(ShardedTable, "_retire_own_versions"):
+    with crash_in(Table, "_switch_partitions"):
         drain()
     object_inbox.land(
         delivered(spark, [road_object(1, 30, modified="2023-01-01"), road_object(2)], 10)
@@ -82,11 +82,11 @@ def test_counts_wait_for_their_object_and_move_with_it(
     spark, warehouse, object_inbox, incident_inbox, run
 ):
     counts = RunningCounts(warehouse.table("counts"))
-    ledger = Ledger(warehouse.table("ledger"), period=2)
+    state = ReportState(warehouse.table("counts"), fan_in=2)
 
     def drain():
         await_all(
-            keep_live_report(incident_inbox.stream(), object_inbox.stream(), counts, ledger, run)
+            keep_live_report(incident_inbox.stream(), object_inbox.stream(), counts, state, run)
         )
         return rows_of(counts.read(), "vegkategori", "pair_count")
 
@@ -106,7 +106,8 @@ def test_counts_wait_for_their_object_and_move_with_it(
     assert drain() == [("Kommunal veg", 3)]
     deliver("R", 1, 2023)
     assert drain() == [("Riksveg", 2)]
-    assert rows_of(ledger.read().where("batch < 4"), "amount") == [(1,), (2,), (3,)]
+    totals = state.totals.lookup(on_links(spark, 1, 2), schemas.LINK, before_batch=4)
+    assert rows_of(totals.where("total <> 0"), "total") == [(1,), (2,), (3,)]
 
 
 def test_a_batch_that_was_published_but_not_committed_counts_once(

@@ -1,6 +1,5 @@
 """Stored tables keep their rows unless a write succeeds as a whole."""
 
-from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,10 +8,9 @@ from pyspark.errors import AnalysisException
 
 from milepost.errors import ColumnError, TableExists
 from milepost.jobs.inspection import inspect_table, run_sql
-from milepost.operators.grouping import latest
-from milepost.tables.sharded import ShardedTable
+from milepost.tables.change_log import ChangeLog
 from milepost.tables.table import Table
-from tests.support import frame, rows_of
+from tests.support import crash_in, frame, rows_of
 
 
 def numbers(spark, *values):
@@ -110,20 +108,31 @@ def test_a_dropped_warehouse_comes_back_empty(spark, warehouse):
     assert warehouse.create().speed_limits.read().count() == 0
 
 
-def test_a_merge_rewrites_one_shard_and_removes_only_its_own_old_versions(spark, warehouse):
-    newest = partial(latest, keys=["part"], order=["value"])
-    earlier_run = ShardedTable(warehouse.table("keyed"), numbers(spark).schema, "part", shards=4)
-    earlier_run.merge(numbers(spark, *range(20)), newest)
-    first = set(earlier_run.read().inputFiles())
-
-    table, written = ShardedTable(warehouse.table("keyed"), numbers(spark).schema, "part"), []
-    for value in (30, 50, 40):
-        table.merge(frame(spark, [(7, value)], "part int, value int"), newest)
-        written.append(set(table.read().inputFiles()) - first)
-    assert dict(rows_of(table.read(), "part", "value")) == {n: n for n in range(20)} | {7: 50}
-    assert len({on_disk(file).parent for file in written[-1]}) == 1
-    kept = [all(on_disk(file).exists() for file in files) for files in [first, *written]]
-    assert kept == [True, False, True, True]
+def test_a_batch_writes_no_more_rows_than_it_has_keys(spark, warehouse):
+    log = ChangeLog(warehouse.table("keyed"), numbers(spark).schema, ["part"], ["value"])
+    log.add(spark.range(200_000).selectExpr("int(id) AS part", "0 AS value"), 0)
+    before = set(log.table.read().inputFiles())
+    log.add(spark.range(6_000).selectExpr("int(id % 2000 * 100) AS part", "int(id) AS value"), 1)
+    after = set(log.table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 2_000
+    current = spark.sql(log.query())
+    assert rows_of(current.selectExpr("count(*)", "count_if(value >= 4000)")) == [(200_000, 2_000)]
+
+
+def test_a_change_log_merges_old_batches_and_survives_a_crash_in_that(spark, warehouse):
+    log = ChangeLog(warehouse.table("keyed"), numbers(spark).schema, ["part"], ["value"], fan_in=2)
+    log.add(numbers(spark, 9), 0)
+    (oldest,) = log.table.read().inputFiles()
+    for batch in range(1, 7):
+        rows = frame(spark, [(batch % 3, batch)], "part int, value int")
+        if batch == 4:
+            with crash_in(Table, "detach_partitions"):
+                log.add(rows, batch)
+            log.add(rows, batch)
+        log.add(rows, batch)
+    assert sorted(log.table.partitions()) == [-2, -1, 6] and not on_disk(oldest).exists()
+    assert rows_of(spark.sql(log.query())) == [(0, 6), (1, 4), (2, 5), (9, 9)]
+    assert rows_of(log.lookup(numbers(spark, 0, 9, 77), "part", before_batch=6)) == [(0, 3), (9, 9)]
 
 
 def test_inspection(spark, warehouse):
