@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.errors import MilepostError
 from milepost.functions.urls import REQUEST_OPTIONS
+from milepost.jobs import compact as compaction
 from milepost.jobs import end_to_end, export, inspection
 from milepost.jobs.ingest import ingest_speed_limits
 from milepost.jobs.load import load_once, settled_files
+from milepost.jobs.organize import organize_by_link
 from milepost.jobs.reporting import publish_report
 from milepost.jobs.restore import restore_incidents
 from milepost.plans.listing import all_plans
-from milepost.schemas import API_FETCHES, SPEED_LIMIT_OBJECT_TYPE
+from milepost.schemas import API_FETCHES, INITIAL_YEARS, SPEED_LIMIT_OBJECT_TYPE
 from milepost.sources.csv_files import read_csv, read_deliveries, write_csv
 from milepost.sources.database import Database
 from milepost.sources.http_pages import HttpTransport
@@ -27,6 +29,7 @@ from milepost.sources.landed import Landed
 from milepost.sources.live_service import LiveService
 from milepost.streaming import standard_jobs
 from milepost.streaming.run import StreamRun, await_all
+from milepost.tables.database_tables import DatabaseWarehouse
 from milepost.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 SHOWN_ROWS = 100
@@ -57,6 +60,19 @@ def retire_year(warehouse: Warehouse, options: argparse.Namespace) -> None:
     warehouse.incidents.retire(options.year)
 
 
+def organize(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Organize both tables by road link, and the speed limits by region too, from now on."""
+    organize_by_link(warehouse.create(), options.buckets)
+
+
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the incident table, and name the folders that are left unused."""
+    counts = compaction.compact(warehouse.incidents, options.file_megabytes * 2**20)
+    for folder in warehouse.incidents.outdated_folders():
+        logger.info("No longer in use: %s", folder)
+    return counts
+
+
 def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Fetch road objects from the live service into the speed-limit table."""
     common = {
@@ -97,7 +113,9 @@ def restore(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Show the size and a few rows of a table, by default the speed limits."""
-    return inspection.inspect_table(warehouse.spark, options.table or warehouse.speed_limits.name)
+    if options.table:
+        return inspection.inspect_table(warehouse.spark, options.table)
+    return inspection.inspect_rows(warehouse.speed_limits.read())
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -108,6 +126,10 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a query on the warehouse, or on a relational database."""
+    if options.url and options.parameters:
+        raise MilepostError("A query that a database runs cannot take --parameters.")
+    if options.split_by and not options.url:
+        raise MilepostError("--split-by applies only to a query on a database, named by --url.")
     if options.url:
         return _database(warehouse.spark, options.url).read(options.statement, options.split_by)
     return inspection.run_sql(warehouse.spark, options.statement, options.parameters)
@@ -141,6 +163,8 @@ def parser() -> argparse.ArgumentParser:
     top.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="where the tables are")
     top.add_argument("--location", help="the folder under which a new namespace is stored")
     top.add_argument("--output", help="write the result to this new folder as Parquet")
+    top.add_argument("--database", help="a JDBC address: ingest, load, check and report there")
+    top.add_argument("--last-year", type=int, default=INITIAL_YEARS[-1], help="open in --database")
     commands = top.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, listing: Mapping[str, Callable] | None = None) -> Callable:
@@ -159,6 +183,9 @@ def parser() -> argparse.ArgumentParser:
     for action in (open_year, retire_year):
         command(action)("year", type=int)
 
+    command(organize)("--buckets", type=int, help="by default this follows the number of incidents")
+    command(compact)("--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
+
     argument = command(ingest)
     argument("base_url")
     argument("--object-type", type=int, default=SPEED_LIMIT_OBJECT_TYPE)
@@ -206,7 +233,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = options.action(Warehouse(_session(), options.namespace, options.location), options)
+        result = options.action(_warehouse(options), options)
     except MilepostError as error:
         logger.error("%s", error)
         return 1
@@ -221,6 +248,16 @@ def _summaries(listing: Mapping[str, Callable]) -> str:
     return "\n".join(f"{name}: {entry.__doc__.splitlines()[0]}" for name, entry in listing.items())
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse | DatabaseWarehouse:
+    if not options.database:
+        return Warehouse(_session(), options.namespace, options.location)
+    needs_catalog = getattr(options, "once", False) or getattr(options, "table", None)
+    if needs_catalog or options.action not in (create_tables, ingest, load, check, report):
+        raise MilepostError("This command works on Spark's own tables only, not with --database.")
+    years = range(INITIAL_YEARS[0], options.last_year + 1)
+    return DatabaseWarehouse(_database(_session(), options.database), options.namespace, years)
+
+
 def _session() -> SparkSession:
     """A metastore keeps the tables between commands, and RocksDB keeps state off the heap."""
     builder = SparkSession.builder.appName("milepost").enableHiveSupport()

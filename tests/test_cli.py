@@ -39,17 +39,25 @@ def test_ingest_load_report_export_and_restore(milepost, tmp_path, monkeypatch):
     assert milepost("ingest", "https://roads.example", "--fylke", 61, 62).count() == 2
     assert rows_of(milepost("check"), "row_count", "nvdb_id") == [(2, 61), (2, 62)]
     assert rows_of(milepost("load", file), "outcome", "speed_limit_rows") == [("bad_rows", 2)]
-    assert milepost("open-year", 2027) == 0
+    assert milepost("open-year", 2027) == milepost("organize", "--buckets", 2) == 0
     for _ in range(2):
         assert rows_of(milepost("load", "--once", file), "outcome") == [("loaded",)]
     assert rows_of(milepost("report", tmp_path / "report")) == [
         (2023, "Europaveg", 2), (2027, "Europaveg", 2)
     ]
 
+    assert milepost("compact").count() == 6
+
     url = f"jdbc:derby:memory:{milepost.namespace};create=true"
     count = f"SELECT COUNT(*) AS n FROM {milepost.namespace}.hendelser"
     assert milepost("export-tables", url, "--incidents", "year = 2023") == 0
     assert rows_of(milepost("sql", count, "--url", url)) == [(2,)]
+    assert milepost("sql", count, "--url", url, "--parameters", '{"y": 2000}') == 1
+    there = ["--database", url, "--last-year", 2027]
+    assert milepost(*there, "ingest", "https://roads.example", "--fylke", 61).count() == 1
+    assert rows_of(milepost(*there, "load", file), "outcome", "speed_limit_rows") == [("loaded", 1)]
+    assert rows_of(milepost(*there, "report", tmp_path / "there"), "pair_count") == [(1,), (2,)]
+    assert milepost(*there, "compact") == 1
 
     backup = tmp_path / "backup"
     for command in (
