@@ -54,6 +54,8 @@ def any_group_size(request):
 @pytest.fixture(scope="session")
 def sample_folder():
     """Landed tables of a realistic make-up."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
