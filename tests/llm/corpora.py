@@ -17,7 +17,7 @@ DOCUMENTS = pa.schema(
         "n_chars": pa.int64(),
     }
 )
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "é 😀 \x00\x1f İß", "a " * 300, "\n\nx\n\nx\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "é\u00a0😀 \x00\x1f İß", "a " * 300, "\n\nx\n\nx\n"]
 
 
 def words_of(text):

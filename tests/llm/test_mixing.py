@@ -25,9 +25,9 @@ def sized(spark, sizes):
 
 
 def test_sources_take_the_cycle_by_code_point_with_null_last(spark):
-    docs = sized(spark, [(source, 1) for source in ["é", None, "b", "Z", "", "a", "😀", "￿"]])
+    docs = sized(spark, [(source, 1) for source in ["é", None, "b", "Z", "", "a", "😀", "\uffff"]])
     found = dict(cycled_schedules(docs, [[5], [2], [1]]).collect())
-    order = ["", "Z", "a", "b", "é", "￿", "😀", None]
+    order = ["", "Z", "a", "b", "é", "\uffff", "😀", None]
     assert [found[source][0] for source in order] == [5, 2, 1, 5, 2, 1, 5, 2]
 
 

@@ -19,7 +19,7 @@ from milepost.llm.packing import CREDIT, RoundRobin, pack, sequences
 from milepost.llm.tokens import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, table_of
 
-FRAGMENTS = [*" \n\t.,'ab1é\x85\xa0 　漢😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'ab1é\x85\xa0\u2003\u3000漢😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored_texts
 from tests.support import frame, physical_plan
 
 FRAGMENTS = [
-    *["Token", "PASSWD", "api_key", "ApiKey", "secret", "ſecret", "toKen", "İ", "😀"],
+    *["Token", "PASSWD", "api_key", "ApiKey", "secret", "ſecret", "to\u212aen", "İ", "😀"],
     *[" ", "=", ": ", '"', "'", "\n", "short", "long-enough", "0123456789abcdef", "AKIA", "ABCDEF12"],
     *["ghp_" + "x" * 36, "xoxb-0000000000", "ftp://me:pass@host", "-----BEGIN PRIVATE KEY-----"],
 ]
@@ -81,9 +81,9 @@ def test_a_stored_index_decides_where_indexed_rules_run(spark):
 
 
 def test_secrets_are_replaced_and_other_texts_stay(spark):
-    texts = [None, "plain", f'😀 token = "{"a" * 40}" and﻿ AKIA{"B" * 16}﻿.']
+    texts = [None, "plain", f'😀 token = "{"a" * 40}" and\ufeff AKIA{"B" * 16}\ufeff.']
     rows = by_id(redact_secrets(documents(spark, texts)))
-    hidden = '😀 [REDACTED]" and﻿ [REDACTED]﻿.'
+    hidden = '😀 [REDACTED]" and\ufeff [REDACTED]\ufeff.'
     assert [rows[n].text for n in range(3)] == [None, "plain", hidden]
     assert rows[2].n_chars == len(hidden)
 
