@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.literals import identifier
 from milepost.operators.graphs import connected_components
 from milepost.operators.skew import spread_join
-from milepost.runtime import new_folder, parallelism
+from milepost.runtime import parallelism, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -30,15 +30,13 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not of all its steps together.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "corpus")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        return stage(rows, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -77,7 +77,9 @@ def repeated_places(
         repeated = (counts == 0) | (estimate(codes, counts) > 1)
         return to_documents(doc_ids[repeated], places[repeated], shards)
 
-    sent = texts.select("doc_id", "text").mapInArrow(send, PARCELS)
+    # Where a repeat goes depends on the order of the texts, which a repeated task must meet again.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    sent = ordered.mapInArrow(send, PARCELS)
     return ranges_by_document(sent.groupBy("shard").applyInArrow(judge, PARCELS))
 
 
