@@ -109,7 +109,8 @@ def hash_spans(raw: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0)
     span, limb = ragged((lengths[longer] - 1) // 8)
     span, limb = longer[span], limb + 1
     at = starts[span] + 8 * limb
-    np.add.at(hashes, span, mix(limbs[at] & _LOW_BYTES[np.minimum(ends[span] - at, 8)] ^ salts[limb]))
+    values = limbs[at] & _LOW_BYTES[np.minimum(ends[span] - at, 8)]
+    np.add.at(hashes, span, mix(values ^ salts[limb]))
     return mix(hashes + lengths.astype(np.uint64) * _ODD)
 
 

@@ -37,7 +37,8 @@ class Characters:
     def texts(self) -> pa.Array:
         """The texts again."""
         whole = self.codes.tobytes().decode("utf-32-le")
-        return pa.array([whole[start : end - 1] for start, end in pairwise(self.bounds)], pa.string())
+        each = [whole[start : end - 1] for start, end in pairwise(self.bounds)]
+        return pa.array(each, pa.string())
 
     def rows(self, places: np.ndarray) -> np.ndarray:
         """The text that each of the ascending ``places`` lies in."""

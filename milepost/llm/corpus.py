@@ -56,12 +56,12 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def attach(wide: DataFrame, facts: DataFrame, how: str = "left", key: str = "doc_id") -> DataFrame:
-    """Join narrow ``facts`` that grow with the corpus, without broadcasting them or sorting texts."""
+    """Join narrow ``facts`` that grow with the corpus, with no broadcast and no sort of texts."""
     return wide.join(facts.hint("shuffle_hash"), key, how)
 
 
 def attach_struct(docs: DataFrame, facts: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join all ``facts`` as one struct, and give its name, which is none of the caller's columns."""
+    """Join all ``facts`` as one struct, and give its name, which no column of ``docs`` has."""
     name = "_facts"
     while name in (column.lower() for column in docs.columns):
         name += "_"
@@ -82,7 +82,7 @@ def with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once. Spark may inline a column into a lambda and redo it there."""
+    """SQL that computes ``value`` once. Spark may inline a column into a lambda and repeat it."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -5,8 +5,9 @@ each at a cost: itself, nothing, or one of two letters that it may stand for. Th
 finds the path through this lattice with the least cost under the channel and a character language
 model of the corpus together.
 
-The model looks back four letters and never beyond the start of a word. All paths therefore meet again
-soon after a doubtful character, and the doubtful stretches of many texts are decoded side by side.
+The model looks back four letters and never beyond the start of a word. All paths therefore meet
+again soon after a doubtful character, and the doubtful stretches of many texts are decoded side by
+side.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ class SpellingModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, most_grams: int = 1_000_000) -> SpellingModel:
-        """Count the sequences of all documents. The model holds the ``most_grams`` most frequent."""
+        """Count the sequences of all documents, and hold the ``most_grams`` most frequent."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return tallies(_grams(Characters.of(batch["text"])) for batch in slices(batches))
@@ -210,7 +211,7 @@ def _context_after(grams: np.ndarray) -> np.ndarray:
 
 
 def _lattice(lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places where paths can differ, and the costs of their readings; infinite if impossible."""
+    """The places where paths can differ, and their readings' costs; infinite if impossible."""
 
     def before(mask: np.ndarray, distance: int = 1) -> np.ndarray:
         return np.roll(mask, distance)

@@ -1,8 +1,8 @@
 """Finding near-duplicate embeddings by lattice hashing.
 
 Vectors meet in the tables of ``lattice``, and each pair that meets has its cosine checked. No pair
-ever leaves a task. A task reports how many links each of its vectors has, counting a pair only in the
-first table that finds it, and one link per vector that keeps its groups connected.
+ever leaves a task. A task reports how many links each of its vectors has, counting a pair only in
+the first table that finds it, and one link per vector that keeps its groups connected.
 
 A route with too many vectors, such as a large cluster of near copies, is cut into chunks. Each pair
 of chunks is a *tile* of its own, so tasks stay small and no pair is lost.
@@ -26,6 +26,7 @@ from milepost.operators.skew import spread_join
 
 PROBING_ROWS = 128
 
+_DIGEST = "concat(xxhash64(embedding), ':', xxhash64(1, embedding))"
 _IS_USABLE = (
     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) "
     "AND exists(embedding, x -> x <> 0)"
@@ -39,21 +40,22 @@ def embedding_groups(
     chunk_rows: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
-    """Link the rows ``vec_id``, ``embedding`` whose cosine, in double precision, reaches a threshold.
+    """Link the rows ``vec_id``, ``embedding`` by their cosine in double precision.
 
-    A pair right at the ``threshold`` is found with the chance ``recall``, a closer pair more surely,
-    and equal vectors always. No pair below it is linked. A vector links with nothing if it is null,
-    empty or zero, or has a null or non-finite component, and never with one of another length.
+    A pair right at the ``threshold`` is found with the chance ``recall``, a closer pair more
+    surely, and equal vectors always. No pair below it is linked. A vector links with nothing if it
+    is null, empty or zero, or has a null or non-finite component, and never with one of another
+    length.
 
-    Gives ``vec_id``, ``n_links`` to other rows, ``component_id``, the least id that links reach, and
-    ``kept``, which is true for that row.
+    Gives ``vec_id``, ``n_links`` to other rows, ``component_id``, the least id that links reach,
+    and ``kept``, which is true for that row.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     rows = one_per_id(vectors.select("vec_id", "embedding"), "vec_id").selectExpr(
         "bigint(vec_id) AS vec_id",
         "embedding",
-        f"if({_IS_USABLE}, concat(xxhash64(embedding), ':', xxhash64(1, embedding)), NULL) AS digest",
+        f"if({_IS_USABLE}, {_DIGEST}, NULL) AS digest",
     )
     different = settle(
         summarize(
@@ -101,7 +103,9 @@ def _tiles(vectors: DataFrame, tables: HashTables, chunk_rows: int) -> DataFrame
         spread_join(routed, settle(crowded.where("chunks > 1")), ["table", "route"], "left")
         .fillna(1, "chunks")
         .selectExpr(
-            "*", "pmod(xxhash64(node), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS other"
+            "*",
+            "pmod(xxhash64(node), chunks) AS chunk",
+            "explode(sequence(0, chunks - 1)) AS other",
         )
         .selectExpr(
             "* EXCEPT (chunks, other)",
@@ -129,7 +133,7 @@ def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _link_tile(tile: pa.Table, tables: HashTables, threshold: float) -> pa.Table:
-    """For each vector with new links here: how many rows it links with, and its group's ``root``."""
+    """For each vector with new links here: the rows it links with, and its group's ``root``."""
     tile = tile.sort_by("node")
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     is_one_chunk = tile["first_chunk"][0] == tile["second_chunk"][0]

@@ -95,7 +95,7 @@ class HashTables:
         return _codes(nearest_points(points).reshape(len(units), -1))
 
     def probes(self, units: np.ndarray, table: int) -> np.ndarray:
-        """By vector and probed block, the codes of its own cell and then of those it also probes."""
+        """By vector and probed block, the code of its own cell and then those of its probes."""
         points = self._project(units, table, part=1, blocks=PROBED_BLOCKS)
         return probed_cells(points).reshape(len(units), PROBED_BLOCKS, -1)
 

@@ -33,8 +33,8 @@ class Mix:
 
     ``documents`` has each ``doc_id`` with its ``size`` in words, and its source's ``source_size``
     and ``target``. ``draws`` has a row for each use of a document: ``doc_id``, ``epoch``, the
-    ``words`` taken, the ``progress`` of training from 0 to 1, and as ``position`` the number of words
-    before it. Only the last draw of a source may take less than its whole document.
+    ``words`` taken, the ``progress`` of training from 0 to 1, and as ``position`` the number of
+    words before it. Only the last draw of a source may take less than its whole document.
     """
 
     documents: DataFrame
@@ -42,7 +42,7 @@ class Mix:
 
 
 def cycled_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """Give each ``source`` its ``weights`` from the ``cycle`` in turn, by code point and null last."""
+    """Give each ``source`` its ``weights`` from the ``cycle``, by code point and null last."""
     sources = docs.selectExpr("source", SOURCE_KEY).distinct()
     ranked = with_offsets(sources, [], ["source_key"], "1", "rank")
     choices = F.array(*(F.lit([float(weight) for weight in weights]) for weights in cycle))
@@ -109,7 +109,7 @@ def _sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not yet full absorb the rest."""
+    """Raise the words per unit of weight until the sources that are not full absorb the rest."""
     limit, level = F.col("source_size") * float(max_epochs), 0.0
     while True:
         is_full = limit <= F.col("weight") * level

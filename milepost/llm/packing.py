@@ -1,7 +1,7 @@
 """Packing documents into sequences that each hold the sources in their target proportions.
 
-Every source has a queue of tokens, and the queues take turns by deficit round-robin. In each cycle a
-queue's credit grows by its *quantum*, its share of one window. It hands over as many whole tokens
+Every source has a queue of tokens, and the queues take turns by deficit round-robin. In each cycle
+a queue's credit grows by its *quantum*, its share of one window. It hands over as many whole tokens
 as it has credit for, and carries the deficit into the next cycle. The stream that results is cut
 into sequences, so only the very last one needs padding.
 
@@ -48,7 +48,9 @@ class RoundRobin:
         """The cycle in which a queue hands over the token at this place in it."""
         return ((token + 1) * CREDIT - 1) // self.quanta[queue]
 
-    def turns(self, queue: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    def turns(
+        self, queue: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Cut stretches of queues into turns: the stretch, start, end and place in the stream."""
         first = self.cycle_of(queue, starts)
         row, turn = ragged(np.minimum(self.cycle_of(queue, ends - 1) - first + 1, ends - starts))
@@ -57,7 +59,8 @@ class RoundRobin:
         cycle = np.maximum(first[row] + turn, self.cycle_of(queue, starts + turn))
         before = self.served(queue, cycle)
         starts, ends = np.maximum(before, starts), np.minimum(self.served(queue, cycle + 1), ends)
-        earlier = sum(self.served(other, cycle + (other < queue)) for other in range(len(self.tokens)))
+        others = range(len(self.tokens))
+        earlier = sum(self.served(other, cycle + (other < queue)) for other in others)
         return row, starts, ends, earlier + starts - before
 
 
@@ -111,7 +114,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Join pieces into each ``sequence_id``'s padded ``ids``, with the ``offsets`` of its pieces."""
+    """Each ``sequence_id`` with its padded ``ids``, and the ``offsets`` of its pieces."""
     listed = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.expr("aggregate(pieces.ids, binary(''), (ids, more) -> concat(ids, more))")
     padded = F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("ids")

@@ -99,7 +99,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 tokens, each mixed like the corpus."""
     return pack(read_table(spark, folder), standard_tokenizer(), length=1024).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -123,7 +129,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _span_report(docs: DataFrame, spans: DataFrame, base: Sequence[str], order: str) -> DataFrame:
-    """Per document, all ``spans`` as text in ``order``, and counts and a digest of ``base`` kinds."""
+    """Per document, all ``spans`` in ``order``, and counts and a digest of the ``base`` kinds."""
     entry = f"struct({order}, kind, concat_ws(':', kind, start, end) AS label)"
     listed = summarize(spans, ["doc_id"], found=f"sort_array(collect_list({entry}))")
 

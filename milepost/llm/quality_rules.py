@@ -54,8 +54,9 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sourc
     of a text count as one document, so that they do not turn their own lines into boilerplate. A
     null or empty text has no words and fails.
 
-    Gives ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``base_failed``, ``kept``, the numbers of the ``removed_lines`` from 0, and ``n_words_left``.
+    Gives ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
+    ``n_repeat_words``, ``base_failed``, ``kept``, the numbers of the ``removed_lines`` from 0, and
+    ``n_words_left``.
     """
     texts = texts_of(docs, host)
     failed = (
@@ -90,7 +91,8 @@ def filter_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sour
 
 def _measures(texts: DataFrame) -> DataFrame:
     of_words = (
-        "struct(bigint(size(words)) AS n_words, bigint(length(concat_ws('', words))) AS word_chars, "
+        "struct(bigint(size(words)) AS n_words, "
+        "bigint(length(concat_ws('', words))) AS word_chars, "
         f"bigint(if(size(words) < 3, 0, {_repeat_words('words')})) AS n_repeat_words)"
     )
     worded_lines = f"filter({_LINES}, line -> line RLIKE r'{WORD}')"
@@ -108,7 +110,8 @@ def _repeat_words(words: str) -> str:
     window = f"concat_ws(' ', {words}[i], {words}[i + 1], {words}[i + 2], string(i))"
     entries = f"sort_array(transform(sequence(0, size({words}) - 3), i -> {window}))"
     windows = "transform(entries, entry -> substring_index(entry, ' ', 3))"
-    twice = "filter(entries, (entry, i) -> windows[i] IN (get(windows, i - 1), get(windows, i + 1)))"
+    has_twin = "windows[i] IN (get(windows, i - 1), get(windows, i + 1))"
+    twice = f"filter(entries, (entry, i) -> {has_twin})"
     starts = f"transform({twice}, entry -> int(substring_index(entry, ' ', -1)))"
     count = f"size(array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2)))))"
     return let("entries", entries, let("windows", windows, count))

@@ -144,6 +144,6 @@ def pack(shard: np.ndarray, layout: np.dtype, *columns: np.ndarray) -> pa.Record
 def unpack(parcels: pa.Table, layout: np.dtype) -> Columns:
     """The columns of all rows in the ``parcels``."""
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(parcel), np.uint8) for parcel in parcels["parcel"].to_pylist())
+    planes = (np.frombuffer(decompress(each), np.uint8) for each in parcels["parcel"].to_pylist())
     rows = np.concatenate([plane.reshape(layout.itemsize, -1).T.ravel() for plane in planes])
     return tuple(rows.view(layout)[name].copy() for name in layout.names)

@@ -37,7 +37,7 @@ _HOLDERS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "entities": pa.
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds entities of one ``kind``. ``identity`` gives a match's normal form, or None to drop it."""
+    """Finds entities of a ``kind``. ``identity`` gives a match's normal form; None drops it."""
 
     kind: str
     pattern: str
@@ -74,7 +74,7 @@ def _card_number(text: str) -> str | None:
     return None if sum(value // 10 + value % 10 for value in weighted) % 10 else digits
 
 
-# The lookbehinds change no match. They keep a long run from being tried again at each of its places.
+# The lookbehinds change no match. They keep a long run from being tried at each of its places.
 DETECTORS = (
     Detector(
         "email",
@@ -115,9 +115,10 @@ def find_disclosures(
         )
     )
     revealing = _revealing(texts, occurrences, subjects, tolerated_share, min_texts)
+    revealing_stems = revealing.selectExpr("doc_id", "form AS general", "form")
     terms = (
         occurrences.join(revealing.toDF("doc_id", "term"), ["doc_id", "term"], "left_semi")
-        .join(revealing.selectExpr("doc_id", "form AS general", "form"), ["doc_id", "general"], "left")
+        .join(revealing_stems, ["doc_id", "general"], "left")
         .selectExpr("*", "form IS NULL AND stem IS NOT NULL AS is_safe")
         .selectExpr(
             "doc_id",
@@ -183,7 +184,8 @@ def _revealing(
 
     information = F.log(F.lit(texts.count()) / F.col("subject_docs"))
     revealed = F.log(F.col("together") / F.col("form_docs")) + information
-    risky = spread_join(pairs, counts, ["form"]).where((revealed > 0) & (revealed >= share * information))
+    too_much = (revealed > 0) & (revealed >= share * information)
+    risky = spread_join(pairs, counts, ["form"]).where(too_much)
     risky = settle(risky.select("subject", "form"))
     exposed = spread_join(meetings, risky, ["subject", "form"], "left_semi")
     return settle(exposed.select("doc_id", "form").distinct())

@@ -42,7 +42,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -70,7 +71,7 @@ def trigram_index(docs: DataFrame) -> DataFrame:
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """A row for each secret: ``doc_id``, the number of its ``rule``, ``kind``, ``start`` and ``end``.
+    """A row for each secret: ``doc_id``, its ``rule`` by number, ``kind``, ``start`` and ``end``.
 
     Places count code points from 0, and the end is exclusive. The matches of one rule are leftmost
     and do not overlap; one that is too short is dropped and not tried again. Matches of different

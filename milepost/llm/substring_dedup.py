@@ -2,9 +2,10 @@
 
 1. Each partition sketches the counts of its windows. Its sketch is sparse, a list of the 32-bit
    codes from which a window's cells follow, and is cut into shards.
-2. Each shard adds up the partitions' sketches in ``depth`` rows of counters. The least of a window's
-   counters is never below its true count, so every repeated window is estimated as repeated. The
-   sketch widens with the corpus and is never gathered or broadcast, so it does not fill up.
+2. Each shard adds up the partitions' sketches in ``depth`` rows of counters. The least of a
+   window's counters is never below its true count, so every repeated window is estimated as
+   repeated. The sketch widens with the corpus and is never gathered or broadcast, so it does not
+   fill up.
 3. A second pass groups only those windows, by a 128-bit fingerprint of their words, and finds the
    first of each group. All the others start earlier somewhere, and are removed.
 """

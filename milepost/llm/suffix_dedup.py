@@ -9,7 +9,8 @@ length. Like any digit it depends on the window alone. Unlike the first bytes, i
 dozens of neighbouring suffixes, which can therefore travel as one *segment* of text.
 
 1. A histogram of the anchors of the whole corpus finishes most suffixes before any text moves.
-2. The other segments are shuffled. Identical ones are merged on the way, and keep the earliest place.
+2. The other segments are shuffled. Identical ones are merged on the way, and keep the earliest
+   place.
 3. Tasks sort the suffixes within each anchor by their bytes, four in a pass.
 
 Hashes only decide where a suffix goes. Two windows are equal only if all their bytes are.
@@ -53,12 +54,12 @@ DIGIT_BYTES = 4
 def remove_repeated_bytes(docs: DataFrame, depth: int = 100) -> DataFrame:
     """Remove each byte in a string of ``depth`` bytes that also starts earlier in the corpus.
 
-    Earlier means a smaller ``doc_id``, or an earlier start in the same document, overlapping or not.
-    Strings are judged on the input and never cross documents, so a null, empty or short text loses
-    nothing.
+    Earlier means a smaller ``doc_id``, or an earlier start in the same document, overlapping or
+    not. Strings are judged on the input and never cross documents, so a null, empty or short text
+    loses nothing.
 
-    Gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` in bytes with exclusive ends, and the
-    ``kept`` bytes. These are binary, because a cut may fall inside a character.
+    Gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` in bytes with exclusive ends, and
+    the ``kept`` bytes. These are binary, because a cut may fall inside a character.
     """
     texts = texts_of(docs)
     shards = repeats.shard_count(texts, bytes_per_item=depth / 10)
@@ -71,7 +72,8 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 100) -> DataFrame:
     firsts = settle(_first_windows(settle(_merge_identical(segments)), depth))
     return attach(attach(texts, unfinished), firsts).mapInArrow(
         partial(_cut, depth=depth),
-        "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary",
+        "doc_id bigint, n_bytes bigint, "
+        "spans array<struct<start: bigint, end: bigint>>, kept binary",
     )
 
 
@@ -80,7 +82,8 @@ def _segments(data: Bytes, depth: int) -> repeats.Columns:
     gram = math.ceil(depth / 3)
     reach = min(gram, 8)
     origins = data.bounds[:-1]
-    is_window = covered(origins, origins + np.maximum(data.lengths - depth + 1, 0), len(data.values))
+    lasts = origins + np.maximum(data.lengths - depth + 1, 0)
+    is_window = covered(origins, lasts, len(data.values))
     limbs = numbers_at(data.raw, "<u8")
     found = []
     for origin in range(0, len(is_window), STRIP_BYTES):
@@ -119,7 +122,7 @@ def _unfinished(data: Bytes, ranges: pa.ListArray, depth: int) -> repeats.Column
 
 
 def _unfinished_segments(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the segments. Periodic text has one in each period, so repeats are dropped at once."""
+    """Cut out the segments. Periodic text has one per period, so repeats are dropped at once."""
     for batch in slices(batches):
         batch = batch.sort_by("doc_id")
         data = Bytes(batch["text"])

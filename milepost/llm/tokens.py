@@ -44,7 +44,7 @@ class Encoder:
         return len(self._token_bytes) - 1
 
     def encode(self, parts: list[pa.Array]) -> list[np.ndarray]:
-        """The ids of each text in the ``parts``. The more texts come together, the less each costs."""
+        """The ids of each text in the ``parts``. The more come together, the less each costs."""
         if not self._by_chunk:
             texts = chain.from_iterable(part.to_pylist() for part in parts)
             return [self._ids(text, is_pretokenized=False) for text in texts]

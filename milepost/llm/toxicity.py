@@ -33,14 +33,14 @@ NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with the log odds that they are markers, and what a clean or toxic text adds to those."""
+    """Terms with the log odds that they are markers, and what a clean or toxic text adds."""
 
     terms: pd.Index
     log_odds: np.ndarray
     evidence: np.ndarray
 
     def features(self, texts: Characters, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """A row for each text. A text that was learned from is judged without its ``own_labels``."""
+        """A row for each text. One that was learned from is judged without its ``own_labels``."""
         rows, forms = _terms(texts)
         odds = np.full(len(rows), -np.inf)
         for word, terms in forms:
@@ -112,7 +112,7 @@ class ToxicityModel:
 
 
 def _terms(texts: Characters) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The row of each word; and for whole words and each kind of stem, the words and their terms."""
+    """The row of each word; and for whole words and each length of stem, words and terms."""
     starts, ends = runs(IS_LETTER[texts.lower])
     forms = [(np.arange(len(starts)), texts.hashes(starts, ends))]
     for letters in STEM_LETTERS:
@@ -129,7 +129,8 @@ def _fit_lexicon(examples: DataFrame, most_terms: int) -> Lexicon:
             rows, forms = _terms(Characters.of(batch["text"]))
             words, terms = map(np.concatenate, zip(*forms))
             once = once_per_row(terms, rows[words])
-            yield pa.record_batch({"term": terms[once], "toxic": batch["toxic"].take(rows[words[once]])})
+            toxic = batch["toxic"].take(rows[words[once]])
+            yield pa.record_batch({"term": terms[once], "toxic": toxic})
 
     seen = examples.mapInArrow(count, "term bigint, toxic int")
     counts = settle(summarize(seen, ["term"], clean="sum(1 - toxic)", toxic="sum(toxic)"))

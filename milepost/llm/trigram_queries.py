@@ -49,7 +49,7 @@ def can_match_nothing(pattern: str) -> bool:
 
 @dataclass(frozen=True)
 class _Outline:
-    """Matches too many to list: each has one of the ``starts`` and ``ends``, and meets ``query``."""
+    """Too many matches to list. Each has one of ``starts`` and ``ends``, and meets ``query``."""
 
     starts: frozenset[str] = frozenset([""])
     ends: frozenset[str] = frozenset([""])
@@ -112,7 +112,9 @@ def _either(a: _Matches, b: _Matches) -> _Matches:
 
 
 def _loosened(matches: _Matches) -> _Outline:
-    return matches if isinstance(matches, _Outline) else _outline(matches, matches, _one_of(matches))
+    if isinstance(matches, _Outline):
+        return matches
+    return _outline(matches, matches, _one_of(matches))
 
 
 def _outline(starts: Iterable[str], ends: Iterable[str], query: Query) -> _Outline:

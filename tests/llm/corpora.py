@@ -75,7 +75,7 @@ def edited(chance, text, edits):
 
 
 def repetitive_texts(seed, originals=25):
-    """Texts by shuffled id, with copies, near copies, chains of edits, shared passages and loops."""
+    """Texts by shuffled id, with copies, chains of edits, shared passages and loops."""
     chance = random.Random(seed)
     passage = prose(chance, 40)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 400, "x" * 333, f"{passage}\n{passage}\t{passage}"]

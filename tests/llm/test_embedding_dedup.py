@@ -47,7 +47,8 @@ def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(2)
     originals = units(chance.standard_normal((1000, 64)))
-    above, below = turned(chance, originals[:700], 0.90001), turned(chance, originals[700:], 0.89999)
+    above = turned(chance, originals[:700], 0.90001)
+    below = turned(chance, originals[700:], 0.89999)
     matrix = np.vstack([originals, above, below]) * chance.uniform(0.1, 9, (2000, 1))
     found = column(embedding_groups(vectors_of(spark, matrix)), "n_links")
     assert (found <= true_links(matrix)).all()
@@ -82,4 +83,5 @@ def test_the_threshold_is_checked(spark):
 def test_the_plan_on_the_sample(spark, sample_folder):
     rows = sorted(stored(sample_folder, "embeddings"), key=lambda row: row["vec_id"])
     expected = true_links(np.array([row["embedding"] for row in rows]))
-    assert column(plans.embedding_dedup(spark, sample_folder), "n_links").tolist() == expected.tolist()
+    found = column(plans.embedding_dedup(spark, sample_folder), "n_links")
+    assert found.tolist() == expected.tolist()

@@ -52,7 +52,8 @@ def test_encoding_by_chunk_changes_no_id(tokenizer, encoder, texts):
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
-    other = Tokenizer.from_file(str(Path(plans.standard_tokenizer()).with_name("word_bpe_49k.json")))
+    file = Path(plans.standard_tokenizer()).with_name("word_bpe_49k.json")
+    other = Tokenizer.from_file(str(file))
     texts = ["Two  Words, Twice.", ""]
     found = Encoder(other.to_str()).encode([pa.array(texts)])
     assert [ids.tolist() for ids in found] == [ids_of(other, text) for text in texts]

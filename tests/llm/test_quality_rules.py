@@ -40,7 +40,8 @@ def verdicts(docs, limits=Limits()):
             hosts[doc["source"]].add(doc["text"])
     for doc in docs:
         limit = max(limits.max_line_documents, limits.max_line_share * len(hosts[doc["source"]]))
-        left = sum(len(line) for line in lines_of(doc) if len(holders[doc["source"], line]) <= limit)
+        staying = [line for line in lines_of(doc) if len(holders[doc["source"], line]) <= limit]
+        left = sum(map(len, staying))
         base = measures(doc["text"])
         enough = left >= max(limits.min_words_left, limits.min_share_left * base[0])
         yield doc["doc_id"], *base, enough and not base[-1], left

@@ -13,14 +13,22 @@ from hypothesis import strategies as st
 from milepost.llm import plans
 from milepost.llm.corpus import settle
 from milepost.llm.redaction import redact
-from milepost.llm.secret_scan import RULES, STRIP_BYTES, Rule, find_secrets, redact_secrets, trigram_index
+from milepost.llm.secret_scan import (
+    RULES,
+    STRIP_BYTES,
+    Rule,
+    find_secrets,
+    redact_secrets,
+    trigram_index,
+)
 from milepost.llm.trigram_queries import ANY_TEXT, trigram_query
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored_texts
 from tests.support import frame, physical_plan
 
 FRAGMENTS = [
     *["Token", "PASSWD", "api_key", "ApiKey", "secret", "ſecret", "to\u212aen", "İ", "😀"],
-    *[" ", "=", ": ", '"', "'", "\n", "short", "long-enough", "0123456789abcdef", "AKIA", "ABCDEF12"],
+    *[" ", "=", ": ", '"', "'", "\n", "short", "long-enough"],
+    *["0123456789abcdef", "AKIA", "ABCDEF12"],
     *["ghp_" + "x" * 36, "xoxb-0000000000", "ftp://me:pass@host", "-----BEGIN PRIVATE KEY-----"],
 ]
 PATTERNS = st.recursive(

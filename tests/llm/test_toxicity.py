@@ -73,12 +73,13 @@ def test_viterbi_finds_the_cheapest_path_of_every_lattice(model):
 
 def test_a_very_long_doubtful_stretch_is_decoded_to_its_end(model):
     text = "x " * 100_000 + "ba " + "o" * 100_000 + " n1tw1t"
-    assert restore(Characters.of(pa.array([text])), model.spelling).texts()[0].as_py()[-6:] == "nitwit"
+    (restored,) = restore(Characters.of(pa.array([text])), model.spelling).texts().to_pylist()
+    assert restored.endswith(" nitwit")
 
 
 def test_disguised_abuse_scores_like_plain_abuse(spark, model):
     filler = prose(random.Random(3), 60)
-    abusive = [f"{disguise}, {filler}, {disguise}" for disguise in DISGUISES if "--" not in disguise]
+    abusive = [f"{word}, {filler}, {word}" for word in DISGUISES if "--" not in word]
     rows = by_id(model.score(documents(spark, [*abusive, filler, *ODD_TEXTS])))
     scores = [row.score for _, row in sorted(rows.items())]
     assert min(scores[: len(abusive)]) > 0.9
