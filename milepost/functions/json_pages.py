@@ -19,7 +19,8 @@ _OPTIONS = """map(
     'columnNameOfCorruptRecord', '_misfit')"""
 # A word that no page can contain.
 _MARK = f"m{uuid.uuid4().hex}"
-_PAGE = f"struct<objekter: array<string>, metadata: struct<neste: struct<href: string>>, {_MARK}: int>"
+_METADATA = "struct<neste: struct<href: string>>"
+_PAGE = f"struct<objekter: array<string>, metadata: {_METADATA}, {_MARK}: int>"
 
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
 _SHORT_INTEGER = r"-?\d{1,18}+(?![.eE\d])"
@@ -37,12 +38,13 @@ def outline(body: str, *, restorable: bool = False) -> str:
 
     With ``restorable``, the elements note what was a numeral and what a string, for ``restored``.
 
-    Spark stops at the end of the first value, so a marked second one shows that the body ended where
-    it should. Spark also carries on after an error. That is wanted for a part of the wrong shape, so
-    a page with any error has its syntax checked.
+    Spark stops at the end of the first value, so a marked second one shows that the body ended
+    where it should. Spark also carries on after an error. That is wanted for a part of the wrong
+    shape, so a page with any error has its syntax checked.
     """
     if restorable:
-        exact = f"""regexp_replace({body}, r'{_NEXT_NUMERAL_OR_LISTED_STRING}', '$1"{_MARK}$2:$3"')"""
+        marked = f'$1"{_MARK}$2:$3"'
+        exact = f"regexp_replace({body}, r'{_NEXT_NUMERAL_OR_LISTED_STRING}', '{marked}')"
     else:
         exact = f"""regexp_replace({body}, r'{_NEXT_NUMERAL}', '$1"$2"')"""
     wrapped = f"""concat('{{"{_MARK}":[', {exact}, ',{{"{_MARK}":1}}]}}')"""
@@ -54,7 +56,10 @@ def outline(body: str, *, restorable: bool = False) -> str:
 
 def page_fault(status: str, page: str) -> str:
     """Why a page with this ``outline`` is unreadable; null if it is readable."""
-    return f"CASE WHEN NOT {status} <=> 200 THEN 'request_error' WHEN {page} IS NULL THEN 'bad_json' END"
+    return f"""CASE
+        WHEN NOT {status} <=> 200 THEN 'request_error'
+        WHEN {page} IS NULL THEN 'bad_json'
+    END"""
 
 
 def road_object(element: str) -> str:
@@ -66,7 +71,8 @@ def road_object(element: str) -> str:
     fitting = f"struct({', '.join(f'whole.{name}' for name in ROAD_OBJECT.names)})"
     shallow = _parse(element, _with_text_lists(ROAD_OBJECT))
     careful = f"transform(array({shallow}), part -> {_parse_lists('part', ROAD_OBJECT)})[0]"
-    return f"transform(array({direct}), whole -> if(whole._misfit IS NULL, {fitting}, {careful}))[0]"
+    chosen = f"if(whole._misfit IS NULL, {fitting}, {careful})"
+    return f"transform(array({direct}), whole -> {chosen})[0]"
 
 
 def restored(element: str) -> str:

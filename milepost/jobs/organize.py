@@ -20,8 +20,8 @@ def organize_by_link(warehouse: Warehouse, buckets: int | None = None) -> None:
     """Bucket both tables alike by link, so that they join without a shuffle.
 
     Incidents stay stored by year. Speed limits are stored by county, and sorted by municipality.
-    Every later write keeps this layout. Repeating the call rewrites nothing, unless it names another
-    number of ``buckets``; it only notes anew which links are hot.
+    Every later write keeps this layout. Repeating the call rewrites nothing, unless it names
+    another number of ``buckets``; it only notes anew which links are hot.
     """
     incidents, limits = warehouse.incidents, warehouse.speed_limits
     total, present = incidents.read().count(), incidents.layout()
@@ -41,8 +41,8 @@ def join_sizes(warehouse: Warehouse) -> DataFrame:
     """For each link in both organized tables: its rows in each, and the pairs that they form.
 
     One task reads a whole bucket, which would make a hot link's task a straggler. The bucket scan
-    therefore skips the hot links, whose sorted rows fill row groups of their own, and a scan by file
-    splits counts them.
+    therefore skips the hot links, whose sorted rows fill row groups of their own, and a scan by
+    file splits counts them.
     """
     tables = warehouse.speed_limits, warehouse.incidents
     hot_links = warehouse.incidents.setting("hot_links", [])

@@ -104,7 +104,7 @@ def bucket_by_link(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_table_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Limits, links and pairs per municipality, after an ingest and a load into organized tables."""
+    """Limits, links and pairs by region, after an ingest and a load into organized tables."""
     landed = Landed(spark, folder)
     warehouse = stored_tables(*landed.stored)
     organize.organize_by_link(warehouse)

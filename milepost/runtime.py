@@ -110,7 +110,7 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 def release(*frames: DataFrame) -> None:
-    """Remove the copies that ``stage`` has made for ``frames``, once nothing will read them again."""
+    """Remove the copies that ``stage`` has made for ``frames``, which nothing may read again."""
     for frame in frames:
         if folder := _staged_folders.pop(frame, None):
             system, path = file_system(frame.sparkSession, folder)

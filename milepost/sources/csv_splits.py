@@ -1,7 +1,7 @@
 """What a task does to list CSV files, and to cut its split of one into records.
 
-Spark's own file sources cannot serve here: they pass over names that start with ``_`` or ``.``, read
-brackets as patterns, and fail as a whole on one absent path.
+Spark's own file sources cannot serve here: they pass over names that start with ``_`` or ``.``,
+read brackets as patterns, and fail as a whole on one absent path.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def survey_splits(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the lines that start in each split: where records start, and whether a quote stays open."""
+    """For the lines that start in each split: their records, and whether a quote stays open."""
     for batch in batches:
         rows = batch.to_pylist()
         for row in rows:
@@ -52,7 +52,8 @@ def survey_splits(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 edges = (min((row["split"] + n) * split_bytes, row["size"]) for n in range(2))
                 start, row["end"] = (_line_start(file, edge, row["size"]) for edge in edges)
                 text = file.read_at(row["end"] - start, start)
-            row["readings"] = [_reading(text, start, inside) for inside in range(1 + bool(row["split"]))]
+            states = (0, 1) if row["split"] else (0,)
+            row["readings"] = [_reading(text, start, inside) for inside in states]
         yield pa.RecordBatch.from_pylist(rows, SURVEYS)
 
 
@@ -74,7 +75,8 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     address = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL)
     if not address or address[1] == "file":
         return fs.LocalFileSystem(), os.path.abspath(address[3] if address else path)
-    system, root = fs.FileSystem.from_uri(f"{address[1].replace('s3a', 's3')}://{address[2] or ''}/")
+    scheme = "s3" if address[1] == "s3a" else address[1]
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{address[2] or ''}/")
     return system, root.rstrip("/") + address[3].rstrip("/")
 
 

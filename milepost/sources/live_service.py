@@ -49,4 +49,5 @@ class LiveService:
     def _request(self, work: DataFrame, max_pages: int | None) -> DataFrame:
         read = partial(read_fetches, self._transport, max_pages, to_arrow_schema(ANSWERED_STEPS))
         dealt = work.repartition(self._connections, "fetch_id")
-        return dealt.sortWithinPartitions("fetch_id", "request_url").mapInArrow(read, ANSWERED_STEPS)
+        ordered = dealt.sortWithinPartitions("fetch_id", "request_url")
+        return ordered.mapInArrow(read, ANSWERED_STEPS)

@@ -11,7 +11,7 @@ from milepost.functions.coercion import to_integer
 
 
 def examine(pages: DataFrame, *, restorable: bool = False) -> DataFrame:
-    """Parse each page once, and add its ``fault``, ``elements``, ``object_count`` and ``next_href``.
+    """Parse each page once; add its ``fault``, ``elements``, ``object_count`` and ``next_href``.
 
     A page has a fault unless its status is 200 and its whole body is a JSON object, and then has no
     elements. Only such a page keeps its ``body``, so the result is small enough to store and to use
@@ -43,7 +43,7 @@ def unreadable(examined: DataFrame) -> DataFrame:
 
 
 def road_objects(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row for each of the pages' ``objects``, with the ``keep`` columns and its ``object_no``."""
+    """A row for each of the pages' ``objects``, with the ``keep`` columns and ``object_no``."""
     listed = pages.selectExpr(*keep, "posexplode_outer(objects) AS (_place, _object)")
     # A plain explode would add a filter on the size of the list, and compute the list for it again.
     return listed.where("_place >= 0").selectExpr(*keep, "_place + 1 AS object_no", "_object.*")

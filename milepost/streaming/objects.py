@@ -21,7 +21,7 @@ PAGE_OBJECTS = record(
     *record(fetch_id=BIGINT, page_id=BIGINT, object_no=INT), *SPEED_LIMITS, batch=INT
 )
 
-# Versions are compared within each day, and days with each other, so no window holds a whole object.
+# Versions are compared within a day, and days with each other, so no window holds a whole object.
 _CHANGES = """
     WITH versions AS (SELECT *, date(sist_modifisert) AS day FROM ({versions})),
     days AS (

@@ -37,6 +37,6 @@ class Layout:
         return f"CLUSTERED BY ({self.bucket_by}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
 
     def deal(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Gather each partition's buckets, so they get few files. A large one is split over tasks."""
+        """Gather each bucket, so that it gets few files. A large one is split over tasks."""
         marked = rows.selectExpr("*", f"{self.bucket} AS _bucket")
         return marked.hint("rebalance", *partition_by, "_bucket").drop("_bucket")

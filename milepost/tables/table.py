@@ -296,10 +296,12 @@ class Table:
             return rows
         partition_by = [column] if (column := self.partition_column()) else []
         rows = rows if dealt else layout.deal(rows, partition_by)
-        return rows if layout.bucket_by else rows.sortWithinPartitions(*partition_by, *layout.sort_by)
+        if layout.bucket_by:
+            return rows
+        return rows.sortWithinPartitions(*partition_by, *layout.sort_by)
 
     def _write_version(self, rows: DataFrame, partition_by: str | None) -> str:
-        """Write to a new folder. Spark writes buckets only for a table, so one is declared briefly."""
+        """Write to a new folder. Only a table can have buckets, so one is declared briefly."""
         folder, layout = self._new_folder(), self.layout()
         if not (layout and layout.bucket_by):
             rows.write.parquet(folder, partitionBy=partition_by)

@@ -19,7 +19,16 @@ from milepost.sources.live_service import LiveService
 from milepost.sources.recorded_service import RecordedService
 from milepost.sources.service import first_cursors
 from milepost.tables.table import Table
-from tests.support import NOON, crash_in, delivered, frame, page, physical_plan, road_object, rows_of
+from tests.support import (
+    NOON,
+    crash_in,
+    delivered,
+    frame,
+    page,
+    physical_plan,
+    road_object,
+    rows_of,
+)
 
 FIRST_URL = "https://roads.example/vegobjekter/105?inkluder=alle"
 

@@ -138,7 +138,7 @@ def test_quarantine_sorts_records_three_ways(spark, warehouse):
 
 
 @pytest.mark.parametrize("split_bytes", [7, 300, 10_000])
-def test_real_files_are_cut_into_the_records_that_the_csv_module_finds(spark, tmp_path, split_bytes):
+def test_real_files_give_the_records_that_the_csv_module_finds(spark, tmp_path, split_bytes):
     random = Random(1)
     pieces = ["a", "å", ",", ",", '"', '"', "\n", "\r\n", "\r"]
     texts = ["".join(random.choices(pieces, k=size)) + 'z"z' for size in (3000, *[40] * 8, 0)]
@@ -188,7 +188,8 @@ def test_every_path_gets_an_outcome_whatever_its_name(spark, warehouse, tmp_path
 
 def test_a_backup_comes_back_unchanged(spark, warehouse, tmp_path):
     texts = [
-        " a ", '"', '""', "a\r\nb\r", "\n", "\\", '\\"', "#", "\ufeffå🚧", "\0", '\0"', "x," * 100_000, None
+        " a ", '"', '""', "a\r\nb\r", "\n", "\\", '\\"', "#", "\ufeffå🚧", "\0", '\0"',
+        "x," * 100_000, None,
     ]
     doubles = [math.inf, 1e300, 5e-324, None] * 4
     moment = datetime(2023, 3, 12, 2, 30, 0, 1)
@@ -222,8 +223,8 @@ def test_one_bad_row_refuses_a_restore(spark, warehouse, second):
 
 def test_a_restore_refuses_invalid_numbers_and_stores_every_offender(spark, warehouse):
     texts = ["70d", "1f", "inf", "0x1p3", "1e20", "+Infinity", "40,5"]
+    rows = frame(spark, [(2022, text) for text in [*texts, "0.5"]], "year int, rand_float string")
     with pytest.raises(Refused, match="refused_rows"):
-        rows = frame(spark, [(2022, text) for text in [*texts, "0.5"]], "year int, rand_float string")
         restore_incidents(rows, warehouse.incidents)
     logged = rows_of(warehouse.incidents.sibling("refused_rows").read(), "invalid")
     assert logged == sorted((f"rand_float={text}",) for text in texts)

@@ -51,7 +51,8 @@ def test_a_page_must_be_one_whole_json_object(spark):
 
 def test_damaged_pages_are_readable_just_if_the_json_module_reads_them(spark):
     random = Random(1)
-    whole = r'{"objekter": [{"id": 1.5e3, "a": ["x\"", -0.5]}, 7], "metadata": {"neste": {"href": "b"}}}'
+    whole = r'{"objekter": [{"id": 1.5e3, "a": ["x\"", -0.5]}, 7], '
+    whole += '"metadata": {"neste": {"href": "b"}}}'
     bodies, expected = [], []
     for _ in range(3000):
         body = list(whole)
