@@ -4,7 +4,7 @@ All of them read the columns that they name and ignore any others, whatever thos
 Unless an operator says otherwise:
 
 - a row without an id is left out, since no result could refer to it;
-- rows that repeat an id count once, as the one whose values sort first;
+- rows that repeat an id count once, as the one whose text, source and other values sort last;
 - a null text is an empty text, and a null source is a source of its own;
 - texts are processed whole, however long they are;
 - an empty table gives an empty result with the usual columns.

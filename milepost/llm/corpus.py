@@ -45,8 +45,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
     whole = F.struct("*")
-    first = F.min_by(whole, whole.cast("string")).alias("first")
-    return rows.groupBy(key).agg(first).select("first.*")
+    order = F.struct(*(c for c in ("text", "source") if c in rows.columns), whole.cast("string"))
+    return rows.groupBy(key).agg(F.max_by(whole, order).alias("chosen")).select("chosen.*")
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
@@ -73,12 +73,13 @@ def columns_of(docs: DataFrame) -> list[Column]:
     return [F.col(identifier(name)) for name in docs.columns]
 
 
-def with_text(docs: DataFrame, text: str) -> DataFrame:
-    """Replace the text by an expression, and bring ``n_chars`` up to date if there is one."""
-    docs = docs.withColumn("text", F.expr(text))
+def with_text(docs: DataFrame, text: str, where: str) -> DataFrame:
+    """Exchange the text of some rows, and bring their ``n_chars`` up to date if there is one."""
+    docs = docs.withColumn("text", F.expr(f"if({where}, {text}, text)"))
     if "n_chars" not in docs.columns:
         return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.when(F.expr(where), length).otherwise(F.col("n_chars")))
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -42,37 +42,62 @@ _SETS = pa.schema(
 )
 
 
-def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, hash_orders: int = 2
-) -> DataFrame:
-    """Give each ``doc_id`` its ``n_shingles`` and ``component_id``, the least id that links reach.
+class JaccardJoin:
+    """The index of a corpus, from which its groups or its single links can be taken.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case and
     each run as a 64-bit hash. A shorter text is one shingle. A text without words has an empty set,
     which links with nothing. Two sets link if they share at least ``percent`` of their union.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be above 0 and at most 100.")
-    sets = _sets(texts_of(docs), shingle_words, percent, hash_orders)
-    linkable = sets.where("digest IS NOT NULL")
-    leaders = settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    different = attach(linkable, leaders.selectExpr("node AS doc_id"), "left_semi")
-    postings = _rare_first_postings(different, percent)
-
-    central = settle(_verified(_pairs_with_centres(postings), linkable, percent))
-    others = _verified(_unconnected_pairs(postings, central), linkable, percent)
-    components = smallest_reachable(central.union(others))
-    named = leaders.join(components, "node", "left")
-    named = settle(named.selectExpr("digest", "coalesce(component_id, node) AS component_id"))
-    members = spread_join(linkable.select("doc_id", "digest"), named, ["digest"])
-    return sets.join(members.drop("digest"), "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
-    )
+
+    def __init__(
+        self, docs: DataFrame, shingle_words: int = 5, percent: int = 80, hash_orders: int = 2
+    ):
+        if not 0 < percent <= 100:
+            raise ValueError("percent must be above 0 and at most 100.")
+        self._percent = percent
+        self._sets = _sets(texts_of(docs), shingle_words, percent, hash_orders)
+        self._linkable = self._sets.where("digest IS NOT NULL")
+        self._leaders = settle(self._linkable.groupBy("digest").agg(F.min("doc_id").alias("node")))
+        different = attach(self._linkable, self._leaders.selectExpr("node AS doc_id"), "left_semi")
+        self._postings = _rare_first_postings(different, percent)
+
+    def groups(self) -> DataFrame:
+        """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the least id it reaches."""
+        central = settle(self._links(_pairs_with_centres(self._postings)))
+        so_far = connected_components(central).toDF("doc_id", "component")
+        labelled = self._postings.join(so_far, "doc_id", "left")
+        labelled = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+        links = central.union(self._links(_pairs_across_components(labelled)))
+        named = self._leaders.join(smallest_reachable(links), "node", "left")
+        named = named.selectExpr("digest", "coalesce(component_id, node) AS node")
+        return self._per_document(settle(named), "component_id")
+
+    def representatives(self) -> DataFrame:
+        """Each ``doc_id`` with its ``n_shingles`` and ``representative``, the first equal set."""
+        return self._per_document(self._leaders, "representative")
+
+    def pairs(self) -> DataFrame:
+        """Every link between two representatives, once, as ``a`` and ``b``.
+
+        Many near copies have very many links. ``groups`` does without most of them.
+        """
+        apart = self._postings.withColumn("component", F.col("doc_id"))
+        return self._links(_pairs_across_components(apart))
+
+    def _links(self, candidates: DataFrame) -> DataFrame:
+        return _verified(candidates, self._linkable, self._percent)
+
+    def _per_document(self, by_digest: DataFrame, name: str) -> DataFrame:
+        members = spread_join(self._linkable.select("doc_id", "digest"), by_digest, ["digest"])
+        return self._sets.join(members.drop("digest"), "doc_id", "left").selectExpr(
+            "doc_id", "n_shingles", f"coalesce(node, doc_id) AS {name}"
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the least id of their group."""
-    groups = jaccard_groups(docs, shingle_words, percent)
+    groups = JaccardJoin(docs, shingle_words, percent).groups()
     kept = settle(groups.where("doc_id = component_id").select("doc_id"))
     return attach(one_per_id(docs), kept, "left_semi").select(*columns_of(docs))
 
@@ -145,15 +170,12 @@ def _pairs_with_centres(postings: DataFrame) -> DataFrame:
     )
 
 
-def _unconnected_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """All candidates whose two sets the ``links`` do not connect.
+def _pairs_across_components(postings: DataFrame) -> DataFrame:
+    """All candidates whose two sets differ in their ``component``.
 
     The larger set of a pair probes for the smaller. It meets the components of a list before their
     members, and so passes over its own component in one step.
     """
-    components = connected_components(links).toDF("doc_id", "component")
-    postings = postings.join(components, "doc_id", "left")
-    postings = settle(postings.withColumn("component", F.coalesce("component", "doc_id")))
     smaller = postings.where("size <= reach").selectExpr(
         "shingle", "component AS other", "doc_id AS b", "size AS b_size", "reach AS b_reach"
     )

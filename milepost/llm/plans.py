@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from milepost.functions.literals import is_in
 from milepost.llm.corpus import SPACE
 from milepost.llm.embedding_dedup import embedding_groups
-from milepost.llm.jaccard_join import jaccard_groups
+from milepost.llm.jaccard_join import JaccardJoin
 from milepost.llm.mixing import cycled_schedules, plan_mix
 from milepost.llm.packing import pack
 from milepost.llm.quality_rules import judge_quality
@@ -57,7 +57,7 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share 90% of their three-word shingles."""
-    return jaccard_groups(read_table(spark, folder), shingle_words=3, percent=90)
+    return JaccardJoin(read_table(spark, folder), shingle_words=3, percent=90).groups()
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +128,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(docs, find_disclosures(docs).withColumn("rank", rank), kinds, "rank, start")
 
 
+PLANS = (
+    curriculum_mix,
+    jaccard_join,
+    suffix_dedup,
+    toxicity_scores,
+    substring_dedup,
+    secret_scan,
+    mixture_packing,
+    embedding_dedup,
+    quality_rules,
+    personal_data,
+)
+
+
 def _span_report(docs: DataFrame, spans: DataFrame, base: Sequence[str], order: str) -> DataFrame:
     """Per document, all ``spans`` in ``order``, and counts and a digest of the ``base`` kinds."""
     entry = f"struct({order}, kind, concat_ws(':', kind, start, end) AS label)"

@@ -86,7 +86,8 @@ def filter_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sour
     judged, verdict = attach_struct(one_per_id(docs), settle(kept).where("kept"), "inner")
     staying = f"array_except(sequence(0, size(_lines) - 1), {verdict}.removed_lines)"
     text = let("_lines", _LINES, rf"array_join(transform({staying}, _n -> _lines[_n]), '\n')")
-    return with_text(judged, text).select(*columns_of(docs))
+    cleaned = with_text(judged, text, where=f"size({verdict}.removed_lines) > 0")
+    return cleaned.select(*columns_of(docs))
 
 
 def _measures(texts: DataFrame) -> DataFrame:

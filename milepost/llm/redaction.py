@@ -29,8 +29,8 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     piece = f"concat({_between('_step.reached', '_step.start')}, _step.replacement)"
     pieces = f"array_join(transform({edit}.steps, _step -> {piece}), '')"
     whole = f"concat({pieces}, {_between(f'{edit}.last', 'length(text)')})"
-    text = f"if({edit} IS NULL, text, {let('_wide', "encode(text, 'UTF-32')", whole)})"
-    return with_text(edited, text).select(*columns_of(docs))
+    text = let("_wide", "encode(text, 'UTF-32')", whole)
+    return with_text(edited, text, where=f"{edit} IS NOT NULL").select(*columns_of(docs))
 
 
 def _between(start: str, end: str) -> str:

@@ -8,28 +8,38 @@ from itertools import combinations
 import pytest
 
 from milepost.llm import jaccard_join, plans
-from milepost.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from milepost.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import documents, edited, prose, repetitive_texts, stored_texts, words_of
 
 
-def brute_force(texts, width, percent):
+def sets_of(texts, width):
     sets = {}
-    for doc_id, text in texts.items():
+    for doc_id, text in sorted(texts.items()):
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - width + 1, bool(words)))
-        sets[doc_id] = {b" ".join(words[start : start + width]) for start in starts}
-    component = {doc_id: doc_id for doc_id in texts}
+        sets[doc_id] = frozenset(b" ".join(words[start : start + width]) for start in starts)
+    return sets
+
+
+def links_of(sets, percent):
     for (a, x), (b, y) in combinations(sets.items(), 2):
         if x and 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-            if 100 * len(x & y) >= percent * len(x | y) and component[a] != component[b]:
-                low, high = sorted((component[a], component[b]))
-                component = {key: low if name == high else name for key, name in component.items()}
+            if 100 * len(x & y) >= percent * len(x | y):
+                yield a, b
+
+
+def brute_force(texts, width, percent):
+    sets, component = sets_of(texts, width), {doc_id: doc_id for doc_id in texts}
+    for a, b in links_of(sets, percent):
+        low, high = sorted((component[a], component[b]))
+        component = {key: low if name == high else name for key, name in component.items()}
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in texts)
 
 
 def check(spark, texts, width, percent):
-    found = jaccard_groups(documents(spark, texts), width, percent).collect()
-    assert sorted(map(tuple, found)) == brute_force(texts, width, percent)
+    join = JaccardJoin(documents(spark, texts), width, percent)
+    assert sorted(map(tuple, join.groups().collect())) == brute_force(texts, width, percent)
+    return join
 
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (2, 100)])
@@ -39,7 +49,14 @@ def test_groups_match_brute_force(spark, width, percent):
 
 def test_dense_overlaps_match_brute_force_when_lists_are_split(spark, split_groups):
     chance = random.Random(1)
-    check(spark, {n: prose(chance, chance.randrange(1, 16), 25) for n in range(250)}, 1, 65)
+    texts = {n: prose(chance, chance.randrange(1, 16), 25) for n in range(250)}
+    join, sets = check(spark, texts, 1, 65), sets_of(texts, 1)
+
+    first = {own: doc_id for doc_id, own in reversed(sets.items())}
+    members = join.representatives().select("doc_id", "representative").collect()
+    assert dict(members) == {doc_id: first[own] for doc_id, own in sets.items()}
+    links = links_of({doc_id: own for own, doc_id in first.items()}, 65)
+    assert sorted(map(sorted, join.pairs().collect())) == sorted(map(sorted, links))
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
@@ -66,7 +83,7 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
         return verified(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
-    groups = jaccard_groups(documents(spark, texts), 3, 90)
+    groups = JaccardJoin(documents(spark, texts), 3, 90).groups()
     assert {row.component_id for row in groups.collect()} == {0}
     assert sum(compared) < 15 * len(texts)
 

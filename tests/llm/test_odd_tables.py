@@ -11,20 +11,10 @@ import pytest
 
 import corpus_pipeline
 from milepost.llm import plans
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose
-
-PLANS = [
-    plans.curriculum_mix,
-    plans.jaccard_join,
-    plans.suffix_dedup,
-    plans.toxicity_scores,
-    plans.substring_dedup,
-    plans.secret_scan,
-    plans.mixture_packing,
-    plans.embedding_dedup,
-    plans.quality_rules,
-    plans.personal_data,
-]
+from milepost.llm.__main__ import main
+from milepost.llm.secret_scan import redact_secrets
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, table_of
+
 SCHEMAS = {
     "documents": DOCUMENTS,
     "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
@@ -68,7 +58,7 @@ def odd_rows(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("plan", PLANS)
+@pytest.mark.parametrize("plan", plans.PLANS)
 def test_plans(spark, plan, no_rows, odd_rows):
     empty, odd = plan(spark, no_rows), plan(spark, odd_rows)
     assert empty.collect() == [] and empty.dtypes == odd.dtypes
@@ -95,3 +85,18 @@ def test_stages(spark, name, stage, no_rows, odd_rows):
     if name != "mixture_packing":
         assert result.dtypes == docs.dtypes
         assert all(row[extra] == "extra" for row in rows for extra in CLASHING)
+
+
+def test_of_rows_with_one_id_the_same_is_examined_and_kept(spark):
+    """The secret is made up."""
+    rows = [(1, text, "en", "web", None) for text in (None, "a", "a_token=made-up-value")]
+    hidden = redact_secrets(table_of(spark, [*rows, (2, "plain", None, None, None)]))
+    assert sorted(map(tuple, hidden.collect())) == [
+        (1, "a_[REDACTED]", "en", "web", 12),
+        (2, "plain", None, None, None),
+    ]
+
+
+def test_a_plan_runs_from_the_command_line(spark, odd_rows, tmp_path):
+    main(["secret_scan", odd_rows, str(tmp_path / "found")])
+    assert sorted(pq.read_table(tmp_path / "found")["n_assign"].to_pylist())[-3:] == [0, 1, 1]
