@@ -7,6 +7,8 @@ columns that they were given. Odd rows are treated as ``milepost.llm`` describes
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.llm.corpus import settle
@@ -58,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
