@@ -99,12 +99,13 @@ def attach_bounded(
 
 
 def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose ``key`` occurs in ``others``, and few more, without shuffling ``rows``.
+    """All ``rows`` whose integer ``key`` is in ``others``, and few more, without shuffling them.
 
     Keys are hashed into a fixed number of slots, so the slots in use can always be broadcast.
     """
-    slot = f"pmod(xxhash64({key}), {FILTER_SLOTS}) AS _slot"
-    in_use = others.selectExpr(slot).distinct().hint("broadcast")
+    slot = f"pmod(xxhash64(bigint({key})), {FILTER_SLOTS}) AS _slot"
+    in_use = others.selectExpr(slot)
+    in_use = (in_use if within_broadcast_limit(in_use) else in_use.distinct()).hint("broadcast")
     return rows.selectExpr("*", slot).join(in_use, "_slot", "left_semi").drop("_slot")
 
 

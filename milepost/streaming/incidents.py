@@ -12,7 +12,7 @@ from milepost.jobs.load import load_once
 from milepost.jobs.reporting import RunningCounts
 from milepost.operators.grouping import summarize
 from milepost.operators.skew import possibly_among
-from milepost.runtime import release, stage
+from milepost.runtime import release, stage, within_broadcast_limit
 from milepost.schemas import LINK
 from milepost.sources.deliveries import Deliveries
 from milepost.streaming.run import StreamRun
@@ -48,13 +48,15 @@ def count_arriving_incidents(
     """Add each batch's pairs to the stored counts per year and category.
 
     A batch is counted per link before it meets the speed limits. A join on the stream itself would
-    send every incident of a busy link to one task.
+    send every incident of a busy link to one task. Of many speed limits, only those of the batch's
+    own links are shuffled.
     """
     labels = stage(link_labels(speed_limits))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not counts.includes(batch_id):
-            counts.add(pairs_with_labels(batch, labels), batch_id)
+            few = labels if within_broadcast_limit(labels) else possibly_among(labels, batch, LINK)
+            counts.add(pairs_with_labels(batch, few), batch_id)
 
     return [run.each_batch(incidents.select(LINK, "year"), "pair_counts", add)]
 

@@ -96,7 +96,7 @@ class Table:
         self.finish_organizing()
         if (self.partition_column(), self.layout()) == (partition_by, layout):
             return
-        copy, rows = self.sibling("organized"), self.read()
+        copy, rows = self._organized_copy(), self.read()
         copy._forget()
         copy.create(rows.schema, partition_by, layout).append(rows)
         copy.keep_settings(original={k: v for k, v in self._settings().items() if k != "layout"})
@@ -104,7 +104,7 @@ class Table:
 
     def finish_organizing(self) -> None:
         """Put a complete organized copy in the table's place, if there is one."""
-        copy = self.sibling("organized")
+        copy = self._organized_copy()
         settings = copy.setting("original") if copy.exists() else None
         if settings is not None:
             column = copy.partition_column()
@@ -188,9 +188,9 @@ class Table:
         declared = self.setting("layout")
         return declared and Layout(**declared)
 
-    def partitions(self) -> list[int | None]:
-        """The values that have a partition, empty or not."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def partitions(self, only: str = "") -> list[int | None]:
+        """The values that have a partition, empty or not; or ``only`` a ``PARTITION (...)``."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect()
         return [_value_of(row["partition"]) for row in listed]
 
     def add_partitions(self, values: Iterable[int]) -> None:
@@ -270,6 +270,12 @@ class Table:
         own = ((key, text) for key, text in stored if key.startswith("milepost."))
         return {key.removeprefix("milepost."): json.loads(text) for key, text in own}
 
+    def _organized_copy(self) -> Table:
+        """Its files lie among this table's versions, as they are to become one."""
+        copy = self.sibling("organized")
+        copy._versions_folder = self._versions_folder
+        return copy
+
     def _move_to(self, folder: str) -> None:
         self._alter(f"SET LOCATION {literal(folder)}")
 
@@ -321,7 +327,9 @@ class Table:
             self._alter(f"ADD {places}")
 
     def _switch_partitions(self, column: str, values: Iterable[int | None], folder: str) -> None:
-        stored, values = set(self.partitions()), set(values)
+        values = set(values)
+        # A stream adds one partition after another, and must not list them all each time.
+        stored = set(self.partitions(_partition(column, *values) if len(values) == 1 else ""))
         self._add_partitions(column, values - stored, folder)
         for value in values & stored:
             place = _partition_folder(folder, column, value)
