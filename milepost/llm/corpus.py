@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.literals import identifier
@@ -18,6 +21,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SOURCE_KEY = "coalesce(concat('0', source), '1') AS source_key"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleaning_threads: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
 
 
 def source_key(source: str | None) -> str:
@@ -30,13 +35,24 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not of all its steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _dropping_shuffles(rows.sparkSession):
         return stage(rows, compression="zstd")
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so the last thread to leave turns it off again."""
+    with _cleaning_lock:
+        borrowed = _cleaning_threads[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        _cleaning_threads[spark] += borrowed
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _cleaning_lock:
+            _cleaning_threads[spark] -= borrowed
+            if borrowed and not _cleaning_threads[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,11 +59,24 @@ def odd_rows(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, no_rows, odd_rows):
+    """The columns and rows of each plan and stage on both folders. Runs overlap, to save time."""
+
+    def run(step, folder):
+        docs = [] if step in plans.PLANS else [plans.read_table(spark, folder)]
+        result = step(spark, *docs, folder)
+        return result.dtypes, result.collect()
+
+    steps = [*(stage for _, stage in corpus_pipeline.STAGES), *plans.PLANS]
+    with ThreadPoolExecutor(4) as pool:
+        return {step: [pool.submit(run, step, f) for f in (no_rows, odd_rows)] for step in steps}
+
+
 @pytest.mark.parametrize("plan", plans.PLANS)
-def test_plans(spark, plan, no_rows, odd_rows):
-    empty, odd = plan(spark, no_rows), plan(spark, odd_rows)
-    assert empty.collect() == [] and empty.dtypes == odd.dtypes
-    rows = odd.collect()
+def test_plans(results, plan):
+    empty, (columns, rows) = (run.result() for run in results[plan])
+    assert empty == (columns, [])
     assert all(value is not None for row in rows for value in row)
     ids = Counter(row[0] for row in rows)
     assert set(ids) == set(IDS)
@@ -70,11 +84,9 @@ def test_plans(spark, plan, no_rows, odd_rows):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_stages(spark, name, stage, no_rows, odd_rows):
-    assert stage(spark, plans.read_table(spark, no_rows), no_rows).collect() == []
-    docs = plans.read_table(spark, odd_rows)
-    result = stage(spark, docs, odd_rows)
-    rows = result.collect()
+def test_stages(spark, results, name, stage, odd_rows):
+    empty, (columns, rows) = (run.result() for run in results[stage])
+    assert empty == (columns, [])
     kept = {
         "quality_rules": [7, 8, 9],
         "jaccard_join": [n for n in IDS if n != 8],
@@ -83,7 +95,7 @@ def test_stages(spark, name, stage, no_rows, odd_rows):
     ids = sorted(row.doc_id for row in rows)
     assert ids == kept[name] if name in kept else ids and set(ids) <= set(IDS)
     if name != "mixture_packing":
-        assert result.dtypes == docs.dtypes
+        assert columns == plans.read_table(spark, odd_rows).dtypes
         assert all(row[extra] == "extra" for row in rows for extra in CLASHING)
 
 
@@ -100,3 +112,7 @@ def test_of_rows_with_one_id_the_same_is_examined_and_kept(spark):
 def test_a_plan_runs_from_the_command_line(spark, odd_rows, tmp_path):
     main(["secret_scan", odd_rows, str(tmp_path / "found")])
     assert sorted(pq.read_table(tmp_path / "found")["n_assign"].to_pylist())[-3:] == [0, 1, 1]
+
+
+def test_overlapping_runs_leave_the_session_as_it_was(spark, results):
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
