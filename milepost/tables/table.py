@@ -125,6 +125,10 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return self.spark.table(self.name).columns
+
     def write(self, rows: DataFrame, mode: WriteMode = "append") -> None:
         """Append or replace, or ``fail`` if the table exists.
 
@@ -253,7 +257,7 @@ class Table:
         """Remove those of some outdated partition folders that this very process has made."""
         for folder in partition_folders:
             version, partition = folder.split("/")[-2:]
-            if version in _own_folders:
+            if version in _own_folders and re.fullmatch(r"\w+=-?\d+", partition):
                 system, path = file_system(self.spark, f"{_own_folders[version]}/{partition}")
                 system.delete(path, True)
 
