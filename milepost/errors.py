@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 
 
@@ -20,10 +22,13 @@ class TableExists(MilepostError):
 class Refused(MilepostError):
     """The input breaks a rule, so nothing was written.
 
-    ``findings`` lists every offence, and so does the table named ``log``. The message shows one.
+    ``findings`` lists every offence, and so does the table named ``log``.
     """
 
-    def __init__(self, problem: str, findings: DataFrame, example: Row, log: str):
-        super().__init__(f"{problem}, for example {example.asDict()}. All cases are in {log}.")
+    EXAMPLES = 5
+
+    def __init__(self, problem: str, findings: DataFrame, examples: Sequence[Row], log: str):
+        shown = [row.asDict() for row in examples]
+        super().__init__(f"{problem}, for example {shown}. All cases are in {log}.")
         self.findings = findings
         self.log = log

@@ -25,9 +25,9 @@ def set_aside(findings: DataFrame, target: Table, topic: str) -> None:
 
 def refuse_if_any(findings: DataFrame, problem: str, target: Table, topic: str) -> None:
     """If a check has found anything, set all of it aside and raise ``Refused``."""
-    if (example := findings.first()) is not None:
+    if examples := findings.take(Refused.EXAMPLES):
         set_aside(findings, target, topic)
-        raise Refused(problem, findings, example, target.sibling(topic).name)
+        raise Refused(problem, findings, examples, target.sibling(topic).name)
 
 
 def setting_aside(findings: DataFrame, target: Table, topic: str) -> AbstractContextManager[None]:
