@@ -100,18 +100,6 @@ class SpellingModel:
             short = (seen + SMOOTHING * short) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
         self._short = short.ravel().astype(np.float32)
 
-    @classmethod
-    def fit(cls, docs: DataFrame, most_grams: int = 1_000_000) -> SpellingModel:
-        """Count the sequences of all documents, and hold the ``most_grams`` most frequent."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return tallies(_grams(Characters.of(batch["text"])) for batch in slices(batches))
-
-        partial = texts_of(docs).select("text").mapInArrow(count, "value bigint, count bigint")
-        counts = partial.where("value > 0").groupBy("value").agg(F.sum("count").alias("count"))
-        frequent = counts.orderBy(F.desc("count"), "value").limit(most_grams).toArrow()
-        return cls(frequent["value"].to_numpy(), frequent["count"].to_numpy())
-
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The negative log probability of each sequence's last symbol; nothing between words."""
         seen = self._gram_counts[self._grams.get_indexer(grams)]
@@ -120,13 +108,24 @@ class SpellingModel:
         return np.log((context + SMOOTHING) / (seen + expected)) * (grams > 0)
 
 
+def fit_spelling(docs: DataFrame, most_grams: int = 1_000_000) -> SpellingModel:
+    """Count the letter sequences of all documents, and hold the ``most_grams`` most frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tallies(_grams(Characters.of(batch["text"])) for batch in slices(batches))
+
+    partial = texts_of(docs).select("text").mapInArrow(count, "value bigint, count bigint")
+    counts = partial.where("value > 0").groupBy("value").agg(F.sum("count").alias("count"))
+    frequent = counts.orderBy(F.desc("count"), "value").limit(most_grams).toArrow()
+    return SpellingModel(frequent["value"].to_numpy(), frequent["count"].to_numpy())
+
+
 def restore_texts(docs: DataFrame, model: SpellingModel) -> DataFrame:
     """Each ``doc_id`` with its most likely undisguised ``text``. Null becomes empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, DECODING_BYTES):
-            restored = restore(Characters.of(batch["text"]), shared.value)
+            restored = restore(Characters.of(batch["text"]), model)
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": restored.texts()})
 
     return texts_of(docs).mapInArrow(decode, "doc_id bigint, text string")

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.llm import repeats
 from milepost.llm.arrays import Words, distinct, hash_windows, mix, ragged, slices
 from milepost.llm.corpus import attach, columns_of, one_per_id, settle, smallest_reachable, texts_of
+from milepost.llm.repeats import Columns, repeated_places, shard_count
 from milepost.operators.graphs import connected_components
 from milepost.operators.skew import many_to_many_join, spread_join
 
@@ -102,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return attach(one_per_id(docs), kept, "left_semi").select(*columns_of(docs))
 
 
-def _shingles(texts: pa.Array, width: int) -> repeats.Columns:
+def _shingles(texts: pa.Array, width: int) -> Columns:
     """Blanks between the texts fill up the one shingle of a text that is too short."""
     words = Words(pc.ascii_lower(texts))
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
@@ -116,8 +116,8 @@ def _sets(texts: DataFrame, width: int, percent: int, hash_orders: int) -> DataF
     Shingles that occur once in the corpus come first in the order by frequency. In most documents
     they fill the prefix, which then can meet no other, so those sets need not be stored.
     """
-    shards = repeats.shard_count(texts, BYTES_PER_SHINGLE)
-    repeated = repeats.repeated_places(texts, partial(_shingles, width=width), shards)
+    shards = shard_count(texts, BYTES_PER_SHINGLE)
+    repeated = repeated_places(texts, partial(_shingles, width=width), shards)
     counted = attach(texts, settle(repeated.select("doc_id", "n_places"))).fillna(0, "n_places")
 
     def describe(doc_id: int, hashes: np.ndarray, repeated_places: int) -> dict:

@@ -23,7 +23,7 @@ from milepost.llm.sanitisation import find_disclosures
 from milepost.llm.secret_scan import find_secrets
 from milepost.llm.substring_dedup import remove_repeated_passages
 from milepost.llm.suffix_dedup import remove_repeated_bytes
-from milepost.llm.toxicity import ToxicityModel
+from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from milepost.operators.grouping import summarize
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the bulk sources
@@ -74,8 +74,8 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. A third of the labels is held out, to measure the accuracy on."""
     docs = read_table(spark, folder)
-    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
-    return model.score(docs).selectExpr(
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+    return score_toxicity(docs, model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
     )
 

@@ -72,7 +72,7 @@ def repeated_places(
             shard = np.where(counts, hashes >> 32, np.arange(len(order), dtype=np.uint64)) % shards
             yield pack(shard, _ITEM, hashes, counts, doc_ids, places)
 
-    def judge(parcels: pa.Table) -> pa.Table:
+    def select(parcels: pa.Table) -> pa.Table:
         codes, counts, doc_ids, places = unpack(parcels, _ITEM)
         repeated = (counts == 0) | (estimate(codes, counts) > 1)
         return to_documents(doc_ids[repeated], places[repeated], shards)
@@ -80,7 +80,7 @@ def repeated_places(
     # Where a repeat goes depends on the order of the texts, which a repeated task must meet again.
     ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
     sent = ordered.mapInArrow(send, PARCELS)
-    return ranges_by_document(sent.groupBy("shard").applyInArrow(judge, PARCELS))
+    return ranges_by_document(sent.groupBy("shard").applyInArrow(select, PARCELS))
 
 
 def to_documents(doc_ids: np.ndarray, places: np.ndarray, shards: int) -> pa.Table:

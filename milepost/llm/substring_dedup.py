@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from milepost.llm import repeats
 from milepost.llm.arrays import (
     Words,
     covered,
@@ -32,6 +31,18 @@ from milepost.llm.arrays import (
     span_lists,
 )
 from milepost.llm.corpus import attach, settle, texts_of
+from milepost.llm.repeats import (
+    PARCELS,
+    Columns,
+    in_ranges,
+    pack,
+    partitions,
+    ranges_by_document,
+    repeated_places,
+    shard_count,
+    to_documents,
+    unpack,
+)
 
 BYTES_PER_WORD = 6
 
@@ -51,9 +62,9 @@ def remove_repeated_passages(
     exclusive ends, and the ``text`` without those words and the white space after them.
     """
     texts = texts_of(docs)
-    shards = repeats.shard_count(texts, BYTES_PER_WORD)
+    shards = shard_count(texts, BYTES_PER_WORD)
     sketch = partial(count_min_estimates, depth=depth, counters_per_code=counters_per_window)
-    estimated = repeats.repeated_places(texts, partial(_windows, width=window), shards, sketch)
+    estimated = repeated_places(texts, partial(_windows, width=window), shards, sketch)
     suspects = settle(estimated.selectExpr("doc_id", "ranges AS suspects"))
     firsts = settle(_first_occurrences(attach(texts, suspects, "inner"), window, shards))
     return attach(attach(texts, suspects), firsts).mapInArrow(
@@ -78,7 +89,7 @@ def count_min_estimates(
     return estimates
 
 
-def _windows(texts: pa.Array, width: int) -> repeats.Columns:
+def _windows(texts: pa.Array, width: int) -> Columns:
     words = Words(texts)
     row, place = ragged(np.maximum(words.counts - width + 1, 0))
     return hash_windows(words.hashes(), width)[words.bounds[row] + place], row, place
@@ -87,31 +98,31 @@ def _windows(texts: pa.Array, width: int) -> repeats.Columns:
 def _first_occurrences(suspected: DataFrame, width: int, shards: int) -> DataFrame:
     """The suspects that are the ``firsts`` of their kind. Each partition sends only its own."""
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[repeats.Columns]:
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
             words = Words(batch["text"])
-            at = np.flatnonzero(repeats.in_ranges(batch["suspects"], words.bounds))
+            at = np.flatnonzero(in_ranges(batch["suspects"], words.bounds))
             row = np.searchsorted(words.bounds, at, "right") - 1
             high, low = (hash_windows(words.hashes(seed), width)[at] for seed in (1, 2))
             yield high, low, batch["doc_id"].to_numpy()[row], at - words.bounds[row]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in repeats.partitions(fingerprints(batches)):
+        for windows in partitions(fingerprints(batches)):
             firsts = _earliest(*windows)
-            yield repeats.pack(firsts[0] % shards, _WINDOW, *firsts)
+            yield pack(firsts[0] % shards, _WINDOW, *firsts)
 
     def group(parcels: pa.Table) -> pa.Table:
-        _, _, doc_ids, places = _earliest(*repeats.unpack(parcels, _WINDOW))
-        return repeats.to_documents(doc_ids, places, shards)
+        _, _, doc_ids, places = _earliest(*unpack(parcels, _WINDOW))
+        return to_documents(doc_ids, places, shards)
 
-    sent = suspected.mapInArrow(send, repeats.PARCELS)
-    firsts = sent.groupBy("shard").applyInArrow(group, repeats.PARCELS)
-    return repeats.ranges_by_document(firsts).selectExpr("doc_id", "ranges AS firsts")
+    sent = suspected.mapInArrow(send, PARCELS)
+    firsts = sent.groupBy("shard").applyInArrow(group, PARCELS)
+    return ranges_by_document(firsts).selectExpr("doc_id", "ranges AS firsts")
 
 
 def _earliest(
     high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
-) -> repeats.Columns:
+) -> Columns:
     order = np.lexsort((places, doc_ids, low, high))
     firsts = np.sort(order[is_new(high[order], low[order])])
     return high[firsts], low[firsts], doc_ids[firsts], places[firsts]
@@ -120,7 +131,7 @@ def _earliest(
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch["text"])
-        suspect, first = (repeats.in_ranges(batch[c], words.bounds) for c in ("suspects", "firsts"))
+        suspect, first = (in_ranges(batch[c], words.bounds) for c in ("suspects", "firsts"))
         repeated = np.flatnonzero(suspect & ~first)
         removed = np.flatnonzero(covered(repeated, repeated + width, len(suspect)))
         row = np.searchsorted(words.bounds, removed, "right") - 1

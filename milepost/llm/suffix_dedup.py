@@ -27,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm import repeats
 from milepost.llm.arrays import (
     Bytes,
     covered,
@@ -42,6 +41,7 @@ from milepost.llm.arrays import (
     span_lists,
 )
 from milepost.llm.corpus import attach, settle, texts_of
+from milepost.llm.repeats import Columns, in_ranges, repeated_places, shard_count
 from milepost.operators.skew import crowded_keys, split_by_keys
 from milepost.runtime import parallelism
 
@@ -62,8 +62,8 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 100) -> DataFrame:
     the ``kept`` bytes. These are binary, because a cut may fall inside a character.
     """
     texts = texts_of(docs)
-    shards = repeats.shard_count(texts, bytes_per_item=depth / 10)
-    histogram = repeats.repeated_places(texts, partial(_anchors, depth=depth), shards)
+    shards = shard_count(texts, bytes_per_item=depth / 10)
+    histogram = repeated_places(texts, partial(_anchors, depth=depth), shards)
     unfinished = settle(histogram.selectExpr("doc_id", "ranges AS unfinished"))
     segments = attach(texts, unfinished, "inner").mapInArrow(
         partial(_unfinished_segments, depth=depth),
@@ -77,7 +77,7 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 100) -> DataFrame:
     )
 
 
-def _segments(data: Bytes, depth: int) -> repeats.Columns:
+def _segments(data: Bytes, depth: int) -> Columns:
     """The anchor, first window and number of windows of each run that shares an anchor's place."""
     gram = math.ceil(depth / 3)
     reach = min(gram, 8)
@@ -109,15 +109,15 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def _anchors(texts: pa.Array, depth: int) -> repeats.Columns:
+def _anchors(texts: pa.Array, depth: int) -> Columns:
     data = Bytes(texts)
     anchors, starts, _ = _segments(data, depth)
     return anchors, *ragged(np.diff(np.searchsorted(starts, data.bounds)))
 
 
-def _unfinished(data: Bytes, ranges: pa.ListArray, depth: int) -> repeats.Columns:
+def _unfinished(data: Bytes, ranges: pa.ListArray, depth: int) -> Columns:
     anchors, starts, counts = _segments(data, depth)
-    chosen = repeats.in_ranges(ranges, np.searchsorted(starts, data.bounds))
+    chosen = in_ranges(ranges, np.searchsorted(starts, data.bounds))
     return anchors[chosen], starts[chosen], counts[chosen]
 
 
@@ -208,7 +208,7 @@ def _cut(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBat
         data = Bytes(batch["text"])
         size = len(data.values)
         _, starts, counts = _unfinished(data, batch["unfinished"], depth)
-        first = repeats.in_ranges(batch["firsts"], data.bounds)
+        first = in_ranges(batch["firsts"], data.bounds)
         starts, ends = runs(covered(starts, starts + counts, size) & ~first)
         removed = covered(starts, ends + depth - 1, size)
         yield pa.record_batch(

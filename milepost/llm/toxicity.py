@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import runs, slices
 from milepost.llm.characters import IS_LETTER, Characters, once_per_row
 from milepost.llm.corpus import settle, texts_of
-from milepost.llm.deobfuscation import DECODING_BYTES, SpellingModel, restore, restore_texts
+from milepost.llm.deobfuscation import (
+    DECODING_BYTES,
+    SpellingModel,
+    fit_spelling,
+    restore,
+    restore_texts,
+)
 from milepost.operators.grouping import summarize
 
 # Beginnings of these lengths tie the forms of a word together.
@@ -56,59 +62,54 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that scoring needs. Its size is bounded by the parameters of ``fit``."""
+    """All that scoring needs. Its size is bounded by the parameters of ``fit_toxicity``."""
 
     spelling: SpellingModel
     lexicon: Lexicon
     coefficients: np.ndarray
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        most_labels: int = 12_000,
-        most_terms: int = 50_000,
-    ) -> ToxicityModel:
-        """Learn spelling from all ``docs``, and toxicity from the ``labels`` ``doc_id``, ``toxic``.
-
-        The classifier is fitted on at most ``most_labels`` labelled documents, picked by a hash of
-        the id, and keeps the ``most_terms`` likeliest markers. Labels other than 0 and 1 are
-        ignored, and of contradicting labels 1 counts. Without any label, every score is 0.5.
-        """
-        spelling = SpellingModel.fit(docs)
-        usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        chosen = summarize(usable, ["doc_id"], toxic="int(max(toxic))")
-        chosen = F.broadcast(settle(chosen.orderBy(F.xxhash64("doc_id")).limit(most_labels)))
-        labelled = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
-        examples = restore_texts(labelled, spelling).join(chosen, "doc_id")
-        examples = settle(examples.select("text", "toxic").distinct())
-        lexicon = _fit_lexicon(examples, most_terms)
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                features = lexicon.features(Characters.of(batch["text"]), batch["toxic"].to_numpy())
-                yield pa.record_batch({"features": list(features), "toxic": batch["toxic"]})
-
-        rows = examples.mapInArrow(describe, "features array<double>, toxic int").collect()
-        table = np.array(sorted([*row.features, row.toxic] for row in rows)).reshape(-1, 5)
-        return cls(spelling, lexicon, _fit_logistic(table[:, :-1], table[:, -1]))
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with its ``score``, the chance that it is toxic.
-
-        A null or empty text scores as a text without words.
-        """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, DECODING_BYTES):
-                model = shared.value
-                restored = restore(Characters.of(batch["text"]), model.spelling)
-                scores = _logistic(model.lexicon.features(restored) @ model.coefficients)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
-
-        return texts_of(docs).mapInArrow(score, "doc_id bigint, score double")
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The chance that each text is toxic."""
+        restored = restore(Characters.of(texts), self.spelling)
+        return _logistic(self.lexicon.features(restored) @ self.coefficients)
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, most_labels: int = 12_000, most_terms: int = 50_000
+) -> ToxicityModel:
+    """Learn spelling from all ``docs``, and toxicity from the ``labels`` ``doc_id``, ``toxic``.
+
+    The classifier is fitted on at most ``most_labels`` labelled documents, picked by a hash of the
+    id, and keeps the ``most_terms`` likeliest markers. Labels other than 0 and 1 are ignored, and
+    of contradicting labels 1 counts. Without any label, every score is 0.5.
+    """
+    spelling = fit_spelling(docs)
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    chosen = summarize(usable, ["doc_id"], toxic="int(max(toxic))")
+    chosen = F.broadcast(settle(chosen.orderBy(F.xxhash64("doc_id")).limit(most_labels)))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+    examples = restore_texts(labelled, spelling).join(chosen, "doc_id")
+    examples = settle(examples.select("text", "toxic").distinct())
+    lexicon = _fit_lexicon(examples, most_terms)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            features = lexicon.features(Characters.of(batch["text"]), batch["toxic"].to_numpy())
+            yield pa.record_batch({"features": list(features), "toxic": batch["toxic"]})
+
+    rows = examples.mapInArrow(describe, "features array<double>, toxic int").collect()
+    table = np.array(sorted([*row.features, row.toxic] for row in rows)).reshape(-1, 5)
+    return ToxicityModel(spelling, lexicon, _fit_logistic(table[:, :-1], table[:, -1]))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each ``doc_id`` with its ``score``. A null or empty text scores as one without words."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, DECODING_BYTES):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
+
+    return texts_of(docs).mapInArrow(score, "doc_id bigint, score double")
 
 
 def _terms(texts: Characters) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
+import pickle
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from milepost.llm import plans
@@ -60,7 +64,14 @@ def odd_rows(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, no_rows, odd_rows):
+def shipping():
+    """Notes all code that is sent to the executors."""
+    with mock.patch.object(cloudpickle, "dumps", wraps=cloudpickle.dumps) as dumps:
+        yield dumps
+
+
+@pytest.fixture(scope="module")
+def results(spark, no_rows, odd_rows, shipping):
     """The columns and rows of each plan and stage on both folders. Runs overlap, to save time."""
 
     def run(step, folder):
@@ -116,3 +127,15 @@ def test_a_plan_runs_from_the_command_line(spark, odd_rows, tmp_path):
 
 def test_overlapping_runs_leave_the_session_as_it_was(spark, results):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_executors_need_no_copy_of_the_library(results, shipping):
+    class WithoutLibrary(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("milepost"), name
+            return int if module.endswith("broadcast") else super().find_class(module, name)
+
+    shipped = [call.args[0] for call in shipping.call_args_list]
+    assert len(shipped) > len(plans.PLANS)
+    for code in shipped:
+        WithoutLibrary(io.BytesIO(cloudpickle.dumps(code))).load()

@@ -12,7 +12,7 @@ import pytest
 from milepost.llm import plans
 from milepost.llm.characters import Characters
 from milepost.llm.deobfuscation import restore, restore_texts, viterbi
-from milepost.llm.toxicity import ToxicityModel
+from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import frame
 
@@ -40,7 +40,7 @@ def model(spark):
     for n in range(0, 600, 6):
         texts[n] += " " + " ".join(chance.choices(INSULTS, k=2))
     labels = labels_of(spark, [(n, int(n % 6 == 0)) for n in range(600)] + [(None, 1), (1, None)])
-    return ToxicityModel.fit(documents(spark, texts), labels)
+    return fit_toxicity(documents(spark, texts), labels)
 
 
 def test_disguises_are_undone_and_plain_text_stays(spark, model):
@@ -80,7 +80,7 @@ def test_a_very_long_doubtful_stretch_is_decoded_to_its_end(model):
 def test_disguised_abuse_scores_like_plain_abuse(spark, model):
     filler = prose(random.Random(3), 60)
     abusive = [f"{word}, {filler}, {word}" for word in DISGUISES if "--" not in word]
-    rows = by_id(model.score(documents(spark, [*abusive, filler, *ODD_TEXTS])))
+    rows = by_id(score_toxicity(documents(spark, [*abusive, filler, *ODD_TEXTS]), model))
     scores = [row.score for _, row in sorted(rows.items())]
     assert min(scores[: len(abusive)]) > 0.9
     assert 0 <= min(scores) <= max(scores[len(abusive) :]) < 0.3
@@ -89,7 +89,7 @@ def test_disguised_abuse_scores_like_plain_abuse(spark, model):
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(3, 0), (4, 0)], 0, 0.3)])
 def test_too_few_labels_give_plain_scores(spark, labels, low, high):
     docs = documents(spark, ODD_TEXTS)
-    scores = ToxicityModel.fit(docs, labels_of(spark, labels)).score(docs).collect()
+    scores = score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels))).collect()
     assert len(scores) == len(ODD_TEXTS) and all(low <= row.score <= high for row in scores)
 
 
