@@ -93,7 +93,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets by place, with counts and a digest of the three generic kinds."""
     docs = read_table(spark, folder)
-    return _span_report(docs, find_secrets(docs), ["assign", "access", "hex"], "start, rule")
+    listed = "sort_array(collect_list((start, rule, kind, end)))"
+    secrets = summarize(find_secrets(docs), ["doc_id"], spans=listed)
+    return _span_report(docs, secrets, ["assign", "access", "hex"])
 
 
 def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +125,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data and the terms that reveal it, by kind and place."""
-    docs, kinds = read_table(spark, folder), ["email", "ip", "card", "phone"]
-    rank = F.array_position(F.lit([*kinds, "generalised", "removed"]), F.col("kind"))
-    return _span_report(docs, find_disclosures(docs).withColumn("rank", rank), kinds, "rank, start")
+    docs = read_table(spark, folder)
+    return _span_report(docs, find_disclosures(docs), ["email", "ip", "card", "phone"])
 
 
 PLANS = (
@@ -142,24 +143,25 @@ PLANS = (
 )
 
 
-def _span_report(docs: DataFrame, spans: DataFrame, base: Sequence[str], order: str) -> DataFrame:
-    """Per document, all ``spans`` in ``order``, and counts and a digest of the ``base`` kinds."""
-    entry = f"struct({order}, kind, concat_ws(':', kind, start, end) AS label)"
-    listed = summarize(spans, ["doc_id"], found=f"sort_array(collect_list({entry}))")
+def _span_report(docs: DataFrame, listed: DataFrame, base: Sequence[str]) -> DataFrame:
+    """Every document's ``listed`` spans as text, with counts and a digest of the ``base`` kinds."""
 
     def of(kinds: Sequence[str]) -> str:
-        return f"filter(found, span -> {is_in('span.kind', kinds)})"
+        return f"filter(spans, span -> {is_in('span.kind', kinds)})"
+
+    def as_text(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     return (
         docs.selectExpr("bigint(doc_id) AS doc_id")
         .dropna()
         .distinct()
         .join(listed, "doc_id", "left")
-        .withColumn("found", F.expr("coalesce(found, array())"))
+        .withColumn("spans", F.expr("coalesce(spans, array())"))
         .selectExpr(
             "doc_id",
             *(f"bigint(size({of([kind])})) AS n_{kind}" for kind in base),
-            f"sha2(array_join({of(base)}.label, ','), 256) AS base_sha256",
-            "array_join(found.label, ',') AS spans",
+            f"sha2({as_text(of(base))}, 256) AS base_sha256",
+            f"{as_text('spans')} AS spans",
         )
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.llm.arrays import covered, runs, slices
+from milepost.llm.arrays import covered, distinct, is_new, lists, runs, slices
 from milepost.llm.characters import IS_ALPHANUMERIC, Characters, once_per_row, tallies
 from milepost.llm.corpus import attach, settle, texts_of
 from milepost.llm.redaction import redact
@@ -28,11 +28,14 @@ from milepost.operators.grouping import summarize
 from milepost.operators.skew import spread_join
 
 GENERAL_LETTERS = 3
+FORMS_PER_LIST = 256
 
 _ENTITY = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "identity": pa.string()}
 )
 _HOLDERS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "entities": pa.list_(_ENTITY)})
+_SPAN = pa.struct([*list(_ENTITY)[:3], ("replacement", pa.string())])
+_DISCLOSURES = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -93,48 +96,33 @@ def find_disclosures(
     tolerated_share: float = 0.8,
     min_texts: int = 3,
 ) -> DataFrame:
-    """A row for each span to hide: ``doc_id``, ``kind``, ``start``, ``end`` and ``replacement``.
-
-    Places count code points from 0, and the end is exclusive. Every entity that a detector finds is
-    a span. So is each term, a run of letters and digits, that reveals at least the
-    ``tolerated_share`` of the information of an entity in the same document; its kind is
-    ``generalised`` or ``removed``. Counts cover all documents, and an estimate is trusted once term
-    and entity meet in ``min_texts`` different texts. A text without an entity, such as a null or
-    empty one, has no spans.
+    """Each ``doc_id`` that has personal data, with the ``spans`` to hide.
+
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
+    ``replacement``. Every entity that a detector finds is a span. So is each term, a run of letters
+    and digits, that reveals at least the ``tolerated_share`` of the information of an entity in the
+    same document. Spans come by kind, in the order of the detectors, ``generalised`` and
+    ``removed``, and then by start.
+
+    Counts cover all documents, and an estimate is trusted once term and entity meet in
+    ``min_texts`` different texts. A text without an entity, such as a null or empty one, has no
+    row.
     """
     texts = texts_of(docs)
     holders = settle(texts.mapInArrow(partial(_holders, detectors), from_arrow_schema(_HOLDERS)))
-    found = holders.selectExpr("doc_id", "xxhash64(text) AS content", "entities")
-    found = found.selectExpr("doc_id", "content", "inline(entities)")
-
-    subjects = _subjects(found, min_texts)
-    occurrences = settle(
-        attach(holders, subjects.select("doc_id"), "left_semi").mapInArrow(
-            _occurrences,
-            "doc_id bigint, start bigint, end bigint, term bigint, general bigint, stem string",
-        )
-    )
-    revealing = _revealing(texts, occurrences, subjects, tolerated_share, min_texts)
-    revealing_stems = revealing.selectExpr("doc_id", "form AS general", "form")
-    terms = (
-        occurrences.join(revealing.toDF("doc_id", "term"), ["doc_id", "term"], "left_semi")
-        .join(revealing_stems, ["doc_id", "general"], "left")
-        .selectExpr("*", "form IS NULL AND stem IS NOT NULL AS is_safe")
-        .selectExpr(
-            "doc_id",
-            "if(is_safe, 'generalised', 'removed') AS kind",
-            "start",
-            "end",
-            "if(is_safe, concat(stem, '*'), '') AS replacement",
-        )
-    )
-    masks = "concat('[', upper(kind), ']') AS replacement"
-    return found.selectExpr("doc_id", "kind", "start", "end", masks).unionByName(terms)
+    subjects = _subjects(holders, min_texts)
+    worded = attach(holders, subjects, "left_semi").select("doc_id", "text")
+    worded = worded.mapInArrow(_distinct_forms, "doc_id bigint, forms binary")
+    members = settle(attach(worded, subjects, "inner"))
+    risky = _risky_forms(texts, members, tolerated_share, min_texts)
+    informed = attach(holders, _by_document(risky, members))
+    return informed.mapInArrow(_spans, from_arrow_schema(_DISCLOSURES))
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:
     """All documents, with all their columns, and the spans of ``find_disclosures`` replaced."""
-    return redact(docs, settle(find_disclosures(docs, **options)))
+    disclosures = settle(find_disclosures(docs, **options))
+    return redact(docs, disclosures.selectExpr("doc_id", "inline(spans)"))
 
 
 def _holders(
@@ -147,12 +135,14 @@ def _holders(
         yield pa.RecordBatch.from_pylist([row for row in rows if row["entities"]], _HOLDERS)
 
 
-def _subjects(found: DataFrame, min_texts: int) -> DataFrame:
+def _subjects(holders: DataFrame, min_texts: int) -> DataFrame:
     """The documents of each entity that is in enough texts.
 
     Entities that are in exactly the same documents have the same counts, and are one ``subject``.
     A much-copied list of addresses thus meets its terms once, and not once for each address.
     """
+    found = holders.selectExpr("doc_id", "xxhash64(text) AS content", "entities")
+    found = found.selectExpr("doc_id", "content", "inline(entities)")
     mentions = found.selectExpr("doc_id", "content", "xxhash64(kind, identity) AS entity")
     mentions = settle(mentions.distinct())
     entities = summarize(
@@ -166,17 +156,24 @@ def _subjects(found: DataFrame, min_texts: int) -> DataFrame:
     return settle(known.select("doc_id", "content", "subject", "subject_docs").distinct())
 
 
-def _revealing(
-    texts: DataFrame, occurrences: DataFrame, subjects: DataFrame, share: float, min_texts: int
-) -> DataFrame:
-    """Each ``doc_id`` with every ``form``, a term or its generalisation, that reveals a subject."""
-    forms = occurrences.selectExpr("doc_id", "explode(array(term, general)) AS form").distinct()
-    meetings = forms.join(subjects, "doc_id")
+def _risky_forms(texts: DataFrame, members: DataFrame, share: float, min_texts: int) -> DataFrame:
+    """Each ``subject`` with every ``form``, a term or its generalisation, that reveals it."""
+    subject = ["subject", "subject_docs"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 22, "forms"):
+            rows, forms = _unpacked(batch["forms"])
+            met = pa.table(batch.drop_columns("forms").take(rows)).append_column("form", [forms])
+            grouped = met.group_by([*subject, "form"], use_threads=False)
+            yield from grouped.aggregate([("copies", "sum"), ("copies", "count")]).to_batches()
+
+    different = summarize(members, [*subject, "content"], copies="count(*)", forms="first(forms)")
+    partial_counts = different.mapInArrow(
+        count,
+        "subject bigint, subject_docs bigint, form bigint, copies_sum bigint, copies_count bigint",
+    )
     pairs = summarize(
-        meetings,
-        ["subject", "subject_docs", "form"],
-        together="count(*)",
-        texts="count(DISTINCT content)",
+        partial_counts, [*subject, "form"], together="sum(copies_sum)", texts="sum(copies_count)"
     )
     pairs = settle(pairs.where(f"texts >= {min_texts}"))
     counts = texts.select("text").mapInArrow(_form_counts, "value bigint, count bigint")
@@ -185,10 +182,38 @@ def _revealing(
     information = F.log(F.lit(texts.count()) / F.col("subject_docs"))
     revealed = F.log(F.col("together") / F.col("form_docs")) + information
     too_much = (revealed > 0) & (revealed >= share * information)
-    risky = spread_join(pairs, counts, ["form"]).where(too_much)
-    risky = settle(risky.select("subject", "form"))
-    exposed = spread_join(meetings, risky, ["subject", "form"], "left_semi")
-    return settle(exposed.select("doc_id", "form").distinct())
+    return settle(spread_join(pairs, counts, ["form"]).where(too_much).select("subject", "form"))
+
+
+def _by_document(risky: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``revealing`` forms that each document has.
+
+    A subject's risky forms are dealt by hash into short lists, as many as it takes. A document
+    deals its own forms alike, and so meets each list once instead of each form.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 22, "forms"):
+            rows, forms = _unpacked(batch["forms"])
+            parts = forms % batch["parts"].to_numpy()[rows]
+            order = np.lexsort((parts, rows))
+            firsts = np.flatnonzero(is_new(rows, parts[order]))
+            yield (
+                batch.select(["doc_id", "subject"])
+                .take(rows[firsts])
+                .append_column("part", pa.array(parts[order[firsts]]))
+                .append_column("own", lists(np.append(firsts, len(rows)), forms[order]))
+            )
+
+    sizes = settle(summarize(risky, ["subject"], parts=f"ceil(count(*) / {FORMS_PER_LIST})"))
+    listed = spread_join(risky, sizes, ["subject"])
+    listed = summarize(listed, ["subject", "pmod(form, parts) AS part"], risky="collect_list(form)")
+    dealt = spread_join(members, sizes, ["subject"]).mapInArrow(
+        deal, "doc_id bigint, subject bigint, part bigint, own array<bigint>"
+    )
+    met = spread_join(settle(dealt), settle(listed), ["subject", "part"])
+    both = "flatten(collect_list(array_intersect(risky, own)))"
+    return summarize(met, ["doc_id"], revealing=both)
 
 
 def _forms(texts: Characters) -> tuple[np.ndarray, ...]:
@@ -208,24 +233,40 @@ def _form_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return tallies(map(once_per_text, slices(batches)))
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms outside the entities. One that is too short to generalise has no ``stem``."""
+def _distinct_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts, entities = Characters.of(batch["text"]), batch["entities"]
-        origins = np.repeat(texts.bounds[:-1], entities.value_lengths().to_numpy())
-        edges = (entities.flatten().field(edge).to_numpy() + origins for edge in ("start", "end"))
-        masked = covered(*edges, len(texts.codes))
-        starts, ends, terms, general = _forms(texts)
-        rows = texts.rows(starts)
-        letters = texts.codes.take(starts[:, None] + np.arange(GENERAL_LETTERS), mode="clip")
-        stems = letters.view(f"<U{GENERAL_LETTERS}").ravel()
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": starts - texts.bounds[rows],
-                "end": ends - texts.bounds[rows],
-                "term": terms,
-                "general": general,
-                "stem": pa.array(stems, pa.string(), mask=ends - starts <= GENERAL_LETTERS),
-            }
-        ).filter(~(masked[starts] & masked[ends - 1]))
+        texts = Characters.of(batch["text"])
+        starts, _, *forms = _forms(texts)
+        each = np.split(np.column_stack(forms), np.searchsorted(starts, texts.bounds[1:-1]))
+        packed = pa.array([distinct(own.ravel()).tobytes() for own in each], pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "forms": packed})
+
+
+def _unpacked(forms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    each = [np.frombuffer(packed, np.int64) for packed in forms.to_pylist()]
+    return np.repeat(np.arange(len(each)), [*map(len, each)]), np.concatenate(each)
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        rows = batch.to_pylist()
+        for row in rows:
+            masks = [e | {"replacement": f"[{e['kind'].upper()}]"} for e in row["entities"]]
+            row["spans"] = masks + (_revealing_terms(row) if row["revealing"] else [])
+        yield pa.RecordBatch.from_pylist(rows, _DISCLOSURES)
+
+
+def _revealing_terms(row: dict) -> list[dict]:
+    """Those outside the entities. One that is too short to generalise is removed."""
+    text, revealing = row["text"], row["revealing"]
+    starts, ends, terms, general = _forms(Characters.of(pa.array([text])))
+    edges = (np.array([entity[edge] for entity in row["entities"]]) for edge in ("start", "end"))
+    masked = covered(*edges, len(text))
+    exposed = np.isin(terms, revealing) & ~(masked[starts] & masked[ends - 1])
+    is_safe = (ends - starts > GENERAL_LETTERS) & ~np.isin(general, revealing)
+    spans = []
+    for kind, chosen in (("generalised", exposed & is_safe), ("removed", exposed & ~is_safe)):
+        for start, end in zip(starts[chosen], ends[chosen]):
+            stem = "" if kind == "removed" else text[start : start + GENERAL_LETTERS] + "*"
+            spans.append({"kind": kind, "start": start, "end": end, "replacement": stem})
+    return spans

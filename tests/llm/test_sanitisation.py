@@ -11,7 +11,7 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milepost.llm import plans
+from milepost.llm import plans, sanitisation
 from milepost.llm.sanitisation import DETECTORS, Detector, find_disclosures, sanitise
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
 
@@ -82,7 +82,8 @@ def test_very_long_runs_take_linear_time():
     assert [found[0] for each in DETECTORS for found in each.find(text)] == ["email", "ip"]
 
 
-def test_spans_match_plain_counting(spark, any_group_size):
+def test_spans_match_plain_counting(spark, any_group_size, monkeypatch):
+    monkeypatch.setattr(sanitisation, "FORMS_PER_LIST", 2)
     chance = random.Random(1)
     texts = [*ODD_TEXTS[:4], *(prose(chance, 40) for _ in range(150))]
     for person in range(8):
@@ -91,7 +92,8 @@ def test_spans_match_plain_counting(spark, any_group_size):
             contact = f"P{person}@example.com or 192.0.2.{person // 2}"
             texts.append(f"{prose(chance, 20)} 😀 {clues}, {contact} {prose(chance, 9)}")
     texts = dict(enumerate(texts + texts[-40:-30]))
-    found = find_disclosures(documents(spark, texts)).drop("replacement").collect()
+    spans = find_disclosures(documents(spark, texts)).selectExpr("doc_id", "inline(spans)")
+    found = spans.drop("replacement").collect()
     assert sorted(map(tuple, found)) == sorted(brute_force(texts))
     assert {row.kind for row in found} >= {"generalised", "removed"}
 
