@@ -4,8 +4,9 @@ Vectors meet in the tables of ``lattice``, and each pair that meets has its cosi
 ever leaves a task. A task reports how many links each of its vectors has, counting a pair only in
 the first table that finds it, and one link per vector that keeps its groups connected.
 
-A route with too many vectors, such as a large cluster of near copies, is cut into chunks. Each pair
-of chunks is a *tile* of its own, so tasks stay small and no pair is lost.
+Routes are gathered into buckets. A bucket with too many vectors, as from a large cluster of near
+copies, is cut into chunks. Each pair of chunks is a *tile* of its own, so tasks stay small and no
+pair is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from milepost.operators.skew import spread_join
 
 PROBING_ROWS = 128
 
+_BUCKET = ["table", "length", "bucket"]
 _DIGEST = "concat(xxhash64(embedding), ':', xxhash64(1, embedding))"
 _IS_USABLE = (
     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) "
@@ -66,13 +68,14 @@ def embedding_groups(
             embedding="first(embedding)",
         )
     )
-    tables = HashTables.tuned(threshold, recall, different.count() / chunk_rows, seed)
+    chunks = different.count() / chunk_rows
+    tables = HashTables.tuned(threshold, recall, chunks, seed)
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, tables, threshold)
 
-    tiles = _tiles(different.drop("digest"), tables, chunk_rows)
-    tiles = tiles.groupBy("table", "route", "first_chunk", "second_chunk")
+    tiles = _tiles(different.drop("digest"), tables, int(4 * chunks) + 1, chunk_rows)
+    tiles = tiles.groupBy(*_BUCKET, "first_chunk", "second_chunk")
     found = settle(tiles.applyInArrow(link, "node bigint, links bigint, root bigint"))
     ties = found.where("node <> root").selectExpr("node AS a", "root AS b").distinct()
     results = (
@@ -93,14 +96,17 @@ def embedding_groups(
     )
 
 
-def _tiles(vectors: DataFrame, tables: HashTables, chunk_rows: int) -> DataFrame:
-    """Each vector once for every table, and in a crowded route once for every chunk to meet."""
+def _tiles(vectors: DataFrame, tables: HashTables, buckets: int, chunk_rows: int) -> DataFrame:
+    """Each vector once for every table, and in a crowded bucket once for every chunk to meet."""
     schema = vectors.selectExpr("*", "array(bigint(NULL)) AS routes").schema
     routed = settle(vectors.mapInArrow(partial(_with_routes, tables), schema))
     routed = routed.selectExpr("* EXCEPT (routes)", "posexplode(routes) AS (table, route)")
-    crowded = summarize(routed, ["table", "route"], chunks=f"ceil(count(*) / {chunk_rows})")
+    routed = routed.selectExpr(
+        "*", "size(embedding) AS length", f"pmod(xxhash64(route), {buckets}) AS bucket"
+    )
+    crowded = summarize(routed, _BUCKET, chunks=f"ceil(count(*) / {chunk_rows})")
     return (
-        spread_join(routed, settle(crowded.where("chunks > 1")), ["table", "route"], "left")
+        spread_join(routed, settle(crowded.where("chunks > 1")), _BUCKET, "left")
         .fillna(1, "chunks")
         .selectExpr(
             "*",
@@ -123,7 +129,7 @@ def _with_routes(tables: HashTables, batches: Iterator[pa.RecordBatch]) -> Itera
             units = _units(alike["embedding"])
             routes = np.column_stack([tables.routes(units, n) for n in range(tables.count)])
             bounds = tables.count * np.arange(len(alike) + 1)
-            yield alike.append_column("routes", lists(bounds, routes.ravel() + length.as_py()))
+            yield alike.append_column("routes", lists(bounds, routes.ravel()))
 
 
 def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -139,7 +145,8 @@ def _link_tile(tile: pa.Table, tables: HashTables, threshold: float) -> pa.Table
     is_one_chunk = tile["first_chunk"][0] == tile["second_chunk"][0]
     sides = nodes if is_one_chunk else tile["chunk"].to_numpy()
     units, table = _units(tile["embedding"]), tile["table"][0].as_py()
-    a, b = _similar_pairs(units, tables.probes(units, table), sides, threshold)
+    cells = _cells(tile["route"].to_numpy(), tables.probes(units, table))
+    a, b = _similar_pairs(units, cells, sides, threshold)
     for earlier in range(table):
         if len(a):
             new = ~_are_found(units, a, b, tables, earlier)
@@ -153,13 +160,18 @@ def _link_tile(tile: pa.Table, tables: HashTables, threshold: float) -> pa.Table
     return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[roots]})
 
 
+def _cells(routes: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """By vector, a key for its route with each combination of its probes; its own cells first."""
+    cells = mix(routes)[:, None]
+    for block in probes.transpose(1, 0, 2):
+        cells = mix(cells[:, :, None] + block[:, None, :].view(np.uint64)).reshape(len(routes), -1)
+    return cells
+
+
 def _similar_pairs(
-    units: np.ndarray, probes: np.ndarray, sides: np.ndarray, threshold: float
+    units: np.ndarray, cells: np.ndarray, sides: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs a < b from different ``sides`` in which a probes b's cells and the cosine holds."""
-    cells = np.zeros((len(units), 1), np.uint64)
-    for block in probes.transpose(1, 0, 2):
-        cells = mix(cells[:, :, None] + block[:, None, :].view(np.uint64)).reshape(len(units), -1)
+    """The pairs a < b from different ``sides`` in which a probes b's cell and the cosine holds."""
     by_home = np.argsort(cells[:, 0])
     low, high = (np.searchsorted(cells[by_home, 0], cells, side) for side in ("left", "right"))
 

@@ -1,9 +1,9 @@
 """Locality-sensitive hashes of unit vectors from the E8 lattice.
 
-A hash table projects a vector at random into several blocks of eight dimensions, and decodes each
-block to its nearest lattice point. The first blocks *route* the vector to a task. In the others it
-also *probes* the nearest neighbouring cells. Vector a finds vector b if their routes agree and a
-probes b's cell in every other block.
+A hash table projects a vector at random into several blocks of eight dimensions, shifts each block
+at random, and decodes it to its nearest lattice point. The first blocks *route* the vector to a
+task. In the others it also *probes* the nearest neighbouring cells. Vector a finds vector b if
+their routes agree and a probes b's cell in every other block.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ NOISE = 0.15
 PROBED_BLOCKS = 2
 NEIGHBOURS = 4
 CALIBRATION_PAIRS = 20_000
+# The lattice repeats after this distance along each axis.
+PERIOD = 2
 
 
 def _shortest_vectors() -> np.ndarray:
@@ -80,9 +82,11 @@ class HashTables:
         """
         cosine = min(threshold, 0.999)
         scale = NOISE / math.sqrt(2 - 2 * cosine)
-        one, far = scale * np.random.default_rng(seed).standard_normal((2, CALIBRATION_PAIRS, 8))
+        chance = np.random.default_rng(seed)
+        one, far = scale * chance.standard_normal((2, CALIBRATION_PAIRS, 8))
         near = cosine * one + math.sqrt(1 - cosine**2) * far
-        one, near, far = map(probed_cells, (one, near, far))
+        shift = chance.uniform(0, PERIOD, one.shape)
+        one, near, far = (probed_cells(points + shift) for points in (one, near, far))
         by_chance = np.clip(np.mean(one[:, 0] == far[:, 0]), 1 / CALIBRATION_PAIRS, 0.9)
         blocks = max(1, math.ceil(math.log(max(routes, 1)) / -math.log(by_chance)))
         routed, probed = np.mean(one[:, 0] == near[:, 0]), np.mean((one == near[:, :1]).any(axis=1))
@@ -102,4 +106,5 @@ class HashTables:
     def _project(self, units: np.ndarray, table: int, part: int, blocks: int) -> np.ndarray:
         chance = np.random.default_rng([self.seed, table, part])
         directions = chance.standard_normal((units.shape[1], 8 * blocks))
-        return (units @ directions * self.scale).reshape(-1, 8)
+        shift = chance.uniform(0, PERIOD, 8 * blocks)
+        return (units @ directions * self.scale + shift).reshape(-1, 8)
