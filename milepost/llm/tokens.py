@@ -11,7 +11,8 @@ from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from milepost.llm.arrays import Bytes, bounds_of, ragged
 
-CHUNKS_PER_CALL = 2_000
+CHUNKS_PER_TEXT = 32
+TEXTS_PER_CALL = 16
 
 
 class Encoder:
@@ -62,12 +63,19 @@ class Encoder:
         return encoded
 
     def _encode_each(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks in a row. The tokens' lengths tell where each chunk's begin."""
-        calls = range(0, len(chunks) + 1, CHUNKS_PER_CALL)
-        listed = (chunks.slice(start, CHUNKS_PER_CALL).to_pylist() for start in calls)
+        """The ids of all chunks in a row. The tokens' lengths tell where each chunk's begin.
+
+        Every text costs the tokenizer an overhead, so chunks that meet at a word end go in as one.
+        """
+        bounds = bounds_of(pc.binary_length(chunks).to_numpy())
+        values = np.frombuffer(chunks.buffers()[2] or b"", np.uint8, bounds[-1])
+        apart = ~_word_ends(values)[bounds]
+        apart[::CHUNKS_PER_TEXT] = True
+        texts = _cut(values, bounds[apart])
+        calls = range(0, len(texts) + 1, TEXTS_PER_CALL)
+        listed = (texts.slice(start, TEXTS_PER_CALL).to_pylist() for start in calls)
         ids = np.concatenate([self._ids(some, is_pretokenized=True) for some in listed])
-        chunk_bounds = bounds_of(pc.binary_length(chunks).to_numpy())
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
     def _ids(self, text: str | list[str], is_pretokenized: bool) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized, False)
@@ -75,24 +83,33 @@ class Encoder:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a word surely ends, and say at which chunk each text begins.
+    """Cut texts at their word ends, and say at which chunk each text begins."""
+    data = Bytes(texts)
+    values, text_bounds = np.delete(data.values, data.bounds[1:] - 1), bounds_of(data.lengths)
+    is_cut = _word_ends(values)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(values, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _word_ends(values: np.ndarray) -> np.ndarray:
+    """Whether a word surely ends before each byte, and after the last.
 
-    That is before a space or line break that follows a visible ASCII or accented character, and
+    It does before a space or line break that follows a visible ASCII or accented character, and
     before a full stop or comma that follows an ASCII letter.
     """
-    data = Bytes(texts)
-    values = np.delete(data.values, data.bounds[1:] - 1)
-    text_bounds = bounds_of(data.lengths)
     lead, last, this = values[:-2], values[1:-1], values[2:]
     visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
     letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
-    is_cut = np.zeros(len(values) + 1, bool)
-    is_cut[2:-1] = visible & ((this == ord(" ")) | (this == ord("\n")))
-    is_cut[2:-1] |= letter & ((this == ord(".")) | (this == ord(",")))
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
+    ends = np.zeros(len(values) + 1, bool)
+    ends[2:-1] = visible & ((this == ord(" ")) | (this == ord("\n")))
+    ends[2:-1] |= letter & ((this == ord(".")) | (this == ord(",")))
+    return ends
+
+
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(values)
-    return pa.StringArray.from_buffers(len(cuts) - 1, *buffers), np.searchsorted(cuts, text_bounds)
+    return pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
 
 
 def _stays_in_one_chunk(token: AddedToken) -> bool:
