@@ -7,7 +7,7 @@ model of the corpus together.
 
 The model looks back four letters and never beyond the start of a word. All paths therefore meet
 again soon after a doubtful character, and the doubtful stretches of many texts are decoded side by
-side.
+side. The model keeps every sequence that the corpus has; only its alphabet bounds its size.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milepost.llm.arrays import covered, is_new, ragged, runs, slices
 from milepost.llm.characters import IS_LETTER, Characters, tallies
 from milepost.llm.corpus import texts_of
+from milepost.operators.grouping import summarize
 
 # The letters that digits and signs commonly stand for.
 STAND_INS = {
@@ -53,10 +53,11 @@ STRETCH_IS_NOTHING, THIRD_LETTER_IS_ITSELF = 0.3, 4.0
 DOUBLE_IS_SINGLE = 6.0
 
 ORDER = 5
-SYMBOL_BITS = 6
+SYMBOL_BITS = 5
 SMOOTHING = 4.0
-# A longer doubtful stretch is decoded in parts, each from the letters that stand before it.
-LONGEST_STRETCH = 128
+# A long doubtful stretch is decoded in parts. Each also reads a margin of its neighbours, in which
+# the paths merge, so that a word across the seam is restored like any other.
+PART_LENGTH, MARGIN = 256, 48
 DECODING_BYTES = 1 << 20
 
 _SYMBOLS = 1 << SYMBOL_BITS
@@ -86,38 +87,48 @@ _MEANINGS = [
 
 
 class SpellingModel:
-    """Five-letter sequences within words, smoothed towards sequences of three, two and one."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        contexts, context = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-        self._grams, self._gram_counts = pd.Index(grams), np.append(counts, 0)
-        self._contexts = pd.Index(contexts)
-        self._context_counts = np.append(np.bincount(context, counts), 0)
-        short = np.full(_SYMBOLS, 1 / _SYMBOLS)
-        for order in (1, 2, 3):
-            seen = np.bincount(grams % _SYMBOLS**order, counts, _SYMBOLS**order)
-            seen = seen.reshape([_SYMBOLS] * order)
-            short = (seen + SMOOTHING * short) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
-        self._short = short.ravel().astype(np.float32)
+    """Five-letter sequences within words, smoothed towards sequences of three, two and one.
+
+    ``counts`` says how often each symbol follows each of the ``contexts``. The model has 128 bytes
+    for each context that was seen, and the alphabet allows fewer than 2^20 of them.
+    """
+
+    def __init__(self, contexts: np.ndarray, counts: np.ndarray):
+        short = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
+        for letters in range(3):
+            seen = np.zeros((_SYMBOLS**letters, _SYMBOLS))
+            np.add.at(seen, contexts % len(seen), counts)
+            short = _smoothed(seen, short[np.arange(len(seen)) % len(short)])
+        self._chances = np.concatenate([short, _smoothed(counts, short[contexts % len(short)])])
+        self._rows = np.arange(1 << _CONTEXT_BITS, dtype=np.int32) % len(short)
+        self._rows[contexts] = len(short) + np.arange(len(contexts))
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The negative log probability of each sequence's last symbol; nothing between words."""
-        seen = self._gram_counts[self._grams.get_indexer(grams)]
-        context = self._context_counts[self._contexts.get_indexer(grams >> SYMBOL_BITS)]
-        expected = SMOOTHING * self._short[grams % len(self._short)]
-        return np.log((context + SMOOTHING) / (seen + expected)) * (grams > 0)
+        chances = self._chances[self._rows[grams >> SYMBOL_BITS], grams % _SYMBOLS]
+        return -np.log(chances, dtype=np.float64) * (grams > 0)
+
 
+def _smoothed(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    chances = (counts + SMOOTHING * expected) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
+    return chances.astype(np.float32, copy=False)
 
-def fit_spelling(docs: DataFrame, most_grams: int = 1_000_000) -> SpellingModel:
-    """Count the letter sequences of all documents, and hold the ``most_grams`` most frequent."""
+
+def fit_spelling(docs: DataFrame) -> SpellingModel:
+    """Count all letter sequences of all documents. Without any, all symbols are equally likely."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tallies(_grams(Characters.of(batch["text"])) for batch in slices(batches))
 
     partial = texts_of(docs).select("text").mapInArrow(count, "value bigint, count bigint")
-    counts = partial.where("value > 0").groupBy("value").agg(F.sum("count").alias("count"))
-    frequent = counts.orderBy(F.desc("count"), "value").limit(most_grams).toArrow()
-    return SpellingModel(frequent["value"].to_numpy(), frequent["count"].to_numpy())
+    following = (f"float(sum(if(value % {_SYMBOLS} = {n}, count, 0)))" for n in range(_SYMBOLS))
+    table = summarize(
+        partial.where("value > 0"),
+        [f"value DIV {_SYMBOLS} AS context"],
+        counts=f"array({', '.join(following)})",
+    ).toArrow()
+    counts = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, _SYMBOLS)
+    return SpellingModel(table["context"].to_numpy(), counts)
 
 
 def restore_texts(docs: DataFrame, model: SpellingModel) -> DataFrame:
@@ -137,11 +148,9 @@ def restore(observed: Characters, model: SpellingModel) -> Characters:
     letters = [meaning[observed.lower[places]] for meaning in _MEANINGS]
     readings = np.column_stack([observed.lower[places], observed.lower[places], *letters])
 
-    firsts = np.flatnonzero(is_new(places - np.arange(len(places))))
-    _, step = ragged(np.diff(firsts, append=len(places)))
-    firsts = np.flatnonzero(step % LONGEST_STRETCH == 0)
-    contexts = _context_after(_grams(observed)[places[firsts] - 1].astype(np.int64))
-    chosen = viterbi(_SYMBOL[readings], costs, firsts, contexts, model)
+    rows, firsts, is_own = _parts(places)
+    contexts = _context_after(_grams(observed)[places[rows[firsts]] - 1].astype(np.int64))
+    chosen = viterbi(_SYMBOL[readings[rows]], costs[rows], firsts, contexts, model)[is_own]
 
     codes, swapped = observed.codes.copy(), chosen > _NOTHING
     codes[places[swapped]] = readings[swapped, chosen[swapped]]
@@ -187,6 +196,17 @@ def viterbi(
     return chosen
 
 
+def _parts(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lattice rows of all parts in turn, where each part begins, and which are not margin."""
+    edges = np.append(np.flatnonzero(is_new(places - np.arange(len(places)))), len(places))
+    stretch, number = ragged((np.diff(edges) - 1) // PART_LENGTH + 1)
+    own = edges[stretch] + number * PART_LENGTH
+    starts = np.maximum(own - MARGIN, edges[stretch])
+    part, step = ragged(np.minimum(own + PART_LENGTH + MARGIN, edges[stretch + 1]) - starts)
+    rows = starts[part] + step
+    return rows, np.flatnonzero(step == 0), (rows - own[part]) // PART_LENGTH == 0
+
+
 def _cheapest(groups: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The first member of each group that has its least total."""
     order = np.argsort(groups, kind="stable")

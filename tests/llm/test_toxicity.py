@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from milepost.llm import plans
+from milepost.llm import deobfuscation, plans
 from milepost.llm.characters import Characters
-from milepost.llm.deobfuscation import restore, restore_texts, viterbi
+from milepost.llm.deobfuscation import SYMBOL_BITS, fit_spelling, restore, restore_texts, viterbi
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import frame
 
+SYMBOLS = 1 << SYMBOL_BITS
 INSULTS = ["nitwit", "blockhead", "buffoon", "simpleton"]
 DISGUISES = {
     "n1tw1t": "nitwit",
@@ -61,8 +64,8 @@ def test_viterbi_finds_the_cheapest_path_of_every_lattice(model):
         context, grams = 0, [0]
         for row, reading in enumerate(path, start):
             if reading != 1:
-                grams.append(context * 64 + symbols[row, reading])
-                context = grams[-1] % 64**4 if symbols[row, reading] else 0
+                grams.append(context * SYMBOLS + symbols[row, reading])
+                context = grams[-1] % SYMBOLS**4 if symbols[row, reading] else 0
         channel = costs[np.arange(len(path)) + start, path].sum()
         return channel + model.spelling.costs(np.array(grams)).sum()
 
@@ -71,6 +74,38 @@ def test_viterbi_finds_the_cheapest_path_of_every_lattice(model):
         assert total(start, chosen[start:end]) == pytest.approx(min(total(start, p) for p in paths))
 
 
+def test_the_spelling_model_counts_every_sequence(spark):
+    chance = random.Random(4)
+    words = [chance.choices(range(1, 27), k=chance.randrange(1, 9)) for _ in range(3000)]
+    texts = ["".join(chr(ord("a") + symbol - 1) for symbol in word) for word in words]
+    grams = []
+    for word in words:
+        gram = 0
+        for symbol in [*word, 0]:
+            gram = (gram * SYMBOLS + symbol) % SYMBOLS**5
+            grams.append(gram)
+    asked = [*grams, *(chance.randrange(1, SYMBOLS**5) for _ in range(1000))]
+    expected = [1 / SYMBOLS] * len(asked)
+    for size in (SYMBOLS**order for order in (1, 2, 3, 5)):
+        seen = Counter(gram % size for gram in grams)
+        contexts = Counter(gram % size // SYMBOLS for gram in grams)
+        expected = [
+            (seen[gram % size] + 4 * shorter) / (contexts[gram % size // SYMBOLS] + 4)
+            for gram, shorter in zip(asked, expected)
+        ]
+    costs = fit_spelling(documents(spark, texts)).costs(np.array(asked))
+    assert costs == pytest.approx([-math.log(share) for share in expected], abs=1e-5)
+
+
+def test_a_word_across_the_seam_of_two_parts_is_decoded_as_in_one_piece(model, monkeypatch):
+    filler = prose(random.Random(5), 200).replace(" ", "")
+    texts = pa.array(" ".join(f"{filler[:n]}b10ckh3@d{filler[:200]}") for n in range(110, 140))
+    in_parts = restore(Characters.of(texts), model.spelling).texts().to_pylist()
+    monkeypatch.setattr(deobfuscation, "PART_LENGTH", 10_000)
+    assert in_parts == restore(Characters.of(texts), model.spelling).texts().to_pylist()
+    assert all("blockhead" in text for text in in_parts)
+
+
 def test_a_very_long_doubtful_stretch_is_decoded_to_its_end(model):
     text = "x " * 100_000 + "ba " + "o" * 100_000 + " n1tw1t"
     (restored,) = restore(Characters.of(pa.array([text])), model.spelling).texts().to_pylist()
