@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import Words, distinct, hash_windows, mix, ragged, slices
 from milepost.llm.corpus import attach, columns_of, one_per_id, settle, smallest_reachable, texts_of
-from milepost.llm.repeats import Columns, repeated_places, shard_count
+from milepost.llm.parcels import Columns
+from milepost.llm.repeats import repeated_places, shard_count
 from milepost.operators.graphs import connected_components
 from milepost.operators.skew import many_to_many_join, spread_join
 

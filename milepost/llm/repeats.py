@@ -1,33 +1,27 @@
 """Finding which of the many small items of all texts, such as windows, occur more than once.
 
-A row for each item would shuffle many times the corpus. Here a task sends each shard one compressed
-parcel instead, in which an item takes about six bytes. The number of shards follows the size of the
-corpus, so that a shard holds about ``SHARD_ITEMS`` items at any scale.
+Items travel to shards in ``parcels``. The number of shards follows the size of the corpus, so that
+a shard holds about ``SHARD_ITEMS`` items at any scale.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from milepost.llm.arrays import covered, is_last, is_new, lists, mix, slices
+from milepost.llm.parcels import PARCELS, Columns, Post, partitions
 from milepost.runtime import parallelism
 
 SHARD_ITEMS = 1 << 20
-PARTITION_ITEMS = 1 << 19
-PARCELS = "shard int, parcel binary"
 
 _PLACE = np.dtype([("doc_id", "<i8"), ("place", "<i4")])
 _ITEM = np.dtype([("code", "<u4"), ("count", "u1"), *_PLACE.descr])
 
-Columns = tuple[np.ndarray, ...]
-
 
 def shard_count(texts: DataFrame, bytes_per_item: float) -> int:
     """Enough shards to use the cluster evenly, and to keep each near ``SHARD_ITEMS``."""
@@ -57,6 +51,7 @@ def repeated_places(
     count to that hash's shard. The others, known to be repeats, are dealt over all shards with a
     count of 0. A hot item therefore overloads no shard.
     """
+    post = Post(_ITEM, shards)
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
@@ -70,29 +65,30 @@ def repeated_places(
             counts = np.empty(len(order), np.uint8)
             counts[order] = first * (2 - is_last(first))
             shard = np.where(counts, hashes >> 32, np.arange(len(order), dtype=np.uint64)) % shards
-            yield pack(shard, _ITEM, hashes, counts, doc_ids, places)
+            yield post.pack(shard, hashes, counts, doc_ids, places)
 
     def select(parcels: pa.Table) -> pa.Table:
-        codes, counts, doc_ids, places = unpack(parcels, _ITEM)
+        codes, counts, doc_ids, places = post.unpack(parcels)
         repeated = (counts == 0) | (estimate(codes, counts) > 1)
         return to_documents(doc_ids[repeated], places[repeated], shards)
 
     # Where a repeat goes depends on the order of the texts, which a repeated task must meet again.
     ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
     sent = ordered.mapInArrow(send, PARCELS)
-    return ranges_by_document(sent.groupBy("shard").applyInArrow(select, PARCELS))
+    return ranges_by_document(post.deliver(sent).applyInArrow(select, PARCELS), shards)
 
 
 def to_documents(doc_ids: np.ndarray, places: np.ndarray, shards: int) -> pa.Table:
     """Parcels that take places back to their documents, for ``ranges_by_document``."""
-    return pa.table(pack(mix(doc_ids) % shards, _PLACE, doc_ids, places))
+    return pa.table(Post(_PLACE, shards).pack(mix(doc_ids) % shards, doc_ids, places))
 
 
-def ranges_by_document(parcels: DataFrame) -> DataFrame:
+def ranges_by_document(parcels: DataFrame, shards: int) -> DataFrame:
     """Each document's ``n_places`` places as ``ranges``: starts and exclusive ends in turn."""
+    post = Post(_PLACE, shards)
 
     def merge(shard: pa.Table) -> pa.Table:
-        doc_ids, places = unpack(shard, _PLACE)
+        doc_ids, places = post.unpack(shard)
         doc_ids, doc, counts = np.unique(doc_ids, return_inverse=True, return_counts=True)
         keys = np.sort(doc << 32 | places)
         first = is_new(keys - np.arange(len(keys)))
@@ -102,7 +98,7 @@ def ranges_by_document(parcels: DataFrame) -> DataFrame:
         return pa.table({"doc_id": doc_ids, "n_places": counts, "ranges": ranges})
 
     schema = "doc_id bigint, n_places bigint, ranges array<int>"
-    return parcels.groupBy("shard").applyInArrow(merge, schema)
+    return post.deliver(parcels).applyInArrow(merge, schema)
 
 
 def in_ranges(ranges: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
@@ -110,40 +106,3 @@ def in_ranges(ranges: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
     counts = ranges.value_lengths().fill_null(0).to_numpy()
     edges = ranges.flatten().to_numpy() + np.repeat(bounds[:-1], counts)
     return covered(edges[::2], edges[1::2], bounds[-1])
-
-
-def partitions(parts: Iterable[Columns]) -> Iterator[Columns]:
-    """Join small sets of columns into ones of about ``PARTITION_ITEMS`` rows."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size >= PARTITION_ITEMS:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, size = [], 0
-    if size:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
-def pack(shard: np.ndarray, layout: np.dtype, *columns: np.ndarray) -> pa.RecordBatch:
-    """One parcel per shard. Like bytes of all rows lie together, which makes them compress well."""
-    shard = shard.astype(np.min_scalar_type(shard.max(initial=0)))
-    order = np.argsort(shard, kind="stable")
-    shard, records = shard[order], np.empty(len(order), layout)
-    for name, column in zip(layout.names, columns, strict=True):
-        records[name] = column[order]
-    rows = records.view(np.uint8).reshape(-1, layout.itemsize)
-    cuts = np.flatnonzero(is_new(shard))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(rows[a:b].T.copy()) for a, b in pairwise([*cuts, len(rows)])]
-    return pa.record_batch(
-        {"shard": shard[cuts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
-    )
-
-
-def unpack(parcels: pa.Table, layout: np.dtype) -> Columns:
-    """The columns of all rows in the ``parcels``."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(each), np.uint8) for each in parcels["parcel"].to_pylist())
-    rows = np.concatenate([plane.reshape(layout.itemsize, -1).T.ravel() for plane in planes])
-    return tuple(rows.view(layout)[name].copy() for name in layout.names)

@@ -31,17 +31,13 @@ from milepost.llm.arrays import (
     span_lists,
 )
 from milepost.llm.corpus import attach, settle, texts_of
+from milepost.llm.parcels import PARCELS, Columns, Post, partitions
 from milepost.llm.repeats import (
-    PARCELS,
-    Columns,
     in_ranges,
-    pack,
-    partitions,
     ranges_by_document,
     repeated_places,
     shard_count,
     to_documents,
-    unpack,
 )
 
 BYTES_PER_WORD = 6
@@ -97,6 +93,7 @@ def _windows(texts: pa.Array, width: int) -> Columns:
 
 def _first_occurrences(suspected: DataFrame, width: int, shards: int) -> DataFrame:
     """The suspects that are the ``firsts`` of their kind. Each partition sends only its own."""
+    post = Post(_WINDOW, shards)
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
@@ -109,15 +106,15 @@ def _first_occurrences(suspected: DataFrame, width: int, shards: int) -> DataFra
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in partitions(fingerprints(batches)):
             firsts = _earliest(*windows)
-            yield pack(firsts[0] % shards, _WINDOW, *firsts)
+            yield post.pack(firsts[0] % shards, *firsts)
 
     def group(parcels: pa.Table) -> pa.Table:
-        _, _, doc_ids, places = _earliest(*unpack(parcels, _WINDOW))
+        _, _, doc_ids, places = _earliest(*post.unpack(parcels))
         return to_documents(doc_ids, places, shards)
 
     sent = suspected.mapInArrow(send, PARCELS)
-    firsts = sent.groupBy("shard").applyInArrow(group, PARCELS)
-    return ranges_by_document(firsts).selectExpr("doc_id", "ranges AS firsts")
+    firsts = post.deliver(sent).applyInArrow(group, PARCELS)
+    return ranges_by_document(firsts, shards).selectExpr("doc_id", "ranges AS firsts")
 
 
 def _earliest(

@@ -41,7 +41,8 @@ from milepost.llm.arrays import (
     span_lists,
 )
 from milepost.llm.corpus import attach, settle, texts_of
-from milepost.llm.repeats import Columns, in_ranges, repeated_places, shard_count
+from milepost.llm.parcels import Columns
+from milepost.llm.repeats import in_ranges, repeated_places, shard_count
 from milepost.operators.skew import crowded_keys, split_by_keys
 from milepost.runtime import parallelism
 

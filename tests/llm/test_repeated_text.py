@@ -9,7 +9,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from milepost.llm import plans
+from milepost.llm import parcels, plans
 from milepost.llm.substring_dedup import count_min_estimates, remove_repeated_passages
 from milepost.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import by_id, documents, prose, repetitive_texts, stored_texts, words_of
@@ -68,6 +68,19 @@ def test_repeated_passages_match_brute_force(spark, window):
     check_words(spark, repetitive_texts(window), window)
 
 
+def test_parcels_that_travel_in_several_legs_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    check_words(spark, repetitive_texts(5), 20)
+    check_bytes(spark, repetitive_texts(5), 100)
+
+
+def test_parcels_stay_full_among_millions_of_shards():
+    shards = 16_000_000
+    shard = np.random.default_rng(1).integers(shards, size=parcels.PARTITION_ITEMS)
+    packed = parcels.Post(np.dtype([("code", "<u4")]), shards).pack(shard, shard)
+    assert len(shard) / len(packed) > 100
+
+
 def test_an_overfull_sketch_changes_nothing(spark):
     check_words(spark, repetitive_texts(4), 20, depth=1, counters_per_window=0.05)
 
