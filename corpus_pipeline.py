@@ -8,16 +8,18 @@ columns that they were given. Odd rows are treated as ``milepost.llm`` describes
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.llm.corpus import settle
+from milepost.llm.corpus import settle_alone, stored_order
 from milepost.llm.jaccard_join import drop_near_duplicates
 from milepost.llm.mixing import cycled_schedules, in_training_order, plan_mix
 from milepost.llm.packing import pack
 from milepost.llm.plans import CURRICULUM, read_table, standard_tokenizer
 from milepost.llm.quality_rules import filter_quality
 from milepost.llm.secret_scan import redact_secrets
+from milepost.runtime import release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every drawn row into pieces of 1,024-token sequences that have the mix's proportions."""
-    return pack(docs, standard_tokenizer(), length=1024)
+    """Cut every drawn row into pieces of 1,024-token sequences that follow the curriculum.
+
+    The rows are stored in training order. Each sequence has the proportions of its phase of that.
+    """
+    return pack(docs, standard_tokenizer(), length=1024, order=stored_order())
 
 
 STAGES = [
@@ -55,10 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` of a folder through all stages."""
+    """Take a folder's table ``documents`` through all stages, and keep only the last result."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        given, docs = docs, settle_alone(partial(stage, spark, docs, sf_dir))
+        release(given)
     return docs
 
 

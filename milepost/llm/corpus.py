@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from milepost.functions.literals import identifier
 from milepost.operators.graphs import connected_components
 from milepost.operators.skew import spread_join
-from milepost.runtime import parallelism, stage
+from milepost.runtime import parallelism, release, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -23,6 +24,7 @@ SOURCE_KEY = "coalesce(concat('0', source), '1') AS source_key"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleaning_threads: Counter[SparkSession] = Counter()
 _cleaning_lock = threading.Lock()
+_settled_on_the_way: ContextVar[list[DataFrame]] = ContextVar("settled_on_the_way")
 
 
 def source_key(source: str | None) -> str:
@@ -36,7 +38,21 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of many steps then needs the disk of its largest step, not of all its steps together.
     """
     with _dropping_shuffles(rows.sparkSession):
-        return stage(rows, compression="zstd")
+        settled = stage(rows, compression="zstd")
+    _settled_on_the_way.get([]).append(settled)
+    return settled
+
+
+def settle_alone(job: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of ``job``, and remove all that it has settled on the way there."""
+    on_the_way: list[DataFrame] = []
+    mark = _settled_on_the_way.set(on_the_way)
+    try:
+        settle(job())
+        return on_the_way.pop()
+    finally:
+        _settled_on_the_way.reset(mark)
+        release(*on_the_way)
 
 
 @contextmanager
@@ -98,6 +114,17 @@ def with_text(docs: DataFrame, text: str, where: str) -> DataFrame:
     return docs.withColumn("n_chars", F.when(F.expr(where), length).otherwise(F.col("n_chars")))
 
 
+def stored_order() -> Column:
+    """Sorts the rows of one stored table as they were written, which a read does not keep."""
+    file = F.input_file_name()
+    return F.struct(
+        F.length(file).alias("digits"),
+        file.alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once. Spark may inline a column into a lambda and repeat it."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -8,17 +8,22 @@ into sequences, so only the very last one needs padding.
 Nothing has to run in order for this. After ``n`` cycles a queue has handed over
 ``floor(n * quantum)`` tokens, so a task can tell every deficit at any point of the stream from the
 quanta alone, and the deficits carry across partitions exactly as they do across windows.
+
+Documents that come in the order of a curriculum are packed in *phases*, one after the other in the
+same stream. Each phase has quanta of its own, so the shift between sources survives the packing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +38,14 @@ ENCODING_BYTES = 1 << 24
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Queues with so many ``tokens``, whose credit grows by their ``quanta`` in each cycle."""
+    """Queues with so many ``tokens``, whose credit grows by their ``quanta`` in each cycle.
+
+    They fill the stream from the place ``origin`` on.
+    """
 
     tokens: np.ndarray
     quanta: np.ndarray
+    origin: int = 0
 
     def served(self, queue: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
         """How many tokens a queue has handed over after so many cycles."""
@@ -61,7 +70,7 @@ class RoundRobin:
         starts, ends = np.maximum(before, starts), np.minimum(self.served(queue, cycle + 1), ends)
         others = range(len(self.tokens))
         earlier = sum(self.served(other, cycle + (other < queue)) for other in others)
-        return row, starts, ends, earlier + starts - before
+        return row, starts, ends, self.origin + earlier + starts - before
 
 
 def pack(
@@ -73,6 +82,8 @@ def pack(
     end_id: int = 0,
     most_queues: int = 64,
     seed: int = 0,
+    order: Column | None = None,
+    phases: int = 8,
 ) -> DataFrame:
     """Cut the token ids of all documents, each closed by ``end_id``, into pieces of sequences.
 
@@ -84,6 +95,9 @@ def pack(
     A window is ``window_sequences`` sequences. Set it to the size of a training batch to hold the
     proportions per batch, with longer pieces. Queues are shuffled by the ``seed``.
 
+    With an ``order``, queues keep it instead, with nulls first and ties by ``doc_id``. It is cut
+    between documents into ``phases`` of about equal tokens, and shares are taken within each.
+
     Rows that repeat an id are meant as further epochs: each is packed, as another ``copy``, after
     the earlier copies of its queue. A null or empty text is just ``end_id``.
 
@@ -93,19 +107,30 @@ def pack(
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("Weights must be positive, since every document is packed.")
-    encoded = _encode(docs.where("doc_id IS NOT NULL"), tokenizer_file, end_id)
-    queue, robin = _queues(encoded, weights, length * window_sequences, most_queues)
+    if phases < 1:
+        raise ValueError("There must be at least one phase.")
+    rank = F.lit(0) if order is None else order
+    encoded = _encode(docs.where("doc_id IS NOT NULL"), rank, tokenizer_file, end_id)
+    wanted = {source_key(source): weight for source, weight in (weights or {}).items()}
+    own = _sources_with_queues(encoded, list(wanted), most_queues)
+    found = F.array_position(F.lit(own).cast("array<string>"), F.col("source_key"))
+    queue = F.pmod(found - 1, F.lit(len(own) + 1)).alias("queue")
 
-    rows = encoded.select("row", "doc_id", "digest", "doc_tokens", queue.alias("queue"))
-    copies = settle(with_offsets(rows, ["doc_id"], ["digest", "row"], "1", "copy"))
+    rows = encoded.select("row", "doc_id", "rank", "digest", "doc_tokens", queue)
+    rows = rows.withColumn("phase", F.lit(0)) if order is None else _in_phases(rows, phases)
+    copies = settle(with_offsets(rows, ["doc_id"], ["rank", "digest", "row"], "1", "copy"))
     shuffled = copies.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    queued = with_offsets(shuffled, ["queue"], ["copy", "lot", "doc_id"], "doc_tokens", "ahead")
+    turn = ["rank", "copy", "lot", "doc_id"]
+    queued = with_offsets(shuffled, ["phase", "queue"], turn, "doc_tokens", "ahead")
+    robins = _round_robins(rows, own, wanted, length * window_sequences)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20, "ids"):
-            yield _pieces(batch, robin, length)
+            for phase in pc.unique(batch["phase"]).to_pylist():
+                yield _pieces(batch.filter(pc.equal(batch["phase"], phase)), robins[phase], length)
 
-    placed = attach(encoded, queued.select("row", "copy", "queue", "ahead"), "inner", "row")
+    places = queued.select("row", "copy", "phase", "queue", "ahead")
+    placed = attach(encoded.drop("rank"), places, "inner", "row")
     return placed.drop("row", "digest", "source_key").mapInArrow(
         cut,
         "doc_id bigint, copy bigint, source string, doc_tokens bigint, start bigint, "
@@ -122,7 +147,7 @@ def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFra
     return whole.select("sequence_id", padded, F.col("pieces.offset").alias("offsets"))
 
 
-def _encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def _encode(docs: DataFrame, rank: Column, tokenizer_file: str, end_id: int) -> DataFrame:
     """Store each row's ids, in two bytes each if they fit. Executors need no tokenizer file."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
@@ -139,39 +164,53 @@ def _encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 .append_column("ids", pa.array(packed, pa.binary()))
             )
 
-    texts = docs.selectExpr(
+    texts = docs.select("doc_id", "source", "text", rank.alias("rank")).selectExpr(
         "bigint(doc_id) AS doc_id",
         "string(source) AS source",
+        "rank",
         "xxhash64(source, text) AS digest",
         "coalesce(text, '') AS text",
     )
-    encoded = texts.mapInArrow(
-        encode, "doc_id bigint, source string, digest bigint, doc_tokens bigint, ids binary"
-    )
+    added = "bigint(NULL) AS doc_tokens", "binary(NULL) AS ids"
+    encoded = texts.mapInArrow(encode, texts.selectExpr("* EXCEPT (text)", *added).schema)
     return settle(encoded.selectExpr("*", SOURCE_KEY, "monotonically_increasing_id() AS row"))
 
 
-def _queues(
-    encoded: DataFrame, weights: Mapping[str | None, float] | None, window: int, most: int
-) -> tuple[Column, RoundRobin]:
-    """Each row's queue, and the order of service. The last queue is for all unlisted sources."""
-    wanted = {source_key(source): weight for source, weight in (weights or {}).items()}
+def _sources_with_queues(encoded: DataFrame, wanted: Sequence[str], most: int) -> list[str]:
+    """The sources that get a queue of their own. One more queue, the last, is for all others."""
     sizes = encoded.groupBy("source_key").agg(F.sum("doc_tokens").alias("tokens"))
     if wanted:
         listed = sizes.where(F.col("source_key").isin(*wanted))
     else:
         listed = sizes.orderBy(F.desc("tokens"), "source_key").limit(most)
-    own = dict(sorted(listed.collect()))
-    total = encoded.agg(F.sum("doc_tokens")).first()[0] or 1
-    tokens = np.array([*own.values(), total - sum(own.values())])
-
-    shares = tokens / total
-    if wanted and own:
-        named = np.array([wanted[key] for key in own])
-        shares[:-1] = (1 - shares[-1]) * named / named.sum()
-    quanta = np.array([max(math.ceil(share * window * CREDIT), 1) for share in shares])
-    found = F.array_position(F.lit(list(own)).cast("array<string>"), F.col("source_key"))
-    return F.pmod(found - 1, F.lit(len(tokens))), RoundRobin(tokens, quanta)
+    return sorted(row.source_key for row in listed.collect())
+
+
+def _in_phases(rows: DataFrame, phases: int) -> DataFrame:
+    """Add each row's ``phase``, and turn its ``rank`` into the number of tokens before it."""
+    total = rows.agg(F.sum("doc_tokens")).first()[0] or 1
+    ranked = with_offsets(rows, [], ["rank", "doc_id", "digest", "row"], "doc_tokens", "rank")
+    return settle(ranked.selectExpr("*", f"rank * {phases} DIV {total} AS phase"))
+
+
+def _round_robins(
+    rows: DataFrame, own: Sequence[str], wanted: Mapping[str, float], window: int
+) -> dict[int, RoundRobin]:
+    """The order of service in each phase that has rows."""
+    sizes = defaultdict(lambda: np.zeros(len(own) + 1, np.int64))
+    for phase, queue, tokens in rows.groupBy("phase", "queue").sum("doc_tokens").collect():
+        sizes[phase][queue] = tokens
+
+    robins, origin = {}, 0
+    for phase, tokens in sorted(sizes.items()):
+        shares = tokens / tokens.sum()
+        if wanted and own:
+            named = np.array([wanted[key] for key in own])
+            shares[:-1] = (1 - shares[-1]) * named / named.sum()
+        quanta = np.array([max(math.ceil(share * window * CREDIT), 1) for share in shares])
+        robins[phase] = RoundRobin(tokens, quanta, origin)
+        origin += int(tokens.sum())
+    return robins
 
 
 def _pieces(batch: pa.RecordBatch, robin: RoundRobin, length: int) -> pa.RecordBatch:

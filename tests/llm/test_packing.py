@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from milepost.llm import plans
+from milepost.llm.corpus import stored_order
 from milepost.llm.packing import CREDIT, RoundRobin, pack, sequences
 from milepost.llm.tokens import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, table_of
@@ -121,6 +122,27 @@ def test_windows_hold_the_weights_until_a_queue_runs_out(spark):
         assert np.abs(np.cumsum(shares - 100 * weight / 7)).max() < 2
 
 
+def test_a_stored_curriculum_keeps_its_order_and_its_shift(spark, tokenizer, tmp_path):
+    text = prose(random.Random(3), 40)
+    sources = "aaab" * 20 + "abbb" * 20
+    ids = random.Random(3).sample(range(1000), len(sources))
+    rows = [(key, text, None, source, n) for n, (key, source) in enumerate(zip(ids, sources))]
+    ranged = table_of(spark, rows).repartitionByRange(5, "n_chars").sortWithinPartitions("n_chars")
+    ranged.write.parquet(f"{tmp_path}/mixed")
+    docs = spark.read.parquet(f"{tmp_path}/mixed")
+    pieces = pack(docs, plans.standard_tokenizer(), 80, order=stored_order(), phases=2).collect()
+    assert_gapless(pieces, 80)
+
+    stream = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    begun = [piece.doc_id for piece in stream if piece.start == 0 and piece.source == "a"]
+    assert begun == [key for key, source in zip(ids, sources) if source == "a"]
+    held = Counter()
+    for piece in stream:
+        held[piece.sequence_id] += piece.length * (piece.source == "a")
+    per_phase = len(ids_of(tokenizer, text)) + 1
+    assert list(held.values()) == [60] * per_phase + [20] * per_phase
+
+
 def test_the_plan_on_the_sample(spark, tokenizer, sample_folder):
     ids = {key: [*ids_of(tokenizer, text), 0] for key, text in stored_texts(sample_folder).items()}
     pieces = plans.mixture_packing(spark, sample_folder).collect()

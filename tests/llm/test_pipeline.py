@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from milepost.llm.corpus import settle
 from milepost.llm.plans import standard_tokenizer
 from tests.llm.corpora import edited, prose, table_of, words_of
 
@@ -35,3 +38,28 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
         words[source] += len(words_of(text))
     assert {0, 102} <= {doc_id for doc_id, _, _ in ids}
     assert words == pytest.approx({"a": 9100 * 5 / 8, "b": 9100 * 2 / 8, "c": 9100 / 8}, abs=51)
+
+
+def test_the_curriculum_shifts_the_sources_in_the_sequences(spark):
+    chance = random.Random(2)
+    docs = table_of(spark, [(n, prose(chance, 30), "en", "abc"[n % 3], 0) for n in range(900)])
+    mixed = settle(corpus_pipeline.mix_sources(spark, docs, ""))
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id", "offset")
+    is_bulk = [piece.source == "a" for piece in pieces.collect() for _ in range(piece.length)]
+    shares = [quarter.mean() for quarter in np.array_split(np.array(is_bulk), 4)]
+    assert shares == pytest.approx([5.75 / 8, 5.25 / 8, 4.75 / 8, 4.25 / 8], abs=0.02)
+
+
+def test_a_run_removes_its_intermediate_copies_and_nothing_else(spark, tmp_path, monkeypatch):
+    read = []
+
+    def copy(spark, docs, folder):
+        copied = settle(docs)
+        read.extend(Path(urlparse(file).path) for file in docs.inputFiles() + copied.inputFiles())
+        return copied
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", copy)])
+    table_of(spark, [(1, "text", "en", "a", 4)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert len({file.parent for file in read}) == 4
+    assert all(file.exists() == file.is_relative_to(tmp_path) for file in read)
