@@ -143,6 +143,16 @@ def test_a_stored_curriculum_keeps_its_order_and_its_shift(spark, tokenizer, tmp
     assert list(held.values()) == [60] * per_phase + [20] * per_phase
 
 
+def test_an_order_with_nulls_ties_and_more_phases_than_rows(spark):
+    places = {5: 2, 4: None, 3: 2, 2: 7, 1: None}
+    rows = [(key, None if key == 3 else "some words", None, None, at) for key, at in places.items()]
+    docs = table_of(spark, rows + rows[:1])
+    packed = pack(docs, plans.standard_tokenizer(), order=docs["n_chars"], phases=100)
+    pieces = packed.orderBy("offset").collect()
+    assert_gapless(pieces, 1024)
+    assert [(p.doc_id, p.copy) for p in pieces] == [(1, 0), (4, 0), (3, 0), (5, 0), (5, 1), (2, 0)]
+
+
 def test_the_plan_on_the_sample(spark, tokenizer, sample_folder):
     ids = {key: [*ids_of(tokenizer, text), 0] for key, text in stored_texts(sample_folder).items()}
     pieces = plans.mixture_packing(spark, sample_folder).collect()
