@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from milepost.llm.arrays import covered, is_new, ragged, runs, slices
+from milepost.llm.arrays import covered, distinct, is_new, ragged, runs, slices
 from milepost.llm.characters import IS_LETTER, Characters, tallies
 from milepost.llm.corpus import texts_of
 from milepost.operators.grouping import summarize
@@ -89,11 +89,14 @@ _MEANINGS = [
 class SpellingModel:
     """Five-letter sequences within words, smoothed towards sequences of three, two and one.
 
-    ``counts`` says how often each symbol follows each of the ``contexts``. The model has 128 bytes
-    for each context that was seen, and the alphabet allows fewer than 2^20 of them.
+    Each of the ``grams`` was seen so many ``times``. The model has 128 bytes for each context of
+    four letters among them, and the alphabet allows fewer than 2^20 of those.
     """
 
-    def __init__(self, contexts: np.ndarray, counts: np.ndarray):
+    def __init__(self, grams: np.ndarray, times: np.ndarray):
+        contexts = distinct(grams >> SYMBOL_BITS)
+        counts = np.zeros((len(contexts), _SYMBOLS), np.float32)
+        counts[np.searchsorted(contexts, grams >> SYMBOL_BITS), grams % _SYMBOLS] = times
         short = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
         for letters in range(3):
             seen = np.zeros((_SYMBOLS**letters, _SYMBOLS))
@@ -121,14 +124,9 @@ def fit_spelling(docs: DataFrame) -> SpellingModel:
         return tallies(_grams(Characters.of(batch["text"])) for batch in slices(batches))
 
     partial = texts_of(docs).select("text").mapInArrow(count, "value bigint, count bigint")
-    following = (f"float(sum(if(value % {_SYMBOLS} = {n}, count, 0)))" for n in range(_SYMBOLS))
-    table = summarize(
-        partial.where("value > 0"),
-        [f"value DIV {_SYMBOLS} AS context"],
-        counts=f"array({', '.join(following)})",
-    ).toArrow()
-    counts = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, _SYMBOLS)
-    return SpellingModel(table["context"].to_numpy(), counts)
+    grams = partial.where("value > 0").selectExpr("int(value) AS gram", "count")
+    seen = summarize(grams, ["gram"], times="float(sum(count))").toArrow()
+    return SpellingModel(seen["gram"].to_numpy(), seen["times"].to_numpy())
 
 
 def restore_texts(docs: DataFrame, model: SpellingModel) -> DataFrame:
