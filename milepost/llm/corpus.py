@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.literals import identifier
 from milepost.operators.graphs import connected_components
-from milepost.operators.skew import spread_join
+from milepost.operators.skew import FILTER_SLOTS, spread_join
 from milepost.runtime import parallelism, release, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,13 +72,22 @@ def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row for each non-null ``key``. While no key repeats, only the keys are shuffled."""
+    """One row for each non-null ``key``, without shuffling the corpus for a few repeats.
+
+    Repeated keys are hashed into a fixed number of slots, so the slots in use can always be
+    broadcast. Only the rows in those slots are grouped, and all others stay where they are.
+    """
     rows = rows.where(f"{key} IS NOT NULL")
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
         return rows
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+    in_use = F.broadcast(settle(repeated.select(slot.alias("slot")).distinct()))
+    doubtful, single = (rows.join(in_use, slot == in_use["slot"], how) for how in ("semi", "anti"))
     whole = F.struct("*")
     order = F.struct(*(c for c in ("text", "source") if c in rows.columns), whole.cast("string"))
-    return rows.groupBy(key).agg(F.max_by(whole, order).alias("chosen")).select("chosen.*")
+    chosen = doubtful.groupBy(key).agg(F.max_by(whole, order).alias("chosen"))
+    return single.union(chosen.select("chosen.*"))
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
