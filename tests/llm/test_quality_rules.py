@@ -63,6 +63,7 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_with_it(spark, any_grou
     rows += [(8, f"PAGE 10 OF 12\n{banner}\njust these words", "en", "shop", 0)]
     rows += [(9, f"{bodies[9]}\n{banner}", "en", None, 0)]
     rows += [(n, bodies[10], "en", "shop", 0) for n in range(10, 30)]
+    rows = [(*row[:4], len(row[1])) for row in rows]
     kept = by_id(filter_quality(table_of(spark, rows)))
     assert {key: row.text for key, row in kept.items()} == {
         **{n: f"{bodies[n]}\n" for n in range(8)},
