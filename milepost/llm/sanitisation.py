@@ -94,7 +94,6 @@ def find_disclosures(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
     tolerated_share: float = 0.8,
-    min_texts: int = 3,
 ) -> DataFrame:
     """Each ``doc_id`` that has personal data, with the ``spans`` to hide.
 
@@ -104,17 +103,18 @@ def find_disclosures(
     same document. Spans come by kind, in the order of the detectors, ``generalised`` and
     ``removed``, and then by start.
 
-    Counts cover all documents, and an estimate is trusted once term and entity meet in
-    ``min_texts`` different texts. A text without an entity, such as a null or empty one, has no
-    row.
+    Every entity is judged, even one in a single text. Chance meetings are held down by the term's
+    frequency in all documents: of n, a term that meets such an entity reveals it only if it is in
+    at most ``n ** (1 - tolerated_share)``. A text without an entity, such as a null or empty one,
+    has no row.
     """
     texts = texts_of(docs)
     holders = settle(texts.mapInArrow(partial(_holders, detectors), from_arrow_schema(_HOLDERS)))
-    subjects = _subjects(holders, min_texts)
+    subjects = _subjects(holders)
     worded = attach(holders, subjects, "left_semi").select("doc_id", "text")
     worded = worded.mapInArrow(_distinct_forms, "doc_id bigint, forms binary")
     members = settle(attach(worded, subjects, "inner"))
-    risky = _risky_forms(texts, members, tolerated_share, min_texts)
+    risky = _risky_forms(texts, members, tolerated_share)
     informed = attach(holders, _by_document(risky, members))
     return informed.mapInArrow(_spans, from_arrow_schema(_DISCLOSURES))
 
@@ -135,8 +135,8 @@ def _holders(
         yield pa.RecordBatch.from_pylist([row for row in rows if row["entities"]], _HOLDERS)
 
 
-def _subjects(holders: DataFrame, min_texts: int) -> DataFrame:
-    """The documents of each entity that is in enough texts.
+def _subjects(holders: DataFrame) -> DataFrame:
+    """The documents of each entity.
 
     Entities that are in exactly the same documents have the same counts, and are one ``subject``.
     A much-copied list of addresses thus meets its terms once, and not once for each address.
@@ -146,17 +146,13 @@ def _subjects(holders: DataFrame, min_texts: int) -> DataFrame:
     mentions = found.selectExpr("doc_id", "content", "xxhash64(kind, identity) AS entity")
     mentions = settle(mentions.distinct())
     entities = summarize(
-        mentions,
-        ["entity"],
-        subject="bit_xor(xxhash64(doc_id))",
-        subject_docs="count(*)",
-        texts="count(DISTINCT content)",
+        mentions, ["entity"], subject="bit_xor(xxhash64(doc_id))", subject_docs="count(*)"
     )
-    known = spread_join(mentions, settle(entities.where(f"texts >= {min_texts}")), ["entity"])
+    known = spread_join(mentions, settle(entities), ["entity"])
     return settle(known.select("doc_id", "content", "subject", "subject_docs").distinct())
 
 
-def _risky_forms(texts: DataFrame, members: DataFrame, share: float, min_texts: int) -> DataFrame:
+def _risky_forms(texts: DataFrame, members: DataFrame, share: float) -> DataFrame:
     """Each ``subject`` with every ``form``, a term or its generalisation, that reveals it."""
     subject = ["subject", "subject_docs"]
 
@@ -165,17 +161,13 @@ def _risky_forms(texts: DataFrame, members: DataFrame, share: float, min_texts:
             rows, forms = _unpacked(batch["forms"])
             met = pa.table(batch.drop_columns("forms").take(rows)).append_column("form", [forms])
             grouped = met.group_by([*subject, "form"], use_threads=False)
-            yield from grouped.aggregate([("copies", "sum"), ("copies", "count")]).to_batches()
+            yield from grouped.aggregate([("copies", "sum")]).to_batches()
 
     different = summarize(members, [*subject, "content"], copies="count(*)", forms="first(forms)")
     partial_counts = different.mapInArrow(
-        count,
-        "subject bigint, subject_docs bigint, form bigint, copies_sum bigint, copies_count bigint",
+        count, "subject bigint, subject_docs bigint, form bigint, copies_sum bigint"
     )
-    pairs = summarize(
-        partial_counts, [*subject, "form"], together="sum(copies_sum)", texts="sum(copies_count)"
-    )
-    pairs = settle(pairs.where(f"texts >= {min_texts}"))
+    pairs = settle(summarize(partial_counts, [*subject, "form"], together="sum(copies_sum)"))
     counts = texts.select("text").mapInArrow(_form_counts, "value bigint, count bigint")
     counts = summarize(counts.toDF("form", "count"), ["form"], form_docs="sum(count)")
 

@@ -8,6 +8,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,7 +59,7 @@ def brute_force(texts):
         both = holders[form] & holders[entity]
         information = math.log(len(texts) / len(holders[entity]))
         revealed = math.log(len(both) / len(holders[form])) + information
-        return len({texts[key] for key in both}) > 2 and 0 < revealed >= 0.8 * information
+        return 0 < revealed >= 0.8 * information
 
     for key, text in texts.items():
         base = entities_of(text)
@@ -108,6 +109,16 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert [rows[n].text for n in range(3, 73)] == clean
 
 
+@pytest.mark.parametrize("texts, copies", [(1, 1), (2, 1), (1, 50)])
+def test_an_entity_in_few_texts_loses_its_revealing_term(spark, texts, copies):
+    """The name and the address are made up."""
+    about = [f"Kinsarvik {verb} to k@example.com" for verb in ("wrote", "spoke")[:texts]] * copies
+    clean = [f"the king wrote and spoke to guest{n}" for n in range(60)]
+    rows = by_id(sanitise(documents(spark, [*about, *clean])))
+    hidden = [f"Kin* {text.split()[1]} to [EMAIL]" for text in about]
+    assert [rows[n].text for n in sorted(rows)] == [*hidden, *clean]
+
+
 def test_the_plan_on_the_sample(spark, sample_folder):
     texts, spans = stored_texts(sample_folder), defaultdict(list)
     for key, kind, start, end in brute_force(texts):
