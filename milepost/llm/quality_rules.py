@@ -37,6 +37,10 @@ class Limits:
     of them in three-word windows that it has twice. A line is removed if it is in more than
     ``max_line_documents`` documents of its host, and also in more than ``max_line_share`` of them.
     A document is depleted if fewer than ``min_words_left`` words, or ``min_share_left``, remain.
+
+    However large the host, the share is waived for a line in more than ``line_ceiling`` documents
+    that have enough text of their own not to be depleted without such lines. Near copies have too
+    little to count, so the ceiling cannot empty a group of them.
     """
 
     min_words: int = 50
@@ -45,6 +49,7 @@ class Limits:
     max_line_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.3
+    line_ceiling: int = 20
 
 
 def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -63,7 +68,6 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sourc
         f"n_words < {limits.min_words} "
         f"OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     )
-    enough = f"greatest({limits.min_words_left}, {limits.min_share_left} * n_words)"
     measures = _measures(texts)
     return (
         measures.join(_frequent_lines(texts, limits, host), "doc_id", "left")
@@ -73,7 +77,7 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sourc
         .selectExpr(
             *measures.columns,
             "base_failed",
-            f"NOT base_failed AND n_words_left >= {enough} AS kept",
+            f"NOT base_failed AND n_words_left >= {_enough_words(limits)} AS kept",
             "coalesce(removed_lines, array()) AS removed_lines",
             "n_words_left",
         )
@@ -90,6 +94,10 @@ def filter_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sour
     return cleaned.select(*columns_of(docs))
 
 
+def _enough_words(limits: Limits) -> str:
+    return f"greatest({limits.min_words_left}, {limits.min_share_left} * n_words)"
+
+
 def _measures(texts: DataFrame) -> DataFrame:
     of_words = (
         "struct(bigint(size(words)) AS n_words, "
@@ -135,11 +143,28 @@ def _frequent_lines(texts: DataFrame, limits: Limits, host: str) -> DataFrame:
     hosts = summarize(lines, ["host"], host_documents="count(DISTINCT content)")
     counts = summarize(lines, ["host", "line"], documents="count(DISTINCT content)")
     recurring = settle(counts.where(f"documents > {limits.max_line_documents}"))
-    frequent = spread_join(recurring, settle(hosts), ["host"])
-    frequent = frequent.where(f"documents > {limits.max_line_share} * host_documents")
+    suspects = settle(
+        spread_join(recurring, settle(hosts), ["host"])
+        .selectExpr("*", f"documents > {limits.max_line_share} * host_documents AS over_share")
+        .where(f"over_share OR documents > {limits.line_ceiling}")
+        .select("host", "line", "over_share")
+    )
+    suspected = settle(spread_join(lines, suspects, ["host", "line"]))
+    frequent = suspects.where("over_share").select("host", "line")
+    frequent = frequent.union(_over_ceiling(lines, suspected, limits))
     return summarize(
-        spread_join(lines, settle(frequent.select("host", "line")), ["host", "line"]),
+        spread_join(suspected, settle(frequent), ["host", "line"]),
         ["doc_id"],
         removed_lines="sort_array(collect_list(number))",
         removed_words="sum(words)",
     )
+
+
+def _over_ceiling(lines: DataFrame, suspected: DataFrame, limits: Limits) -> DataFrame:
+    """Each ``host`` and ``line`` in too many documents that can spare all ``suspected`` lines."""
+    sizes = summarize(lines, ["doc_id"], n_words="sum(words)")
+    at_stake = summarize(suspected, ["doc_id"], at_stake="sum(words)")
+    sturdy = sizes.join(at_stake, "doc_id").where(f"n_words - at_stake >= {_enough_words(limits)}")
+    spared = suspected.where("NOT over_share").join(sturdy, "doc_id", "left_semi")
+    counts = summarize(spared, ["host", "line"], documents="count(DISTINCT content)")
+    return counts.where(f"documents > {limits.line_ceiling}").select("host", "line")

@@ -72,6 +72,19 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_with_it(spark, any_grou
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
 
+def test_a_large_host_loses_a_rare_footer_and_keeps_its_near_copies(spark):
+    chance = random.Random(3)
+    footer, quote = prose(chance, 55), prose(chance, 9)
+    article = "\n".join(prose(chance, 20) for _ in range(6))
+    bodies = [prose(chance, 60) for _ in range(21)]
+    staying = [f"{prose(chance, 60)}\n{quote}" for _ in range(20)] * 2
+    staying += [f"{article}\n{prose(chance, 4)}" for _ in range(35)]
+    staying += [prose(chance, 50) for _ in range(4000)]
+    texts = [*(f"{body}\n{footer}" for body in bodies), *staying, f"just these words\n{footer}"]
+    kept = by_id(filter_quality(documents(spark, texts)))
+    assert {key: row.text for key, row in kept.items()} == dict(enumerate([*bodies, *staying]))
+
+
 def test_the_plan_on_the_sample_runs_without_python(spark, sample_folder):
     result = plans.quality_rules(spark, sample_folder)
     found = sorted(tuple(row)[:9] for row in result.collect())
