@@ -55,7 +55,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]*"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 
 

@@ -96,6 +96,16 @@ def test_secrets_are_replaced_and_other_texts_stay(spark):
     assert rows[2].n_chars == len(hidden)
 
 
+def test_a_password_in_a_url_is_hidden_at_any_length(spark):
+    """The users and passwords are made up."""
+    logins = [f"{'u' * 65}:pass", f"me:{'p' * 129}", f"{'u' * 100_000}:{'p:' * 100_000}"]
+    unfinished = f"https://{logins[-1]} " * 3
+    texts = [*(f"https://{login}@host" for login in logins), unfinished]
+    rows = by_id(redact_secrets(documents(spark, texts)))
+    assert [rows[n].text[:99] for n in range(3)] == ["https[REDACTED]host"] * 3
+    assert rows[3].text == unfinished
+
+
 def test_overlapping_spans_become_one(spark):
     spans = [(0, 1, 3, "A"), (0, 1, 4, "B"), (0, 3, 6, "C"), (0, 6, 7, "D"), (0, 9, 10, "")]
     spans = frame(spark, spans, "doc_id bigint, start bigint, end bigint, replacement string")
