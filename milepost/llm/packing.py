@@ -9,6 +9,10 @@ Nothing has to run in order for this. After ``n`` cycles a queue has handed over
 ``floor(n * quantum)`` tokens, so a task can tell every deficit at any point of the stream from the
 quanta alone, and the deficits carry across partitions exactly as they do across windows.
 
+That takes a list of the queues in every task, so only a bounded number of sources are listed. All
+others feed one shared queue through a second round-robin, where each has its own quantum and
+deficit too. Their turns are rows, which a running sum lays end to end, so they may be any number.
+
 Documents that come in the order of a curriculum are packed in *phases*, one after the other in the
 same stream. Each phase has quanta of its own, so the shift between sources survives the packing.
 """
@@ -30,6 +34,8 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import bounds_of, is_last, is_new, ragged, slices
 from milepost.llm.corpus import SOURCE_KEY, attach, settle, source_key, with_offsets
 from milepost.llm.tokens import Encoder
+from milepost.operators.grouping import summarize
+from milepost.operators.skew import spread_join
 
 # Credit is counted in these parts of a token, so that all arithmetic is exact.
 CREDIT = 1 << 16
@@ -87,10 +93,10 @@ def pack(
 ) -> DataFrame:
     """Cut the token ids of all documents, each closed by ``end_id``, into pieces of sequences.
 
-    ``weights`` are the target proportions by source. Sources that it does not name share one queue,
-    which is served by its share of the tokens. Without weights, every source's target is its share,
-    so that all queues last to the end; those beyond the ``most_queues`` largest share a queue. When
-    a queue runs out, the others go on in their proportions, so every token is packed.
+    ``weights`` are the target proportions by source. The target of a source that it does not name
+    is its share of the tokens. Without weights that holds for all, so that all queues last to the
+    end; those beyond the ``most_queues`` largest take their turns within the shared queue. When a
+    queue runs out, the others go on in their proportions, so every token is packed.
 
     A window is ``window_sequences`` sequences. Set it to the size of a training batch to hold the
     proportions per batch, with longer pieces. Queues are shuffled by the ``seed``.
@@ -116,12 +122,12 @@ def pack(
     found = F.array_position(F.lit(own).cast("array<string>"), F.col("source_key"))
     queue = F.pmod(found - 1, F.lit(len(own) + 1)).alias("queue")
 
-    rows = encoded.select("row", "doc_id", "rank", "digest", "doc_tokens", queue)
+    rows = encoded.select("row", "doc_id", "rank", "digest", "doc_tokens", "source_key", queue)
     rows = rows.withColumn("phase", F.lit(0)) if order is None else _in_phases(rows, phases)
     copies = settle(with_offsets(rows, ["doc_id"], ["rank", "digest", "row"], "1", "copy"))
     shuffled = copies.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     turn = ["rank", "copy", "lot", "doc_id"]
-    queued = with_offsets(shuffled, ["phase", "queue"], turn, "doc_tokens", "ahead")
+    queued = with_offsets(shuffled, ["phase", "source_key"], turn, "doc_tokens", "ahead")
     robins = _round_robins(rows, own, wanted, length * window_sequences)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +135,7 @@ def pack(
             for phase in pc.unique(batch["phase"]).to_pylist():
                 yield _pieces(batch.filter(pc.equal(batch["phase"], phase)), robins[phase], length)
 
-    places = queued.select("row", "copy", "phase", "queue", "ahead")
+    places = _stretches(queued, robins, len(own), length * window_sequences)
     placed = attach(encoded.drop("rank"), places, "inner", "row")
     return placed.drop("row", "digest", "source_key").mapInArrow(
         cut,
@@ -213,9 +219,53 @@ def _round_robins(
     return robins
 
 
+def _stretches(
+    queued: DataFrame, robins: Mapping[int, RoundRobin], shared: int, window: int
+) -> DataFrame:
+    """The ``stretches`` that each row fills in its queue: one, or one a turn in the ``shared``."""
+    about = ["row", "copy", "phase", "queue"]
+    whole = "array(struct(ahead, doc_tokens AS size)) AS stretches"
+    if not any(robin.tokens[shared] for robin in robins.values()):
+        return queued.selectExpr(*about, whole)
+
+    queued = settle(queued)
+    turns = _turns_of_sources(queued.where(f"queue = {shared}"), robins, window)
+    turns = turns.select(*about, "cycle", "source_key", "start", "size")
+    laid = with_offsets(turns, ["phase"], ["cycle", "source_key", "start"], "size", "ahead")
+    cut = summarize(laid, about, stretches="sort_array(collect_list(struct(ahead, size)))")
+    return queued.where(f"queue < {shared}").selectExpr(*about, whole).union(settle(cut))
+
+
+def _turns_of_sources(rows: DataFrame, robins: Mapping[int, RoundRobin], window: int) -> DataFrame:
+    """Cut rows as ``RoundRobin.turns`` does: each ``cycle``, ``start`` in the source, ``size``."""
+
+    def cycle_of(token: str) -> str:
+        return f"((({token} + 1) * {CREDIT} - 1) DIV quantum)"
+
+    totals = ", ".join(f"{phase}L, {robin.tokens.sum()}L" for phase, robin in robins.items())
+    quantum = f"ceil(sum(doc_tokens) / map({totals})[phase] * {window * CREDIT})"
+    quanta = settle(summarize(rows, ["phase", "source_key"], quantum=quantum))
+    first, last = cycle_of("ahead"), cycle_of("ahead + doc_tokens - 1")
+    return (
+        spread_join(rows, quanta, ["phase", "source_key"])
+        .selectExpr("*", f"explode(sequence(0, least({last} - {first}, doc_tokens - 1))) AS turn")
+        .selectExpr("*", f"greatest({first} + turn, {cycle_of('ahead + turn')}) AS cycle")
+        .selectExpr(
+            "*",
+            f"greatest(cycle * quantum DIV {CREDIT}, ahead) AS start",
+            f"least((cycle + 1) * quantum DIV {CREDIT}, ahead + doc_tokens) AS end",
+        )
+        .selectExpr("*", "end - start AS size")
+    )
+
+
 def _pieces(batch: pa.RecordBatch, robin: RoundRobin, length: int) -> pa.RecordBatch:
-    queue, ahead, tokens = (batch[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
-    row, starts, ends, places = robin.turns(queue, ahead, ahead + tokens)
+    queue, tokens = (batch[name].to_numpy() for name in ("queue", "doc_tokens"))
+    owner, _ = ragged(pc.list_value_length(batch["stretches"]).to_numpy())
+    ahead, sizes = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+    stretch, starts, ends, places = robin.turns(queue[owner], ahead, ahead + sizes)
+    in_batch = bounds_of(ends - starts)
+    row, starts, ends = owner[stretch], in_batch[:-1], in_batch[1:]
 
     # Turns of a document that follow each other directly are one run, which sequences then cut.
     opens = is_new(row, places - starts)

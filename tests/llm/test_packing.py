@@ -122,6 +122,21 @@ def test_windows_hold_the_weights_until_a_queue_runs_out(spark):
         assert np.abs(np.cumsum(shares - 100 * weight / 7)).max() < 2
 
 
+@pytest.mark.parametrize("length, weights", [(1024, None), (128, {"s0": 1})])
+def test_each_of_very_many_sources_holds_its_share(spark, length, weights):
+    chance = random.Random(4)
+    sources = [f"s{n}" for n in range(200)]
+    docs = documents(spark, [prose(chance, 60) for _ in range(400)], sources)
+    pieces = pack(docs, plans.standard_tokenizer(), length, weights).collect()
+    assert_gapless(pieces, length)
+    held = np.zeros((max(piece.sequence_id for piece in pieces) + 1, len(sources)))
+    for piece in pieces:
+        held[piece.sequence_id, int(piece.source[1:])] += piece.length
+    quanta = length * held.sum(axis=0) / held.sum()
+    drift = np.abs(np.cumsum(held[:-1] - quanta, axis=0))
+    assert (drift < quanta + 2).all(), drift.max()
+
+
 def test_a_stored_curriculum_keeps_its_order_and_its_shift(spark, tokenizer, tmp_path):
     text = prose(random.Random(3), 40)
     sources = "aaab" * 20 + "abbb" * 20
