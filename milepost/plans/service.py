@@ -16,7 +16,7 @@ from milepost.sources import pages
 from milepost.sources.landed import Landed
 from milepost.sources.live_service import LiveService
 from milepost.sources.recorded_service import RecordedService
-from milepost.sources.service import PLACE, first_cursors, first_requests
+from milepost.sources.service import PLACE, PagedService, first_cursors, first_requests
 from milepost.tables.warehouse import Warehouse
 
 
@@ -32,7 +32,7 @@ def scan_paginated_api(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_live_service(
-    spark: SparkSession, folder: str, service: LiveService | None = None
+    spark: SparkSession, folder: str, service: PagedService | None = None
 ) -> DataFrame:
     """The objects of every fetch, of any type, requested from the service itself in parallel.
 
